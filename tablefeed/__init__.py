@@ -7,7 +7,14 @@ from pyspark import cloudpickle
 from tablefeed.registry import register
 from tablefeed.session import build_session
 from tablefeed.sinks.formats import FolderExistsError
-from tablefeed.sinks.reading import read_committed, read_decisions, read_epochs, read_receipts, read_task_aborts
+from tablefeed.sinks.reading import (
+    read_committed,
+    read_decisions,
+    read_epochs,
+    read_receipts,
+    read_task_aborts,
+    unreferenced_files,
+)
 from tablefeed.sinks.writing import (
     assign_writers,
     compact,
@@ -38,6 +45,7 @@ __all__ = [
     "read_receipts",
     "read_task_aborts",
     "register",
+    "unreferenced_files",
     "write_audited",
     "write_epoch",
     "write_stream_audited",

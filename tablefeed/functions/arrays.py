@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,6 +29,14 @@ def highest_per_key(members: Column, *keys: str) -> Column:
     return once(F.sort_array(members, asc=False), firsts)
 
 
-def once(value: Column, use) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Return ``use(value)``, evaluating ``value`` a single time however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row.
+
+    Spark copies a plain column's expression into every later filter on it, but not a generator's.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -33,9 +33,14 @@ def bits_below(offset: Column) -> Column:
     return F.bitwise_not(_shift_left(-1, offset))
 
 
-def bits_above(offset: Column) -> Column:
-    """The word in which all higher offsets of the same word are set."""
-    return _shift_left(-2, offset)
+def bits_after(word: Column, offset: Column) -> Column:
+    """The bits of ``word`` that stand for offsets above ``offset``: all, some or none."""
+    return F.when(word > word_of(offset), -1).when(word == word_of(offset), _shift_left(-2, offset)).otherwise(0)
+
+
+def count_after(word: Column, bits: Column, offset: Column) -> Column:
+    """How many of a word's offsets lie above ``offset``."""
+    return F.bit_count(bits.bitwiseAND(bits_after(word, offset)))
 
 
 def each_position(words: DataFrame, bits: Column) -> DataFrame:

@@ -1,64 +1,49 @@
 """Strict reading of JSON objects.
 
-``from_json`` forgives what a validator must not: it ignores text after the object, turns numbers
-into strings and unwraps lists. These helpers read each field as a variant, which keeps its JSON type.
+``from_json`` forgives what a validator must not: it ignores text after the object, unwraps lists,
+and fills a string field with a value of any type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
 
-from tablefeed.functions.arrays import once
+from tablefeed.functions.arrays import with_fixed
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_FIELD = "end of text"
+LIST_FIELD = "sealed text"
+SEAL_FIELD = "end of text"
+ERROR_FIELD = "mistyped text"
+OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": ERROR_FIELD}
 
-# The JSON types, as schema_of_variant names them, that can fill a column of each Spark type.
-_INTEGER = "BIGINT"
-_NUMBER = "BIGINT|DECIMAL.*|DOUBLE"
-JSON_TYPES = {
-    "string": "STRING",
-    "boolean": "BOOLEAN",
-    "byte": _INTEGER,
-    "short": _INTEGER,
-    "integer": _INTEGER,
-    "long": _INTEGER,
-    "float": _NUMBER,
-    "double": _NUMBER,
-    "decimal": _NUMBER,
-    "date": "STRING",
-    "timestamp": "STRING",
-    "array": "ARRAY<.*",
-    "map": "OBJECT<.*",
-    "struct": "OBJECT<.*",
-}
 
+def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the struct ``name``, which is null unless ``text`` is one standard JSON object that fits ``schema``.
 
-def parse_object(text: Column, names: Sequence[str]) -> Column:
-    """A struct of variants, one per name; null unless ``text`` is exactly one standard JSON object.
+    A field fits if it is absent, null or of its declared type: a quoted number is no number, a
+    fraction is no integer, and a number is no string. Strings in nested fields are not checked.
 
     The text is parsed as the head of a list whose last member carries the text's own hash. Reaching
-    that member, and nothing else, proves that the object ended where the text did.
+    that member, and nothing else, shows that the object ended where the text did. Strings are read as
+    variants, which keep their JSON type; only a JSON string can then be cast to binary.
     """
-    member = StructType([*[StructField(name, VariantType()) for name in names], StructField(END_FIELD, LongType())])
+    strings = [field.name for field in schema if field.dataType == StringType()]
+    fields = [StructField(field.name, VariantType() if field.name in strings else field.dataType) for field in schema]
+    members = ArrayType(StructType([*fields, StructField(SEAL_FIELD, LongType())]))
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":'), seal.cast("string"), F.lit("}]"))
-    return once(
-        F.from_json(sealed, ArrayType(member), STANDARD_JSON),
-        lambda members: F.when((F.size(members) == 2) & (F.get(members, 1)[END_FIELD] == seal), F.get(members, 0)),
-    )
-
-
-def typed(value: Column, data_type: DataType) -> Column:
-    """The variant as ``data_type``, or null if its JSON type is another or it is out of range."""
-    accepted = JSON_TYPES[data_type.typeName()]
-    return F.when(F.schema_of_variant(value).rlike(rf"(?s)\A({accepted})\z"), value.try_cast(data_type))
-
-
-def is_absent(value: Column) -> Column:
-    """Whether a field is missing or JSON's null."""
-    return value.isNull() | F.is_variant_null(value)
+    sealed = F.concat(F.lit(f'{{"{LIST_FIELD}":['), text, F.lit(f',{{"{SEAL_FIELD}":'), seal, F.lit("}]}"))
+    wrapper = StructType().add(LIST_FIELD, members).add(ERROR_FIELD, "string")
+    # A parse error costs far more than a parse, and most bad text gives itself away at its end.
+    parse = F.from_json(F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), sealed), wrapper, OPTIONS)
+
+    listed = F.col("_parsed")[LIST_FIELD]
+    found = F.get(listed, 0)
+    fits = F.col("_parsed")[ERROR_FIELD].isNull() & (F.size(listed) == 2) & (F.get(listed, 1)[SEAL_FIELD] == seal)
+    fits &= found.isNotNull()
+    values = {field: found[field] for field in schema.names}
+    for field in strings:
+        values[field] = found[field].try_cast("binary").cast("string")
+        fits &= found[field].isNull() | F.is_variant_null(found[field]) | values[field].isNotNull()
+    checked = F.when(fits, F.struct(*[value.alias(field) for field, value in values.items()]))
+    return with_fixed(with_fixed(rows, "_parsed", parse), name, checked).drop("_parsed")

@@ -8,17 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, VariantType
+from pyspark.sql.types import ArrayType, StructType
 
-from tablefeed.functions.arrays import count_up, highest_per_key, once
-from tablefeed.functions.strict_json import parse_object, typed
+from tablefeed.functions.arrays import count_up, highest_per_key
+from tablefeed.functions.strict_json import with_json_object
 from tablefeed.operators.marks import read_pending
-from tablefeed.operators.offsets import distinct_records, last_offsets, with_start_offset
+from tablefeed.operators.offsets import last_offsets, with_start_offset
 from tablefeed.plans import join_ranges, lookup, with_preceding
 from tablefeed.session import qualify
 from tablefeed.sinks.storage import Folder
 from tablefeed.sinks.writing import write_audited
-from tablefeed.tables import EPOCH, PARTITION
+from tablefeed.tables import EPOCH, PARTITION, RECORD
+
+SCALAR = StructType().add("rowNum", "long")
+VECTOR = StructType().add("partitionOffsets", ArrayType(StructType().add("partition", "integer").add("offset", "long")))
 
 
 def read_checkpoint(spark: SparkSession, checkpoint: str, source: int = 0) -> DataFrame:
@@ -52,24 +55,16 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     The members are a map from partition to offset; a partition listed twice takes its highest.
     """
 
-    def member(value: Column) -> Column:
-        partition = typed(F.try_variant_get(value, "$.partition", "variant"), IntegerType())
-        offset = typed(F.try_variant_get(value, "$.offset", "variant"), LongType())
-        return F.struct(partition.alias("partition"), offset.alias("offset"))
-
-    def as_map(members: Column) -> Column:
-        whole = F.forall(members, lambda pair: pair["partition"].isNotNull() & pair["offset"].isNotNull())
-        return F.when(whole, F.map_from_entries(highest_per_key(members, "partition")))
-
-    def offsets(fields: Column) -> Column:
-        row_num = typed(fields["rowNum"], LongType())
-        listed = F.transform(typed(fields["partitionOffsets"], ArrayType(VariantType())), member)
-        return F.struct(row_num.alias("row_num"), F.when(row_num.isNull(), once(listed, as_map)).alias("members"))
-
-    fields = parse_object(F.col("offset_json"), ["rowNum", "partitionOffsets"])
-    form = F.when(F.col("row_num").isNotNull(), "scalar").when(F.col("members").isNotNull(), "vector")
-    parsed = entries.select("*", F.inline(F.transform(F.array(fields), offsets)))
-    return parsed.withColumn("offset_form", form.otherwise("unreadable"))
+    text, row_num, listed = F.col("offset_json"), F.col("_scalar.rowNum"), F.col("_vector.partitionOffsets")
+    parsed = with_json_object(entries, "_scalar", text, SCALAR)
+    parsed = with_json_object(parsed, "_vector", F.when(row_num.isNull(), text), VECTOR)
+    is_vector = F.forall(listed, lambda member: member["partition"].isNotNull() & member["offset"].isNotNull())
+    return parsed.select(
+        *entries.columns,
+        F.when(row_num.isNotNull(), "scalar").when(is_vector, "vector").otherwise("unreadable").alias("offset_form"),
+        row_num.alias("row_num"),
+        F.when(is_vector, F.map_from_entries(highest_per_key(listed, "partition"))).alias("members"),
+    )
 
 
 def decode_entries(log: DataFrame) -> DataFrame:
@@ -143,7 +138,7 @@ def replay_epochs(jobs: DataFrame, log: DataFrame, feeds: DataFrame, records: Da
         F.coalesce("previous.row_num", "start_offset").alias("range_start"),
         F.col("row_num").alias("range_end"),
     )
-    return join_ranges(ranges, distinct_records(records, "string_value"), ["feed_id"]).select(
+    return join_ranges(ranges, records.select(*RECORD, "string_value"), ["feed_id"]).select(
         *EPOCH, "source_partition", "row_offset", "range_start", "range_end", "string_value"
     )
 

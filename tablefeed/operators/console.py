@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.functions import text
+from tablefeed.functions.arrays import with_fixed
 from tablefeed.functions.bitmaps import bit_of, word_of
-from tablefeed.functions.text import pattern, whole
+from tablefeed.functions.text import fill, pattern, whole
+from tablefeed.operators.commits import is_commit
 from tablefeed.plans import lookup, with_preceding
 from tablefeed.sinks.ledger import JOB_ID
 from tablefeed.sinks.writing import write_audited
@@ -108,6 +110,26 @@ def parse_decisions(lines: DataFrame) -> DataFrame:
     )
 
 
+def print_decisions(decisions: DataFrame) -> DataFrame:
+    """The inverse of ``parse_decisions``: each decision's header and receipts as the lines of its own log.
+
+    ``decisions`` has the columns of commit_log, write_mode and the flag is_stream.
+    """
+    job, mode, receipts = F.col("job_id"), F.col("write_mode"), F.coalesce("receipts", F.array())
+    verb = F.when(is_commit(), text.COMMIT_VERB).otherwise(text.ABORT_VERB)
+    header = F.when(F.col("is_stream"), fill(text.STREAM_HEADER, job=job, epoch=F.col("epoch_id"), mode=mode))
+    header = header.otherwise(fill(text.BATCH_HEADER, verb=verb, job=job, mode=mode, count=F.size(receipts)))
+
+    def receipt_line(receipt: Column) -> Column:
+        line = fill(text.RECEIPT_LINE, job=job, writer=receipt["partition_id"], attempt=receipt["attempt_number"])
+        return F.coalesce(line, F.lit(text.NULL_RECEIPT_LINE))
+
+    lines = F.posexplode(F.concat(F.array(header), F.transform(receipts, receipt_line))).alias("index", "line_text")
+    return decisions.select("commit_id", lines).select(
+        F.col("commit_id").alias("log_id"), (F.col("index") + 1).cast("long").alias("line_no"), "line_text"
+    )
+
+
 def recover_committed_rows(lines: DataFrame) -> DataFrame:
     """The printed rows of attempts with a receipt, in batch jobs that committed and never aborted."""
     committed = (
@@ -130,8 +152,7 @@ def decode_labels(lines: DataFrame) -> DataFrame:
     offset, end = F.get(numbers, 1), F.try_element_at(numbers, F.lit(-1))
     start = F.when(F.col("source_kind") == "batch", 0).otherwise(F.get(numbers, 2))
     labels = (
-        match_task_lines(lines)
-        .select(*LINE, "job_id", label, F.explode(F.array(kind)).alias("source_kind"))
+        with_fixed(match_task_lines(lines), "source_kind", kind)
         .where(F.col("source_kind").isNotNull())
         .withColumn("numbers", F.regexp_extract_all(label, F.lit(SIGNED)).cast("array<long>"))
     )
@@ -174,16 +195,12 @@ def audit_label_sequences(lines: DataFrame) -> DataFrame:
 def _match(rows: DataFrame, column: str, form: str, **fields: str) -> DataFrame:
     """The rows whose ``column`` has ``form``, with its leading groups added as typed ``fields``.
 
-    One replacement extracts all groups; only the last may hold spaces. Passing the result through a
-    generator keeps Spark from running the expression again for each later filter on a field.
+    One replacement extracts all groups, of which only the last may hold spaces.
     """
     groups = " ".join(f"${number}" for number in range(1, len(fields) + 1))
     parts = F.split(F.regexp_replace(column, whole(form), groups), " ", len(fields))
-    return (
-        rows.where(F.col(column).rlike(whole(form)))
-        .withColumn("parts", F.explode(F.array(parts)))
-        .select(*rows.columns, *[F.col("parts")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(fields.items())])
-    )
+    values = [F.col("parts")[index].cast(kind).alias(name) for index, (name, kind) in enumerate(fields.items())]
+    return with_fixed(rows.where(F.col(column).rlike(whole(form))), "parts", parts).select(*rows.columns, *values)
 
 
 def _group(line: Column, form: str, number: int) -> Column:

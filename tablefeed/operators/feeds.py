@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablefeed.functions.strict_json import is_absent, parse_object, typed
+from tablefeed.functions.strict_json import with_json_object
 from tablefeed.functions.times import quotient
 from tablefeed.operators.marks import read_after
 from tablefeed.operators.offsets import DEFAULT_STEP, distinct_records, last_offsets, offset_words
@@ -24,16 +24,8 @@ def parse_payloads(records: DataFrame, schema: StructType) -> DataFrame:
     A payload is valid if it is one JSON object whose fields are each absent, null or of the declared
     type; a quoted number is no number. All fields of an invalid payload are null.
     """
-
-    def values(found: Column) -> Column:
-        columns = {field.name: typed(found[field.name], field.dataType) for field in schema}
-        fits = found.isNotNull()
-        for name, value in columns.items():
-            fits &= is_absent(found[name]) | value.isNotNull()
-        return F.when(fits, F.struct(F.lit(True).alias("is_valid"), *[value.alias(name) for name, value in columns.items()]))
-
-    found = parse_object(F.col("string_value"), schema.names)
-    return records.select("*", F.inline(F.transform(F.array(found), values))).fillna({"is_valid": False})
+    parsed = with_json_object(records, "_payload", F.col("string_value"), schema)
+    return parsed.select(*records.columns, F.col("_payload").isNotNull().alias("is_valid"), "_payload.*")
 
 
 def read_with_schema(records: DataFrame, schema: StructType, quarantine_path: str) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablefeed.functions.times import is_before
 from tablefeed.operators import checkpoints, commits, console, delivery, feeds, forecasts, health, lineage, marks, offsets, sketches, targets
+from tablefeed.plans import lookup
 from tablefeed.session import new_folder
 from tablefeed.sinks.reading import read_committed
 from tablefeed.sinks.writing import write_audited
@@ -218,6 +220,14 @@ def console_commit_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return console.parse_decisions(load(spark, data_dir, "console_lines"))
 
 
+def console_commit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the known jobs' recorded decisions in the printing sinks' words, for tools that read such logs."""
+    jobs, log = load_all(spark, data_dir, "write_jobs", "commit_log")
+    is_stream = F.col("job_kind") != "batch"
+    modes = jobs.select("job_id", targets.effective_mode().alias("write_mode"), is_stream.alias("is_stream"))
+    return console.print_decisions(lookup(log, modes, ["job_id"]))
+
+
 def console_committed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salvage the committed output of batch jobs when only their logs are left."""
     return console.recover_committed_rows(load(spark, data_dir, "console_lines"))

@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.functions.bitmaps import word_of
+from tablefeed.functions.bitmaps import count_after, word_of
 from tablefeed.operators.offsets import (
     DEFAULT_STEP,
     counting_index,
-    distinct_records,
-    indexed_records,
     last_offsets,
+    offset_words,
+    with_offset_below,
     with_records_above,
     with_start_offset,
 )
@@ -55,7 +55,7 @@ def read_after(records: DataFrame, marks: DataFrame) -> DataFrame:
 def read_pending(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Pair each position with the records above its mark_offset, up to its high_offset."""
     ranges = positions.withColumnsRenamed({"mark_offset": "range_start", "high_offset": "range_end"})
-    return join_ranges(ranges, distinct_records(records, "record_key", "string_value"), PARTITION)
+    return join_ranges(ranges, records.select(*RECORD, "record_key", "string_value"), PARTITION)
 
 
 def read_since_marks(saved_marks: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:
@@ -108,9 +108,8 @@ def next_batches(positions: DataFrame, feeds: DataFrame, records: DataFrame) ->
     wanted = lookup(with_records_above(probes, index), steps, ["feed_id"], "left").select(
         *READER, F.col("row_offset").alias("range_start"), F.greatest(left_after, F.lit(0)).alias("records_above")
     )
-    ends = indexed_records(index).withColumnRenamed("row_offset", "range_end")
-    ranges = lookup(wanted, ends, [*PARTITION, "records_above"]).drop("records_above")
-    return join_ranges(ranges, records.distinct(), PARTITION).select("reader_id", *records.columns)
+    ranges = with_offset_below(wanted, index).select(*READER, "range_start", F.col("row_offset").alias("range_end"))
+    return join_ranges(ranges, records, PARTITION).select("reader_id", *records.columns)
 
 
 def fetch_and_advance(
@@ -159,13 +158,10 @@ def trim_feeds(saved_marks: DataFrame, records: DataFrame, path: str) -> DataFra
     """Write to ``path`` the records that some reader still needs, and count both kinds per partition."""
     trims = materialize(trim_offsets(saved_marks))
     write_audited(read_after(records, trims).distinct(), path)
-    passed = F.coalesce(F.col("row_offset") <= F.col("mark_offset"), F.lit(False))
+    mark, total = F.col("mark_offset"), F.bit_count("bits")
+    kept = F.when(mark.isNull(), total).otherwise(count_after(F.col("word"), F.col("bits"), mark))
     return (
-        lookup(records.select(*RECORD).distinct(), trims, PARTITION, "left")
+        lookup(offset_words(records), trims, PARTITION, "left")
         .groupBy(*PARTITION)
-        .agg(
-            F.max("mark_offset").alias("trim_offset"),
-            F.count_if(passed).alias("removed_count"),
-            F.count_if(~passed).alias("kept_count"),
-        )
+        .agg(F.max(mark).alias("trim_offset"), F.sum(total - kept).alias("removed_count"), F.sum(kept).alias("kept_count"))
     )

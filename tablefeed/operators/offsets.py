@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefeed.functions.arrays import count_up
-from tablefeed.functions.bitmaps import bit_of, bits_above, bits_below, each_position, highest_bit, word_of, word_start
+from tablefeed.functions.bitmaps import bit_of, bits_below, count_after, each_position, highest_bit, word_of, word_start
 from tablefeed.functions.times import day_number
-from tablefeed.plans import join_ranges, lookup, with_preceding
+from tablefeed.plans import join_ranges, lookup, materialize, with_preceding
 from tablefeed.sources.options import DEFAULTS
 from tablefeed.tables import PARTITION, RECORD
 
@@ -52,7 +52,7 @@ def requested_ranges(requests: DataFrame) -> DataFrame:
 
 def replay_ranges(requests: DataFrame, records: DataFrame) -> DataFrame:
     """The records that each replay request asks for, from all partitions of its feed."""
-    payloads = distinct_records(records, "record_key", "string_value")
+    payloads = records.select(*RECORD, "record_key", "string_value")
     return join_ranges(requested_ranges(requests), payloads, ["feed_id"]).select(
         "replay_id", "source_partition", "row_offset", "feed_id", "record_key", "string_value"
     )
@@ -66,7 +66,7 @@ def merge_ranges(requests: DataFrame) -> DataFrame:
         .groupBy("feed_id", "range_start")
         .agg(F.max("range_end").alias("range_end"), F.count("*").alias("request_count"))
     )
-    reached = with_preceding(starts, ["feed_id"], start, {"reach": (F.max, F.col("range_end"))})
+    reached = materialize(with_preceding(starts, ["feed_id"], start, {"reach": (F.max, F.col("range_end"))}))
     opening = F.when(F.col("reach").isNull() | (start > F.col("reach")), start)
     grouped = with_preceding(reached, ["feed_id"], start, {"opened": (F.max, opening)})
     return grouped.groupBy("feed_id", F.coalesce(opening, "opened").alias("range_start")).agg(
@@ -198,15 +198,25 @@ def counting_index(records: DataFrame, probes: DataFrame) -> DataFrame:
 def with_records_above(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Add to each probe of a counting index the number of its partition's records above its row_offset."""
     found = lookup(probes.withColumn("word", word_of("row_offset")), index, [*PARTITION, "word"])
-    return found.select(*probes.columns, _records_above(F.col("row_offset")))
+    return found.select(*probes.columns, _records_above(F.col("row_offset")).alias("records_above"))
 
 
-def indexed_records(index: DataFrame) -> DataFrame:
-    """Every record of a counting index, with the number of records above it."""
+def with_offset_below(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """The inverse: add the row_offset of the record that has each probe's number of records_above.
+
+    A word's records have at most 64 consecutive such numbers, so it is filed under at most two buckets.
+    """
+    later, wanted = F.col("later_records"), F.col("records_above")
+    most = later + F.bit_count("bits") - 1
+    words = index.where(F.col("bits") != 0).withColumn("bucket", F.explode(F.sequence(word_of(later), word_of(most))))
+    found = lookup(probes.withColumn("bucket", word_of(wanted)), words, [*PARTITION, "bucket"])
     offset = word_start("word") + F.col("position")
-    return each_position(index, F.col("bits")).select(*PARTITION, offset.alias("row_offset"), _records_above(offset))
+    return (
+        each_position(found.where(wanted.between(later, most)), F.col("bits"))
+        .where(_records_above(offset) == wanted)
+        .select(*probes.columns, offset.alias("row_offset"))
+    )
 
 
 def _records_above(offset: Column) -> Column:
-    in_word = F.bit_count(F.col("bits").bitwiseAND(bits_above(offset)))
-    return (F.col("later_records") + in_word).alias("records_above")
+    return F.col("later_records") + count_after(F.col("word"), F.col("bits"), offset)

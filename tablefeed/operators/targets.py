@@ -12,6 +12,11 @@ from tablefeed.sinks.ledger import CREATING_MODES, REPLACING_MODES
 from tablefeed.tables import EPOCH
 
 
+def effective_mode() -> Column:
+    """A job's write mode in lower case. Without one, a batch creates its folder and a stream appends."""
+    return F.coalesce(F.lower("write_mode"), F.when(F.col("job_kind") == "batch", "errorifexists").otherwise("append"))
+
+
 def live_commits(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """The effective commits that still contribute rows to their folder, with its path and their mode.
 
@@ -19,8 +24,7 @@ def live_commits(jobs: DataFrame, log: DataFrame) -> DataFrame:
     ignore that found the folder written before.
     """
     commit_id, mode = F.col("commit_id"), F.col("write_mode")
-    default_mode = F.when(F.col("job_kind") == "batch", "errorifexists").otherwise("append")
-    writers = jobs.select("job_id", "target_path", F.coalesce(F.lower(mode), default_mode).alias("write_mode"))
+    writers = jobs.select("job_id", "target_path", effective_mode().alias("write_mode"))
     commits = lookup(effective_commits(log), writers, ["job_id"])
     folders = commits.groupBy("target_path").agg(
         F.min(commit_id).alias("first_id"), F.max(F.when(mode.isin(*REPLACING_MODES), commit_id)).alias("replaced_id")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.plans.stages import materialize
+
 # A block is 64 offsets, a page is 64 blocks, and a cell of level n is 64**n pages.
 STEP_BITS = 6
 PAGE_BITS = 2 * STEP_BITS
@@ -29,21 +31,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def join_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str], offset: str = "row_offset") -> DataFrame:
-    """Pair every range with the rows of equal ``keys`` for which range_start < offset <= range_end.
+    """Pair every range with the distinct rows of equal ``keys`` for which range_start < offset <= range_end.
 
     Joining on ``keys`` and filtering would compare each range of a busy key with each of its rows.
     Here a range is first narrowed to the pages that hold any row, and then meets only the rows of
     the blocks it touches, so the work follows the size of the result even for a range that spans
-    billions of unused offsets. Apart from ``keys``, the two sides must not share column names.
+    billions of unused offsets. Rows outside those blocks are dropped first and copies second, before
+    any row is multiplied. Apart from ``keys``, the two sides must not share column names.
     """
-    start, end = F.col("range_start"), F.col("range_end")
+    start, end, block = F.col("range_start"), F.col("range_end"), [*keys, "_block"]
     hits = lookup(_cells(ranges.where(start < end)), _pages(rows, keys, offset), [*keys, "_level", "_cell"])
     first_block = F.shiftright(F.greatest(start + 1, "_low"), STEP_BITS)
     last_block = F.shiftright(F.least(end, "_high"), STEP_BITS)
-    blocks = hits.where((F.col("_high") > start) & (F.col("_low") <= end)).select(
-        *ranges.columns, F.explode(F.sequence(first_block, last_block)).alias("_block")
+    touched = materialize(
+        hits.where((F.col("_high") > start) & (F.col("_low") <= end)).select(
+            *ranges.columns, F.explode(F.sequence(first_block, last_block)).alias("_block")
+        )
     )
-    pairs = lookup(rows.withColumn("_block", F.shiftright(offset, STEP_BITS)), blocks, [*keys, "_block"])
+    wanted = lookup(rows.withColumn("_block", F.shiftright(offset, STEP_BITS)), touched.select(*block), block, "left_semi")
+    pairs = lookup(wanted.distinct(), touched, block)
     return pairs.where((F.col(offset) > start) & (F.col(offset) <= end)).drop("_block")
 
 

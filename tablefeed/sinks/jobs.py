@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tablefeed.operators.console import match_task_lines
 from tablefeed.registry import register
-from tablefeed.session import new_folder
+from tablefeed.session import new_folder, task_count
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.formats import FolderExistsError
 from tablefeed.sinks.reading import read_committed, read_decisions, read_receipts, read_task_aborts
-from tablefeed.sinks.writing import assign_writers, write_audited, write_text_lines
+from tablefeed.sinks.writing import assign_writers, compact, write_audited, write_text_lines
 from tablefeed.tables import RECORD, load, tasks_for
 
 MIN_WRITERS = 4
@@ -120,5 +120,17 @@ def batch_sink_task_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     return writers.join(visible, "partition_id", "left").join(aborts, "partition_id", "left").fillna(0)
 
 
+def sink_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the logs from many small writers, compact the folder, and size each feed from the compacted files."""
+    records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "compacted")
+    write_audited(records.repartition(task_count(spark)), folder)
+    compact(spark, folder)
+    return (
+        read_committed(spark, folder)
+        .groupBy("feed_id")
+        .agg(F.count("*").alias("row_count"), F.sum(F.octet_length("string_value")).alias("value_bytes"))
+    )
+
+
 def _spread(table: DataFrame, *columns: str) -> DataFrame:
     return assign_writers(table, tasks_for(table.count(), MIN_WRITERS), *columns)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tablefeed.session import qualify
 from tablefeed.sinks.formats import AUDIT_COLUMNS, AUDIT_PREFIX
-from tablefeed.sinks.ledger import Entry, Ledger
+from tablefeed.sinks.ledger import COMMITTED, Entry, Ledger
 from tablefeed.tables import ATTEMPT
 
 DECISIONS = """
@@ -48,13 +49,13 @@ def read_committed(spark: SparkSession, path: str, *, provenance: bool = False)
 
 def read_epochs(spark: SparkSession, path: str, job_id: str, first_epoch: int) -> DataFrame:
     """The rows that a job committed in ``first_epoch`` and later, even if replaced since."""
+    of_job = (entry for entry in open_ledger(spark, path).commits() if entry.job_id == job_id)
+    return read_commits(spark, path, takewhile(lambda entry: entry.epoch_id >= first_epoch, of_job))
+
+
+def read_commits(spark: SparkSession, path: str, entries: Iterable[Entry]) -> DataFrame:
+    """The rows that the given commits brought."""
     ledger = open_ledger(spark, path)
-    entries: list[Entry] = []
-    for entry in ledger.commits():
-        if entry.job_id == job_id:
-            if entry.epoch_id < first_epoch:
-                break
-            entries.append(entry)
     return _present(_scan(spark, ledger, ledger.read(entries)), provenance=False)
 
 
@@ -75,9 +76,35 @@ def read_task_aborts(spark: SparkSession, path: str) -> DataFrame:
     return _read_notes(spark, open_ledger(spark, path), "aborts", TASK_ABORTS)
 
 
+def unreferenced_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files that ``read_committed`` no longer reads, or never did, for a retention job to act on.
+
+    The reason is replaced, aborted, or unlisted if no decision names the file. A running write's
+    files are unlisted too, and a reader may still be on replaced ones, so heed modified_at.
+    """
+    ledger = open_ledger(spark, path)
+    first_live = next((entry.commit_id for entry in ledger.live_commits()), 0)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_existing(ledger, "data"))
+    files = listing.select(F.substring_index("path", "/", -4).alias("file"), "path", "length", "modificationTime")
+    reason = (
+        F.when(F.col("decision").isNull(), "unlisted")
+        .when(F.col("decision") != COMMITTED, "aborted")
+        .when(F.col("commit_id") < first_live, "replaced")
+    )
+    return (
+        files.join(read_receipts(spark, path).where(F.col("file").isNotNull()), "file", "left")
+        .where(reason.isNotNull())
+        .select("path", reason.alias("reason"), F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_at"))
+    )
+
+
+def _existing(ledger: Ledger, directory: str) -> list[str]:
+    return [f"{ledger.folder.uri}/{directory}"] if ledger.folder.names(directory) else []
+
+
 def _read_notes(spark: SparkSession, ledger: Ledger, directory: str, schema: str) -> DataFrame:
-    paths = [f"{ledger.folder.uri}/{directory}"] if ledger.folder.names(directory) else []
-    return spark.read.schema(schema).options(recursiveFileLookup=True, mode="FAILFAST").json(paths)
+    reader = spark.read.schema(schema).options(recursiveFileLookup=True, mode="FAILFAST")
+    return reader.json(_existing(ledger, directory))
 
 
 def _scan(spark: SparkSession, ledger: Ledger, commits: Sequence[dict]) -> DataFrame:

@@ -19,6 +19,7 @@ from tablefeed.sinks.formats import QUERY_ID_PROPERTY, FolderExistsError
 from tablefeed.sinks.ledger import CREATING_MODES, Ledger
 from tablefeed.sinks.reading import open_ledger, read_committed
 
+COMPACTION_JOB = "compaction-"
 COMPACT_AFTER = 50
 
 # State that grows with the stream belongs on disk, with only its changes uploaded at each epoch.
@@ -152,9 +153,16 @@ def upsert_epoch(
         compact(changes.sparkSession, path)
 
 
-def compact(spark: SparkSession, path: str) -> str | None:
-    """Rewrite the folder's current rows as a single commit, so that readers skip its history."""
-    return write_audited(read_committed(spark, path).hint("rebalance"), path, "overwrite")
+def compact(spark: SparkSession, path: str) -> None:
+    """Rewrite the current rows of a Parquet folder as one commit of well-sized files.
+
+    Readers then skip the folder's history. Like any write, it needs the folder to itself.
+    """
+    ledger = open_ledger(spark, path)
+    if any(commit["file_format"] == "text" for commit in ledger.read(ledger.live_commits()[-1:])):
+        raise ValueError(f"{path} holds text lines, which cannot be rewritten without losing their tags")
+    rows = read_committed(spark, path).hint("rebalance")
+    write_audited(rows, path, "overwrite", job_id=f"{COMPACTION_JOB}{uuid.uuid4()}")
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: dict) -> StreamingQuery:

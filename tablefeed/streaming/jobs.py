@@ -18,7 +18,7 @@ from tablefeed.session import new_folder
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.jobs import MIN_WRITERS
 from tablefeed.sinks.reading import read_committed, read_receipts
-from tablefeed.sinks.writing import assign_writers, write_stream_audited
+from tablefeed.sinks.writing import assign_writers, write_audited, write_stream_audited
 from tablefeed.streaming import aggregates, monitors, routing
 from tablefeed.streaming.control import drain
 from tablefeed.streaming.replay import TableReplay, play
@@ -49,14 +49,16 @@ def stream_dedup_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sink_epoch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: stream the logs a day per epoch, crash right after the last commit, restart, and list the receipts."""
     records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "daily-epochs")
-    replay = TableReplay(records, day_number("appended_at"))
-    stream = assign_writers(replay.stream, tasks_for(records.count(), MIN_WRITERS), "feed_id", "row_offset")
-    paths = f"{folder}/table", f"{folder}/checkpoint"
-    crashing = faulty_sink(spark, Fault(epoch_id=replay.slice_count - 1, after_commit=True))
-    with planned_failure():
-        play([replay], [write_stream_audited(stream, *paths, sink=crashing)])
-    drain(write_stream_audited(stream, *paths))
-    return read_receipts(spark, paths[0]).select("epoch_id", "partition_id", "row_count", "write_mode", "decision", "job_id")
+    row_count, paths = records.count(), (f"{folder}/table", f"{folder}/checkpoint")
+    if row_count:
+        replay = TableReplay(records, day_number("appended_at"))
+        stream = assign_writers(replay.stream, tasks_for(row_count, MIN_WRITERS), "feed_id", "row_offset")
+        crashing = faulty_sink(spark, Fault(epoch_id=replay.slice_count - 1, after_commit=True))
+        with planned_failure():
+            play([replay], [write_stream_audited(stream, *paths, sink=crashing)])
+        drain(write_stream_audited(stream, *paths))
+    receipts = read_receipts(spark, paths[0])
+    return receipts.select("epoch_id", "partition_id", "row_count", "write_mode", "decision", "job_id")
 
 
 def stream_sink_output_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +131,19 @@ def stream_tail_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.read_releases(spark, folder)
 
 
+def stream_follow_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain two streams through an audited folder, the second copying each commit of the first as it appears."""
+    replay, folder = TableReplay(load(spark, data_dir, "feed_records")), new_folder(spark, "chained")
+    upstream, downstream = f"{folder}/upstream", f"{folder}/downstream"
+
+    def copy(rows: DataFrame, job_id: str, epoch_id: int) -> None:
+        write_audited(rows, downstream, "append", job_id=job_id, epoch_id=epoch_id)
+
+    writer = write_stream_audited(replay.stream, upstream, f"{upstream}-checkpoint")
+    play([replay], [writer, routing.follow_folder(spark, upstream, f"{downstream}-checkpoint", copy)])
+    return read_committed(spark, downstream)
+
+
 def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: split the logs into punctual and late rows, fail between the two commits, restart, and size both."""
     replay, folder = TableReplay(load(spark, data_dir, "feed_records")), new_folder(spark, "late-split")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefeed.functions.bitmaps import bits_below, highest_bit, lowest_clear_bit, word_of, word_start
+from tablefeed.functions.bitmaps import bits_after, count_after, highest_bit, lowest_clear_bit, word_of, word_start
 from tablefeed.functions.times import HOUR_US, SECOND_US, micros_between, period_start
 from tablefeed.operators.commits import is_commit
 from tablefeed.operators.offsets import offset_words, with_start_offset
@@ -50,11 +50,9 @@ def safe_marks(words: DataFrame, feeds: DataFrame) -> DataFrame:
     words are added in those places.
     """
     word, bits, start = F.col("word"), F.col("bits"), F.col("start_offset")
-    first_word = word_of(start + 1)
-    unexpected = F.when(word < first_word, -1).when(word == first_word, bits_below(start + 1)).otherwise(0)
-    settled = bits.bitwiseOR(unexpected)
-    empty = F.lit(0).cast("long")
-    with_empty_words = F.stack(F.lit(3), word, bits, first_word, empty, word + (settled == -1).cast("long"), empty)
+    settled = bits.bitwiseOR(F.bitwise_not(bits_after(word, start)))
+    empty, after_full = F.lit(0).cast("long"), word + (settled == -1).cast("long")
+    with_empty_words = F.stack(F.lit(3), word, bits, word_of(start + 1), empty, after_full, empty)
     safe = F.min(word_start(word) + lowest_clear_bit(settled)) - 1
     return (
         with_start_offset(words, feeds)
@@ -65,7 +63,7 @@ def safe_marks(words: DataFrame, feeds: DataFrame) -> DataFrame:
         .agg(
             F.max(word_start(word) + highest_bit(bits)).alias("high_offset"),
             safe.alias("safe_offset"),
-            (F.sum(F.bit_count(bits.bitwiseAND(F.bitwise_not(unexpected)))) - (safe - start)).alias("waiting_records"),
+            (F.sum(count_after(word, bits, start)) - (safe - start)).alias("waiting_records"),
         )
         .drop("start_offset")
     )

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefeed.operators.commits import effective_commits, rows_of
+from tablefeed.operators.commits import effective_commits, is_commit, rows_of
 from tablefeed.operators.feeds import not_yet_stored
 from tablefeed.operators.marks import read_after
 from tablefeed.operators.offsets import last_offsets
 from tablefeed.plans import lookup
-from tablefeed.sinks.reading import open_ledger, read_committed, read_epochs
-from tablefeed.sinks.writing import for_each_epoch, write_audited
+from tablefeed.sinks.ledger import CREATING_MODES, Entry
+from tablefeed.sinks.reading import DECISIONS, open_ledger, read_commits, read_committed, read_epochs
+from tablefeed.sinks.writing import COMPACTION_JOB, for_each_epoch, write_audited
 from tablefeed.streaming.aggregates import is_late
 from tablefeed.tables import EPOCH, PARTITION
 
@@ -65,6 +68,30 @@ def start_handover(records: DataFrame, table_path: str, marks_path: str, checkpo
     return for_each_epoch(records, checkpoint, append, **trigger)
 
 
+def follow_folder(
+    spark: SparkSession, path: str, checkpoint: str, handle: Callable[[DataFrame, str, int], None], **trigger
+) -> StreamingQuery:
+    """Start calling ``handle(rows, query id, epoch id)`` with what is newly committed to an audited folder.
+
+    Spark streams the folder's decisions and checkpoints which it has seen; the rows are a plain scan
+    of those commits' files. A compaction brings no new rows and is passed over. Any other commit that
+    replaces rows stops the stream, because rows passed on cannot be taken back.
+    """
+    ledger = open_ledger(spark, path)
+    ledger.folder.make_directory("log")
+    reader = spark.readStream.schema(DECISIONS).options(recursiveFileLookup=True, mode="FAILFAST")
+    commits = reader.json(f"{ledger.folder.uri}/log").where(is_commit() & ~F.col("job_id").startswith(COMPACTION_JOB))
+
+    def each_epoch(decisions: DataFrame, job_id: str, epoch_id: int) -> None:
+        entries = sorted(Entry(*row) for row in decisions.select(*Entry._fields).collect())
+        if any(entry.write_mode not in (*CREATING_MODES, "append") for entry in entries):
+            raise ValueError(f"Rows of {path} were replaced, so it cannot be followed any further")
+        if entries:
+            handle(read_commits(spark, path, entries), job_id, epoch_id)
+
+    return for_each_epoch(commits, checkpoint, each_epoch, **trigger)
+
+
 def start_commit_tail(decisions: DataFrame, staged: DataFrame, folder: str, **trigger) -> StreamingQuery:
     """Follow a stream of sink decisions, copying each epoch's accepted rows when its first commit appears.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Iterable
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
@@ -37,8 +39,8 @@ def assert_matches(result: DataFrame, sql: str, folder: str) -> None:
         if sql.startswith(PARTIAL):
             actual = actual.select(*expected.columns)
         assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
-        missing, extra = expected.except_(actual), actual.except_(expected)
-        assert (missing.limit(5).fetchall(), extra.limit(5).fetchall()) == ([], [])
+        missing, extra = expected.except_(actual).limit(5).fetchall(), actual.except_(expected).limit(5).fetchall()
+        assert not missing and not extra, f"missing {missing}, extra {extra}"
 
 
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
@@ -49,3 +51,19 @@ def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
 def bag(rows: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect()))
+
+
+def at(minutes: float) -> datetime:
+    """An instant, counted from the start of a UTC day."""
+    return datetime(2025, 3, 10, tzinfo=timezone.utc) + timedelta(minutes=minutes)
+
+
+def records(spark: SparkSession, offsets: Iterable[int], partition: int = 1) -> DataFrame:
+    """Records of one partition of feed 1, each appended as many minutes into the day as its offset."""
+    rows = [(1, partition, offset, at(offset), None, None, f"value {offset}") for offset in offsets]
+    return table(spark, "feed_records", rows)
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """One column's values in ascending order."""
+    return sorted(row[0] for row in rows.select(name).collect())
