@@ -12,7 +12,7 @@ from tablefeed.operators.marks import read_after
 from tablefeed.operators.offsets import DEFAULT_STEP, distinct_records, last_offsets, offset_words
 from tablefeed.plans import lookup, materialize, with_position
 from tablefeed.sinks.reading import open_ledger, read_committed, read_epochs
-from tablefeed.sinks.writing import write_audited
+from tablefeed.sinks.writing import upsert_epoch, write_audited
 from tablefeed.tables import PARTITION, RECORD
 
 LOAD_JOB = "load"
@@ -84,21 +84,22 @@ def not_yet_stored(records: DataFrame, path: str) -> DataFrame:
     return records.distinct().join(stored.select(*RECORD), RECORD, "left_anti").select(*records.columns)
 
 
-def ingest(records: DataFrame, feeds: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Append new records to a clean table or, with their verdict, to a quarantine. A rerun adds nothing.
-
-    Returns, per feed and verdict, the records in the input and the copies of them that were dropped.
-    """
-    judged = with_verdict(records, feeds)
-    accepted = F.col("verdict") == "accepted"
+def ingest(records: DataFrame, feeds: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Append new records to a clean table or, with their verdict, to a quarantine. A rerun adds nothing."""
+    judged, accepted = with_verdict(records, feeds), F.col("verdict") == "accepted"
     write_audited(not_yet_stored(judged.where(accepted).drop("verdict"), table_path), table_path, "append")
     write_audited(not_yet_stored(judged.where(~accepted), quarantine_path), quarantine_path, "append")
-    record_count = F.sum(F.bit_count("bits"))
-    return (
-        offset_words(judged, "verdict", rows=F.count("*"))
-        .groupBy("feed_id", "verdict")
-        .agg(record_count.alias("record_count"), (F.sum("rows") - record_count).alias("copies_dropped"))
-    )
+
+
+def ingest_report(records: DataFrame, feeds: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Per feed and verdict, the records stored and how many more rows than that ``records`` holds."""
+    spark, key = records.sparkSession, ["feed_id", "verdict"]
+    table = read_committed(spark, table_path).select("feed_id", F.lit("accepted").alias("verdict"))
+    stored = table.union(read_committed(spark, quarantine_path).select(*key)).withColumn("is_stored", F.lit(True))
+    arrived = with_verdict(records, feeds).select(*key, F.lit(False).alias("is_stored"))
+    record_count, row_count = F.count_if("is_stored"), F.count_if(~F.col("is_stored"))
+    counts = record_count.alias("record_count"), (row_count - record_count).alias("copies_dropped")
+    return stored.union(arrived).groupBy(*key).agg(*counts)
 
 
 def repartition_feeds(records: DataFrame, partitions: int) -> DataFrame:
@@ -125,7 +126,7 @@ def load_increment(records: DataFrame, table_path: str, marks_path: str) -> int:
         if loaded > marked:
             marks = last_offsets(read_epochs(spark, table_path, LOAD_JOB, marked + 1))
             marks = marks.withColumnRenamed("high_offset", "mark_offset")
-            write_audited(marks, marks_path, "update", keys=PARTITION, job_id=LOAD_JOB, epoch_id=loaded)
+            upsert_epoch(marks, marks_path, PARTITION, LOAD_JOB, loaded)
         return max(loaded, 0)
 
     run_no = raise_marks() + 1

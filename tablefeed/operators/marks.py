@@ -20,7 +20,7 @@ from tablefeed.operators.offsets import (
 )
 from tablefeed.plans import join_ranges, lookup, materialize, with_preceding
 from tablefeed.sinks.reading import open_ledger, read_committed, read_epochs
-from tablefeed.sinks.writing import write_audited
+from tablefeed.sinks.writing import upsert_epoch, write_audited
 from tablefeed.tables import PARTITION, RECORD
 
 READER = ["reader_id", *PARTITION]
@@ -142,7 +142,7 @@ def fetch_and_advance(
         F.greatest("last_served", "mark_offset").alias("new_mark"),
         F.coalesce("served", F.lit(0)).alias("fetched_count"),
     )
-    write_audited(moved, marks_path, "update", keys=READER, job_id=FETCH_JOB, epoch_id=epoch)
+    upsert_epoch(moved, marks_path, READER, FETCH_JOB, epoch)
     return read_epochs(spark, marks_path, FETCH_JOB, epoch)
 
 

@@ -1,4 +1,8 @@
-"""Estimates for sizing jobs, from sketches that are merged across tasks instead of shuffling rows."""
+"""Estimates for sizing jobs, from sketches that are merged across tasks instead of shuffling rows.
+
+Every scan task sketches its own rows. The sketches are merged in two steps, so that no task has to
+merge one from every other, even for a feed that is present in all of them.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +12,12 @@ from pyspark.sql import functions as F
 from tablefeed.functions.times import micros_between
 from tablefeed.plans import lookup, materialize
 
+MERGE_GROUPS = 512
 # 2**14 registers give a standard error of 0.8%. A sketch of few keys is stored as a short list.
 HLL_BITS = 14
 # Quantiles are exact up to this many values, and within about 0.1% in rank beyond.
 KLL_SIZE = 3200
-# Counts are off by at most 3.5 / 16384 of all rows, a fifth of the tolerance at the default share.
+# Counts are off by at most 3.5 / 16384 of all rows, about a tenth of the default share.
 TRACKED_KEYS = 10_000
 
 
@@ -22,32 +27,62 @@ def distinct_keys(records: DataFrame) -> DataFrame:
     Keys are hashed first, because the sketch would skip the empty string.
     """
     key_hash = F.when(F.col("record_key").isNotNull(), F.xxhash64("record_key"))
-    return records.groupBy("feed_id").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_estimate(F.hll_sketch_agg(key_hash, HLL_BITS)).alias("key_count")
+    return (
+        records.groupBy("feed_id", _merge_group())
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(key_hash, HLL_BITS).alias("sketch"))
+        .groupBy("feed_id")
+        .agg(F.sum("rows").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("key_count"))
+    )
+
+
+def feed_quantiles(records: DataFrame, value: Column, shares: list[float]) -> DataFrame:
+    """Per feed, the row_count, lowest and highest of an integer ``value``, and its estimated quantiles.
+
+    The quantiles are values that occur, exact in all 64 bits. Rows with a null value are left out.
+    """
+    merged = F.kll_merge_agg_bigint("sketch", KLL_SIZE)
+    return (
+        records.where(value.isNotNull())
+        .groupBy("feed_id", _merge_group())
+        .agg(
+            F.count("*").alias("rows"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+            F.kll_sketch_agg_bigint(value, KLL_SIZE).alias("sketch"),
+        )
+        .groupBy("feed_id")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            F.kll_sketch_get_quantile_bigint(merged, F.array(*map(F.lit, shares))).alias("quantiles"),
+        )
     )
 
 
 def delay_quantiles(records: DataFrame) -> DataFrame:
     """Each feed's median, 95th and 99th percentile and exact maximum of the delay from producer to log."""
     shares = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
-    delay = micros_between("event_time", "appended_at")
-    feeds = (
-        records.where(F.col("event_time").isNotNull())
-        .groupBy("feed_id")
-        .agg(F.count("*").alias("row_count"), _quantiles(delay, list(shares.values())).alias("cuts"), F.max(delay).alias("max_us"))
-    )
-    return feeds.select("feed_id", "row_count", *[F.col("cuts")[i].alias(name) for i, name in enumerate(shares)], "max_us")
+    feeds = feed_quantiles(records, micros_between("event_time", "appended_at"), list(shares.values()))
+    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(shares)]
+    return feeds.select("feed_id", "row_count", *quantiles, F.col("highest").alias("max_us"))
 
 
 def hot_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
     """The keys that hold ``share`` of all keyed rows or more, and none that holds under half of that."""
     candidates = int(2 / share)
-    tracked = max(TRACKED_KEYS, 10 * candidates)
-    top = F.call_function("approx_top_k", F.col("record_key"), F.lit(candidates), F.lit(tracked))
+    tracked = F.lit(max(TRACKED_KEYS, 10 * candidates))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("record_key"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
     return (
         records.where(F.col("record_key").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
-        .select(F.inline("top").alias("record_key", "estimated_rows"), "total_rows")
+        .groupBy(_merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Grouping by a constant keeps tasks without rows out of the merge, which cannot handle them.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(top).alias("record_key", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
 
@@ -57,21 +92,26 @@ def offset_splits(records: DataFrame, splits: int = 8) -> DataFrame:
 
     The cuts are stored before counting, because a sketch may give other cuts when it is run again.
     """
-    offset, bounds = F.col("row_offset"), F.col("bounds")
-    inner = _quantiles(offset, [number / splits for number in range(1, splits)]) if splits > 1 else F.array()
-    cuts = materialize(
-        records.groupBy("feed_id").agg(F.concat(F.array(F.min(offset) - 1), inner, F.array(F.max(offset))).alias("bounds"))
-    )
-    counts = [F.count_if((offset > bounds[i]) & (offset <= bounds[i + 1])).alias(f"split_{i}") for i in range(splits)]
-    counted = lookup(records, cuts, ["feed_id"]).groupBy("feed_id").agg(*counts)
-    index = F.col("index")
+    offset, bounds, index = F.col("row_offset"), F.col("bounds"), F.col("index")
+    feeds = feed_quantiles(records, offset, [number / splits for number in range(1, splits + 1)])
+    ends = F.concat(F.slice("quantiles", 1, splits - 1), F.array("highest"))
+    cuts = materialize(feeds.select("feed_id", F.concat(F.array(F.col("lowest") - 1), ends).alias("bounds")))
+    counts = F.array(*[F.count_if((offset > bounds[i]) & (offset <= bounds[i + 1])) for i in range(splits)])
     return (
-        counted.join(cuts, "feed_id")
-        .select("feed_id", bounds, F.posexplode(F.array(*counted.columns[1:])).alias("index", "row_count"))
-        .select("feed_id", (index + 1).alias("split_no"), bounds[index].alias("range_start"), bounds[index + 1].alias("range_end"), "row_count")
+        lookup(records, cuts, ["feed_id"])
+        .groupBy("feed_id")
+        .agg(counts.alias("counts"))
+        .join(cuts, "feed_id")
+        .select("feed_id", bounds, F.posexplode("counts").alias("index", "row_count"))
+        .select(
+            "feed_id",
+            (index + 1).alias("split_no"),
+            bounds[index].alias("range_start"),
+            bounds[index + 1].alias("range_end"),
+            "row_count",
+        )
     )
 
 
-def _quantiles(value: Column, shares: list[float]) -> Column:
-    """Estimated quantiles that are actual values, exact in all 64 bits."""
-    return F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(value, KLL_SIZE), F.array(*map(F.lit, shares)))
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

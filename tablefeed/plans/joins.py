@@ -48,8 +48,9 @@ def join_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str], offset:
             *ranges.columns, F.explode(F.sequence(first_block, last_block)).alias("_block")
         )
     )
-    wanted = lookup(rows.withColumn("_block", F.shiftright(offset, STEP_BITS)), touched.select(*block), block, "left_semi")
-    pairs = lookup(wanted.distinct(), touched, block)
+    placed = rows.withColumn("_block", F.shiftright(offset, STEP_BITS))
+    wanted = lookup(placed, touched.select(*block).distinct(), block, "left_semi").distinct()
+    pairs = lookup(wanted, touched, block)
     return pairs.where((F.col(offset) > start) & (F.col(offset) <= end)).drop("_block")
 
 

@@ -162,6 +162,13 @@ class TextFolderWriter(FolderWriter):
 
     file_format = "text"
 
+    def __init__(self, options: dict[str, str], schema: StructType, write_mode: str):
+        super().__init__(options, schema, write_mode)
+        self.printed_schema = options.get("printedSchema", schema.json())
+
+    def details(self, messages: Messages) -> dict:
+        return {**super().details(messages), "schema_json": self.printed_schema}
+
     def check_schema(self) -> None:
         if [field.dataType for field in self.schema] != [StringType()] or self.write_mode == "update":
             raise ValueError("The text sink takes a single string column and cannot update rows")
@@ -242,7 +249,10 @@ class AuditSink(DataSource):
 
 
 class AuditTextSink(AuditSink):
-    """``format("audit_text")``: the same guarantees, with one string column stored as tagged lines."""
+    """``format("audit_text")``: the same guarantees, with one string column stored as tagged lines.
+
+    The option ``printedSchema`` is the JSON schema of the rows that were printed into that column.
+    """
 
     folder_writer = TextFolderWriter
 

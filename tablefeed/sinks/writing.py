@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -19,6 +20,8 @@ from tablefeed.sinks.formats import QUERY_ID_PROPERTY, FolderExistsError
 from tablefeed.sinks.ledger import CREATING_MODES, Ledger
 from tablefeed.sinks.reading import open_ledger, read_committed
 
+logger = logging.getLogger(__name__)
+
 COMPACTION_JOB = "compaction-"
 COMPACT_AFTER = 50
 
@@ -41,13 +44,15 @@ def write_audited(
     epoch_id: int = 0,
     tries: int = 1,
     sink: str = "audit",
+    **options: str,
 ) -> str | None:
     """Write ``rows`` to the audited folder at ``path``, all or nothing, with one writer per partition.
 
     ``mode`` is errorifexists, ignore, append, overwrite, complete or update. An update replaces the
     stored rows that have the same ``keys``, and must bring each key once. A ``job_id`` and
     ``epoch_id`` that have committed before make the write a no-op, so a rerun is safe. On top of
-    Spark's task retries, a write that aborts is run again until ``tries`` are used up.
+    Spark's task retries, a write that aborts is run again until ``tries`` are used up. ``sink`` names
+    the format, which gets any further ``options``.
 
     Returns the job id, or None if nothing was committed because of mode ignore or a rerun.
     """
@@ -62,22 +67,23 @@ def write_audited(
             return None
         raise FolderExistsError(f"{path} already holds a committed write")
     job_id = job_id or str(uuid.uuid4())
-    options = {"writeMode": mode, "keys": json.dumps(list(keys)), "jobId": job_id, "epochId": epoch_id}
-    writer = rows.write.format(sink).options(**options).mode("append")
-    for _ in range(tries - 1):
+    writer = rows.write.format(sink).mode("append")
+    writer.options(writeMode=mode, keys=json.dumps(list(keys)), jobId=job_id, epochId=epoch_id, **options)
+    for remaining in reversed(range(max(tries, 1))):
         try:
             writer.save(path)
-            return job_id
-        except (PySparkException, Py4JJavaError):
-            continue
-    writer.save(path)
+            break
+        except (PySparkException, Py4JJavaError) as error:
+            if not remaining:
+                raise
+            logger.warning("Write %s to %s failed and is run again: %s", job_id, path, type(error).__name__)
     return job_id
 
 
 def write_text_lines(rows: DataFrame, path: str, mode: str = "errorifexists") -> str | None:
     """Export ``rows`` of any schema as text lines, each tagged with its job, writer and attempt."""
     lines = rows.select(row_text(*[rows[index] for index in range(len(rows.columns))]).alias("row_text"))
-    return write_audited(lines, path, mode, sink="audit_text")
+    return write_audited(lines, path, mode, sink="audit_text", printedSchema=rows.schema.json())
 
 
 def assign_writers(rows: DataFrame, writers: int, *columns: Column | str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.functions.arrays import with_fixed
 from tablefeed.functions.text import BATCH_LABEL, CONTINUOUS_LABEL, MICROBATCH_LABEL, fill, whole
 from tablefeed.functions.times import quotient
 from tablefeed.plans import expand
@@ -19,20 +20,23 @@ def resolve_options(requests: DataFrame) -> DataFrame:
     The problem is 'kind', 'not_integer', or the name of the option that is out of range. Requests
     state their options as 32-bit integers.
     """
-    resolved = requests.withColumns({"kind": F.lower("source_kind"), **{name: _option(name) for name in DEFAULTS}})
-    kind, partitions, rows, start, end = map(F.col, ["kind", "partitions", "rowsperpartition", "start", "end"])
+    options = F.struct(F.lower("source_kind").alias("kind"), *[_option(name).alias(name) for name in DEFAULTS])
+    kind, partitions, rows, start, end = (
+        F.col(f"options.{name}") for name in ("kind", "partitions", "rowsperpartition", "start", "end")
+    )
     paced = kind == "continuous"
+    unparsed = partitions.isNull() | F.when(paced, start.isNull() | end.isNull()).otherwise(rows.isNull())
     problem = (
         F.when(kind.isNull() | ~kind.isin(*KINDS), "kind")
-        .when(partitions.isNull() | F.when(paced, start.isNull() | end.isNull()).otherwise(rows.isNull()), "not_integer")
+        .when(unparsed, "not_integer")
         .when(partitions < 1, "partitions")
         .when(~paced & (rows < 1), "rowsperpartition")
         .when(paced & (end <= start), "end")
     )
     valid = F.col("problem").isNull()
-    return resolved.withColumn("problem", problem).select(
+    return with_fixed(with_fixed(requests, "options", options), "problem", problem).select(
         *requests.columns,
-        "kind",
+        kind,
         "problem",
         F.when(valid, partitions).alias("partition_count"),
         F.when(valid & ~paced, rows).alias("rows_per_partition"),

@@ -58,7 +58,9 @@ def test_delay_quantiles_are_real_delays_near_their_rank(log):
             assert stands_near(value, delays[row.feed_id], share, 0.005)
 
 
-def test_hot_keys_include_all_above_the_share_and_none_far_below(log):
+def test_hot_keys_include_all_above_the_share_and_none_far_below(log, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert sketches.hot_keys(log.where("record_key IS NULL")).isEmpty()
     counts = Counter(key for keys in by_feed(log, F.col("record_key")).values() for key in keys)
     rows = sketches.hot_keys(log).collect()
     assert {row.record_key for row in rows} == {"hot", ""}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,22 +16,11 @@ from tablefeed.tables import RECORD, load_all
 from tests.support import at, bag, column, data_dir, records, table
 
 
-@pytest.fixture
-def stop_before_writing(monkeypatch):
-    """Make a module's next write to a path fail, as if the application had been killed just before it."""
-
-    def arm(module, doomed_path):
-        write = module.write_audited
-
-        def write_or_stop(rows, path, *args, **options):
-            if path == doomed_path:
-                monkeypatch.setattr(module, "write_audited", write)
-                raise InterruptedError
-            return write(rows, path, *args, **options)
-
-        monkeypatch.setattr(module, "write_audited", write_or_stop)
-
-    return arm
+@contextmanager
+def stopped_before_marks_move(module):
+    """Fail a run at its upsert of marks, as if the application had been killed just before it."""
+    with mock.patch.object(module, "upsert_epoch", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
 
 
 def test_adjacent_ranges_tile_the_log(spark, capsys):
@@ -113,22 +104,20 @@ def test_trimming_keeps_what_the_slowest_reader_needs(spark, folder):
     assert bag(read_committed(spark, folder).select(*RECORD)) == {(1, 1, 3): 1, (1, 1, 4): 1, (1, 2, 1): 1}
 
 
-def test_a_load_stopped_between_its_commits_adds_no_duplicates(spark, folder, stop_before_writing):
+def test_a_load_stopped_between_its_commits_adds_no_duplicates(spark, folder):
     paths = f"{folder}/table", f"{folder}/marks"
     feeds.load_increment(records(spark, [1, 2]), *paths)
-    stop_before_writing(feeds, paths[1])
-    with pytest.raises(InterruptedError):
+    with stopped_before_marks_move(feeds):
         feeds.load_increment(records(spark, [1, 2, 3]), *paths)
     assert feeds.load_increment(records(spark, [1, 2, 3, 4]), *paths) == 3
     assert sorted(bag(read_committed(spark, paths[0]).select("row_offset", "run_no")).elements()) == [(1, 1), (2, 1), (3, 2), (4, 3)]
     assert column(read_committed(spark, paths[1]), "mark_offset") == [4]
 
 
-def test_repeated_fetches_serve_each_record_once_despite_a_stop(spark, folder, stop_before_writing):
+def test_repeated_fetches_serve_each_record_once_despite_a_stop(spark, folder):
     saved, declared = table(spark, "saved_marks", [(7, 1, 1, 1, at(0))]), table(spark, "feeds", [(1, None, 1, 0, 2)])
     paths = f"{folder}/fetched", f"{folder}/marks"
-    stop_before_writing(marks, paths[1])
-    with pytest.raises(InterruptedError):
+    with stopped_before_marks_move(marks):
         marks.fetch_and_advance(saved, declared, records(spark, [1, 2]), *paths)
     log = records(spark, [1, 2, 70, 70, 900, 901])
     moves = [marks.fetch_and_advance(saved, declared, log, *paths).first() for _ in range(2)]

@@ -169,6 +169,7 @@ def test_text_lines_stay_on_one_line(spark, folder):
     job_id = write_text_lines(rows, folder)
     start = f"JobId: {job_id} | Partition: 0, AttemptNumber: 0 | *** "
     assert column(read_committed(spark, folder), "line_text") == [start + r"[1,a\\b\r\né] ***", start + "[null,] ***"]
+    assert StructType.fromJson(json.loads(read_decisions(spark, folder).first().schema_json)) == rows.schema
     with pytest.raises(ValueError, match="text lines"):
         compact(spark, folder)
 
