@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablefeed.functions.once import once
+
 
 def count_up(first: Column | int, last: Column) -> Column:
     """The integers from ``first`` to ``last``; null rather than a countdown if ``last`` is lower."""
@@ -14,29 +18,29 @@ def count_up(first: Column | int, last: Column) -> Column:
     return F.when(last >= first, F.sequence(first, last))
 
 
+def pick_fields(members: Column, *names: str, required: int = 0) -> Column:
+    """Cut each struct down to ``names``, dropping those with a null in the first ``required`` of them."""
+
+    def is_complete(member: Column) -> Column:
+        return reduce(operator.and_, [member[name].isNotNull() for name in names[:required]], F.lit(True))
+
+    return F.transform(F.filter(members, is_complete), lambda member: _fields(member, names))
+
+
 def highest_per_key(members: Column, *keys: str) -> Column:
     """Keep the greatest struct for each value of ``keys``, which must be the leading fields.
 
     Sorting puts it first among its equals, so this costs n log n rather than n squared.
     """
 
-    def key(member: Column) -> Column:
-        return F.struct(*[member[name].alias(name) for name in keys])
-
     def firsts(ordered: Column) -> Column:
-        return F.filter(ordered, lambda member, i: (i == 0) | (key(member) != key(F.get(ordered, i - 1))))
+        def opens_key(member: Column, index: Column) -> Column:
+            return (index == 0) | (_fields(member, keys) != _fields(F.get(ordered, index - 1), keys))
 
-    return once(F.sort_array(members, asc=False), firsts)
-
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Return ``use(value)``, evaluating ``value`` a single time however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+        return F.filter(ordered, opens_key)
 
+    return once(F.sort_array(members, asc=False), firsts)
 
-def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
 
-    Spark copies a plain column's expression into every later filter on it, but not a generator's.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _fields(member: Column, names: Sequence[str]) -> Column:
+    return F.struct(*[member[name].alias(name) for name in names])

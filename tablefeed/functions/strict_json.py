@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
 
-from tablefeed.functions.arrays import with_fixed
+from tablefeed.functions.once import with_column_once
 
 LIST_FIELD = "sealed text"
 SEAL_FIELD = "end of text"
@@ -46,4 +46,4 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
         values[field] = found[field].try_cast("binary").cast("string")
         fits &= found[field].isNull() | F.is_variant_null(found[field]) | values[field].isNotNull()
     checked = F.when(fits, F.struct(*[value.alias(field) for field, value in values.items()]))
-    return with_fixed(with_fixed(rows, "_parsed", parse), name, checked).drop("_parsed")
+    return with_column_once(with_column_once(rows, "_parsed", parse), name, checked).drop("_parsed")

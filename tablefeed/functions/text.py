@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 # The label that each kind of source gives to a row.
 BATCH_LABEL = "Partition: {partition} || Row {offset} of {end}"
-MICROBATCH_LABEL = 'Partition: {partition} || Row {offset} in range of ({{"rowNum":{start}}} through {{"rowNum":{end}}}]'
+MICROBATCH_LABEL = (
+    'Partition: {partition} || Row {offset} in range of ({{"rowNum":{start}}} through {{"rowNum":{end}}}]'
+)
 CONTINUOUS_LABEL = "Partition: {partition} || Row {offset} in range of {start} and {end}"
 ANY_LABEL = "Partition: {partition} || Row {offset} {tail}"
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.functions.arrays import highest_per_key, once
+from tablefeed.functions.arrays import highest_per_key, pick_fields
+from tablefeed.functions.once import once
 from tablefeed.plans import lookup, materialize
-from tablefeed.tables import ATTEMPT, EPOCH
+from tablefeed.tables import ATTEMPT, EPOCH, payload_totals
 
 STAGED_VALUES = ["source_partition", "row_offset", "record_key", "string_value"]
 
@@ -29,10 +30,7 @@ def effective_commits(log: DataFrame) -> DataFrame:
 
 def listed_attempts(commits: DataFrame) -> DataFrame:
     """One row per commit and attempt that its receipts name, with the highest row_count given for it."""
-    named = F.filter("receipts", lambda receipt: receipt["partition_id"].isNotNull() & receipt["attempt_number"].isNotNull())
-    receipts = F.transform(
-        named, lambda receipt: F.struct(*[receipt[name].alias(name) for name in ("partition_id", "attempt_number", "row_count")])
-    )
+    receipts = pick_fields(F.col("receipts"), "partition_id", "attempt_number", "row_count", required=2)
     others = [name for name in commits.columns if name != "receipts"]
     return commits.select(*others, F.inline(highest_per_key(receipts, "partition_id", "attempt_number")))
 
@@ -49,16 +47,14 @@ def committed_rows(staged: DataFrame, log: DataFrame) -> DataFrame:
 
 def attempt_sizes(staged: DataFrame) -> DataFrame:
     """The number of rows and of payload bytes that each attempt staged."""
-    return staged.groupBy(*ATTEMPT).agg(
-        F.count("*").alias("row_count"), F.sum(F.octet_length("string_value")).alias("value_bytes")
-    )
+    return staged.groupBy(*ATTEMPT).agg(*payload_totals())
 
 
 def orphan_attempts(staged: DataFrame, log: DataFrame) -> DataFrame:
     """The attempts whose output no commit accepted, with the reason: superseded, aborted or undecided."""
     orphans = attempt_sizes(staged).join(listed_attempts(effective_commits(log)).select(*ATTEMPT), ATTEMPT, "left_anti")
-    epochs = log.groupBy(*EPOCH).agg(F.bool_or(is_commit()).alias("was_committed"))
-    reason = F.when(F.col("was_committed"), "superseded").when(~F.col("was_committed"), "aborted").otherwise("undecided")
+    epochs = log.groupBy(*EPOCH).agg(F.bool_or(is_commit()).alias("committed"))
+    reason = F.when(F.col("committed"), "superseded").when(~F.col("committed"), "aborted").otherwise("undecided")
     return lookup(orphans, epochs, EPOCH, "left").select(*ATTEMPT, reason.alias("reason"), "row_count", "value_bytes")
 
 

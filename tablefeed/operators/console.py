@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.functions import text
-from tablefeed.functions.arrays import with_fixed
 from tablefeed.functions.bitmaps import bit_of, word_of
+from tablefeed.functions.once import with_column_once
 from tablefeed.functions.text import fill, pattern, whole
 from tablefeed.operators.commits import is_commit
 from tablefeed.plans import lookup, with_preceding
@@ -21,16 +21,19 @@ from tablefeed.sinks.ledger import JOB_ID
 from tablefeed.sinks.writing import write_audited
 
 LINE = ["log_id", "line_no"]
-TASK = ["job_id", "partition_id", "attempt_number"]
+TASK_TYPES = {"job_id": "string", "partition_id": "int", "attempt_number": "int"}
+TASK = list(TASK_TYPES)
 
 JOB = f"({JOB_ID.pattern})"
 MODE = "([A-Za-z]+)"
 NUMBER = "([0-9]{1,9})"
 SIGNED = "(-?[0-9]{1,9})"
+BODY = rf"(\[.*\]|{re.escape(text.ABORTED_BODY)})"
+VERB = f"({text.COMMIT_VERB}|{text.ABORT_VERB})"
 
 TASK_START = text.TASK_LINE.partition("{")[0]
-TASK_LINE = pattern(text.TASK_LINE, job=JOB, writer=NUMBER, attempt=NUMBER, body=rf"(\[.*\]|{re.escape(text.ABORTED_BODY)})")
-BATCH_HEADER = pattern(text.BATCH_HEADER, verb=f"({text.COMMIT_VERB}|{text.ABORT_VERB})", job=JOB, mode=MODE, count=NUMBER)
+TASK_LINE = pattern(text.TASK_LINE, job=JOB, writer=NUMBER, attempt=NUMBER, body=BODY)
+BATCH_HEADER = pattern(text.BATCH_HEADER, verb=VERB, job=JOB, mode=MODE, count=NUMBER)
 STREAM_HEADER = pattern(text.STREAM_HEADER, job=JOB, epoch=NUMBER, mode=MODE)
 RECEIPT_LINE = pattern(text.RECEIPT_LINE, job=JOB, writer=NUMBER, attempt=NUMBER)
 ANY_LABEL = pattern(text.ANY_LABEL, partition=NUMBER, offset=SIGNED, tail=".*")
@@ -48,7 +51,7 @@ def match_task_lines(lines: DataFrame) -> DataFrame:
     """The row and abort lines, copies kept, with line_kind, their task and a row's row_text added."""
     body = F.col("body")
     is_row = body != text.ABORTED_BODY
-    matched = _match(lines, "line_text", TASK_LINE, job_id="string", partition_id="int", attempt_number="int", body="string")
+    matched = _match(lines, "line_text", TASK_LINE, **TASK_TYPES, body="string")
     return matched.select(
         *lines.columns,
         F.when(is_row, "row").otherwise("abort").alias("line_kind"),
@@ -65,7 +68,8 @@ def parse_task_lines(lines: DataFrame) -> DataFrame:
 def quarantine_damaged(lines: DataFrame, path: str) -> None:
     """Write the lines that begin like a task's but are cut off or garbled to the audited folder at ``path``."""
     line = F.col("line_text")
-    write_audited(lines.where(line.startswith(TASK_START) & ~line.rlike(whole(TASK_LINE))).distinct(), path, "overwrite")
+    damaged = lines.where(line.startswith(TASK_START) & ~line.rlike(whole(TASK_LINE)))
+    write_audited(damaged.distinct(), path, "overwrite")
 
 
 def parse_decisions(lines: DataFrame) -> DataFrame:
@@ -94,7 +98,10 @@ def parse_decisions(lines: DataFrame) -> DataFrame:
     blocks = (
         receipts.where(F.col("header").isNotNull())
         .groupBy("log_id", "header")
-        .agg(F.count_if(F.col("receipt_job") == job_id).alias("receipt_count"), F.count_if("is_null").alias("null_receipts"))
+        .agg(
+            F.count_if(F.col("receipt_job") == job_id).alias("receipt_count"),
+            F.count_if("is_null").alias("null_receipts"),
+        )
     )
     aborted = printed.startswith(text.ABORT_VERB) | (F.col("null_receipts") > 0)
     return blocks.select(
@@ -138,7 +145,7 @@ def recover_committed_rows(lines: DataFrame) -> DataFrame:
         .agg(F.bool_and(F.col("verb") == text.COMMIT_VERB).alias("committed"))
         .where("committed")
     )
-    receipts = _match(lines, "line_text", RECEIPT_LINE, job_id="string", partition_id="int", attempt_number="int")
+    receipts = _match(lines, "line_text", RECEIPT_LINE, **TASK_TYPES)
     accepted = lookup(receipts.select(*TASK).distinct(), committed, ["job_id"], "left_semi")
     rows = match_task_lines(lines).where(F.col("line_kind") == "row")
     return lookup(rows, accepted, TASK, "left_semi").select(*LINE, *TASK, "row_text").distinct()
@@ -152,7 +159,7 @@ def decode_labels(lines: DataFrame) -> DataFrame:
     offset, end = F.get(numbers, 1), F.try_element_at(numbers, F.lit(-1))
     start = F.when(F.col("source_kind") == "batch", 0).otherwise(F.get(numbers, 2))
     labels = (
-        with_fixed(match_task_lines(lines), "source_kind", kind)
+        with_column_once(match_task_lines(lines), "source_kind", kind)
         .where(F.col("source_kind").isNotNull())
         .withColumn("numbers", F.regexp_extract_all(label, F.lit(SIGNED)).cast("array<long>"))
     )
@@ -200,7 +207,7 @@ def _match(rows: DataFrame, column: str, form: str, **fields: str) -> DataFrame:
     groups = " ".join(f"${number}" for number in range(1, len(fields) + 1))
     parts = F.split(F.regexp_replace(column, whole(form), groups), " ", len(fields))
     values = [F.col("parts")[index].cast(kind).alias(name) for index, (name, kind) in enumerate(fields.items())]
-    return with_fixed(rows.where(F.col(column).rlike(whole(form))), "parts", parts).select(*rows.columns, *values)
+    return with_column_once(rows.where(F.col(column).rlike(whole(form))), "parts", parts).select(*rows.columns, *values)
 
 
 def _group(line: Column, form: str, number: int) -> Column:

@@ -46,8 +46,8 @@ def audit_delivery(jobs: DataFrame, log: DataFrame, staged: DataFrame, records:
         .groupBy("job_id")
         .agg(F.sum(F.col("sign") * F.col("records_above")).alias("spanned"))
     )
-    totals = spans.groupBy("job_id").agg(*[F.sum(name).alias(name) for name in ("rows", "positions", "known", "altered")])
-    return totals.join(spanned, "job_id").select(
+    sums = [F.sum(name).alias(name) for name in ("rows", "positions", "known", "altered")]
+    return spans.groupBy("job_id").agg(*sums).join(spanned, "job_id").select(
         "job_id",
         F.col("rows").alias("delivered_rows"),
         (F.col("rows") - F.col("positions")).alias("duplicate_rows"),

@@ -79,7 +79,8 @@ def not_yet_stored(records: DataFrame, path: str) -> DataFrame:
     if not open_ledger(spark, path).has_commits():
         return records.distinct()
     micros = F.unix_micros("appended_at")
-    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in records.agg(F.min(micros), F.max(micros)).first())
+    span = records.agg(F.min(micros), F.max(micros)).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
     stored = read_committed(spark, path).where(F.col("appended_at").between(first, last))
     return records.distinct().join(stored.select(*RECORD), RECORD, "left_anti").select(*records.columns)
 
@@ -104,9 +105,8 @@ def ingest_report(records: DataFrame, feeds: DataFrame, table_path: str, quarant
 
 def repartition_feeds(records: DataFrame, partitions: int) -> DataFrame:
     """Deal each feed's records, oldest first, to even partitions, adding new_partition and new_offset."""
-    position = F.col("position")
-    numbered = with_position(records.distinct(), ["feed_id"], ["appended_at", "source_partition", "row_offset"], "position")
-    return numbered.select(
+    position, order = F.col("position"), ["appended_at", "source_partition", "row_offset"]
+    return with_position(records.distinct(), ["feed_id"], order, "position").select(
         *records.columns,
         (position % partitions + 1).cast("int").alias("new_partition"),
         (quotient(position, F.lit(partitions)) + 1).alias("new_offset"),
@@ -124,8 +124,7 @@ def load_increment(records: DataFrame, table_path: str, marks_path: str) -> int:
     def raise_marks() -> int:
         loaded, marked = (open_ledger(spark, path).last_epoch(LOAD_JOB) for path in (table_path, marks_path))
         if loaded > marked:
-            marks = last_offsets(read_epochs(spark, table_path, LOAD_JOB, marked + 1))
-            marks = marks.withColumnRenamed("high_offset", "mark_offset")
+            marks = last_offsets(read_epochs(spark, table_path, LOAD_JOB, marked + 1), "mark_offset")
             upsert_epoch(marks, marks_path, PARTITION, LOAD_JOB, loaded)
         return max(loaded, 0)
 

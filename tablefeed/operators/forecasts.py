@@ -8,7 +8,7 @@ that is joined, however many there are.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -43,8 +43,7 @@ class AttemptModel:
 
     def score(self, attempts: DataFrame) -> DataFrame:
         """One row per attempt with its score, which is bounded so that its exponential is finite."""
-        features = _features()
-        known = attempts.select(*ATTEMPT, "host_name", *[features[name].alias(name) for name in self.weights]).distinct()
+        known = attempts.select(*ATTEMPT, "host_name", *_features(self.weights)).distinct()
         score = _curve(self.intercept, self.weights) + F.coalesce("host_effect", F.lit(0))
         bounded = F.greatest(F.least(score, F.lit(LOG_LIMIT)), F.lit(-LOG_LIMIT))
         return lookup(known, self.host_effects, ["host_name"], "left").select(*ATTEMPT, bounded.alias("score"))
@@ -88,12 +87,14 @@ def predict_failure(model: AttemptModel, attempts: DataFrame) -> DataFrame:
     return model.score(attempts).select(*ATTEMPT, _probability(F.col("score")).alias("fail_probability"))
 
 
-def _features() -> dict[str, Column]:
+def _features(names: Iterable[str]) -> list[Column]:
+    """The named features, on a log scale in coarse steps. All are known when an attempt starts."""
+
     def scale(value: Column) -> Column:
         return F.rint(F.log1p(F.greatest(value, F.lit(0))) * CELLS_PER_UNIT) / CELLS_PER_UNIT
 
     rows = F.col("input_rows")
-    return {
+    features = {
         "size": scale(rows),
         **{f"size_over_{knot}": F.greatest(scale(rows) - knot, F.lit(0)) for knot in SIZE_KNOTS},
         "is_empty": (rows <= 0).cast("double"),
@@ -101,18 +102,19 @@ def _features() -> dict[str, Column]:
         "width_unknown": F.col("input_bytes").isNull().cast("double"),
         "retries": scale(F.col("attempt_number")),
     }
+    return [features[name].alias(name) for name in names]
 
 
 def _cells(attempts: DataFrame, label: Column, names: list[str]) -> DataFrame:
     """Per host and combination of features, the number of attempts and the total of their labels."""
-    features = _features()
-    rows = attempts.select(*ATTEMPT, "host_name", label.alias("label"), *[features[name].alias(name) for name in names])
-    return rows.distinct().groupBy("host_name", *names).agg(F.count("*").alias("attempts"), F.sum("label").alias("total"))
+    rows = attempts.select(*ATTEMPT, "host_name", label.alias("label"), *_features(names)).distinct()
+    return rows.groupBy("host_name", *names).agg(F.count("*").alias("attempts"), F.sum("label").alias("total"))
 
 
 def _fit(cells: DataFrame, names: list[str], family: str) -> tuple[float, dict[str, float]]:
     """Fit the curve over all hosts. Features are on a coarse log scale, so the cells are few."""
-    pooled = cells.groupBy(*names).agg((F.sum("total") / F.sum("attempts")).alias("label"), F.sum("attempts").alias("weight"))
+    weight = F.sum("attempts")
+    pooled = cells.groupBy(*names).agg((F.sum("total") / weight).alias("label"), weight.alias("weight"))
     training = pooled.select(array_to_vector(F.array(*names)).alias("features"), "label", "weight").persist()
     try:
         model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-3).fit(training)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.functions.arrays import highest_per_key
+from tablefeed.functions.arrays import highest_per_key, pick_fields
 from tablefeed.functions.times import SECOND_US, micros_between
 from tablefeed.operators.commits import effective_commits, is_commit
 from tablefeed.plans import lookup, with_preceding
@@ -47,7 +47,7 @@ def abort_streaks(log: DataFrame) -> DataFrame:
     return (
         with_preceding(decisions, ["job_id"], F.bitwise_not("commit_id"), next_commit)
         .where(~F.col("is_commit"))
-        .groupBy("job_id", F.col("recovery.commit_id").alias("recovery_id"), F.col("recovery.decided_at").alias("recovered_at"))
+        .groupBy("job_id", "recovery.commit_id", F.col("recovery.decided_at").alias("recovered_at"))
         .agg(
             F.min("commit_id").alias("first_commit_id"),
             F.min_by("epoch_id", "commit_id").alias("epoch_id"),
@@ -67,19 +67,18 @@ def abort_streaks(log: DataFrame) -> DataFrame:
 
 def epoch_throughput(checkpoints: DataFrame, log: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each committed epoch's rows, busiest writer, duration and rate, and whether it overran its trigger."""
-    counted = F.filter("receipts", lambda receipt: receipt["partition_id"].isNotNull() & receipt["row_count"].isNotNull())
-    claims = F.transform(counted, lambda receipt: F.struct(*[receipt[name].alias(name) for name in ("partition_id", "row_count")]))
+    claims = pick_fields(F.col("receipts"), "partition_id", "row_count", required=2)
     writer_rows = F.coalesce(highest_per_key(claims, "partition_id")["row_count"], F.array())
     began = checkpoints.groupBy(*EPOCH).agg(F.min("logged_at").alias("logged_at"))
     epochs = (
         effective_commits(log)
         .join(began, EPOCH)
-        .select(*EPOCH, writer_rows.alias("writer_rows"), micros_between("logged_at", "decided_at").alias("duration_us"))
+        .withColumn("writer_rows", writer_rows)
         .select(
             *EPOCH,
             F.aggregate("writer_rows", F.lit(0).cast("long"), lambda total, rows: total + rows).alias("row_count"),
             F.coalesce(F.array_max("writer_rows"), F.lit(0)).alias("largest_writer_rows"),
-            "duration_us",
+            micros_between("logged_at", "decided_at").alias("duration_us"),
         )
     )
     duration = F.col("duration_us")

@@ -13,7 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablefeed.functions.times import is_before
-from tablefeed.operators import checkpoints, commits, console, delivery, feeds, forecasts, health, lineage, marks, offsets, sketches, targets
+from tablefeed.operators import (
+    checkpoints,
+    commits,
+    console,
+    delivery,
+    feeds,
+    forecasts,
+    health,
+    lineage,
+    marks,
+    offsets,
+    sketches,
+    targets,
+)
 from tablefeed.plans import lookup
 from tablefeed.session import new_folder
 from tablefeed.sinks.reading import read_committed
@@ -103,7 +116,8 @@ def read_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the input that each logged micro-batch epoch was given."""
-    return checkpoints.replay_epochs(*load_all(spark, data_dir, "write_jobs", "checkpoint_log", "feeds", "feed_records"))
+    tables = load_all(spark, data_dir, "write_jobs", "checkpoint_log", "feeds", "feed_records")
+    return checkpoints.replay_epochs(*tables)
 
 
 def feed_read_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +181,8 @@ def replayed_epoch_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each job was from delivering every record exactly once and unchanged."""
-    return delivery.audit_delivery(*load_all(spark, data_dir, "write_jobs", "commit_log", "staged_rows", "feed_records"))
+    tables = load_all(spark, data_dir, "write_jobs", "commit_log", "staged_rows", "feed_records")
+    return delivery.audit_delivery(*tables)
 
 
 def job_status_report(spark: SparkSession, data_dir: str) -> DataFrame:

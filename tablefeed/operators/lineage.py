@@ -6,13 +6,10 @@ pass is stored in the shared folder, which keeps plans short and survives the lo
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.plans import lookup, materialize_counting
+from tablefeed.plans import lookup, materialize_counting, union_all
 
 PAIR = ["upstream_path", "downstream_path"]
 JUMPS_PER_PASS = 3
@@ -42,7 +39,7 @@ def restart_chains(jobs: DataFrame) -> DataFrame:
         links, (deepest, still_open) = materialize_counting(links, done & (depth == reach - 1), ~done)
         if not deepest or not still_open:
             break
-        pointers = _union([*settled, links]).toDF("ancestor", "next_ancestor", "next_depth", "next_done")
+        pointers = union_all([*settled, links]).toDF("ancestor", "next_ancestor", "next_depth", "next_done")
         settled.append(links.where(done))
         links = links.where(~done)
         for _ in range(JUMPS_PER_PASS):
@@ -53,8 +50,10 @@ def restart_chains(jobs: DataFrame) -> DataFrame:
                 F.col("next_done").alias("done"),
             )
         reach *= JUMPS_PER_PASS + 1
-    traced = _union([*settled, links]).select(
-        "job_id", F.when(done, F.col("ancestor")).alias("root_job_id"), F.when(done, depth).cast("int").alias("restart_depth")
+    traced = union_all([*settled, links]).select(
+        "job_id",
+        F.when(done, F.col("ancestor")).alias("root_job_id"),
+        F.when(done, depth).cast("int").alias("restart_depth"),
     )
     sizes = traced.groupBy("root_job_id").agg(F.count("*").alias("chain_size"))
     return lookup(traced, sizes, ["root_job_id"], "left").select(*traced.columns, "chain_size")
@@ -73,7 +72,7 @@ def downstream_folders(jobs: DataFrame, free_work: int = FREE_WORK) -> DataFrame
     while True:
         found, (found_count, frontier_count) = materialize_counting(found, F.lit(True), hops == reach)
         passes.append(found)
-        known, known_count = _union(passes), known_count + found_count
+        known, known_count = union_all(passes), known_count + found_count
         if not frontier_count:
             return known
         frontier = found.where(hops == reach).select("upstream_path", F.col("downstream_path").alias("via"))
@@ -105,7 +104,3 @@ def _affordable_stride(frontier: DataFrame, onward: DataFrame, known_count: int)
     budget = WORK_FACTOR * (work.get(0, 0) + known_count)
     powers = range(max(work, default=0) + 1)
     return 1 << max(top for top in powers if sum(work.get(lower, 0) for lower in range(top + 1)) <= budget)
-
-
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

@@ -18,7 +18,7 @@ from tablefeed.operators.offsets import (
     with_records_above,
     with_start_offset,
 )
-from tablefeed.plans import join_ranges, lookup, materialize, with_preceding
+from tablefeed.plans import join_ranges, lookup, materialize, union_all, with_preceding
 from tablefeed.sinks.reading import open_ledger, read_committed, read_epochs
 from tablefeed.sinks.writing import upsert_epoch, write_audited
 from tablefeed.tables import PARTITION, RECORD
@@ -73,9 +73,9 @@ def reader_lag(saved_marks: DataFrame, feeds: DataFrame, records: DataFrame) ->
     mark = F.col("mark_offset")
     positions = materialize(reader_positions(current_marks(saved_marks), feeds, records))
     positions = positions.withColumn("word", word_of(mark))
+    placed = records.withColumns({"word": word_of("row_offset"), "record": F.struct("appended_at", "row_offset")})
     words = (
-        records.select(*PARTITION, word_of("row_offset").alias("word"), F.struct("appended_at", "row_offset").alias("record"))
-        .unionByName(positions.select(*PARTITION, "word"), allowMissingColumns=True)
+        union_all([placed.select(*PARTITION, "word", "record"), positions.select(*PARTITION, "word")])
         .groupBy(*PARTITION, "word")
         .agg(F.collect_set("record").alias("records"))
     )
@@ -163,5 +163,9 @@ def trim_feeds(saved_marks: DataFrame, records: DataFrame, path: str) -> DataFra
     return (
         lookup(offset_words(records), trims, PARTITION, "left")
         .groupBy(*PARTITION)
-        .agg(F.max(mark).alias("trim_offset"), F.sum(total - kept).alias("removed_count"), F.sum(kept).alias("kept_count"))
+        .agg(
+            F.max(mark).alias("trim_offset"),
+            F.sum(total - kept).alias("removed_count"),
+            F.sum(kept).alias("kept_count"),
+        )
     )

@@ -47,7 +47,8 @@ def requested_ranges(requests: DataFrame) -> DataFrame:
     """The non-empty ranges of replay requests. Start defaults to 0, and end to one step after start."""
     start = F.coalesce("start_offset", F.lit(0))
     end = F.coalesce("end_offset", F.try_add(start, F.lit(DEFAULT_STEP)), F.lit(MAX_OFFSET))
-    return requests.where(start < end).select("replay_id", "feed_id", start.alias("range_start"), end.alias("range_end"))
+    bounds = start.alias("range_start"), end.alias("range_end")
+    return requests.where(start < end).select("replay_id", "feed_id", *bounds)
 
 
 def replay_ranges(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -74,9 +75,9 @@ def merge_ranges(requests: DataFrame) -> DataFrame:
     )
 
 
-def last_offsets(records: DataFrame) -> DataFrame:
-    """The highest offset of every partition that has records, as high_offset."""
-    return records.groupBy(*PARTITION).agg(F.max("row_offset").alias("high_offset"))
+def last_offsets(records: DataFrame, name: str = "high_offset") -> DataFrame:
+    """The highest offset of every partition that has records, in the column ``name``."""
+    return records.groupBy(*PARTITION).agg(F.max("row_offset").alias(name))
 
 
 def high_water_marks(records: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@ WITH lines AS (SELECT DISTINCT * FROM console_lines), parsed AS (
     SELECT *,
         regexp_extract(
             line_text,
-            '^(Commiting|Aborting): JobId = ([A-Za-z0-9-]+), mode = ([A-Za-z]+) with the following ([0-9]{1,9}) commit messages$',
+            '^(Commiting|Aborting): JobId = ([A-Za-z0-9-]+), mode = ([A-Za-z]+) '
+            || 'with the following ([0-9]{1,9}) commit messages$',
             ['verb', 'job', 'mode', 'declared']
         ) AS batch,
         regexp_extract(

@@ -1,7 +1,8 @@
 WITH lines AS (SELECT DISTINCT * FROM console_lines), parsed AS (
     SELECT log_id, line_no, regexp_extract(
         line_text,
-        '(?s)^JobId: ([A-Za-z0-9-]+) \| Partition: ([0-9]{1,9}), AttemptNumber: ([0-9]{1,9}) \| \*\*\* (?:(\[)(.*)\]|>>> ABORTED <<<) \*\*\*$',
+        '(?s)^JobId: ([A-Za-z0-9-]+) \| Partition: ([0-9]{1,9}), AttemptNumber: ([0-9]{1,9}) '
+        || '\| \*\*\* (?:(\[)(.*)\]|>>> ABORTED <<<) \*\*\*$',
         ['job', 'writer', 'attempt', 'bracket', 'body']
     ) AS found
     FROM lines

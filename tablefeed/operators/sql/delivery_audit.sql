@@ -13,7 +13,8 @@ WITH records AS (SELECT DISTINCT * FROM feed_records), effective AS (
     FROM delivered GROUP BY ALL
 ), lost AS (
     SELECT job_id, count(*) AS size
-    FROM spans JOIN records USING (feed_id, source_partition) ANTI JOIN delivered USING (job_id, source_partition, row_offset)
+    FROM spans JOIN records USING (feed_id, source_partition)
+    ANTI JOIN delivered USING (job_id, source_partition, row_offset)
     WHERE row_offset BETWEEN lowest AND highest GROUP BY job_id
 )
 SELECT job_id, count(*) AS delivered_rows, count(*) - count(DISTINCT (source_partition, row_offset)) AS duplicate_rows,

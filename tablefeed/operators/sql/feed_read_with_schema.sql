@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT DISTINCT feed_id, source_partition, row_offset, CASE WHEN json_valid(string_value) THEN string_value END AS body
+    SELECT DISTINCT feed_id, source_partition, row_offset,
+           CASE WHEN json_valid(string_value) THEN string_value END AS body
     FROM feed_records
 ), judged AS (
     SELECT *, coalesce(

@@ -10,7 +10,8 @@ WITH lines AS (SELECT DISTINCT * FROM console_lines), labels AS (
     SELECT *,
         regexp_extract(found.tail, '^of (-?[0-9]{1,9})$', 1) AS size,
         regexp_extract(
-            found.tail, '^in range of \(\{"rowNum":(-?[0-9]{1,9})\} through \{"rowNum":(-?[0-9]{1,9})\}\]$', ['low', 'high']
+            found.tail,
+            '^in range of \(\{"rowNum":(-?[0-9]{1,9})\} through \{"rowNum":(-?[0-9]{1,9})\}\]$', ['low', 'high']
         ) AS step,
         regexp_extract(found.tail, '^in range of (-?[0-9]{1,9}) and (-?[0-9]{1,9})$', ['low', 'high']) AS paced
     FROM labels

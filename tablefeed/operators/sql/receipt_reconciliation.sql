@@ -2,7 +2,8 @@ WITH effective AS (
     SELECT * FROM commit_log WHERE decision = 'committed'
     QUALIFY commit_id = min(commit_id) OVER (PARTITION BY job_id, epoch_id)
 ), claims AS (
-    SELECT commit_id, job_id, epoch_id, receipt.partition_id, receipt.attempt_number, max(receipt.row_count) AS claimed_rows
+    SELECT commit_id, job_id, epoch_id, receipt.partition_id, receipt.attempt_number,
+           max(receipt.row_count) AS claimed_rows
     FROM (SELECT *, unnest(receipts) AS receipt FROM effective)
     WHERE receipt.partition_id IS NOT NULL AND receipt.attempt_number IS NOT NULL GROUP BY ALL
 ), counted AS (

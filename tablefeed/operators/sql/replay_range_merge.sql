@@ -1,5 +1,6 @@
 WITH ranges AS (
-    SELECT replay_id, feed_id, coalesce(start_offset, 0) AS range_start, coalesce(end_offset, range_start + 5) AS range_end
+    SELECT replay_id, feed_id, coalesce(start_offset, 0) AS range_start,
+           coalesce(end_offset, range_start + 5) AS range_end
     FROM replay_requests
 ), reached AS (
     SELECT *, max(range_end) OVER (

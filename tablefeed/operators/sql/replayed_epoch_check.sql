@@ -8,7 +8,8 @@ WITH commits AS (
 ), repeats AS (
     SELECT commit_id, first_commit_id, job_id, epoch_id FROM commits WHERE commit_id <> first_commit_id
 ), original AS (
-    SELECT repeats.commit_id, content.* EXCLUDE (commit_id) FROM repeats JOIN content ON content.commit_id = first_commit_id
+    SELECT repeats.commit_id, content.* EXCLUDE (commit_id)
+    FROM repeats JOIN content ON content.commit_id = first_commit_id
 ), missing AS (
     SELECT commit_id, count(*) AS size FROM (FROM original EXCEPT FROM content) GROUP BY commit_id
 ), extra AS (

@@ -5,7 +5,8 @@ WITH effective AS (
     SELECT DISTINCT commit_id, job_id, epoch_id, receipt.partition_id, receipt.attempt_number
     FROM (SELECT *, unnest(receipts) AS receipt FROM effective)
 ), commits AS (
-    SELECT commit_id, target_path, coalesce(lower(write_mode), if(job_kind = 'batch', 'errorifexists', 'append')) AS mode,
+    SELECT commit_id, target_path,
+           coalesce(lower(write_mode), if(job_kind = 'batch', 'errorifexists', 'append')) AS mode,
            commit_id = min(commit_id) OVER (PARTITION BY target_path) AS is_first
     FROM effective JOIN write_jobs USING (job_id)
 ), brought AS (
@@ -16,7 +17,8 @@ WITH effective AS (
 SELECT * EXCLUDE (mode) FROM brought AS kept
 WHERE NOT EXISTS (
     SELECT 1 FROM commits AS later
-    WHERE later.target_path = kept.target_path AND later.commit_id > kept.commit_id AND later.mode IN ('overwrite', 'complete')
+    WHERE later.target_path = kept.target_path AND later.commit_id > kept.commit_id
+        AND later.mode IN ('overwrite', 'complete')
 ) AND NOT EXISTS (
     SELECT 1 FROM brought AS later
     WHERE later.target_path = kept.target_path AND later.commit_id > kept.commit_id AND later.mode = 'update'

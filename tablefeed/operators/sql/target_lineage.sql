@@ -5,6 +5,7 @@ WITH RECURSIVE links AS (
     UNION ALL
     SELECT DISTINCT step.upstream_path, target_path, step.hops + 1
     FROM reached AS step JOIN links ON input_path = step.downstream_path
-    ANTI JOIN recurring.reached AS known ON known.upstream_path = step.upstream_path AND known.downstream_path = target_path
+    ANTI JOIN recurring.reached AS known ON known.upstream_path = step.upstream_path
+        AND known.downstream_path = target_path
 )
 SELECT * FROM reached WHERE upstream_path <> downstream_path

@@ -105,13 +105,10 @@ def overlapping_writers(jobs: DataFrame, log: DataFrame) -> DataFrame:
     start, end = F.unix_micros("submitted_at"), F.unix_micros("ended_at")
     ended = log.groupBy("job_id").agg(F.max("decided_at").alias("ended_at"))
     active = jobs.select("job_id", "target_path", "submitted_at").join(ended, "job_id").where(start < end)
-    firsts = active.select(
-        "target_path",
-        F.struct("submitted_at", "job_id", "ended_at").alias("first"),
-        (start - 1).alias("range_start"),
-        (end - 1).alias("range_end"),
-    )
-    seconds = active.select("target_path", F.struct("submitted_at", "job_id", "ended_at").alias("second"), start.alias("start"))
+    job = F.struct("submitted_at", "job_id", "ended_at")
+    bounds = (start - 1).alias("range_start"), (end - 1).alias("range_end")
+    firsts = active.select("target_path", job.alias("first"), *bounds)
+    seconds = active.select("target_path", job.alias("second"), start.alias("start"))
     return (
         join_ranges(firsts, seconds, ["target_path"], "start")
         .where(F.col("first") < F.col("second"))

@@ -3,7 +3,7 @@
 from tablefeed.plans.expand import expand
 from tablefeed.plans.joins import join_ranges, lookup
 from tablefeed.plans.ordering import with_position, with_preceding
-from tablefeed.plans.stages import materialize, materialize_counting
+from tablefeed.plans.stages import materialize, materialize_counting, union_all
 
 __all__ = [
     "expand",
@@ -11,6 +11,7 @@ __all__ = [
     "lookup",
     "materialize",
     "materialize_counting",
+    "union_all",
     "with_position",
     "with_preceding",
 ]

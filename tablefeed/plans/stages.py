@@ -1,7 +1,10 @@
-"""Cutting a plan's lineage in a way that survives the loss of executors."""
+"""Cutting a plan's lineage in a way that survives the loss of executors, and putting pieces together."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -26,3 +29,8 @@ def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFram
     counts = [F.count_if(condition).alias(str(index)) for index, condition in enumerate(conditions)]
     stored = materialize(rows.observe(observation, *counts))
     return stored, [observation.get[str(index)] for index in range(len(conditions))]
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``parts``, matching columns by name; a part that lacks a column has nulls in it."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,13 +25,15 @@ class Fault:
     """Where a write fails.
 
     Writer ``partition_id`` of ``epoch_id`` fails after its first batch of rows, on its first
-    ``attempts`` attempts or on all of them. With ``after_commit`` no writer fails, and the job crashes
-    between the sink's commit and Spark's own checkpoint instead.
+    ``attempts`` attempts or on all of them. It first waits ``delay`` seconds, which lets other writers
+    finish. With ``after_commit`` no writer fails, and the job crashes between the sink's commit and
+    Spark's own checkpoint instead.
     """
 
     partition_id: int = 0
     epoch_id: int = 0
     attempts: int | None = None
+    delay: float = 0
     after_commit: bool = False
 
     def hits(self, attempt: Attempt) -> bool:
@@ -43,9 +47,8 @@ def faulty_sink(spark: SparkSession, fault: Fault) -> str:
     format_name = f"audit_drill_{uuid.uuid4().hex}"
 
     def cut_short(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch
-            break
+        yield from islice(batches, 1)
+        time.sleep(fault.delay)
         raise RuntimeError(f"{PLANNED} of writer {fault.partition_id} in epoch {fault.epoch_id}")
 
     class FaultyWriter(FolderWriter):

@@ -184,9 +184,13 @@ class TextFolderWriter(FolderWriter):
 
 
 class BatchWriter(DataSourceArrowWriter):
+    """A batch write is one epoch of a job whose id is known from the start."""
+
     def __init__(self, folder: FolderWriter, job_id: str, epoch_id: int):
-        if not JOB_ID.fullmatch(job_id) or epoch_id < 0:
-            raise ValueError(f"A job id is letters, digits and hyphens, and epochs count from 0: {job_id!r}, {epoch_id}")
+        if not JOB_ID.fullmatch(job_id):
+            raise ValueError(f"A job id is made of ASCII letters, digits and hyphens, unlike {job_id!r}")
+        if epoch_id < 0:
+            raise ValueError(f"Epochs count from 0, so there is no epoch {epoch_id}")
         self.folder, self.job_id, self.epoch_id = folder, job_id, epoch_id
 
     def write(self, iterator: Batches) -> WriterCommitMessage:

@@ -5,19 +5,18 @@ Each takes a session and the folder that holds the tables, and writes under ``sp
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.operators.console import match_task_lines
+from tablefeed.plans import union_all
 from tablefeed.registry import register
 from tablefeed.session import new_folder, task_count
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.formats import FolderExistsError
 from tablefeed.sinks.reading import read_committed, read_decisions, read_receipts, read_task_aborts
 from tablefeed.sinks.writing import assign_writers, compact, write_audited, write_text_lines
-from tablefeed.tables import RECORD, load, tasks_for
+from tablefeed.tables import RECORD, load, payload_totals, tasks_for
 
 MIN_WRITERS = 4
 SAVE_MODE_WRITES = (
@@ -33,7 +32,8 @@ def batch_table_to_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events and read them back, each with the writer, job and attempt that wrote it."""
     events, folder = load(spark, data_dir, "events"), new_folder(spark, "events")
     write_audited(_spread(events, "event_id"), folder)
-    return read_committed(spark, folder, provenance=True).select(*events.columns, "partition_id", "job_id", "attempt_number")
+    stored = read_committed(spark, folder, provenance=True)
+    return stored.select(*events.columns, "partition_id", "job_id", "attempt_number")
 
 
 def batch_sink_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +73,14 @@ def batch_sink_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     events, folder = load(spark, data_dir, "events"), new_folder(spark, "save-modes")
     reports = []
     for write_no, (mode, event_type) in enumerate(SAVE_MODE_WRITES, start=1):
+        rows = events.where(F.col("event_type") == event_type)
         try:
-            outcome = "written" if write_audited(events.where(F.col("event_type") == event_type), folder, mode) else "skipped"
+            outcome = "written" if write_audited(rows, folder, mode) else "skipped"
         except FolderExistsError:
             outcome = "refused"
         labels = F.lit(write_no).alias("write_no"), F.lit(mode).alias("write_mode"), F.lit(outcome).alias("outcome")
         reports.append(read_committed(spark, folder).agg(*labels, F.count("*").alias("row_count")))
-    return reduce(DataFrame.union, reports)
+    return union_all(reports)
 
 
 def batch_sink_abort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +91,17 @@ def batch_sink_abort(spark: SparkSession, data_dir: str) -> DataFrame:
 
     write_audited(events.where(F.col("event_type") == "click"), folder, "append")
     snapshots = [read_committed(spark, folder)]
+    failing = faulty_sink(spark, Fault(partition_id=writers - 1, delay=0.3))
     with planned_failure():
-        write_audited(everything, folder, "append", sink=faulty_sink(spark, Fault(partition_id=writers - 1)))
+        write_audited(everything, folder, "append", sink=failing)
     snapshots.append(read_committed(spark, folder))
     write_audited(everything, folder, "append")
     snapshots.append(read_committed(spark, folder))
 
-    numbered = [rows.select(F.lit(write_no).alias("write_no"), "event_type") for write_no, rows in enumerate(snapshots, start=1)]
-    counts = reduce(DataFrame.union, numbered).groupBy("write_no", "event_type").agg(F.count("*").alias("row_count"))
-    decisions = read_decisions(spark, folder).select((F.col("commit_id") + 1).cast("int").alias("write_no"), "decision")
-    return counts.join(decisions, "write_no")
+    visible = union_all(rows.withColumn("write_no", F.lit(index + 1)) for index, rows in enumerate(snapshots))
+    counts = visible.groupBy("write_no", "event_type").agg(F.count("*").alias("row_count"))
+    write_no = (F.col("commit_id") + 1).cast("int").alias("write_no")
+    return counts.join(read_decisions(spark, folder).select(write_no, "decision"), "write_no")
 
 
 def batch_sink_task_retry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +112,7 @@ def batch_sink_task_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "retry-drill")
     records = _spread(load(spark, data_dir, "feed_records"), "feed_id", "row_offset")
     write_audited(records, folder, tries=2, sink=faulty_sink(spark, Fault(partition_id=3, attempts=1)))
-    visible = (
-        read_committed(spark, folder, provenance=True)
-        .groupBy("partition_id")
-        .agg(F.count("*").alias("row_count"), F.sum(F.octet_length("string_value")).alias("value_bytes"))
-    )
+    visible = read_committed(spark, folder, provenance=True).groupBy("partition_id").agg(*payload_totals())
     aborts = read_task_aborts(spark, folder).groupBy("partition_id").agg(F.count("*").alias("aborted_attempts"))
     writers = read_receipts(spark, folder).where(F.col("decision") == "committed").select("partition_id")
     return writers.join(visible, "partition_id", "left").join(aborts, "partition_id", "left").fillna(0)
@@ -125,11 +123,7 @@ def sink_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "compacted")
     write_audited(records.repartition(task_count(spark)), folder)
     compact(spark, folder)
-    return (
-        read_committed(spark, folder)
-        .groupBy("feed_id")
-        .agg(F.count("*").alias("row_count"), F.sum(F.octet_length("string_value")).alias("value_bytes"))
-    )
+    return read_committed(spark, folder).groupBy("feed_id").agg(*payload_totals())
 
 
 def _spread(table: DataFrame, *columns: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablefeed.plans import union_all
 from tablefeed.session import qualify
 from tablefeed.sinks.formats import AUDIT_COLUMNS, AUDIT_PREFIX
 from tablefeed.sinks.ledger import COMMITTED, Entry, Ledger
@@ -94,7 +94,8 @@ def unreferenced_files(spark: SparkSession, path: str) -> DataFrame:
     return (
         files.join(read_receipts(spark, path).where(F.col("file").isNotNull()), "file", "left")
         .where(reason.isNotNull())
-        .select("path", reason.alias("reason"), F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_at"))
+        .select("path", reason.alias("reason"), "length", "modificationTime")
+        .toDF("path", "reason", "bytes", "modified_at")
     )
 
 
@@ -115,8 +116,7 @@ def _scan(spark: SparkSession, ledger: Ledger, commits: Sequence[dict]) -> DataF
     for commit in commits:
         accepted = [f"{ledger.folder.uri}/{receipt['file']}" for receipt in commit["receipts"] if "file" in receipt]
         files[commit["file_format"], commit["schema_json"]] += accepted
-    scans = [_scan_files(spark, *layout, paths) for layout, paths in files.items()]
-    return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), scans)
+    return union_all(_scan_files(spark, *layout, paths) for layout, paths in files.items())
 
 
 def _scan_files(spark: SparkSession, file_format: str, schema_json: str, paths: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablefeed.functions.text import row_text
 from tablefeed.registry import register
-from tablefeed.session import default_settings, qualify
+from tablefeed.session import default_settings, qualify, task_count
 from tablefeed.sinks.formats import QUERY_ID_PROPERTY, FolderExistsError
 from tablefeed.sinks.ledger import CREATING_MODES, Ledger
 from tablefeed.sinks.reading import open_ledger, read_committed
@@ -32,6 +32,12 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk, renames are atomic either way, and the default starts shell commands for each.
+MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def write_audited(
@@ -175,6 +181,10 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigg
     if "continuous" in trigger:
         raise ValueError("Spark gives Python sinks no rows under a continuous trigger; use processingTime")
     register(spark)
-    writer = writer.option("checkpointLocation", qualify(spark, checkpoint))
-    with default_settings(spark, STATE_SETTINGS):
+    checkpoint = qualify(spark, checkpoint)
+    writer = writer.option("checkpointLocation", checkpoint)
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    if checkpoint.startswith("file:"):
+        settings.update(MOUNTED_DISK_SETTINGS)
+    with default_settings(spark, settings):
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -22,7 +22,7 @@ BATCH_ROWS = 50_000
 
 
 class LabelReader:
-    """Generates the rows of planned ranges. An input partition is (number, after, through, label)."""
+    """Generates the rows of planned ranges. The label comes filled in but for the offset."""
 
     def __init__(self, partition_count: int, columns: list[str]):
         self.numbers = range(1, partition_count + 1)
@@ -48,6 +48,8 @@ class LabelReader:
 
 
 class BatchReader(LabelReader, DataSourceReader):
+    """Plans the offsets 1 to ``rows`` for every partition."""
+
     def __init__(self, partition_count: int, columns: list[str], rows: int):
         super().__init__(partition_count, columns)
         self.rows = rows

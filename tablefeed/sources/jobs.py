@@ -6,8 +6,10 @@ Output goes under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from tablefeed.sources.readers import batch_rows, low_latency_rows, microbatch_r
 from tablefeed.streaming.control import drain, run_for, run_to_offset
 from tablefeed.tables import EPOCH, load, tasks_for
 
+logger = logging.getLogger(__name__)
+
 POSITION = ["source_partition", "row_offset"]
 EPOCH_LENGTH = "1 second"
 TIMED_RUN_SECONDS = 5
@@ -65,7 +69,8 @@ def batch_generate_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_source_to_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the batch source to one folder twice, first creating it and then appending, and read both back."""
-    rows, folder = batch_rows(spark, **_sized_like_logs(spark, data_dir, min_partitions=5)), new_folder(spark, "generated")
+    rows = batch_rows(spark, **_sized_like_logs(spark, data_dir, min_partitions=5))
+    folder = new_folder(spark, "generated")
     write_audited(rows, folder)
     write_audited(rows, folder, "append")
     modes = read_decisions(spark, folder).select("job_id", "write_mode")
@@ -119,7 +124,11 @@ def stream_sink_epoch_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     visible = (
         read_committed(spark, paths[0], provenance=True)
         .groupBy("epoch_id", F.lit("committed").alias("decision"))
-        .agg(F.count("*").alias("row_count"), F.min("row_offset").alias("first_offset"), F.max("row_offset").alias("last_offset"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("row_offset").alias("first_offset"),
+            F.max("row_offset").alias("last_offset"),
+        )
     )
     decisions = read_decisions(spark, paths[0]).select("epoch_id", "decision").distinct()
     return decisions.join(visible, ["epoch_id", "decision"], "left").fillna({"row_count": 0})
@@ -152,13 +161,17 @@ def continuous_timed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the default continuous source for five seconds on Spark's continuous engine, and keep what arrived.
 
     stored_records is how many records the logs hold at each row's position: the load that replaying
-    all feeds at this pace would have brought. With too few task slots, micro-batches are used instead.
+    all feeds at this pace would have brought. The continuous engine needs a task slot per partition
+    and retries no task, so micro-batches take over if slots are short or an executor is lost.
     """
-    has_slots = spark.sparkContext.defaultParallelism >= DEFAULTS["partitions"]
-    trigger, view = {"continuous" if has_slots else "processingTime": EPOCH_LENGTH}, _unique_name()
-    writer = low_latency_rows(spark, withOffsets=True).writeStream.format("memory").queryName(view)
-    run_for(writer.option("checkpointLocation", _paths(spark)[1]).trigger(**trigger).start(), TIMED_RUN_SECONDS)
-    arrived = _detach(spark, view)
+    arrived = None
+    if spark.sparkContext.defaultParallelism >= DEFAULTS["partitions"]:
+        try:
+            arrived = _watch_briefly(spark, continuous=EPOCH_LENGTH)
+        except StreamingQueryException as error:
+            logger.warning("The continuous run failed and is repeated in micro-batches: %s", error.getCondition())
+    if arrived is None:
+        arrived = _watch_briefly(spark, processingTime=EPOCH_LENGTH)
     stored = (
         lookup(load(spark, data_dir, "feed_records"), arrived, POSITION, "left_semi")
         .groupBy(*POSITION)
@@ -188,6 +201,15 @@ def _run_paced(spark: SparkSession, paths: tuple[str, str], stop_at: int, **opti
     run_to_offset(query, reached, PACED_TIMEOUT_SECONDS)
 
 
+def _watch_briefly(spark: SparkSession, **trigger: str) -> DataFrame:
+    """The rows of a timed run. Its pace and length bound them to a few dozen, so memory can hold them."""
+    view = _unique_name()
+    writer = low_latency_rows(spark, withOffsets=True).writeStream.format("memory").queryName(view)
+    writer = writer.option("checkpointLocation", new_folder(spark, "timed-run")).trigger(**trigger)
+    run_for(writer.start(), TIMED_RUN_SECONDS)
+    return _detach(spark, view)
+
+
 def _paths(spark: SparkSession) -> tuple[str, str]:
     """A new table folder and checkpoint folder."""
     folder = new_folder(spark, "source-run")

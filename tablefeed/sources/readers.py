@@ -40,7 +40,8 @@ def low_latency_rows(spark: SparkSession, **options) -> DataFrame:
     rate = {"numPartitions": partitions, "rowsPerSecond": partitions * 1000 // ROW_INTERVAL_MS}
     number = (F.col("value") % partitions + 1).cast("int")
     offset = quotient(F.col("value"), F.lit(partitions)) + start + 1
-    columns = [fill(CONTINUOUS_LABEL, partition=number, offset=offset, start=F.lit(start), end=F.lit(end)).alias("string_value")]
+    label = fill(CONTINUOUS_LABEL, partition=number, offset=offset, start=F.lit(start), end=F.lit(end))
+    columns = [label.alias("string_value")]
     if flag_option(options, "withoffsets"):
         columns += [number.alias("source_partition"), offset.alias("row_offset")]
     return spark.readStream.format("rate").options(**rate).load().where(offset <= end).select(*columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.functions.arrays import with_fixed
+from tablefeed.functions.once import with_column_once
 from tablefeed.functions.text import BATCH_LABEL, CONTINUOUS_LABEL, MICROBATCH_LABEL, fill, whole
 from tablefeed.functions.times import quotient
 from tablefeed.plans import expand
@@ -34,7 +34,7 @@ def resolve_options(requests: DataFrame) -> DataFrame:
         .when(paced & (end <= start), "end")
     )
     valid = F.col("problem").isNull()
-    return with_fixed(with_fixed(requests, "options", options), "problem", problem).select(
+    return with_column_once(with_column_once(requests, "options", options), "problem", problem).select(
         *requests.columns,
         kind,
         "problem",

@@ -22,7 +22,10 @@ WITH settings AS (
     FROM source_requests JOIN numbers USING (request_id) GROUP BY ALL
 ), positions AS (
     SELECT *, unnest(range(1, step::BIGINT + 1)) AS row_offset
-    FROM (SELECT *, unnest(range(1, partitions::BIGINT + 1))::INT AS source_partition FROM requests WHERE kind = 'batch')
+    FROM (
+        SELECT *, unnest(range(1, partitions::BIGINT + 1))::INT AS source_partition
+        FROM requests WHERE kind = 'batch'
+    )
 )
 SELECT request_id, source_partition, row_offset,
        printf('Partition: %d || Row %d of %d', source_partition, row_offset, step) AS string_value

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.functions.times import HOUR_US, micros_between, period_start
-from tablefeed.tables import RECORD
+from tablefeed.tables import RECORD, payload_totals
 
 KEY = ["feed_id", "record_key"]
 FEED_HOUR = ["feed_id", "hour_start"]
@@ -46,11 +46,7 @@ def hourly_volume(records: DataFrame) -> DataFrame:
     return (
         records.where(F.col("event_time").isNotNull())
         .groupBy("feed_id", period_start("event_time", HOUR_US).alias("hour_start"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum(F.octet_length("string_value")).alias("value_bytes"),
-            F.count_if(is_late()).alias("late_rows"),
-        )
+        .agg(*payload_totals(), F.count_if(is_late()).alias("late_rows"))
     )
 
 

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tablefeed.functions.times import day_number, is_before
+from tablefeed.plans import union_all
 from tablefeed.session import new_folder
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.jobs import MIN_WRITERS
@@ -22,7 +23,7 @@ from tablefeed.sinks.writing import assign_writers, write_audited, write_stream_
 from tablefeed.streaming import aggregates, monitors, routing
 from tablefeed.streaming.control import drain
 from tablefeed.streaming.replay import TableReplay, play
-from tablefeed.tables import EPOCH, RECORD, load, load_stream, tasks_for
+from tablefeed.tables import EPOCH, RECORD, load, load_stream, payload_totals, tasks_for
 
 HANDOVER_AT = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
@@ -68,14 +69,14 @@ def stream_sink_output_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     def by_type(events: DataFrame) -> DataFrame:
         return events.groupBy("event_type").agg(F.count("*").alias("row_count"))
 
-    def start(stream: DataFrame, mode: str, keys: Sequence[str] = ()):
+    def start(stream: DataFrame, mode: str, keys: Sequence[str] = ()) -> StreamingQuery:
         return write_stream_audited(stream, f"{folder}/{mode}", f"{folder}/{mode}-checkpoint", mode, keys=keys)
 
     counts = by_type(replay.stream)
     play([replay], [start(replay.stream, "append"), start(counts, "complete"), start(counts, "update", ["event_type"])])
     results = {mode: read_committed(spark, f"{folder}/{mode}") for mode in ("append", "complete", "update")}
     results["append"] = by_type(results["append"])
-    return reduce(DataFrame.union, [rows.select(F.lit(mode).alias("write_mode"), "*") for mode, rows in results.items()])
+    return union_all(rows.select(F.lit(mode).alias("write_mode"), "*") for mode, rows in results.items())
 
 
 def stream_sink_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def stream_sink_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each feed's hourly traffic, correcting past hours as late rows come in."""
-    replay = TableReplay(load(spark, data_dir, "feed_records").select("feed_id", "appended_at", "event_time", "string_value"))
+    records = load(spark, data_dir, "feed_records")
+    replay = TableReplay(records.select("feed_id", "appended_at", "event_time", "string_value"))
     return _upsert(replay, aggregates.hourly_volume(replay.stream), aggregates.FEED_HOUR)
 
 
@@ -126,7 +128,8 @@ def batch_to_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tail_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the commit log and pass each committed epoch's rows downstream once."""
-    replay, folder = TableReplay.in_order_of(load(spark, data_dir, "commit_log"), "commit_id"), new_folder(spark, "tail")
+    replay = TableReplay.in_order_of(load(spark, data_dir, "commit_log"), "commit_id")
+    folder = new_folder(spark, "tail")
     play([replay], [routing.start_commit_tail(replay.stream, load(spark, data_dir, "staged_rows"), folder)])
     return routing.read_releases(spark, folder)
 
@@ -153,11 +156,7 @@ def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
         play([replay], [routing.start_late_split(replay.stream, *paths, late_sink=failing)])
     play([replay], [routing.start_late_split(replay.stream, *paths)])
     both = [read_committed(spark, f"{folder}/{name}").withColumn("sink_name", F.lit(name)) for name in ("main", "late")]
-    return (
-        reduce(DataFrame.union, both)
-        .groupBy("sink_name", "feed_id")
-        .agg(F.count("*").alias("row_count"), F.sum(F.octet_length("string_value")).alias("value_bytes"))
-    )
+    return union_all(both).groupBy("sink_name", "feed_id").agg(*payload_totals())
 
 
 def _append_with_restart(replay: TableReplay, stream: DataFrame) -> str:

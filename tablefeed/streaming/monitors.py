@@ -150,7 +150,8 @@ def _start_monitor(
     spark, stored = summaries.sparkSession, f"{folder}/summaries"
 
     def refresh(changes: DataFrame, job_id: str, epoch_id: int) -> None:
-        upsert_epoch(changes.withColumn("changed_in", F.lit(epoch_id).cast("long")), stored, summary_keys, job_id, epoch_id)
+        changes = changes.withColumn("changed_in", F.lit(epoch_id).cast("long"))
+        upsert_epoch(changes, stored, summary_keys, job_id, epoch_id)
         touched = read_epochs(spark, stored, job_id, epoch_id).select(*group).distinct()
         current = lookup(read_committed(spark, stored), touched, group, "left_semi")
         findings = derive(current.withColumn("is_changed", F.col("changed_in") == epoch_id))

@@ -13,11 +13,11 @@ from tablefeed.operators.feeds import not_yet_stored
 from tablefeed.operators.marks import read_after
 from tablefeed.operators.offsets import last_offsets
 from tablefeed.plans import lookup
-from tablefeed.sinks.ledger import CREATING_MODES, Entry
+from tablefeed.sinks.ledger import REPLACING_MODES, Entry
 from tablefeed.sinks.reading import DECISIONS, open_ledger, read_commits, read_committed, read_epochs
 from tablefeed.sinks.writing import COMPACTION_JOB, for_each_epoch, write_audited
 from tablefeed.streaming.aggregates import is_late
-from tablefeed.tables import EPOCH, PARTITION
+from tablefeed.tables import EPOCH, PARTITION, payload_totals
 
 BACKFILL_JOB = "backfill"
 
@@ -47,7 +47,7 @@ def backfill(records: DataFrame, is_history: Column, table_path: str, marks_path
 
     The cut is by offset rather than by time, so that a stream can take over exactly there.
     """
-    marks = last_offsets(records.where(is_history)).withColumnRenamed("high_offset", "mark_offset")
+    marks = last_offsets(records.where(is_history), "mark_offset")
     write_audited(marks, marks_path, job_id=BACKFILL_JOB)
     marked = lookup(records, read_committed(records.sparkSession, marks_path), PARTITION)
     history = marked.where(F.col("row_offset") <= F.col("mark_offset")).select(*records.columns).distinct()
@@ -84,7 +84,8 @@ def follow_folder(
 
     def each_epoch(decisions: DataFrame, job_id: str, epoch_id: int) -> None:
         entries = sorted(Entry(*row) for row in decisions.select(*Entry._fields).collect())
-        if any(entry.write_mode not in (*CREATING_MODES, "append") for entry in entries):
+        replacing = [entry for entry in entries if entry.write_mode in (*REPLACING_MODES, "update")]
+        if replacing and replacing != [min(ledger.commits())]:
             raise ValueError(f"Rows of {path} were replaced, so it cannot be followed any further")
         if entries:
             handle(read_commits(spark, path, entries), job_id, epoch_id)
@@ -113,10 +114,6 @@ def start_commit_tail(decisions: DataFrame, staged: DataFrame, folder: str, **tr
 
 def read_releases(spark: SparkSession, folder: str) -> DataFrame:
     """Each epoch that a commit tail has released, with the rows and payload bytes it passed on."""
-    sizes = (
-        read_committed(spark, f"{folder}/rows")
-        .groupBy("commit_id")
-        .agg(F.count("*").alias("row_count"), F.sum(F.octet_length("string_value")).alias("value_bytes"))
-    )
+    sizes = read_committed(spark, f"{folder}/rows").groupBy("commit_id").agg(*payload_totals())
     releases = read_committed(spark, f"{folder}/releases").join(sizes, "commit_id", "left").fillna(0)
     return releases.select(*EPOCH, "commit_id", "row_count", "value_bytes")

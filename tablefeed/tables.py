@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PARTITION = ["feed_id", "source_partition"]
 RECORD = [*PARTITION, "row_offset"]
@@ -60,6 +61,11 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, **options) -> Dat
     return spark.readStream.schema(schema).options(**options).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def payload_totals() -> list[Column]:
+    """The aggregates row_count and value_bytes, the UTF-8 size of a group's string_value."""
+    return [F.count("*").alias("row_count"), F.sum(F.octet_length("string_value")).alias("value_bytes")]
+
+
 def tasks_for(row_count: int, minimum: int) -> int:
     """How many writers or source partitions to use for ``row_count`` rows."""
     return max(minimum, -(-row_count // ROWS_PER_TASK))

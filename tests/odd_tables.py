@@ -65,7 +65,8 @@ BROKEN_OFFSETS = [
     ' {"partitionOffsets":7, "rowNum" : 3 }\n',
 ]
 OPTION_KEYS = ["partitions", "PARTITIONS", "rowsPerPartition", "start", "End", " end", "other", None]
-OPTION_VALUES = ["1", "2", "3", "+007", "0", "-4", "12", "0000000000002", "2147483648", "2\n", " 2", "2.0", "٢", "", None]
+INTEGERS = ["1", "2", "3", "+007", "0", "-4", "12", "0000000000002"]
+NOT_INTEGERS = ["2147483648", "2\n", " 2", "2.0", "٢", "", None]
 MODES = [None, "append", "APPEND", "overwrite", "Complete", "update", "Update", "ignore", "ErrorIfExists", "other"]
 FEEDS = [1, 1, 1, 2, 3, 4, 5, 6]
 JOBS = [f"job-{number}" for number in range(24)] + ["\U0001f600", "～", "", "JOB-1"]
@@ -119,17 +120,21 @@ class OddTables:
         return [*declared, (1, "busy", 3, -3, 4), (7, "dense", 1, -1, 70)]
 
     def feed_records(self):
-        rows = [(*at_, self.instant(), self.maybe(self.instant()), self.pick(KEYS), self.payload[at_]) for at_ in self.positions]
+        rows = [
+            (*position, self.instant(), self.maybe(self.instant()), self.pick(KEYS), payload)
+            for position, payload in self.payload.items()
+        ]
         return self.with_copies(rows)
 
     def source_requests(self):
         kinds = ["batch", "Batch", "microbatch", "CONTINUOUS", "continuous", "batch ", "", None]
 
         def option():
-            return {"opt_key": self.pick(OPTION_KEYS), "opt_value": self.pick(OPTION_VALUES)}
+            return {"opt_key": self.pick(OPTION_KEYS), "opt_value": self.pick(INTEGERS + NOT_INTEGERS)}
 
+        triggers, durations = [None, -1, 0, 1, 3], [None, -900, 499, 500, 9000]
         return [
-            (number, self.pick(kinds), self.some(option, 4), self.pick([None, -1, 0, 1, 3]), self.pick([None, -900, 499, 500, 9000]))
+            (number, self.pick(kinds), self.some(option, 4), self.pick(triggers), self.pick(durations))
             for number in range(400)
         ]
 
@@ -141,12 +146,16 @@ class OddTables:
         return [(number, *row) for number, row in enumerate(rows + rows[:5])]
 
     def saved_marks(self):
-        rows = [(self.pick([1, 2]), self.pick([1, 2, 6, 7, 99]), self.partition(), self.number(), self.instant()) for _ in range(70)]
+        rows = [
+            (self.pick([1, 2]), self.pick([1, 2, 6, 7, 99]), self.partition(), self.number(), self.instant())
+            for _ in range(70)
+        ]
         return self.with_copies(rows)
 
     def write_jobs(self):
         def declared():
-            return {"col_name": self.pick(["a", "A", "b", "b ", "", None]), "col_type": self.pick(["int", "INT", "date", None])}
+            names, types = ["a", "A", "b", "b ", "", None], ["int", "INT", "date", None]
+            return {"col_name": self.pick(names), "col_type": self.pick(types)}
 
         return [
             (
@@ -167,32 +176,35 @@ class OddTables:
 
     def checkpoint_log(self):
         def offset_json():
-            members = [{"partition": self.partition(), "offset": self.number()} for _ in range(self.random.randint(1, 4))]
-            return self.pick([json.dumps({"rowNum": self.number()}), json.dumps({"partitionOffsets": members}), self.pick(BROKEN_OFFSETS)])
+            size = self.random.randint(1, 4)
+            members = [{"partition": self.partition(), "offset": self.number()} for _ in range(size)]
+            forms = [json.dumps({"rowNum": self.number()}), json.dumps({"partitionOffsets": members})]
+            return self.pick([*forms, self.pick(BROKEN_OFFSETS)])
 
         rows = [(*epoch, self.instant(), offset_json(), self.pick([True, True, False])) for epoch in self.epochs[5:]]
-        return self.with_copies(rows + [("broken", epoch, at(0), text, True) for epoch, text in enumerate(BROKEN_OFFSETS)])
+        rows += [("broken", epoch, at(0), text, True) for epoch, text in enumerate(BROKEN_OFFSETS)]
+        return self.with_copies(rows)
 
     def task_attempts(self):
         attempts = sorted({(*self.pick(self.epochs), self.pick([0, 1]), self.pick([0, 1])) for _ in range(200)})
         outcomes = ["committed", "committed", "aborted", "Committed", None]
-        rows = [
-            (*attempt, self.pick(KEYS), self.number() % 999 - 9, self.maybe(self.number()), self.instant(), self.maybe(self.instant()), self.pick(outcomes))
-            for attempt in attempts
-        ]
+        rows = []
+        for attempt in attempts:
+            at_start = self.pick(KEYS), self.number() % 999 - 9, self.maybe(self.number()), self.instant()
+            rows.append((*attempt, *at_start, self.maybe(self.instant()), self.pick(outcomes)))
         return self.with_copies(rows)
 
     def commit_log(self):
         def receipt():
-            counts = {"partition_id": self.pick([0, 1, 1, -1, 5]), "attempt_number": self.pick([0, 0, 1]), "row_count": self.pick([0, 1, 2, 3])}
-            return {name: self.pick([value] * 9 + [None]) for name, value in counts.items()}
+            choices = {"partition_id": [0, 1, 1, -1, 5], "attempt_number": [0, 0, 1], "row_count": [0, 1, 2, 3]}
+            return {name: self.pick([self.pick(values)] * 9 + [None]) for name, values in choices.items()}
 
-        def decided_at():
-            return self.instant() + timedelta(seconds=self.pick([0, 10, 30]))
+        def decision():
+            word = self.pick(["committed", "committed", "committed", "aborted", "aborted", "COMMITTED"])
+            return word, self.instant() + timedelta(seconds=self.pick([0, 10, 30]))
 
-        decisions = ["committed", "committed", "committed", "aborted", "aborted", "COMMITTED"]
         return [
-            (number, *self.pick(self.epochs), self.pick(decisions), decided_at(), self.pick([-1, 0, 2, 2]), self.some(receipt, 5))
+            (number, *self.pick(self.epochs), *decision(), self.pick([-1, 0, 2, 2]), self.some(receipt, 5))
             for number in sorted({self.number() for _ in range(900)})
         ]
 
@@ -210,11 +222,13 @@ class OddTables:
         return self.with_copies([(*place, self.damaged(self.line())) for place in places])
 
     def line(self) -> str:
-        job, writer, attempt = self.pick(["a-1", "a-1", "B", "c", "d", "e_f"]), self.pick(["0", "1", "01"]), self.pick("01")
+        job = self.pick(["a-1", "a-1", "B", "c", "d", "e_f"])
+        writer, attempt = self.pick(["0", "1", "01"]), self.pick(["0", "1"])
         offset, start, end = (self.pick([-64, 0, 64, 999_999_995]) + self.random.randint(-2, 6) for _ in range(3))
-        tails = [f"of {end}", f'in range of ({{"rowNum":{start}}} through {{"rowNum":{end}}}]', f"in range of {start} and {end}", "", "?"]
-        label = f"[Partition: {self.pick([1, '002'])} || Row {offset} {self.pick(tails)}]"
-        body = self.pick([label, label, label, "[]", f"[{self.pick(PAYLOADS)}]", ">>> ABORTED <<<", "[>>> ABORTED <<<]"])
+        step = f'in range of ({{"rowNum":{start}}} through {{"rowNum":{end}}}]'
+        tail = self.pick([f"of {end}", step, f"in range of {start} and {end}", "", "?"])
+        label = f"[Partition: {self.pick([1, '002'])} || Row {offset} {tail}]"
+        body = self.pick([label] * 3 + ["[]", f"[{self.pick(PAYLOADS)}]", ">>> ABORTED <<<", "[>>> ABORTED <<<]"])
         task = f"JobId: {job} | Partition: {writer}, AttemptNumber: {attempt} | *** {body} ***"
         verb = "Aborting" if job == "B" and self.random.random() < 0.5 else "Commiting"
         others = [
@@ -230,7 +244,9 @@ class OddTables:
 
     def events(self):
         types = ["click", "view", "error", "purchase", "signup", "Click", "", None]
-        return self.with_copies([(self.number(), self.maybe(at(0).replace(tzinfo=None)), None, self.pick(types), 0.5, self.pick(KEYS)) for _ in range(90)])
+        local_time = at(0).replace(tzinfo=None)
+        rows = [(self.number(), self.maybe(local_time), None, self.pick(types), 0.5, "{}") for _ in range(90)]
+        return self.with_copies(rows)
 
     def lineitem(self):
         return [(4 * (self.number() // 4), None) for _ in range(20)]

@@ -31,14 +31,18 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches(result: DataFrame, sql: str, folder: str) -> None:
-    """Require the same rows, as often, and the same column names and types as ``sql`` gives."""
+    """Require the same rows, as often, and the same column names and types as ``sql`` gives.
+
+    A statement that opens by saying which columns it leaves out is compared on the others.
+    """
     with connect(folder) as database:
         database.register("result", result.toArrow())
         database.execute(f"CREATE TABLE expected AS {sql}")
         expected, actual = database.table("expected"), database.table("result")
         if sql.startswith(PARTIAL):
             actual = actual.select(*expected.columns)
-        assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
+        assert actual.columns == expected.columns
+        assert list(map(str, actual.types)) == list(map(str, expected.types))
         missing, extra = expected.except_(actual).limit(5).fetchall(), actual.except_(expected).limit(5).fetchall()
         assert not missing and not extra, f"missing {missing}, extra {extra}"
 

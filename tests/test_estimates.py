@@ -19,10 +19,11 @@ from tests.support import at, data_dir, table
 def log(spark):
     """One feed large enough to be sketched, beyond the range of exact doubles, and a few odd small ones."""
     number = F.col("id")
+    repeated_key = F.when(number % 400 == 0, "").when(number % 1_300 == 1, "rare").when(number % 3 == 0, "hot")
     large = spark.range(0, 120_000, 1, 6).select(
         F.lit(1).alias("feed_id"),
         (2**60 + number * number % 40_009).alias("row_offset"),
-        F.when(number % 400 == 0, "").when(number % 1_300 == 1, "rare").when(number % 3 == 0, "hot").otherwise(number.cast("string")),
+        repeated_key.otherwise(number.cast("string")),
         F.timestamp_micros(number * 7_919 % 100_003 * (number % 11)),
         F.timestamp_micros(F.lit(50_000)),
     )
@@ -52,8 +53,9 @@ def test_distinct_keys_count_the_empty_string_but_not_null(log):
 def test_delay_quantiles_are_real_delays_near_their_rank(log):
     delays = by_feed(log, F.unix_micros("appended_at") - F.unix_micros("event_time"))
     rows = sketches.delay_quantiles(log).collect()
-    assert {row.feed_id: (row.row_count, row.max_us) for row in rows} == {feed: (len(all_), all_[-1]) for feed, all_ in delays.items()}
+    assert sorted(row.feed_id for row in rows) == sorted(delays)
     for row in rows:
+        assert (row.row_count, row.max_us) == (len(delays[row.feed_id]), delays[row.feed_id][-1])
         for value, share in ((row.p50_us, 0.5), (row.p95_us, 0.95), (row.p99_us, 0.99)):
             assert stands_near(value, delays[row.feed_id], share, 0.005)
 
@@ -106,12 +108,12 @@ def test_failures_are_ranked_and_calibrated(spark, attempts):
 
 @pytest.mark.parametrize("outcomes", [[], ["committed"], [None, "aborted"], ["committed", "aborted"]])
 def test_models_cope_with_little_or_one_sided_training(spark, outcomes):
-    training = table(spark, "task_attempts", [("job", n, 0, 0, "host", 10**n, None, at(0), at(1), end) for n, end in enumerate(outcomes)])
-    odd = table(
-        spark,
-        "task_attempts",
-        [("job", 0, 0, 0, None, -1, None, at(0), None, None), ("job", 1, 9, 99, "unseen", 2**62, 2**62, at(0), None, None)] * 2,
-    )
+    earlier = [("job", n, 0, 0, "host", 10**n, None, at(0), at(1), outcome) for n, outcome in enumerate(outcomes)]
+    later = [
+        ("job", 0, 0, 0, None, -1, None, at(0), None, None),
+        ("job", 1, 9, 99, "unseen", 2**62, 2**62, at(0), None, None),
+    ]
+    training, odd = table(spark, "task_attempts", earlier), table(spark, "task_attempts", later * 2)
     durations = forecasts.predict_duration(forecasts.fit_duration(training), odd).collect()
     chances = forecasts.predict_failure(forecasts.fit_failure(training), odd).collect()
     assert [0 < row.predicted_ms < math.inf for row in durations] == [True, True]

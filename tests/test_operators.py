@@ -43,12 +43,17 @@ def test_offset_vectors_decode_to_the_high_water_marks(spark):
     entries = offsets.offset_vectors(declared, log).select(
         F.lit("job").alias("job_id"), F.lit(0).alias("epoch_id"), "offset_json", F.lit(True).alias("is_committed")
     )
-    assert sorted(bag(checkpoints.decode_entries(entries).select("source_partition", "end_offset"))) == [(1, 2), (2, 9), (3, 2)]
+    decoded = checkpoints.decode_entries(entries).select("source_partition", "end_offset")
+    assert sorted(bag(decoded)) == [(1, 2), (2, 9), (3, 2)]
 
 
 def test_payloads_must_be_one_standard_object(spark, folder):
     # Made up for the test, and mostly broken on purpose.
-    valid = {'\t{"reading":-0.0}\n': (None, -0.0), '{"metric":"1","metric":"1"}': ("1", None), '{"x":{"y":1,"y":2}}': (None, None)}
+    valid = {
+        '\t{"reading":-0.0}\n': (None, -0.0),
+        '{"metric":"1","metric":"1"}': ("1", None),
+        '{"other":{"x":1,"x":2}}': (None, None),
+    }
     invalid = [
         "{'metric':'a'}",
         '{"reading":NaN}',
@@ -65,7 +70,7 @@ def test_payloads_must_be_one_standard_object(spark, folder):
         "[{}]",
     ]
     rows = [(1, 1, offset, at(0), None, None, text) for offset, text in enumerate([*valid, *invalid])]
-    parsed = feeds.read_with_schema(table(spark, "feed_records", rows + rows), PAYLOAD, folder).orderBy("row_offset").collect()
+    parsed = sorted(feeds.read_with_schema(table(spark, "feed_records", rows + rows), PAYLOAD, folder).collect())
     assert [(row.is_valid, row.metric, row.reading) for row in parsed] == [
         *[(True, *values) for values in valid.values()],
         *[(False, None, None)] * len(invalid),
@@ -85,7 +90,8 @@ def test_damaged_task_lines_are_quarantined(spark, folder):
     # Made up for the test; the second and third lines are damaged on purpose.
     whole = "JobId: a | Partition: 0, AttemptNumber: 0 | *** [x] ***"
     texts = [whole, whole[:-1], whole + "\n", "unrelated", None]
-    console.quarantine_damaged(table(spark, "console_lines", [(1, number, text) for number, text in enumerate(texts)] * 2), folder)
+    lines = [(1, number, text) for number, text in enumerate(texts)]
+    console.quarantine_damaged(table(spark, "console_lines", lines * 2), folder)
     assert column(read_committed(spark, folder), "line_no") == [1, 2]
 
 
@@ -99,7 +105,8 @@ def test_ingest_stores_each_record_once_however_often_it_runs(spark, folder):
 
 
 def test_trimming_keeps_what_the_slowest_reader_needs(spark, folder):
-    saved = table(spark, "saved_marks", [(1, 1, 1, 3, at(0)), (2, 1, 1, 4, at(0)), (2, 1, 1, 2, at(1)), (1, 1, 2, 9, at(0))])
+    history = [(1, 1, 1, 3, at(0)), (2, 1, 1, 4, at(0)), (2, 1, 1, 2, at(1)), (1, 1, 2, 9, at(0))]
+    saved = table(spark, "saved_marks", history)
     marks.trim_feeds(saved, records(spark, [1, 2, 3, 3, 4]).union(records(spark, [1], partition=2)), folder)
     assert bag(read_committed(spark, folder).select(*RECORD)) == {(1, 1, 3): 1, (1, 1, 4): 1, (1, 2, 1): 1}
 
@@ -110,7 +117,8 @@ def test_a_load_stopped_between_its_commits_adds_no_duplicates(spark, folder):
     with stopped_before_marks_move(feeds):
         feeds.load_increment(records(spark, [1, 2, 3]), *paths)
     assert feeds.load_increment(records(spark, [1, 2, 3, 4]), *paths) == 3
-    assert sorted(bag(read_committed(spark, paths[0]).select("row_offset", "run_no")).elements()) == [(1, 1), (2, 1), (3, 2), (4, 3)]
+    loaded = read_committed(spark, paths[0]).select("row_offset", "run_no")
+    assert sorted(bag(loaded).elements()) == [(1, 1), (2, 1), (3, 2), (4, 3)]
     assert column(read_committed(spark, paths[1]), "mark_offset") == [4]
 
 
@@ -130,12 +138,14 @@ def test_repeated_fetches_serve_each_record_once_despite_a_stop(spark, folder):
 def test_restart_chains_of_any_length_beside_a_loop(spark, length):
     links = [(str(number), str(number - 1)) for number in range(length)] + [("a", "b"), ("b", "a"), ("c", "a")]
     traced = lineage.restart_chains(spark.createDataFrame(links, "job_id STRING, resumed_from STRING"))
-    expected = [(str(number), "0", number, length) for number in range(length)] + [(job, None, None, None) for job in "abc"]
+    expected = [(str(number), "0", number, length) for number in range(length)]
+    expected += [(job, None, None, None) for job in "abc"]
     assert set(bag(traced).elements()) == set(expected)
 
 
 def test_lineage_is_exact_whichever_stride_it_can_afford(spark):
-    chain = [(f"step {number}", f"step {number + 1}") for number in range(12)] + [("step 2", "step 6"), ("step 12", "hub")]
+    chain = [(f"step {number}", f"step {number + 1}") for number in range(12)]
+    chain += [("step 2", "step 6"), ("step 12", "hub")]
     star = [link for number in range(30) for link in (("hub", f"leaf {number}"), (f"leaf {number}", "hub"))]
     links = chain + star
     expected = {}

@@ -48,7 +48,8 @@ def test_preceding_totals_spread_a_single_key(spark, configure):
 def test_positions_run_on_across_slices_despite_ties(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [("hot" if number % 3 else f"key {number % 7}", number % 2, f"name {number}") for number in range(600)]
-    numbered = with_position(spark.createDataFrame(rows, "key STRING, tie INT, name STRING"), ["key"], ["tie", "name"], "place")
+    frame = spark.createDataFrame(rows, "key STRING, tie INT, name STRING")
+    numbered = with_position(frame, ["key"], ["tie", "name"], "place")
     expected = Counter((*row, sum(other[0] == row[0] and other < row for other in rows)) for row in rows)
     assert bag(numbered) == expected
 
@@ -67,14 +68,19 @@ def test_range_join_matches_brute_force_at_every_width(spark):
         spark.createDataFrame(rows + rows[:20], "key STRING, row_offset BIGINT"),
         ["key"],
     )
-    expected = Counter((*span, at) for span in ranges for key, at in set(rows) if key == span[0] and span[1] < at <= span[2])
+    expected = Counter(
+        (key, start, end, offset)
+        for key, start, end in ranges
+        for row_key, offset in set(rows)
+        if row_key == key and start < offset <= end
+    )
     assert bag(joined.select("key", "range_start", "range_end", "row_offset")) == expected
 
 
 def test_range_join_is_not_quadratic_in_one_key(spark):
     size = 300_000
-    ranges = spark.range(size).select(F.lit(1).alias("key"), F.col("id").alias("range_start"), (F.col("id") + 2).alias("range_end"))
-    rows = spark.range(1, size + 2).select(F.lit(1).alias("key"), F.col("id").alias("row_offset"))
+    ranges = spark.range(size).selectExpr("sign(id + 1) AS key", "id AS range_start", "id + 2 AS range_end")
+    rows = spark.range(1, size + 2).selectExpr("sign(id) AS key", "id AS row_offset")
     assert join_ranges(ranges, rows, ["key"]).count() == 2 * size
 
 

@@ -183,7 +183,8 @@ def test_epoch_replayed_after_a_crash_is_committed_once(spark, folder):
     drain(query)
     assert column(read_committed(spark, folder), "row_offset") == [1, 1, 2, 2, 3, 3]
     decisions = read_decisions(spark, folder)
-    assert bag(decisions.select("job_id", "epoch_id", "decision")) == {(query.id, epoch, "committed"): 1 for epoch in range(3)}
+    recorded = bag(decisions.select("job_id", "epoch_id", "decision"))
+    assert recorded == {(query.id, epoch, "committed"): 1 for epoch in range(3)}
     assert column(commit_completeness(decisions), "is_complete") == [True] * 3
 
 
@@ -199,8 +200,9 @@ def test_epoch_without_any_receipt_is_aborted_under_its_query_id(spark, folder):
 
 
 def test_continuous_trigger_is_refused(spark, folder):
+    stream = spark.readStream.format("rate").load()
     with pytest.raises(ValueError, match="continuous"):
-        write_stream_audited(spark.readStream.format("rate").load(), folder, f"{folder}-checkpoint", continuous="1 second")
+        write_stream_audited(stream, folder, f"{folder}-checkpoint", continuous="1 second")
     with pytest.raises(RuntimeError, match="no receipt"):
         FolderWriter({"path": folder}, spark.range(1).schema, "append").commit_epoch("query", 0, [None])
 

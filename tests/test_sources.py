@@ -6,7 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from tablefeed import batch_rows, low_latency_rows, microbatch_rows, paced_rows, read_committed, register, write_stream_audited
+from tablefeed import (
+    batch_rows,
+    low_latency_rows,
+    microbatch_rows,
+    paced_rows,
+    read_committed,
+    register,
+    write_stream_audited,
+)
 from tablefeed.operators.checkpoints import decode_entries, read_checkpoint
 from tablefeed.sources import formats, jobs
 from tablefeed.sources.formats import BATCH_ROWS, MicroBatchReader, PacedReader
@@ -106,8 +114,8 @@ def test_timed_run_keeps_an_unbroken_head_of_each_partition(spark):
     for partition in range(1, 6):
         offsets = sorted(row.row_offset for row in rows if row.source_partition == partition)
         assert offsets == list(range(1, len(offsets) + 1))
-    for row in rows:
-        assert row.string_value == f"Partition: {row.source_partition} || Row {row.row_offset} in range of 0 and 1000000"
+    for partition, offset, label, _ in rows:
+        assert label == f"Partition: {partition} || Row {offset} in range of 0 and 1000000"
 
 
 def test_each_epochs_receipts_add_up_to_its_offset_vector(spark):
@@ -115,7 +123,8 @@ def test_each_epochs_receipts_add_up_to_its_offset_vector(spark):
     receipts = jobs.continuous_epoch_commits(spark, data_dir("sf0.001")).orderBy("epoch_id").collect()
     reached = {1: start, 2: start}
     for receipt in receipts:
-        vector = {member["partition"]: member["offset"] for member in json.loads(receipt.offset_json)["partitionOffsets"]}
+        members = json.loads(receipt.offset_json)["partitionOffsets"]
+        vector = {member["partition"]: member["offset"] for member in members}
         reached[receipt.partition_id + 1] += receipt.row_count
         assert vector[receipt.partition_id + 1] == reached[receipt.partition_id + 1]
     assert reached == {1: start + 6, 2: start + 6}

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tablefeed import compact, read_committed, read_epochs, read_receipts, write_audited, write_stream_audited
+from tablefeed.plans import union_all
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.streaming import aggregates, monitors, routing
 from tablefeed.streaming.control import drain
@@ -16,10 +17,7 @@ from tests.support import at, bag, column, records, table
 
 def arriving(*slices):
     """A replay that delivers the given DataFrames in turn."""
-    numbered = [rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate(slices)]
-    everything = numbered[0]
-    for rows in numbered[1:]:
-        everything = everything.union(rows)
+    everything = union_all(rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate(slices))
     replay = TableReplay(everything.coalesce(1), F.col("turn"))
     replay.stream = replay.stream.drop("turn")
     return replay
@@ -27,8 +25,9 @@ def arriving(*slices):
 
 def test_copies_are_dropped_across_a_restart_and_late_records_kept(spark, folder):
     replay = arriving(records(spark, [5, 5, 9]), records(spark, [9, 1, 5]))
+    first_copies = aggregates.drop_redeliveries(replay.stream)
     for _ in range(2):
-        play([replay], [write_stream_audited(aggregates.drop_redeliveries(replay.stream), folder, f"{folder}-checkpoint")], 1)
+        play([replay], [write_stream_audited(first_copies, folder, f"{folder}-checkpoint")], 1)
     rows = read_committed(spark, folder, provenance=True).select("row_offset", "epoch_id")
     assert bag(rows) == {(5, 0): 1, (9, 0): 1, (1, 1): 1}
 
@@ -73,7 +72,8 @@ def test_late_records_split_and_remove_stalls(spark, folder):
 
 def test_only_a_commit_in_time_lifts_an_alert(spark, folder):
     def decisions(*rows):
-        return table(spark, "commit_log", [(0, "job", epoch, decision, at(minutes), 1, None) for epoch, decision, minutes in rows])
+        log = [(0, "job", epoch, decision, at(minutes), 1, None) for epoch, decision, minutes in rows]
+        return table(spark, "commit_log", log)
 
     entries = arriving(table(spark, "checkpoint_log", [("job", epoch, at(0), None, True) for epoch in (0, 1)]))
     decided = arriving(decisions((1, "aborted", 0)), decisions((0, "committed", 0.5), (1, "committed", 0.51)))
@@ -86,7 +86,8 @@ def test_only_a_commit_in_time_lifts_an_alert(spark, folder):
 
 def test_a_restarted_tail_releases_no_epoch_twice(spark, folder):
     staged = table(spark, "staged_rows", [("job", 0, 0, attempt, 1, attempt, None, "é") for attempt in (0, 1)])
-    replay = arriving(*[table(spark, "commit_log", [(n, "job", 0, "committed", at(0), 1, [(0, n, 1)])]) for n in (0, 1)])
+    commits = [(attempt, "job", 0, "committed", at(0), 1, [(0, attempt, 1)]) for attempt in (0, 1)]
+    replay = arriving(*[table(spark, "commit_log", [commit]) for commit in commits])
     for _ in range(2):
         play([replay], [routing.start_commit_tail(replay.stream, staged, folder)], 1)
     assert bag(routing.read_releases(spark, folder)) == {("job", 0, 0, 1, 2): 1}
@@ -110,7 +111,7 @@ def test_a_follower_skips_aborts_and_compactions_and_stops_at_an_overwrite(spark
         drain(query)
         return query.id
 
-    write_audited(spark.range(2), folder)
+    write_audited(spark.range(2), folder, "overwrite")
     follow()
     with planned_failure():
         write_audited(spark.range(9), folder, "append", sink=faulty_sink(spark, Fault()))
