@@ -202,12 +202,14 @@ def audit_label_sequences(lines: DataFrame) -> DataFrame:
 def _match(rows: DataFrame, column: str, form: str, **fields: str) -> DataFrame:
     """The rows whose ``column`` has ``form``, with its leading groups added as typed ``fields``.
 
-    One replacement extracts all groups, of which only the last may hold spaces.
+    A single replacement both tests the form and extracts the groups: it shortens exactly the texts
+    that match. Only the last group may hold spaces.
     """
     groups = " ".join(f"${number}" for number in range(1, len(fields) + 1))
-    parts = F.split(F.regexp_replace(column, whole(form), groups), " ", len(fields))
+    replaced = with_column_once(rows, "groups", F.regexp_replace(column, whole(form), groups))
+    matched = replaced.where(F.octet_length("groups") < F.octet_length(column))
     values = [F.col("parts")[index].cast(kind).alias(name) for index, (name, kind) in enumerate(fields.items())]
-    return with_column_once(rows.where(F.col(column).rlike(whole(form))), "parts", parts).select(*rows.columns, *values)
+    return with_column_once(matched, "parts", F.split("groups", " ", len(fields))).select(*rows.columns, *values)
 
 
 def _group(line: Column, form: str, number: int) -> Column:

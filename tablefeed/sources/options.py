@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-# Option names match in any case, and unknown names are ignored.
+# The value of each option that is not set. Names match in any case, and unknown names are ignored.
 DEFAULTS = {"partitions": 5, "rowsperpartition": 5, "start": 0, "end": 1_000_000}
 INTEGER = "[+-]?[0-9]+"
 

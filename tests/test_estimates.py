@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -16,7 +18,7 @@ from tests.support import at, data_dir, table
 
 
 @pytest.fixture(scope="module")
-def log(spark):
+def tables(spark, tmp_path_factory):
     """One feed large enough to be sketched, beyond the range of exact doubles, and a few odd small ones."""
     number = F.col("id")
     repeated_key = F.when(number % 400 == 0, "").when(number % 1_300 == 1, "rare").when(number % 3 == 0, "hot")
@@ -29,7 +31,14 @@ def log(spark):
     )
     small = [(2, 5, None, at(0), None), (3, -1, "", at(0), at(1)), (3, -1, "", at(0), at(1)), (3, 7, " ", at(2), at(1))]
     columns = "feed_id BIGINT, row_offset BIGINT, record_key STRING, appended_at TIMESTAMP, event_time TIMESTAMP"
-    return spark.createDataFrame(small, columns).union(large)
+    folder = str(tmp_path_factory.mktemp("sketched"))
+    spark.createDataFrame(small, columns).union(large).write.parquet(f"{folder}/feed_records.parquet")
+    return folder
+
+
+@pytest.fixture
+def log(spark, tables):
+    return load(spark, tables, "feed_records")
 
 
 def by_feed(log, value):
@@ -44,15 +53,15 @@ def stands_near(value, ordered, share, tolerance):
     return first <= last and first - slack <= share * len(ordered) <= last + slack
 
 
-def test_distinct_keys_count_the_empty_string_but_not_null(log):
-    estimates = {row.feed_id: row.key_count for row in sketches.distinct_keys(log).collect()}
+def test_distinct_keys_count_the_empty_string_but_not_null(spark, tables, log):
+    estimates = {row.feed_id: row.key_count for row in jobs.approx_distinct_keys(spark, tables).collect()}
     exact = len(set(by_feed(log, F.col("record_key"))[1]))
     assert estimates == {1: pytest.approx(exact, rel=0.05), 2: 0, 3: 2}
 
 
-def test_delay_quantiles_are_real_delays_near_their_rank(log):
+def test_delay_quantiles_are_real_delays_near_their_rank(spark, tables, log):
     delays = by_feed(log, F.unix_micros("appended_at") - F.unix_micros("event_time"))
-    rows = sketches.delay_quantiles(log).collect()
+    rows = jobs.approx_delay_quantiles(spark, tables).collect()
     assert sorted(row.feed_id for row in rows) == sorted(delays)
     for row in rows:
         assert (row.row_count, row.max_us) == (len(delays[row.feed_id]), delays[row.feed_id][-1])
@@ -60,19 +69,19 @@ def test_delay_quantiles_are_real_delays_near_their_rank(log):
             assert stands_near(value, delays[row.feed_id], share, 0.005)
 
 
-def test_hot_keys_include_all_above_the_share_and_none_far_below(log, configure):
+def test_hot_keys_include_all_above_the_share_and_none_far_below(spark, tables, log, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert sketches.hot_keys(log.where("record_key IS NULL")).isEmpty()
     counts = Counter(key for keys in by_feed(log, F.col("record_key")).values() for key in keys)
-    rows = sketches.hot_keys(log).collect()
+    rows = jobs.approx_hot_keys(spark, tables).collect()
     assert {row.record_key for row in rows} == {"hot", ""}
     for row in rows:
         assert row.total_rows == counts.total()
         assert abs(row.estimated_rows - counts[row.record_key]) <= 0.001 * row.total_rows
 
 
-def test_splits_tile_each_feed_and_count_exactly(log):
-    rows = sketches.offset_splits(log).orderBy("split_no").collect()
+def test_splits_tile_each_feed_and_count_exactly(spark, tables, log):
+    rows = jobs.approx_offset_splits(spark, tables).orderBy("split_no").collect()
     for feed_id, offsets in by_feed(log, F.col("row_offset")).items():
         splits = [row for row in rows if row.feed_id == feed_id]
         assert [row.range_start for row in splits] == [offsets[0] - 1] + [row.range_end for row in splits[:-1]]
@@ -82,24 +91,44 @@ def test_splits_tile_each_feed_and_count_exactly(log):
             assert row.row_count == bisect_right(offsets, row.range_end) - bisect_right(offsets, row.range_start)
 
 
-@pytest.fixture(scope="module")
-def attempts(spark):
+def made_up_attempts(spark, folder):
+    """Attempts on hosts that differ in speed and reliability, with copies, lost tasks and unknown inputs."""
+    chance, rows = random.Random(3), []
+    for epoch_id in range(4000):
+        host, size = chance.randrange(12), int(2 ** chance.uniform(0, 9)) - 1
+        started_at = jobs.TRAINING_CUTOFF + timedelta(minutes=epoch_id - 2500)
+        ended_at = started_at + timedelta(milliseconds=(80 + 20 * size) * (1 + host / 3) * chance.uniform(0.8, 1.25))
+        failed = chance.random() < (0.4 if host % 4 == 0 else 0.04)
+        end = chance.choice([(ended_at, "aborted"), (None, None)]) if failed else (ended_at, "committed")
+        host_name, input_bytes = (f"host {host}", 40 * size) if epoch_id % 50 else (None, None)
+        rows.append(("job", epoch_id, 0, 0, host_name, size, input_bytes, started_at, *end))
+    table(spark, "task_attempts", rows + rows[::7]).write.parquet(f"{folder}/task_attempts.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["made up", "sample"])
+def history(request, spark, tmp_path_factory):
+    """The folder of a task_attempts table, and its distinct attempts with their durations."""
+    is_sample = request.param == "sample"
+    folder = data_dir("sf0.1") if is_sample else made_up_attempts(spark, tmp_path_factory.mktemp("attempts"))
     duration = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1000
-    return load(spark, data_dir("sf0.1"), "task_attempts").distinct().withColumn("ms", duration)
+    return folder, load(spark, folder, "task_attempts").distinct().withColumn("ms", duration)
 
 
-def test_durations_are_predicted_twice_as_well_as_by_the_median(spark, attempts):
+def test_durations_are_predicted_twice_as_well_as_by_the_median(spark, history):
+    folder, attempts = history
     timed = attempts.where("outcome = 'committed' AND ms > 0")
     median = timed.where(F.col("started_at") < jobs.TRAINING_CUTOFF).agg(F.median("ms")).first()[0]
-    scored = jobs.task_duration_model(spark, data_dir("sf0.1"))
+    scored = jobs.task_duration_model(spark, folder)
     assert scored.count() == attempts.where(F.col("started_at") >= jobs.TRAINING_CUTOFF).count()
     errors = [F.avg(F.abs(F.log(guess / F.col("ms")))) for guess in (F.col("predicted_ms"), F.lit(median))]
     model_error, median_error = scored.join(timed, ATTEMPT).agg(*errors).first()
     assert model_error <= median_error / 2
 
 
-def test_failures_are_ranked_and_calibrated(spark, attempts):
-    scored = jobs.task_abort_model(spark, data_dir("sf0.1")).join(attempts, ATTEMPT).toPandas()
+def test_failures_are_ranked_and_calibrated(spark, history):
+    folder, attempts = history
+    scored = jobs.task_abort_model(spark, folder).join(attempts, ATTEMPT).toPandas()
     failed, ranks = (scored.outcome != "committed").to_numpy(), scored.fail_probability.rank().to_numpy()
     area = (ranks[failed].mean() - (failed.sum() + 1) / 2) / np.count_nonzero(~failed)
     assert area >= 0.68

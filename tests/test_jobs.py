@@ -59,6 +59,19 @@ def test_job_on_odd_tables_without_broadcasts_in_another_time_zone(check, config
     check(name, odd_dir)
 
 
+def test_two_writes_have_two_job_ids(spark):
+    rows = JOBS["batch_source_to_sink"].run(spark, data_dir("sf0.001"))
+    writes = rows.select("write_mode", "job_id", "attempt_number").distinct().collect()
+    assert len(writes) == len({write.job_id for write in writes} - {None}) == 2
+    assert {write.attempt_number for write in writes} == {0}
+
+
+def test_a_restarted_stream_keeps_its_query_id(spark):
+    rows = JOBS["stream_table_to_sink"].run(spark, data_dir("sf0.001"))
+    epochs = sorted(rows.select("epoch_id", "job_id").distinct().collect())
+    assert epochs == [(epoch_id, epochs[0].job_id) for epoch_id in range(3)] and epochs[0].job_id
+
+
 @pytest.mark.parametrize(
     "name", ["batch_sink_commit", "stream_sink_epoch_commit", "stream_dedup_offsets", "target_lineage"]
 )
