@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,10 +26,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop FileSystem that serves ``path``, and the Path itself."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Resolve ``path`` against the cluster's default file system, so Spark and Arrow agree on it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, location = hadoop_path(spark, path)
     return file_system.makeQualified(location).toString()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablefeed.plans import union_all
+from tablefeed.plans import lookup, union_all
 from tablefeed.session import qualify
 from tablefeed.sinks.formats import AUDIT_COLUMNS, AUDIT_PREFIX
 from tablefeed.sinks.ledger import COMMITTED, Entry, Ledger
@@ -38,13 +38,15 @@ def read_committed(spark: SparkSession, path: str, *, provenance: bool = False)
     A folder that has been updated has one row per key, from the newest commit that brought the key.
     A text folder has the single column line_text. Later commits do not change the DataFrame.
     """
-    ledger = open_ledger(spark, path)
-    commits = ledger.read(ledger.live_commits())
-    rows = _scan(spark, ledger, commits)
-    keys = next((commit["keys"] for commit in reversed(commits) if commit["keys"]), None)
-    if keys and len(commits) > 1:
-        rows = _newest_per_key(rows, keys)
-    return _present(rows, provenance)
+    return _present(_current_rows(spark, path), provenance)
+
+
+def read_groups(spark: SparkSession, path: str, groups: DataFrame) -> DataFrame:
+    """The current rows of a keyed folder that match a row of ``groups``, whose columns are some of the keys.
+
+    Rows of other groups are dropped before the versions of each key are merged.
+    """
+    return _present(_current_rows(spark, path, groups), provenance=False)
 
 
 def read_epochs(spark: SparkSession, path: str, job_id: str, first_epoch: int) -> DataFrame:
@@ -108,6 +110,16 @@ def _read_notes(spark: SparkSession, ledger: Ledger, directory: str, schema: str
     return reader.json(_existing(ledger, directory))
 
 
+def _current_rows(spark: SparkSession, path: str, groups: DataFrame | None = None) -> DataFrame:
+    ledger = open_ledger(spark, path)
+    commits = ledger.read(ledger.live_commits())
+    rows = _scan(spark, ledger, commits)
+    if groups is not None:
+        rows = lookup(rows, groups.distinct(), groups.columns, "left_semi").select(*map(_column, rows.columns))
+    keys = next((commit["keys"] for commit in reversed(commits) if commit["keys"]), None)
+    return _newest_per_key(rows, keys) if keys and len(commits) > 1 else rows
+
+
 def _scan(spark: SparkSession, ledger: Ledger, commits: Sequence[dict]) -> DataFrame:
     """Scan the accepted files. Only their names pass through this process, as for any file scan."""
     if not commits:

@@ -40,9 +40,6 @@ class Folder:
         self.make_directory(posixpath.dirname(name))
         return self._files.open_output_stream(self._path(name))
 
-    def move(self, source: str, target: str) -> None:
-        self._files.move(self._path(source), self._path(target))
-
     def read_json(self, name: str) -> dict:
         with self._files.open_input_stream(self._path(name)) as stream:
             return json.loads(stream.read())
@@ -52,7 +49,7 @@ class Folder:
         draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
         with self.create(draft) as stream:
             stream.write(json.dumps(content, separators=(",", ":")).encode())
-        self.move(draft, name)
+        self._files.move(self._path(draft), self._path(name))
 
     def _path(self, name: str) -> str:
         return posixpath.join(self._root, name)

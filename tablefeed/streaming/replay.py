@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablefeed.functions.times import quotient
-from tablefeed.session import new_folder
-from tablefeed.sinks.storage import Folder
+from tablefeed.session import hadoop_path, new_folder
 
 SLICES = 3
+SLICE_COLUMN = "replay_slice"
 
 
 class TableReplay:
@@ -20,23 +21,30 @@ class TableReplay:
 
     ``slice_number`` is an integer that orders the slices. By default rows are dealt to three slices in
     turn, so each brings rows that are late relative to the others. The slices are written once to the
-    shared folder, and arrive by a rename of their directory.
+    shared folder, and arrive by a rename of their directory. Where that is not atomic, as on object
+    stores, a slice may be spread over more than one epoch.
     """
 
     def __init__(self, table: DataFrame, slice_number: Column | None = None):
-        spark = table.sparkSession
+        spark, folder = table.sparkSession, new_folder(table.sparkSession, "replay")
         if slice_number is None:
             slice_number = F.pmod(F.monotonically_increasing_id(), F.lit(SLICES))
-        self._folder = Folder(new_folder(spark, "replay"))
-        waiting = f"{self._folder.uri}/waiting"
-        table.withColumn("replay_slice", slice_number).write.partitionBy("replay_slice").parquet(waiting)
-        if not self._folder.names("waiting"):
-            table.write.parquet(f"{waiting}/replay_slice=0")
-        self._waiting = sorted(self._folder.names("waiting"), key=lambda name: int(name.partition("=")[2]))
+        self._files, waiting = hadoop_path(spark, f"{folder}/waiting")
+        _, self._arrived = hadoop_path(spark, f"{folder}/arrived")
+
+        def slices() -> list[JavaObject]:
+            directories = [status.getPath() for status in self._files.listStatus(waiting) if status.isDirectory()]
+            return sorted(directories, key=lambda directory: int(directory.getName().partition("=")[2]))
+
+        table.withColumn(SLICE_COLUMN, slice_number).write.partitionBy(SLICE_COLUMN).parquet(f"{folder}/waiting")
+        if not slices():
+            # An empty table arrives as one empty file, so that its sinks still learn their schemas.
+            table.write.parquet(f"{folder}/waiting/{SLICE_COLUMN}=0")
+        self._waiting = slices()
         self.slice_count = len(self._waiting)
-        self._folder.make_directory("arrived")
+        self._files.mkdirs(self._arrived)
         reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{self._folder.uri}/arrived")
+        self.stream = reader.parquet(f"{folder}/arrived")
 
     @classmethod
     def in_order_of(cls, table: DataFrame, column: str) -> TableReplay:
@@ -48,8 +56,9 @@ class TableReplay:
         """Let the next slice arrive, and say whether there was one."""
         if not self._waiting:
             return False
-        name = self._waiting.pop(0)
-        self._folder.move(f"waiting/{name}", f"arrived/{name}")
+        directory = self._waiting.pop(0)
+        if not self._files.rename(directory, self._arrived.suffix(f"/{directory.getName()}")):
+            raise OSError(f"Could not move {directory.toString()} to {self._arrived.toString()}")
         return True
 
 

@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import json
 import shutil
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +29,7 @@ from tablefeed import (
 )
 from tablefeed.operators.commits import commit_completeness
 from tablefeed.operators.console import parse_decisions, print_decisions
+from tablefeed.registry import FORMATS
 from tablefeed.sinks import jobs, ledger, writing
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.formats import FolderWriter
@@ -212,6 +216,11 @@ def test_a_folder_can_be_copied_elsewhere(spark, folder):
     assert column(read_committed(spark, shutil.copytree(folder, f"{folder}-copy")), "id") == [1, 2]
 
 
+def test_formats_load_where_the_package_is_not_installed(tmp_path):
+    probe = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'tablefeed' not in sys.modules"
+    subprocess.run([sys.executable, "-I", "-c", probe], input=cloudpickle.dumps(FORMATS), cwd=tmp_path, check=True)
+
+
 def test_a_commit_lists_only_the_newest_shelf(folder, monkeypatch):
     monkeypatch.setattr(ledger, "SHELF_SIZE", 3)
     book = ledger.Ledger(folder)
