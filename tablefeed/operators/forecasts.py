@@ -115,11 +115,8 @@ def _fit(cells: DataFrame, names: list[str], family: str) -> tuple[float, dict[s
     """Fit the curve over all hosts. Features are on a coarse log scale, so the cells are few."""
     weight = F.sum("attempts")
     pooled = cells.groupBy(*names).agg((F.sum("total") / weight).alias("label"), weight.alias("weight"))
-    training = pooled.select(array_to_vector(F.array(*names)).alias("features"), "label", "weight").persist()
-    try:
-        model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-3).fit(training)
-    finally:
-        training.unpersist()
+    training = materialize(pooled).withColumn("features", array_to_vector(F.array(*names)))
+    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-3).fit(training)
     return model.intercept, dict(zip(names, model.coefficients.toArray().tolist()))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tablefeed.plans import lookup, union_all
 from tablefeed.session import qualify
 from tablefeed.sinks.formats import AUDIT_COLUMNS, AUDIT_PREFIX
-from tablefeed.sinks.ledger import COMMITTED, Entry, Ledger
+from tablefeed.sinks.ledger import COMMITTED, Entry, Ledger, first_per_epoch
 from tablefeed.tables import ATTEMPT
 
 DECISIONS = """
@@ -58,7 +58,7 @@ def read_epochs(spark: SparkSession, path: str, job_id: str, first_epoch: int) -
 def read_commits(spark: SparkSession, path: str, entries: Iterable[Entry]) -> DataFrame:
     """The rows that the given commits brought."""
     ledger = open_ledger(spark, path)
-    return _present(_scan(spark, ledger, ledger.read(entries)), provenance=False)
+    return _present(_scan(spark, ledger, ledger.read(first_per_epoch(entries))), provenance=False)
 
 
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:

@@ -19,10 +19,10 @@ from tablefeed.session import new_folder
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.jobs import MIN_WRITERS
 from tablefeed.sinks.reading import read_committed, read_receipts
-from tablefeed.sinks.writing import assign_writers, write_audited, write_stream_audited
+from tablefeed.sinks.writing import assign_writers, write_epoch, write_stream_audited
 from tablefeed.streaming import aggregates, monitors, routing
-from tablefeed.streaming.control import drain
-from tablefeed.streaming.replay import TableReplay, play
+from tablefeed.streaming.control import drain, run_to_offset
+from tablefeed.streaming.replay import Replay, SlicedReplay, play, replay_table
 from tablefeed.tables import EPOCH, RECORD, load, load_stream, payload_totals, tasks_for
 
 HANDOVER_AT = datetime(2025, 3, 10, tzinfo=timezone.utc)
@@ -37,13 +37,13 @@ def stream_sink_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table_to_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs into the sink with a restart on the way, and read the rows back with their provenance."""
-    replay = TableReplay(load(spark, data_dir, "feed_records"))
+    replay = replay_table(spark, data_dir, "feed_records")
     return read_committed(spark, _append_with_restart(replay, replay.stream), provenance=True)
 
 
 def stream_dedup_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs into the sink with a restart on the way, dropping every redelivered record."""
-    replay = TableReplay(load(spark, data_dir, "feed_records"))
+    replay = replay_table(spark, data_dir, "feed_records")
     return read_committed(spark, _append_with_restart(replay, aggregates.drop_redeliveries(replay.stream)))
 
 
@@ -52,7 +52,7 @@ def stream_sink_epoch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "daily-epochs")
     row_count, paths = records.count(), (f"{folder}/table", f"{folder}/checkpoint")
     if row_count:
-        replay = TableReplay(records, day_number("appended_at"))
+        replay = SlicedReplay(records, day_number("appended_at"))
         stream = assign_writers(replay.stream, tasks_for(row_count, MIN_WRITERS), "feed_id", "row_offset")
         crashing = faulty_sink(spark, Fault(epoch_id=replay.slice_count - 1, after_commit=True))
         with planned_failure():
@@ -64,7 +64,7 @@ def stream_sink_epoch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sink_output_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the streamed events by type through each output mode. All three must agree."""
-    replay, folder = TableReplay(load(spark, data_dir, "events")), new_folder(spark, "output-modes")
+    replay, folder = replay_table(spark, data_dir, "events"), new_folder(spark, "output-modes")
 
     def by_type(events: DataFrame) -> DataFrame:
         return events.groupBy("event_type").agg(F.count("*").alias("row_count"))
@@ -81,27 +81,26 @@ def stream_sink_output_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sink_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the newest record for each key of each feed."""
-    replay = TableReplay(load(spark, data_dir, "feed_records").drop("event_time"))
+    replay = replay_table(spark, data_dir, "feed_records", *RECORD, "appended_at", "record_key", "string_value")
     return _upsert(replay, aggregates.latest_per_key(replay.stream), aggregates.KEY)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each feed's hourly traffic, correcting past hours as late rows come in."""
-    records = load(spark, data_dir, "feed_records")
-    replay = TableReplay(records.select("feed_id", "appended_at", "event_time", "string_value"))
+    replay = replay_table(spark, data_dir, "feed_records", "feed_id", "appended_at", "event_time", "string_value")
     return _upsert(replay, aggregates.hourly_volume(replay.stream), aggregates.FEED_HOUR)
 
 
 def stream_contiguous_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of how far each partition can safely be committed while records arrive out of order."""
-    replay, folder = TableReplay(load(spark, data_dir, "feed_records").select(*RECORD)), new_folder(spark, "marks")
+    replay, folder = replay_table(spark, data_dir, "feed_records", *RECORD), new_folder(spark, "marks")
     play([replay], [monitors.start_contiguous_marks(replay.stream, load(spark, data_dir, "feeds"), folder)])
     return monitors.read_contiguous_marks(spark, folder)
 
 
 def stream_partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the times when a partition was silent for over an hour."""
-    replay = TableReplay(load(spark, data_dir, "feed_records").select(*RECORD, "appended_at"))
+    replay = replay_table(spark, data_dir, "feed_records", *RECORD, "appended_at")
     folder = new_folder(spark, "stalls")
     play([replay], [monitors.start_stall_watch(replay.stream, folder)])
     return monitors.read_stalls(spark, folder)
@@ -109,8 +108,8 @@ def stream_partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stuck_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the epochs that no sink committed within 30 seconds of their start."""
-    entries = TableReplay(load(spark, data_dir, "checkpoint_log").select(*EPOCH, "logged_at"))
-    decisions = TableReplay(load(spark, data_dir, "commit_log").select(*EPOCH, "decision", "decided_at"))
+    entries = replay_table(spark, data_dir, "checkpoint_log", *EPOCH, "logged_at")
+    decisions = replay_table(spark, data_dir, "commit_log", *EPOCH, "decision", "decided_at")
     folder = new_folder(spark, "stuck-epochs")
     play([entries, decisions], [monitors.start_stuck_epoch_watch(entries.stream, decisions.stream, folder)])
     return monitors.read_stuck_epochs(spark, folder)
@@ -121,14 +120,14 @@ def batch_to_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "handover")
     paths = f"{folder}/table", f"{folder}/marks"
     routing.backfill(records, is_before("appended_at", HANDOVER_AT), *paths)
-    replay = TableReplay(records)
+    replay = replay_table(spark, data_dir, "feed_records")
     play([replay], [routing.start_handover(replay.stream, *paths, f"{folder}/checkpoint")])
     return read_committed(spark, paths[0]).select(*RECORD, "string_value", "loaded_by")
 
 
 def stream_tail_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the commit log and pass each committed epoch's rows downstream once."""
-    replay = TableReplay.in_order_of(load(spark, data_dir, "commit_log"), "commit_id")
+    replay = SlicedReplay.in_order_of(load(spark, data_dir, "commit_log"), "commit_id")
     folder = new_folder(spark, "tail")
     play([replay], [routing.start_commit_tail(replay.stream, load(spark, data_dir, "staged_rows"), folder)])
     return routing.read_releases(spark, folder)
@@ -136,11 +135,11 @@ def stream_tail_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_follow_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain two streams through an audited folder, the second copying each commit of the first as it appears."""
-    replay, folder = TableReplay(load(spark, data_dir, "feed_records")), new_folder(spark, "chained")
+    replay, folder = replay_table(spark, data_dir, "feed_records"), new_folder(spark, "chained")
     upstream, downstream = f"{folder}/upstream", f"{folder}/downstream"
 
     def copy(rows: DataFrame, job_id: str, epoch_id: int) -> None:
-        write_audited(rows, downstream, "append", job_id=job_id, epoch_id=epoch_id)
+        write_epoch(rows, downstream, job_id, epoch_id)
 
     writer = write_stream_audited(replay.stream, upstream, f"{upstream}-checkpoint")
     play([replay], [writer, routing.follow_folder(spark, upstream, f"{downstream}-checkpoint", copy)])
@@ -149,7 +148,7 @@ def stream_follow_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: split the logs into punctual and late rows, fail between the two commits, restart, and size both."""
-    replay, folder = TableReplay(load(spark, data_dir, "feed_records")), new_folder(spark, "late-split")
+    replay, folder = replay_table(spark, data_dir, "feed_records"), new_folder(spark, "late-split")
     paths = f"{folder}/main", f"{folder}/late", f"{folder}/checkpoint"
     failing = faulty_sink(spark, Fault(epoch_id=replay.slice_count // 2))
     with planned_failure():
@@ -159,15 +158,17 @@ def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(both).groupBy("sink_name", "feed_id").agg(*payload_totals())
 
 
-def _append_with_restart(replay: TableReplay, stream: DataFrame) -> str:
-    """Append one slice, stop, and append the rest in a new run that has only the checkpoint."""
+def _append_with_restart(replay: Replay, stream: DataFrame) -> str:
+    """Stop after the first committed epoch, and append the rest in a new run that has only the checkpoint."""
     folder = new_folder(stream.sparkSession, "restarted")
-    for slices in (1, None):
-        play([replay], [write_stream_audited(stream, f"{folder}/table", f"{folder}/checkpoint")], slices)
-    return f"{folder}/table"
+    paths = f"{folder}/table", f"{folder}/checkpoint"
+    replay.deliver()
+    run_to_offset(write_stream_audited(stream, *paths), lambda _: True)
+    play([replay], [write_stream_audited(stream, *paths)])
+    return paths[0]
 
 
-def _upsert(replay: TableReplay, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _upsert(replay: Replay, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     folder = new_folder(changes.sparkSession, "upserted")
     play([replay], [write_stream_audited(changes, f"{folder}/table", f"{folder}/checkpoint", "update", keys=keys)])
     return read_committed(changes.sparkSession, f"{folder}/table")

@@ -2,21 +2,60 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablefeed.functions.times import quotient
 from tablefeed.session import hadoop_path, new_folder
+from tablefeed.tables import load, load_stream
 
 SLICES = 3
 SLICE_COLUMN = "replay_slice"
 
 
-class TableReplay:
+class Replay(Protocol):
+    """A stream that brings a table's rows in ``slice_count`` slices, one per epoch."""
+
+    stream: DataFrame
+    slice_count: int
+
+    def deliver(self) -> bool:
+        """Let the next slice arrive, and say whether there was one to wait for."""
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Replay:
+    """Replay a table, or only ``columns`` of it, in no particular order.
+
+    A table of several files is streamed where it lies. Only one of too few files is cut up first.
+    """
+    table, columns = load(spark, data_dir, name), columns or ("*",)
+    file_count = len(table.inputFiles())
+    if file_count < SLICES:
+        return SlicedReplay(table.select(*columns))
+    per_epoch = math.ceil(file_count / SLICES)
+    stream = load_stream(spark, data_dir, name, maxFilesPerTrigger=per_epoch).select(*columns)
+    return FileReplay(stream, math.ceil(file_count / per_epoch))
+
+
+@dataclass
+class FileReplay:
+    """A stream over a table's own files, all of which are there from the start."""
+
+    stream: DataFrame
+    slice_count: int
+
+    def deliver(self) -> bool:
+        return False
+
+
+class SlicedReplay:
     """A file stream to which the rows of ``table`` arrive unchanged, one slice at a time.
 
     ``slice_number`` is an integer that orders the slices. By default rows are dealt to three slices in
@@ -47,13 +86,12 @@ class TableReplay:
         self.stream = reader.parquet(f"{folder}/arrived")
 
     @classmethod
-    def in_order_of(cls, table: DataFrame, column: str) -> TableReplay:
+    def in_order_of(cls, table: DataFrame, column: str) -> SlicedReplay:
         """A replay whose slices are consecutive ranges of the integer ``column``."""
         low, high = table.agg(F.min(column), F.max(column)).fillna(0).first()
         return cls(table, quotient(F.col(column).cast("decimal(20)") - low, F.lit((high - low) // SLICES + 1)))
 
     def deliver(self) -> bool:
-        """Let the next slice arrive, and say whether there was one."""
         if not self._waiting:
             return False
         directory = self._waiting.pop(0)
@@ -62,8 +100,8 @@ class TableReplay:
         return True
 
 
-def play(replays: Sequence[TableReplay], queries: Sequence[StreamingQuery], slices: int | None = None) -> None:
-    """Feed started ``queries`` one slice per epoch, up to ``slices`` or all that are left, then stop them."""
+def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery], slices: int | None = None) -> None:
+    """Run started ``queries`` through the slices that are left, or ``slices`` more deliveries, then stop them."""
     delivered = 0
     try:
         while True:

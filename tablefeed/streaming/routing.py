@@ -15,7 +15,7 @@ from tablefeed.operators.offsets import last_offsets
 from tablefeed.plans import lookup
 from tablefeed.sinks.ledger import REPLACING_MODES, Entry
 from tablefeed.sinks.reading import DECISIONS, open_ledger, read_commits, read_committed, read_epochs
-from tablefeed.sinks.writing import COMPACTION_JOB, for_each_epoch, write_audited
+from tablefeed.sinks.writing import COMPACTION_JOB, for_each_epoch, write_audited, write_epoch
 from tablefeed.streaming.aggregates import is_late
 from tablefeed.tables import EPOCH, PARTITION, payload_totals
 
@@ -34,8 +34,8 @@ def start_late_split(
     def split(rows: DataFrame, job_id: str, epoch_id: int) -> None:
         rows.persist()
         try:
-            write_audited(rows.where(~late), main_path, "append", job_id=job_id, epoch_id=epoch_id)
-            write_audited(rows.where(late), late_path, "append", job_id=job_id, epoch_id=epoch_id, sink=late_sink)
+            write_epoch(rows.where(~late), main_path, job_id, epoch_id)
+            write_epoch(rows.where(late), late_path, job_id, epoch_id, sink=late_sink)
         finally:
             rows.unpersist()
 
@@ -63,7 +63,7 @@ def start_handover(records: DataFrame, table_path: str, marks_path: str, checkpo
 
     def append(rows: DataFrame, job_id: str, epoch_id: int) -> None:
         new = not_yet_stored(read_after(rows, marks), table_path).withColumn("loaded_by", F.lit("stream"))
-        write_audited(new, table_path, "append", job_id=job_id, epoch_id=epoch_id)
+        write_epoch(new, table_path, job_id, epoch_id)
 
     return for_each_epoch(records, checkpoint, append, **trigger)
 
@@ -105,9 +105,9 @@ def start_commit_tail(decisions: DataFrame, staged: DataFrame, folder: str, **tr
         commits = effective_commits(rows)
         if open_ledger(spark, releases).has_commits():
             commits = commits.join(read_committed(spark, releases).select(*EPOCH), EPOCH, "left_anti")
-        write_audited(commits, releases, "append", job_id=job_id, epoch_id=epoch_id)
+        write_epoch(commits, releases, job_id, epoch_id)
         released = rows_of(read_epochs(spark, releases, job_id, epoch_id), staged).select(*staged.columns, "commit_id")
-        write_audited(released, f"{folder}/rows", "append", job_id=job_id, epoch_id=epoch_id)
+        write_epoch(released, f"{folder}/rows", job_id, epoch_id)
 
     return for_each_epoch(decisions, f"{folder}/checkpoint", release, **trigger)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefeed.session import hadoop_path
+
 PARTITION = ["feed_id", "source_partition"]
 RECORD = [*PARTITION, "row_offset"]
 EPOCH = ["job_id", "epoch_id"]
@@ -57,8 +59,11 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 
 def load_stream(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     """Stream a table's files where they lie. A file stream takes a single file only as a glob."""
-    schema = load(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).options(**options).parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.getFileStatus(location).isDirectory():
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(load(spark, data_dir, name).schema).options(**options).parquet(path)
 
 
 def payload_totals() -> list[Column]:

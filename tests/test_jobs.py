@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 from importlib import resources
+from unittest import mock
 
 import pytest
 
 from tablefeed.__main__ import main
 from tablefeed.catalog import PACKAGES, all_jobs
 from tablefeed.statements import statement
+from tablefeed.streaming.replay import SlicedReplay
+from tablefeed.tables import load
 from tests.odd_tables import OddTables
 from tests.support import assert_matches, data_dir
 
@@ -59,6 +62,15 @@ def test_job_on_odd_tables_without_broadcasts_in_another_time_zone(check, config
     check(name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_dedup_offsets", "stream_two_sinks", "stream_contiguous_marks"])
+def test_stream_over_a_table_of_many_files_makes_no_copy(spark, check, configure, odd_dir, tmp_path, name):
+    configure({"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+    for table in ("feeds", "feed_records"):
+        load(spark, odd_dir, table).repartition(7).write.parquet(f"{tmp_path}/{table}.parquet")
+    with mock.patch.object(SlicedReplay, "__init__", side_effect=AssertionError):
+        check(name, str(tmp_path))
+
+
 def test_two_writes_have_two_job_ids(spark):
     rows = JOBS["batch_source_to_sink"].run(spark, data_dir("sf0.001"))
     writes = rows.select("write_mode", "job_id", "attempt_number").distinct().collect()

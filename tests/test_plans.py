@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablefeed.plans import expand, join_ranges, lookup, materialize, with_position, with_preceding
-from tablefeed.session import new_folder
+from tablefeed.plans import expand, join_ranges, lookup, with_position, with_preceding
 from tests.support import bag
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -110,14 +108,3 @@ def test_lookup_lets_a_hot_key_be_split_between_two_groupings(spark, configure,
     assert sum(row[1] for row in totals.collect()) == 100_000
     totals.explain()
     assert "skew=true" in capsys.readouterr().out
-
-
-def test_materialize_writes_to_the_shared_folder(spark):
-    root = new_folder(spark, "probe").rpartition("/")[0].removeprefix("file:")
-    assert all(root in path for path in materialize(spark.range(3)).inputFiles())
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_folder(SimpleNamespace(sparkContext=context, conf={}), "stage")

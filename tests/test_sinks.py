@@ -115,6 +115,14 @@ def test_a_job_that_is_run_again_commits_once(spark, folder):
     assert column(read_committed(spark, folder), "id") == [1, 2]
 
 
+def test_an_epoch_published_twice_is_read_once(spark, folder):
+    write_audited(numbers(spark, 1, 2), folder, "append", job_id="query")
+    book = ledger.Ledger(folder)
+    (first,) = book.read(book.live_commits())
+    book.record("committed", "append", "query", 0, {**first, "commit_id": 1})
+    assert column(read_committed(spark, folder), "id") == [1, 2]
+
+
 def test_a_dataframe_stays_on_the_commits_it_was_opened_at(spark, folder):
     write_audited(numbers(spark, 1, 2), folder)
     before = read_committed(spark, folder)

@@ -11,14 +11,14 @@ from tablefeed.plans import union_all
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.streaming import aggregates, monitors, routing
 from tablefeed.streaming.control import drain
-from tablefeed.streaming.replay import TableReplay, play
+from tablefeed.streaming.replay import SlicedReplay, play
 from tests.support import at, bag, column, records, table
 
 
 def arriving(*slices):
     """A replay that delivers the given DataFrames in turn."""
     everything = union_all(rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate(slices))
-    replay = TableReplay(everything.coalesce(1), F.col("turn"))
+    replay = SlicedReplay(everything.coalesce(1), F.col("turn"))
     replay.stream = replay.stream.drop("turn")
     return replay
 
