@@ -39,11 +39,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
 
     listed = F.col("_parsed")[LIST_FIELD]
     found = F.get(listed, 0)
+    values = [found[key].try_cast("binary").cast("string") if key in strings else found[key] for key in schema.names]
+    converted = F.struct(*[value.alias(key) for key, value in zip(schema.names, values)])
     fits = F.col("_parsed")[ERROR_FIELD].isNull() & (F.size(listed) == 2) & (F.get(listed, 1)[SEAL_FIELD] == seal)
     fits &= found.isNotNull()
-    values = {field: found[field] for field in schema.names}
-    for field in strings:
-        values[field] = found[field].try_cast("binary").cast("string")
-        fits &= found[field].isNull() | F.is_variant_null(found[field]) | values[field].isNotNull()
-    checked = F.when(fits, F.struct(*[value.alias(field) for field, value in values.items()]))
-    return with_column_once(with_column_once(rows, "_parsed", parse), name, checked).drop("_parsed")
+    for key in strings:
+        fits &= F.col(name)[key].isNotNull() | found[key].isNull() | F.is_variant_null(found[key])
+    parsed = with_column_once(with_column_once(rows, "_parsed", parse), name, converted)
+    return parsed.withColumn(name, F.when(fits, F.col(name))).drop("_parsed")
