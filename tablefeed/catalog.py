@@ -13,6 +13,8 @@ PACKAGES = ("sources", "sinks", "streaming", "operators")
 
 
 class Job(NamedTuple):
+    """A function of a session and the folder that holds the tables."""
+
     name: str
     package: str
     run: Callable[[SparkSession, str], DataFrame]

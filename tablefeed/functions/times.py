@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablefeed.functions.integers import quotient
+
 SECOND_US = 1_000_000
 HOUR_US = 3600 * SECOND_US
 DAY_US = 24 * HOUR_US
@@ -28,13 +30,8 @@ def day_number(instant: Column | str) -> Column:
     return quotient(F.unix_micros(period_start(instant, DAY_US)), F.lit(DAY_US)).cast("int")
 
 
-def is_before(instant: Column | str, limit: datetime) -> Column:
-    """Whether ``instant`` lies before ``limit``, which must carry a time zone."""
+def is_before(instant: str, limit: datetime) -> Column:
+    """Whether the column ``instant`` lies before ``limit``, which must carry a time zone."""
     if limit.tzinfo is None:
         raise ValueError(f"{limit} has no time zone")
-    return (F.col(instant) if isinstance(instant, str) else instant) < F.lit(limit)
-
-
-def quotient(dividend: Column, divisor: Column) -> Column:
-    """Exact integer division; ``/`` would go through a double and lose the low digits."""
-    return F.call_function("div", dividend, divisor)
+    return F.col(instant) < F.lit(limit)

@@ -129,7 +129,8 @@ def read_since_checkpoint(jobs: DataFrame, log: DataFrame, feeds: DataFrame, rec
 
 def replay_epochs(jobs: DataFrame, log: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:
     """The exact input of every logged micro-batch epoch: the records since the entry before it."""
-    ends = parse_entries(log).where(F.col("offset_form") == "scalar").select(*EPOCH, "row_num").distinct()
+    scalars = with_json_object(log, "scalar", F.col("offset_json"), SCALAR)
+    ends = scalars.select(*EPOCH, F.col("scalar.rowNum").alias("row_num")).dropna().distinct()
     before = {"previous": (F.max, F.struct("epoch_id", "row_num"))}
     epochs = with_preceding(ends, ["job_id"], F.col("epoch_id"), before)
     ranges = lookup(epochs, with_start_offset(jobs.select("job_id", "feed_id"), feeds), ["job_id"]).select(

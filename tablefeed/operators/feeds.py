@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablefeed.functions.integers import quotient
 from tablefeed.functions.strict_json import with_json_object
-from tablefeed.functions.times import quotient
 from tablefeed.operators.marks import read_after
 from tablefeed.operators.offsets import DEFAULT_STEP, distinct_records, last_offsets, offset_words
 from tablefeed.plans import lookup, materialize, with_position

@@ -4,8 +4,10 @@ WITH seen AS (
                 WHEN appended_at < TIMESTAMPTZ '2025-03-12 00:00:00+00' THEN 2
                 ELSE 3 END AS run_no
     FROM feed_records
+), marks AS (
+    SELECT feed_id, source_partition, max(row_offset) FILTER (run_no < 2) AS after_first,
+           max(row_offset) FILTER (run_no < 3) AS after_second
+    FROM seen GROUP BY feed_id, source_partition
 )
-SELECT * FROM seen
-QUALIFY coalesce(row_offset > max(row_offset) OVER (
-    PARTITION BY feed_id, source_partition ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-), true)
+SELECT seen.* FROM seen JOIN marks USING (feed_id, source_partition)
+WHERE coalesce(row_offset > CASE run_no WHEN 2 THEN after_first WHEN 3 THEN after_second END, true)

@@ -8,7 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablefeed.session import new_folder
+from tablefeed.session import default_settings, new_folder
+
+WORKING_TABLE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+def write_working_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write a table that is read once or twice, in the encodings that are quickest to write."""
+    with default_settings(rows.sparkSession, WORKING_TABLE_SETTINGS):
+        rows.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy=list(partition_by))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,7 +27,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
+    write_working_table(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

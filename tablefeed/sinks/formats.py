@@ -70,6 +70,7 @@ class FolderWriter:
             self.next_attempts[newest.job_id, newest.epoch_id] = self.ledger.read([newest])[0]["next_attempt"]
 
     def check_schema(self) -> None:
+        """Refuse, before any task runs, rows that could not be read back or merged."""
         names = [name.lower() for name in self.schema.names]
         if len(set(names)) < len(names) or any(name.startswith(AUDIT_PREFIX) for name in names):
             raise ValueError(f"Column names must differ and not start with {AUDIT_PREFIX}: {self.schema.names}")
@@ -148,6 +149,7 @@ class FolderWriter:
         self.ledger.record(ABORTED, self.write_mode, job_id, epoch_id, details)
 
     def details(self, messages: Messages) -> dict:
+        """What a decision records beyond its name."""
         return {
             "task_count": len(messages),
             "receipts": [message and message.receipt for message in messages],

@@ -30,6 +30,7 @@ class LabelReader:
 
     @staticmethod
     def plan(number: int, after: int, through: int, label: str, start: int, end: int) -> InputPartition:
+        """The task for offsets (after, through] of one partition, whose label shows ``start`` and ``end``."""
         if through < after:
             raise ValueError(f"Partition {number} cannot go back from offset {after} to {through}")
         around_offset = [part.format(partition=number, start=start, end=end) for part in label.split("{offset}")]
@@ -138,6 +139,7 @@ class LabelSource(DataSource):
         return schema
 
     def columns(self, schema: StructType) -> list[str]:
+        """The columns to generate. A schema that the user supplied must be the source's own."""
         if schema.simpleString() != self.schema().simpleString():
             raise ValueError(f"{self.name()} gives {self.schema().simpleString()}, not {schema.simpleString()}")
         return schema.names

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefeed.functions.integers import quotient
 from tablefeed.functions.text import CONTINUOUS_LABEL, fill
-from tablefeed.functions.times import quotient
 from tablefeed.registry import register
 from tablefeed.sources.options import ROW_INTERVAL_MS, count_option, flag_option, range_options
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.functions.integers import quotient
 from tablefeed.functions.once import with_column_once
 from tablefeed.functions.text import BATCH_LABEL, CONTINUOUS_LABEL, MICROBATCH_LABEL, fill, whole
-from tablefeed.functions.times import quotient
 from tablefeed.plans import expand
 from tablefeed.sources.options import DEFAULTS, INTEGER, ROW_INTERVAL_MS
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefeed.functions.times import quotient
+from tablefeed.functions.integers import quotient
+from tablefeed.plans.stages import write_working_table
 from tablefeed.session import hadoop_path, new_folder
 from tablefeed.tables import load, load_stream
 
@@ -75,10 +76,10 @@ class SlicedReplay:
             directories = [status.getPath() for status in self._files.listStatus(waiting) if status.isDirectory()]
             return sorted(directories, key=lambda directory: int(directory.getName().partition("=")[2]))
 
-        table.withColumn(SLICE_COLUMN, slice_number).write.partitionBy(SLICE_COLUMN).parquet(f"{folder}/waiting")
+        write_working_table(table.withColumn(SLICE_COLUMN, slice_number), f"{folder}/waiting", SLICE_COLUMN)
         if not slices():
             # An empty table arrives as one empty file, so that its sinks still learn their schemas.
-            table.write.parquet(f"{folder}/waiting/{SLICE_COLUMN}=0")
+            write_working_table(table, f"{folder}/waiting/{SLICE_COLUMN}=0")
         self._waiting = slices()
         self.slice_count = len(self._waiting)
         self._files.mkdirs(self._arrived)

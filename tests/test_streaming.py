@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablefeed import compact, read_committed, read_epochs, read_receipts, write_audited, write_stream_audited
 from tablefeed.plans import union_all
+from tablefeed.sinks import writing
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.streaming import aggregates, monitors, routing
 from tablefeed.streaming.control import drain
@@ -61,7 +62,8 @@ def test_a_late_record_closes_its_gap(spark, folder):
     assert seen == [(200, 63, 64), (200, 127, 1)]
 
 
-def test_late_records_split_and_remove_stalls(spark, folder):
+def test_late_records_split_and_remove_stalls_across_a_compaction(spark, folder, monkeypatch):
+    monkeypatch.setattr(writing, "COMPACT_AFTER", 1)
     replay = arriving(records(spark, [0, 200, 300]), records(spark, [100, 240]))
     seen = []
     for _ in range(2):
