@@ -19,7 +19,7 @@ from tablefeed.session import new_folder
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.jobs import MIN_WRITERS
 from tablefeed.sinks.reading import read_committed, read_receipts
-from tablefeed.sinks.writing import assign_writers, write_epoch, write_stream_audited
+from tablefeed.sinks.writing import assign_writers, compact, write_epoch, write_stream_audited
 from tablefeed.streaming import aggregates, monitors, routing
 from tablefeed.streaming.control import drain, run_to_offset
 from tablefeed.streaming.replay import Replay, SlicedReplay, play, replay_table
@@ -146,6 +146,14 @@ def stream_follow_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_committed(spark, downstream)
 
 
+def sink_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the logs into a folder, merge its epochs' files into one commit, and size each feed from that."""
+    replay, folder = replay_table(spark, data_dir, "feed_records"), new_folder(spark, "compacted")
+    play([replay], [write_stream_audited(replay.stream, f"{folder}/table", f"{folder}/checkpoint")])
+    compact(spark, f"{folder}/table")
+    return read_committed(spark, f"{folder}/table").groupBy("feed_id").agg(*payload_totals())
+
+
 def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: split the logs into punctual and late rows, fail between the two commits, restart, and size both."""
     replay, folder = replay_table(spark, data_dir, "feed_records"), new_folder(spark, "late-split")
