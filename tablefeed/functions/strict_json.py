@@ -15,14 +15,21 @@ from tablefeed.functions.once import with_column_once
 LIST_FIELD = "sealed text"
 SEAL_FIELD = "end of text"
 ERROR_FIELD = "mistyped text"
-OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": ERROR_FIELD}
+OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**20),
+    "columnNameOfCorruptRecord": ERROR_FIELD,
+}
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the struct ``name``, which is null unless ``text`` is one standard JSON object that fits ``schema``.
 
     A field fits if it is absent, null or of its declared type: a quoted number is no number, a
-    fraction is no integer, and a number is no string. Strings in nested fields are not checked.
+    fraction is no integer, and a number is no string. Strings in nested fields are not checked,
+    and nesting is limited to about a thousand levels.
 
     The text is parsed as the head of a list whose last member carries the text's own hash. Reaching
     that member, and nothing else, shows that the object ended where the text did. Strings are read as

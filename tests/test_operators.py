@@ -79,6 +79,13 @@ def test_payloads_must_be_one_standard_object(spark, folder):
     assert column(read_committed(spark, folder), "string_value") == sorted(invalid)
 
 
+def test_a_very_long_payload_is_read_whole(spark):
+    size = 21_000_000
+    payload = F.concat(F.lit('{"note":"'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}'))
+    parsed = feeds.parse_payloads(spark.range(size, size + 1).select(payload.alias("string_value")), PAYLOAD)
+    assert bag(parsed.select("is_valid", F.length("note"))) == {(True, size): 1}
+
+
 def test_unreadable_entries_are_quarantined_with_their_text(spark, folder):
     texts = ['{"rowNum":1}', '{"rowNum":', '{"partitionOffsets":[]}', None]
     log = table(spark, "checkpoint_log", [("job", epoch, at(0), text, True) for epoch, text in enumerate(texts)] * 2)
