@@ -8,7 +8,7 @@ import posixpath
 import uuid
 from urllib.parse import quote
 
-from pyarrow import NativeFile, fs
+from pyarrow import Buffer, NativeFile, fs, memory_map
 
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -44,12 +44,21 @@ class Folder:
         with self._files.open_input_stream(self._path(name)) as stream:
             return json.loads(stream.read())
 
-    def publish_json(self, name: str, content: dict) -> None:
-        """Write a JSON file that readers see either whole or not at all."""
+    def map(self, name: str) -> Buffer:
+        """A file's bytes: mapped into memory from a mounted disk, and read whole from any other store."""
+        is_mounted = isinstance(self._files, fs.LocalFileSystem)
+        with (memory_map if is_mounted else self._files.open_input_file)(self._path(name)) as file:
+            return file.read_buffer()
+
+    def publish(self, name: str, content: bytes | Buffer) -> None:
+        """Write a file that readers see either whole or not at all."""
         draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
         with self.create(draft) as stream:
-            stream.write(json.dumps(content, separators=(",", ":")).encode())
+            stream.write(content)
         self._files.move(self._path(draft), self._path(name))
 
+    def publish_json(self, name: str, content: dict) -> None:
+        self.publish(name, json.dumps(content, separators=(",", ":")).encode())
+
     def _path(self, name: str) -> str:
         return posixpath.join(self._root, name)
