@@ -59,15 +59,33 @@ def concatenate_lists(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(list_offsets(lists)[bounds].astype(np.int32), lists.flatten())
 
 
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal neighbouring rows starts, and the number of each row's run."""
+    opens = np.zeros(len(columns[0]), bool)
+    opens[:1] = True
+    for column in columns:
+        opens[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(opens), np.cumsum(opens) - 1
+
+
 def pack_integers(values: np.ndarray) -> bytes:
-    """Compress non-negative integers, one byte plane after another so that each gets its own statistics."""
-    width = (int(values.max(initial=0)).bit_length() + 7) // 8
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : max(width, 1)].T
-    return bytes([len(planes)]) + zstandard.compress(planes.tobytes(), 1)
+    """Compress non-negative integers: the low bytes of all, a bit for each that goes on, and so forth."""
+    count, planes = len(values), []
+    while len(values):
+        higher = values >> 8
+        goes_on = higher > 0
+        planes += [values.astype(np.uint8), np.packbits(goes_on)]
+        values = higher[goes_on]
+    return count.to_bytes(4, "little") + zstandard.compress(b"".join(planes), 1)
 
 
 def unpack_integers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : len(planes)] = planes.T
-    return values.view("<i8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[4:]), np.uint8)
+    values = np.zeros(int.from_bytes(packed[:4], "little"), np.int64)
+    places, shift = np.arange(len(values)), 0
+    while count := len(places):
+        values[places] |= planes[:count].astype(np.int64) << shift
+        end = count + (count + 7) // 8
+        places = places[np.unpackbits(planes[count:end], count=count).view(bool)]
+        planes, shift = planes[end:], shift + 8
+    return values

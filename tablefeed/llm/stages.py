@@ -1,8 +1,9 @@
-"""Working tables for plans whose shuffles are about as large as the corpus."""
+"""Working tables for plans whose shuffles are about as large as the corpus, and bounded parts of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablefeed.plans import materialize
 from tablefeed.session import default_settings
@@ -17,3 +18,15 @@ def stage(rows: DataFrame) -> DataFrame:
     """Store ``rows`` compactly in the shared folder, and free the shuffle files that went into them."""
     with default_settings(rows.sparkSession, SETTINGS):
         return materialize(rows)
+
+
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``, found without a sort and so safe to broadcast.
+
+    The cut lies at a power of two, and never below 2.
+    """
+    sizes = dict(counted.groupBy(F.length(F.bin("count"))).count().collect())
+    bits = 2
+    while sum(size for length, size in sizes.items() if length >= bits) > limit:
+        bits += 1
+    return counted.where(F.col("count") >= 2 ** (bits - 1))
