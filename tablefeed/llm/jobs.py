@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.llm import language, near_duplicates, pii, substrings, top_k, urls
+from tablefeed.llm import bpe, language, language_model, near_duplicates, packing, pii, substrings, top_k, urls
 from tablefeed.llm.fingerprints import as_hex
 from tablefeed.llm.texts import sample_fold
+from tablefeed.llm.tokenizer import tokenizer_file
 from tablefeed.tables import load
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+SEQUENCE_LENGTH = 2048
 URL_RULES = [
     ("org", "/", urls.ALLOW),
     ("example.org", "/es/", urls.BLOCK),
@@ -40,6 +45,40 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the byte-level tokenizer and decode it again, giving digests of both."""
+    path = tokenizer_file(BYTE_TOKENIZER)
+    return bpe.decode(bpe.encode(load(spark, data_dir, "documents"), path), path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and list each piece with its place and checksum."""
+    documents = load(spark, data_dir, "documents")
+    pieces = packing.cut_documents(documents, tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE_LENGTH)
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(summed, SEQUENCE_LENGTH)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a bigram model of nine tenths of them, and with its unigrams alone."""
+    documents, held_out = load(spark, data_dir, "documents"), sample_fold(10).eqNullSafe(0)
+    model = language_model.fit(documents.where(~held_out))
+    return language_model.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
