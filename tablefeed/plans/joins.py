@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.plans.stages import materialize
+from tablefeed.plans.stages import materialize_observing
 
 # A block is 64 offsets, a page is 64 blocks, and a cell of level n is 64**n pages.
 STEP_BITS = 6
 PAGE_BITS = 2 * STEP_BITS
 LEVELS = 9
+LISTED_VALUES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,7 +33,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_key_hash")
 
 
-def join_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str], offset: str = "row_offset") -> DataFrame:
+def narrowed(wanted: DataFrame, columns: Sequence[str]) -> Column:
+    """A condition that a scan can push down, and that every row meets whose ``columns`` equal a row's of ``wanted``.
+
+    It bounds each column by its lowest and highest value. The first is also held to a list of its
+    values, if those are few. Either way it only saves work, and a join must follow.
+    """
+    first = columns[0]
+    bounds = [bound(name) for name in columns for bound in (F.min, F.max)]
+    *extremes, count = wanted.agg(*bounds, F.approx_count_distinct(first)).first()
+    if not 1 < count <= LISTED_VALUES:
+        return _within(columns, extremes)
+    return _within(columns, extremes) & F.col(first).isin([row[0] for row in wanted.select(first).distinct().collect()])
+
+
+def page_index(rows: DataFrame, keys: Sequence[str], offset: str = "row_offset") -> DataFrame:
+    """One row per key and page that holds rows, with its lowest offset as _low and its highest as ``offset``."""
+    return rows.groupBy(*keys, F.shiftright(offset, PAGE_BITS).alias("_page")).agg(
+        F.min(offset).alias("_low"), F.max(offset).alias(offset)
+    )
+
+
+def join_ranges(
+    ranges: DataFrame, rows: DataFrame, keys: Sequence[str], offset: str = "row_offset", pages: DataFrame | None = None
+) -> DataFrame:
     """Pair every range with the distinct rows of equal ``keys`` for which range_start < offset <= range_end.
 
     Joining on ``keys`` and filtering would compare each range of a busy key with each of its rows.
@@ -38,22 +64,42 @@ def join_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str], offset:
     the blocks it touches, so the work follows the size of the result even for a range that spans
     billions of unused offsets. Rows outside those blocks are dropped first and copies second, before
     any row is multiplied. Apart from ``keys``, the two sides must not share column names.
+
+    ``rows`` is scanned twice, within the ranges' overall bounds on the keys and the offset: for its
+    ``page_index``, unless that is given as ``pages``, and then for the rows themselves.
     """
     start, end, block = F.col("range_start"), F.col("range_end"), [*keys, "_block"]
-    hits = lookup(_cells(ranges.where(start < end)), _pages(rows, keys, offset), [*keys, "_level", "_cell"])
+    ranges = ranges.where(start < end)
+    if pages is None:
+        ranges, is_near = _with_bounds(ranges, keys, offset)
+        pages = page_index(rows.where(is_near), keys, offset)
+    hits = lookup(_cells(ranges), _by_level(pages.withColumnRenamed(offset, "_high")), [*keys, "_level", "_cell"])
     first_block = F.shiftright(F.greatest(start + 1, "_low"), STEP_BITS)
     last_block = F.shiftright(F.least(end, "_high"), STEP_BITS)
-    touched = materialize(
-        hits.where((F.col("_high") > start) & (F.col("_low") <= end)).select(
-            *ranges.columns, F.explode(F.sequence(first_block, last_block)).alias("_block")
-        )
+    blocks = hits.where((F.col("_high") > start) & (F.col("_low") <= end)).select(
+        *ranges.columns, F.explode(F.sequence(first_block, last_block)).alias("_block")
     )
-    placed = rows.withColumn("_block", F.shiftright(offset, STEP_BITS))
+    touched, is_near = _with_bounds(blocks, keys, offset)
+    placed = rows.where(is_near).withColumn("_block", F.shiftright(offset, STEP_BITS))
     wanted = lookup(placed, touched.select(*block).distinct(), block, "left_semi").distinct()
     pairs = lookup(wanted, touched, block)
     return pairs.where((F.col(offset) > start) & (F.col(offset) <= end)).drop("_block")
 
 
+def _with_bounds(ranges: DataFrame, keys: Sequence[str], offset: str) -> tuple[DataFrame, Column]:
+    """Store the ranges, and learn in the same pass a condition that all rows in any of them meet."""
+    sides = {**{key: (F.col(key), F.col(key)) for key in keys}, offset: (F.col("range_start") + 1, F.col("range_end"))}
+    extremes = [extreme for lowest, highest in sides.values() for extreme in (F.min(lowest), F.max(highest))]
+    stored, found = materialize_observing(ranges, *extremes)
+    return stored, _within(list(sides), found)
+
+
+def _within(columns: Sequence[str], extremes: Sequence) -> Column:
+    """Whether each column lies between its own two of ``extremes``."""
+    spans = zip(columns, extremes[::2], extremes[1::2])
+    return reduce(operator.and_, [F.col(name).between(low, high) for name, low, high in spans])
+
+
 def _cells(ranges: DataFrame) -> DataFrame:
     """File each range under the level at which it covers at most 65 cells, one row per cell."""
     first = F.shiftright(F.col("range_start") + 1, PAGE_BITS)
@@ -62,14 +108,10 @@ def _cells(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("_level", level).withColumn("_cell", F.explode(F.sequence(_cell(first), _cell(last))))
 
 
-def _pages(rows: DataFrame, keys: Sequence[str], offset: str) -> DataFrame:
-    """List each page that holds rows once per level, with its lowest and highest offset."""
-    return (
-        rows.groupBy(*keys, F.shiftright(offset, PAGE_BITS).alias("_page"))
-        .agg(F.min(offset).alias("_low"), F.max(offset).alias("_high"))
-        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-        .withColumn("_cell", _cell(F.col("_page")))
-    )
+def _by_level(pages: DataFrame) -> DataFrame:
+    """List each page once per level, under its cell there."""
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
+    return pages.withColumn("_level", levels).withColumn("_cell", _cell(F.col("_page")))
 
 
 def _cell(page: Column) -> Column:

@@ -31,11 +31,12 @@ def with_preceding(
     A total is null where nothing precedes. A null key is a key like any other.
 
     The key is cut into chunks of consecutive order values. Chunks are summarised before the shuffle,
-    and the totals of all earlier chunks enter each chunk's window as one leading row.
+    and the totals of all earlier chunks enter each chunk's window as one leading row. The summaries
+    and the windows both read the input, so it is stored first and computed only once.
     """
     values = {name: value for name, (_, value) in totals.items()}
     combine = {name: function for name, (function, _) in totals.items()}
-    ordered = rows.withColumns({"_order": order.cast("long"), **values})
+    ordered = materialize(rows.withColumns({"_order": order.cast("long"), **values}))
     return _accumulate(ordered, keys, combine, chunk_bits).drop("_order")
 
 

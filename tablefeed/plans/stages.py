@@ -31,12 +31,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_observing(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Materialize ``rows`` and compute ``aggregates`` over them in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(str(index)) for index, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, [observation.get[str(index)] for index in range(len(aggregates))]
+
+
 def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
     """Materialize ``rows`` and count, in the same pass, the rows that meet each condition."""
-    observation = Observation()
-    counts = [F.count_if(condition).alias(str(index)) for index, condition in enumerate(conditions)]
-    stored = materialize(rows.observe(observation, *counts))
-    return stored, [observation.get[str(index)] for index in range(len(conditions))]
+    return materialize_observing(rows, *map(F.count_if, conditions))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
