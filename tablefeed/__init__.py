@@ -6,10 +6,12 @@ from pyspark import cloudpickle
 
 from tablefeed.registry import register
 from tablefeed.session import build_session
-from tablefeed.sinks.formats import FolderExistsError
+from tablefeed.sinks.formats import ConcurrentWriteError, FolderExistsError, SchemaConflictError
 from tablefeed.sinks.reading import (
+    read_abort_lines,
     read_committed,
     read_decisions,
+    read_epoch,
     read_epochs,
     read_receipts,
     read_task_aborts,
@@ -22,6 +24,7 @@ from tablefeed.sinks.writing import (
     write_audited,
     write_epoch,
     write_stream_audited,
+    write_stream_text_lines,
     write_text_lines,
 )
 from tablefeed.sources.readers import batch_rows, low_latency_rows, microbatch_rows, paced_rows
@@ -30,7 +33,9 @@ from tablefeed.sources.readers import batch_rows, low_latency_rows, microbatch_r
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
+    "ConcurrentWriteError",
     "FolderExistsError",
+    "SchemaConflictError",
     "assign_writers",
     "batch_rows",
     "build_session",
@@ -39,8 +44,10 @@ __all__ = [
     "low_latency_rows",
     "microbatch_rows",
     "paced_rows",
+    "read_abort_lines",
     "read_committed",
     "read_decisions",
+    "read_epoch",
     "read_epochs",
     "read_receipts",
     "read_task_aborts",
@@ -49,5 +56,6 @@ __all__ = [
     "write_audited",
     "write_epoch",
     "write_stream_audited",
+    "write_stream_text_lines",
     "write_text_lines",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,8 +69,8 @@ def with_verdict(records: DataFrame, feeds: DataFrame) -> DataFrame:
     return lookup(records, declared, ["feed_id"], "left").select(*records.columns, verdict.alias("verdict"))
 
 
-def not_yet_stored(records: DataFrame, path: str) -> DataFrame:
-    """Each record once, unless the audited folder at ``path`` has it already.
+def not_yet_stored(records: DataFrame, path: str, among: Column | None = None) -> DataFrame:
+    """Each record once, unless the audited folder at ``path`` has it already, ``among`` the rows that might.
 
     Copies share their appended_at, so only stored rows within the time span of ``records`` are
     compared, and Parquet statistics skip the rest of the folder.
@@ -82,6 +82,7 @@ def not_yet_stored(records: DataFrame, path: str) -> DataFrame:
     span = records.agg(F.min(micros), F.max(micros)).first()
     first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
     stored = read_committed(spark, path).where(F.col("appended_at").between(first, last))
+    stored = stored if among is None else stored.where(among)
     return records.distinct().join(stored.select(*RECORD), RECORD, "left_anti").select(*records.columns)
 
 

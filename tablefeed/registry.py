@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tablefeed.session import qualify
 from tablefeed.sinks.formats import AuditSink, AuditTextSink
 from tablefeed.sources.formats import PacedSource, RowSource
 
@@ -15,5 +16,7 @@ def register(spark: SparkSession) -> None:
     """Register the formats rowgen, paced, audit and audit_text, once per session."""
     if spark.conf.get(REGISTERED, None) is None:
         for data_source in FORMATS:
+            if issubclass(data_source, AuditSink):
+                data_source = type(data_source.__name__, (data_source,), {"working_directory": qualify(spark, ".")})
             spark.dataSource.register(data_source)
         spark.conf.set(REGISTERED, "true")

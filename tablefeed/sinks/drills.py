@@ -9,12 +9,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import WriterCommitMessage
 
-from tablefeed.sinks.formats import AuditSink, Batches, FolderWriter, Messages
+from tablefeed.sinks.formats import AuditSink, Batches, Messages
 from tablefeed.sinks.ledger import Attempt
 
 PLANNED = "Planned failure"
@@ -26,8 +28,12 @@ class Fault:
 
     Writer ``partition_id`` of ``epoch_id`` fails after its first batch of rows, on its first
     ``attempts`` attempts or on all of them. It first waits ``delay`` seconds, which lets other writers
-    finish. With ``after_commit`` no writer fails, and the job crashes between the sink's commit and
-    Spark's own checkpoint instead.
+    finish. With any of the flags, no writer fails:
+
+    - ``after_commit``: the job crashes between the sink's commit and Spark's own checkpoint;
+    - ``before_commit``: all writers finish, and the job then aborts;
+    - ``undecided``: all writers finish, and the job then dies without a decision;
+    - ``twin``: the writer finishes two attempts, as under speculation, and hands in the first.
     """
 
     partition_id: int = 0
@@ -35,15 +41,21 @@ class Fault:
     attempts: int | None = None
     delay: float = 0
     after_commit: bool = False
+    before_commit: bool = False
+    undecided: bool = False
+    twin: bool = False
+
+    def aims_at(self, attempt: Attempt) -> bool:
+        return (attempt.epoch_id, attempt.partition_id) == (self.epoch_id, self.partition_id)
 
     def hits(self, attempt: Attempt) -> bool:
-        if self.after_commit or (attempt.epoch_id, attempt.partition_id) != (self.epoch_id, self.partition_id):
+        if self.after_commit or self.before_commit or self.undecided or self.twin or not self.aims_at(attempt):
             return False
         return self.attempts is None or attempt.attempt_number < self.attempts
 
 
-def faulty_sink(spark: SparkSession, fault: Fault) -> str:
-    """Register an audited sink that suffers ``fault``, and return its format name."""
+def faulty_sink(spark: SparkSession, fault: Fault, sink: type[AuditSink] = AuditSink) -> str:
+    """Register a variant of ``sink`` that suffers ``fault``, and return its format name."""
     format_name = f"audit_drill_{uuid.uuid4().hex}"
 
     def cut_short(batches: Batches) -> Batches:
@@ -51,16 +63,27 @@ def faulty_sink(spark: SparkSession, fault: Fault) -> str:
         time.sleep(fault.delay)
         raise RuntimeError(f"{PLANNED} of writer {fault.partition_id} in epoch {fault.epoch_id}")
 
-    class FaultyWriter(FolderWriter):
+    class FaultyWriter(sink.folder_writer):
         def write_task(self, attempt: Attempt, batches: Batches) -> WriterCommitMessage:
-            return super().write_task(attempt, cut_short(batches) if fault.hits(attempt) else batches)
+            message = super().write_task(attempt, cut_short(batches) if fault.hits(attempt) else batches)
+            if fault.twin and fault.aims_at(attempt) and "file" in message.receipt:
+                written = pq.ParquetFile(pa.BufferReader(self.ledger.folder.map(message.receipt["file"])))
+                again = attempt._replace(attempt_number=attempt.attempt_number + 1)
+                super().write_task(again, written.iter_batches(columns=self.schema.names))
+            return message
 
         def commit_epoch(self, job_id: str, epoch_id: int, messages: Messages) -> None:
+            if (fault.before_commit or fault.undecided) and epoch_id == fault.epoch_id:
+                raise RuntimeError(f"{PLANNED} before the commit of epoch {epoch_id}")
             super().commit_epoch(job_id, epoch_id, messages)
             if fault.after_commit and epoch_id == fault.epoch_id:
                 raise RuntimeError(f"{PLANNED} after the commit of epoch {epoch_id}")
 
-    class FaultySink(AuditSink):
+        def abort_epoch(self, job_id: str, epoch_id: int, messages: Messages) -> None:
+            if not fault.undecided:
+                super().abort_epoch(job_id, epoch_id, messages)
+
+    class FaultySink(sink):
         folder_writer = FaultyWriter
 
         @classmethod

@@ -20,14 +20,14 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from tablefeed.functions.text import TASK_LINE
-from tablefeed.sinks.ledger import ABORTED, COMMITTED, CREATING_MODES, JOB_ID, REPLACING_MODES, Attempt, Ledger
-from tablefeed.sinks.storage import Folder
+from tablefeed.functions.text import ABORTED_BODY, TASK_LINE
+from tablefeed.sinks.ledger import ABORTED, COMMITTED, COMPACT, CREATING_MODES, JOB_ID, REPLACING_MODES, Attempt, Ledger
+from tablefeed.sinks.storage import Folder, resolve
 
 Batches = Iterator[pa.RecordBatch]
 Messages = list[WriterCommitMessage | None]
 
-WRITE_MODES = (*CREATING_MODES, *REPLACING_MODES, "append", "update")
+WRITE_MODES = (*CREATING_MODES, *REPLACING_MODES, "append", "update", COMPACT)
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 EPOCH_ID_PROPERTY = "streaming.sql.batchId"
 ROW_GROUP_BYTES = 64 << 20
@@ -48,6 +48,29 @@ class FolderExistsError(FileExistsError):
     """A write in mode errorifexists met a folder that already has a commit."""
 
 
+class SchemaConflictError(ValueError):
+    """A write would add rows whose column types or file format differ from those the folder holds."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """An update overlapped with another write, so that neither clearly came first. Run it again."""
+
+
+def merged_types(ledger: Ledger, schema: StructType, write_mode: str, file_format: str | None = None) -> dict[str, str]:
+    """The folder's column types after a write of ``schema``. Columns may come and go, but not change type."""
+    brought = {field.name.lower(): field.dataType.simpleString() for field in schema}
+    layout = None if write_mode in (*CREATING_MODES, *REPLACING_MODES, COMPACT) else ledger.layout()
+    if not layout:
+        return brought
+    if file_format and file_format != layout["file_format"]:
+        raise SchemaConflictError(f"{ledger.folder.uri} holds {layout['file_format']} files, not {file_format}")
+    stored = layout.get("column_types", {})
+    for name in sorted(brought.keys() & stored.keys()):
+        if brought[name] != stored[name]:
+            raise SchemaConflictError(f"Column {name} of {ledger.folder.uri} is {stored[name]}, not {brought[name]}")
+    return stored | brought
+
+
 class FolderWriter:
     """The work that batch and stream writes share: one file per task, one decision per epoch."""
 
@@ -63,8 +86,10 @@ class FolderWriter:
         self.write_mode = write_mode
         self.keys = json.loads(options.get("keys", "[]"))
         self.check_schema()
+        merged_types(self.ledger, schema, write_mode, self.file_format)
         newest = next(self.ledger.entries(), None)
-        self.order = newest.commit_id + 1 if newest else 0
+        # The writer's place among the commits. Compacted rows are older than those of any live commit.
+        self.order = -1 if write_mode == COMPACT else newest.commit_id + 1 if newest else 0
         self.next_attempts = {}
         if newest and newest.decision == ABORTED:
             self.next_attempts[newest.job_id, newest.epoch_id] = self.ledger.read([newest])[0]["next_attempt"]
@@ -101,19 +126,22 @@ class FolderWriter:
                 with self.ledger.folder.create(receipt["file"]) as stream:
                     self.encode(attempt, itertools.chain([first], rows), stream)
         except Exception as error:
-            self.ledger.record_task_abort(attempt, file_id, receipt["row_count"], repr(error))
+            self.abort_task(attempt, file_id, receipt["row_count"], error)
             raise
         message = WriterCommitMessage()
-        message.job_id, message.receipt = attempt.job_id, receipt
+        message.job_id, message.order, message.receipt = attempt.job_id, self.order, receipt
         return message
 
+    def abort_task(self, attempt: Attempt, file_id: str, row_count: int, error: Exception) -> None:
+        self.ledger.record_task_abort(attempt, file_id, row_count, repr(error))
+
     def encode(self, attempt: Attempt, batches: Batches, stream: pa.NativeFile) -> None:
         """Write the rows as Parquet, each tagged with its attempt, in row groups of bounded size."""
         given, audit = to_arrow_schema(self.schema.toNullable()), to_arrow_schema(AUDIT_COLUMNS)
         tags = [pa.scalar(value, field.type) for value, field in zip((*attempt, self.order), audit)]
         stored = pa.unify_schemas([given, audit])
         pending, pending_bytes = [], 0
-        with pq.ParquetWriter(stream, stored, store_schema=False) as parquet:
+        with pq.ParquetWriter(stream, stored, store_schema=False, write_page_index=True) as parquet:
             try:
                 for batch in batches:
                     columns = batch.cast(given).columns + [pa.repeat(tag, batch.num_rows) for tag in tags]
@@ -130,23 +158,40 @@ class FolderWriter:
         """Make the receipts' files visible, unless the job has committed this epoch before."""
         if None in messages:
             raise RuntimeError("A writer handed in no receipt; Python sinks cannot run under a continuous trigger")
-        if self.ledger.last_epoch(job_id) >= epoch_id:
+
+        def accepted() -> dict | None:
+            if self.ledger.commit_of(job_id, epoch_id):
+                return None
+            if self.write_mode in CREATING_MODES and self.ledger.has_commits():
+                if self.write_mode == "ignore":
+                    return None
+                raise FolderExistsError(f"{self.ledger.folder.uri} already holds a committed write")
+            self.check_overlap(min((message.order for message in messages), default=self.order))
+            column_types = merged_types(self.ledger, self.schema, self.write_mode, self.file_format)
+            return {**self.details(messages), "column_types": column_types}
+
+        self.ledger.record(COMMITTED, self.write_mode, job_id, epoch_id, accepted)
+
+    def check_overlap(self, order: int) -> None:
+        """Refuse a commit whose rows would be ordered wrongly against those of a commit made since it began."""
+        if self.write_mode in (*REPLACING_MODES, COMPACT):
             return
-        if self.write_mode in CREATING_MODES and self.ledger.has_commits():
-            if self.write_mode == "ignore":
-                return
-            raise FolderExistsError(f"{self.ledger.folder.uri} already holds a committed write")
-        self.ledger.record(COMMITTED, self.write_mode, job_id, epoch_id, self.details(messages))
+        for entry in self.ledger.commits_from(order):
+            if entry.write_mode != COMPACT and "update" in (entry.write_mode, self.write_mode):
+                raise ConcurrentWriteError(f"Job {entry.job_id} committed to {self.ledger.folder.uri} meanwhile")
 
     def abort_epoch(self, job_id: str, epoch_id: int, messages: Messages) -> None:
         """Record the failure with the receipts at hand; a writer that did not finish is a null."""
-        if self.ledger.last_epoch(job_id) >= epoch_id:
-            return
         used = [message.receipt["attempt_number"] for message in messages if message]
         used += self.ledger.aborted_attempt_numbers(job_id, epoch_id)
         next_attempt = max([self.next_attempts.get((job_id, epoch_id), 0), *used]) + 1
-        details = {**self.details(messages), "next_attempt": next_attempt}
-        self.ledger.record(ABORTED, self.write_mode, job_id, epoch_id, details)
+
+        def failed() -> dict | None:
+            if self.ledger.commit_of(job_id, epoch_id):
+                return None
+            return {**self.details(messages), "next_attempt": next_attempt}
+
+        self.ledger.record(ABORTED, self.write_mode, job_id, epoch_id, failed)
 
     def details(self, messages: Messages) -> dict:
         """What a decision records beyond its name."""
@@ -160,7 +205,10 @@ class FolderWriter:
 
 
 class TextFolderWriter(FolderWriter):
-    """Writes one string column as UTF-8 lines, each wrapped in its job, writer and attempt."""
+    """Writes one string column as UTF-8 lines, each wrapped in its job, writer and attempt.
+
+    A task that fails also leaves an abort line, in a file of its own under ``abort-lines``.
+    """
 
     file_format = "text"
 
@@ -175,9 +223,19 @@ class TextFolderWriter(FolderWriter):
         if [field.dataType for field in self.schema] != [StringType()] or self.write_mode == "update":
             raise ValueError("The text sink takes a single string column and cannot update rows")
 
-    def encode(self, attempt: Attempt, batches: Batches, stream: pa.NativeFile) -> None:
+    @staticmethod
+    def wrapping(attempt: Attempt) -> list[str]:
+        """What an attempt's lines have before and after their body."""
         fields = {"job": attempt.job_id, "writer": attempt.partition_id, "attempt": attempt.attempt_number}
-        head, tail = (part.format(**fields) for part in TASK_LINE.split("{body}"))
+        return [part.format(**fields) for part in TASK_LINE.split("{body}")]
+
+    def abort_task(self, attempt: Attempt, file_id: str, row_count: int, error: Exception) -> None:
+        line = ABORTED_BODY.join(self.wrapping(attempt))
+        self.ledger.folder.publish(attempt.file("abort-lines", f"{file_id}.text"), f"{line}\n".encode())
+        super().abort_task(attempt, file_id, row_count, error)
+
+    def encode(self, attempt: Attempt, batches: Batches, stream: pa.NativeFile) -> None:
+        head, tail = self.wrapping(attempt)
         for batch in batches:
             bodies = batch.column(0).cast(pa.string()).fill_null("null")
             lines = pc.binary_join_element_wise(head, bodies, tail + "\n", "")
@@ -234,9 +292,17 @@ class AuditSink(DataSource):
 
     Options: ``path``; for a batch also ``jobId`` and ``epochId``, which make a repeated write a
     no-op, and ``writeMode`` with ``keys`` for the modes that Spark does not pass to Python sinks.
+    Registration sets ``working_directory``, against which paths without a scheme are resolved.
     """
 
     folder_writer = FolderWriter
+    working_directory: str | None = None
+
+    def __init__(self, options: dict[str, str]):
+        super().__init__(options)
+        for name in ("path", "checkpointLocation"):
+            if name in options:
+                self.options[name] = resolve(options[name], self.working_directory)
 
     @classmethod
     def name(cls) -> str:

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablefeed.plans import lookup, union_all
+from tablefeed.plans import lookup, narrowed, union_all
 from tablefeed.session import qualify
 from tablefeed.sinks.formats import AUDIT_COLUMNS, AUDIT_PREFIX
 from tablefeed.sinks.ledger import COMMITTED, Entry, Ledger, first_per_epoch
-from tablefeed.tables import ATTEMPT
+from tablefeed.tables import ATTEMPT, EPOCH
 
 DECISIONS = """
     commit_id BIGINT, job_id STRING, epoch_id BIGINT, decision STRING, decided_at TIMESTAMP, task_count INT,
@@ -35,24 +34,60 @@ def read_committed(spark: SparkSession, path: str, *, provenance: bool = False)
     """The rows that the folder holds now, as a plain Parquet scan with pushdown and pruning.
 
     With ``provenance``, job_id, epoch_id, partition_id and attempt_number follow the written columns.
-    A folder that has been updated has one row per key, from the newest commit that brought the key.
-    A text folder has the single column line_text. Later commits do not change the DataFrame.
+    Columns match by name, and are null in the rows of a write that lacked them. A row is left out only if
+    a later update brought its key. A text folder has the single column line_text. Later commits do not
+    change the DataFrame.
     """
-    return _present(_current_rows(spark, path), provenance)
+    ledger = open_ledger(spark, path)
+    return merge_commits(spark, ledger, ledger.read(ledger.live_commits()), provenance=provenance)
 
 
 def read_groups(spark: SparkSession, path: str, groups: DataFrame) -> DataFrame:
     """The current rows of a keyed folder that match a row of ``groups``, whose columns are some of the keys.
 
-    Rows of other groups are dropped before the versions of each key are merged.
+    The groups' values reach the scan as a filter, and other rows are dropped before updates are applied.
     """
-    return _present(_current_rows(spark, path, groups), provenance=False)
+    ledger, wanted = open_ledger(spark, path), groups.distinct()
+    is_near = narrowed(wanted, groups.columns)
+
+    def of_groups(rows: DataFrame) -> DataFrame:
+        return lookup(rows.where(is_near), wanted, groups.columns, "left_semi").select(*map(quoted, rows.columns))
+
+    return merge_commits(spark, ledger, ledger.read(ledger.live_commits()), of_groups)
+
+
+def merge_commits(
+    spark: SparkSession,
+    ledger: Ledger,
+    commits: Sequence[dict],
+    select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    provenance: bool = False,
+) -> DataFrame:
+    """The rows of ``commits``, oldest first, that pass ``select`` and whose key no later update brought."""
+    rows, updates = select(_scan(spark, ledger, commits)), defaultdict(list)
+    for commit in commits[1:]:
+        if commit["keys"]:
+            updates[tuple(commit["keys"])].append(commit)
+    order, key, updated = (f"{AUDIT_PREFIX}{name}" for name in ("order", "key", "updated"))
+    for keys, updating in updates.items():
+        # Structs are equal even where both hold a null.
+        value = F.struct(*[quoted(name).alias(str(place)) for place, name in enumerate(keys)]).alias(key)
+        newest = select(_scan(spark, ledger, updating)).groupBy(value).agg(F.max(order).alias(updated))
+        marked = lookup(rows.select("*", value), newest, [key], "left")
+        rows = marked.where(F.col(updated).isNull() | (F.col(order) >= F.col(updated))).drop(key, updated)
+    return _present(rows, provenance)
+
+
+def read_epoch(spark: SparkSession, path: str, job_id: str, epoch_id: int) -> DataFrame:
+    """The rows that a job committed in one epoch, even if replaced since, found without listing the log."""
+    entry = open_ledger(spark, path).commit_of(job_id, epoch_id)
+    return read_commits(spark, path, [entry] if entry else [])
 
 
 def read_epochs(spark: SparkSession, path: str, job_id: str, first_epoch: int) -> DataFrame:
     """The rows that a job committed in ``first_epoch`` and later, even if replaced since."""
     of_job = (entry for entry in open_ledger(spark, path).commits() if entry.job_id == job_id)
-    return read_commits(spark, path, takewhile(lambda entry: entry.epoch_id >= first_epoch, of_job))
+    return read_commits(spark, path, [entry for entry in of_job if entry.epoch_id >= first_epoch])
 
 
 def read_commits(spark: SparkSession, path: str, entries: Iterable[Entry]) -> DataFrame:
@@ -78,27 +113,48 @@ def read_task_aborts(spark: SparkSession, path: str) -> DataFrame:
     return _read_notes(spark, open_ledger(spark, path), "aborts", TASK_ABORTS)
 
 
+def read_abort_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The abort line of each attempt that failed while writing to a text folder, as line_text."""
+    paths = _existing(open_ledger(spark, path), "abort-lines")
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).toDF("line_text")
+
+
 def unreferenced_files(spark: SparkSession, path: str) -> DataFrame:
-    """The data files that ``read_committed`` no longer reads, or never did, for a retention job to act on.
+    """The data files that no live commit names, with their attempt and size, for a retention job to act on.
 
-    The reason is replaced, aborted, or unlisted if no decision names the file. A running write's
-    files are unlisted too, and a reader may still be on replaced ones, so heed modified_at.
+    The reason is replaced if an earlier commit named the file. Otherwise it is superseded if the file's
+    epoch committed other attempts, aborted if the epoch only aborted, and else undecided. A running
+    write's files are undecided too, and a reader may still be on replaced ones, so heed modified_at.
     """
     ledger = open_ledger(spark, path)
-    first_live = next((entry.commit_id for entry in ledger.live_commits()), 0)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_existing(ledger, "data"))
-    files = listing.select(F.substring_index("path", "/", -4).alias("file"), "path", "length", "modificationTime")
-    reason = (
-        F.when(F.col("decision").isNull(), "unlisted")
-        .when(F.col("decision") != COMMITTED, "aborted")
-        .when(F.col("commit_id") < first_live, "replaced")
+    file = F.substring_index("path", "/", -4)
+    folders, name = F.split(file, "/"), F.split(F.substring_index("path", "/", -1), "-")
+    attempt = folders[1], folders[2].cast("long"), name[0].cast("int"), name[1].cast("int")
+    files = listing.select(
+        file.alias("file"),
+        "path",
+        *[value.alias(column) for column, value in zip(ATTEMPT, attempt)],
+        F.col("length").alias("bytes"),
+        F.col("modificationTime").alias("modified_at"),
     )
-    return (
-        files.join(read_receipts(spark, path).where(F.col("file").isNotNull()), "file", "left")
-        .where(reason.isNotNull())
-        .select("path", reason.alias("reason"), "length", "modificationTime")
-        .toDF("path", "reason", "bytes", "modified_at")
+    is_live = F.col("commit_id").isin([entry.commit_id for entry in ledger.live_commits()])
+    committed = F.col("decision") == COMMITTED
+    named = read_receipts(spark, path).where(committed).groupBy("file").agg(F.bool_or(is_live).alias("is_live"))
+    epochs = read_decisions(spark, path).groupBy(*EPOCH).agg(F.bool_or(committed).alias("is_committed"))
+    reason = (
+        F.when(~F.col("is_live"), "replaced")
+        .when(F.col("is_committed"), "superseded")
+        .when(~F.col("is_committed"), "aborted")
+        .otherwise("undecided")
     )
+    unused = files.join(named, "file", "left").where(~F.col("is_live").eqNullSafe(True))
+    return lookup(unused, epochs, EPOCH, "left").select("path", reason.alias("reason"), "bytes", "modified_at", *ATTEMPT)
+
+
+def quoted(name: str) -> Column:
+    """The column of this exact name, even if it has dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _existing(ledger: Ledger, directory: str) -> list[str]:
@@ -110,16 +166,6 @@ def _read_notes(spark: SparkSession, ledger: Ledger, directory: str, schema: str
     return reader.json(_existing(ledger, directory))
 
 
-def _current_rows(spark: SparkSession, path: str, groups: DataFrame | None = None) -> DataFrame:
-    ledger = open_ledger(spark, path)
-    commits = ledger.read(ledger.live_commits())
-    rows = _scan(spark, ledger, commits)
-    if groups is not None:
-        rows = lookup(rows, groups.distinct(), groups.columns, "left_semi").select(*map(_column, rows.columns))
-    keys = next((commit["keys"] for commit in reversed(commits) if commit["keys"]), None)
-    return _newest_per_key(rows, keys) if keys and len(commits) > 1 else rows
-
-
 def _scan(spark: SparkSession, ledger: Ledger, commits: Sequence[dict]) -> DataFrame:
     """Scan the accepted files. Only their names pass through this process, as for any file scan."""
     if not commits:
@@ -138,21 +184,10 @@ def _scan_files(spark: SparkSession, file_format: str, schema_json: str, paths:
     return spark.read.schema(StructType(written.fields + AUDIT_COLUMNS.fields)).parquet(*paths)
 
 
-def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    others = [_column(name) for name in rows.columns if name not in keys]
-    newest = F.max_by(F.struct(*others), f"{AUDIT_PREFIX}order").alias(f"{AUDIT_PREFIX}newest")
-    merged = rows.groupBy(*map(_column, keys)).agg(newest).select(*map(_column, keys), f"{AUDIT_PREFIX}newest.*")
-    return merged.select(*map(_column, rows.columns))
-
-
 def _present(rows: DataFrame, provenance: bool) -> DataFrame:
     written = [name for name in rows.columns if not name.startswith(AUDIT_PREFIX)]
     if not provenance:
-        return rows.select(*map(_column, written))
+        return rows.select(*map(quoted, written))
     if clashes := set(ATTEMPT) & {name.lower() for name in written}:
         raise ValueError(f"The written columns {sorted(clashes)} clash with the provenance columns")
-    return rows.select(*map(_column, written), *[F.col(AUDIT_PREFIX + name).alias(name) for name in ATTEMPT])
-
-
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+    return rows.select(*map(quoted, written), *[F.col(AUDIT_PREFIX + name).alias(name) for name in ATTEMPT])

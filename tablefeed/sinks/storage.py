@@ -5,12 +5,22 @@ from __future__ import annotations
 import json
 import os
 import posixpath
+import re
 import uuid
+from contextlib import suppress
 from urllib.parse import quote
 
 from pyarrow import Buffer, NativeFile, fs, memory_map
 
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*|(?=/))")
+
+
+def resolve(path: str, working_directory: str | None) -> str:
+    """Place a path without a scheme where Spark would: on the file system of its working directory."""
+    if not working_directory or SCHEME.match(path):
+        return path
+    return (SCHEME.match(working_directory)[0] if path.startswith("/") else f"{working_directory}/") + path
 
 
 class Folder:
@@ -32,6 +42,9 @@ class Folder:
         found = self._files.get_file_info(fs.FileSelector(self._path(directory), allow_not_found=True))
         return sorted(info.base_name for info in found if not info.base_name.startswith((".", "_")))
 
+    def exists(self, name: str) -> bool:
+        return self._files.get_file_info(self._path(name)).type != fs.FileType.NotFound
+
     def make_directory(self, directory: str) -> None:
         self._files.create_dir(self._path(directory))
 
@@ -46,19 +59,45 @@ class Folder:
 
     def map(self, name: str) -> Buffer:
         """A file's bytes: mapped into memory from a mounted disk, and read whole from any other store."""
-        is_mounted = isinstance(self._files, fs.LocalFileSystem)
-        with (memory_map if is_mounted else self._files.open_input_file)(self._path(name)) as file:
+        with (memory_map if self._is_mounted else self._files.open_input_file)(self._path(name)) as file:
             return file.read_buffer()
 
     def publish(self, name: str, content: bytes | Buffer) -> None:
         """Write a file that readers see either whole or not at all."""
+        self._files.move(self._draft(name, content), self._path(name))
+
+    def publish_json(self, name: str, content: dict) -> None:
+        self.publish(name, _encode(content))
+
+    def claim_json(self, name: str, content: dict) -> dict:
+        """Publish a file unless it exists, and return what it then holds.
+
+        A hard link lets only one of several rivals win. Stores without links leave a short gap between
+        looking and writing.
+        """
+        draft = self._draft(name, _encode(content))
+        if self._is_mounted:
+            with suppress(OSError):
+                os.link(draft, self._path(name))
+        if self.exists(name):
+            self._files.delete_file(draft)
+        else:
+            self._files.move(draft, self._path(name))
+        return self.read_json(name)
+
+    @property
+    def _is_mounted(self) -> bool:
+        return isinstance(self._files, fs.LocalFileSystem)
+
+    def _draft(self, name: str, content: bytes | Buffer) -> str:
         draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
         with self.create(draft) as stream:
             stream.write(content)
-        self._files.move(self._path(draft), self._path(name))
-
-    def publish_json(self, name: str, content: dict) -> None:
-        self.publish(name, json.dumps(content, separators=(",", ":")).encode())
+        return self._path(draft)
 
     def _path(self, name: str) -> str:
         return posixpath.join(self._root, name)
+
+
+def _encode(content: dict) -> bytes:
+    return json.dumps(content, separators=(",", ":")).encode()

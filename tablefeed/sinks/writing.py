@@ -16,13 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tablefeed.functions.text import row_text
 from tablefeed.registry import register
 from tablefeed.session import default_settings, qualify, task_count
-from tablefeed.sinks.formats import QUERY_ID_PROPERTY, FolderExistsError
-from tablefeed.sinks.ledger import CREATING_MODES, Ledger
-from tablefeed.sinks.reading import open_ledger, read_committed
+from tablefeed.sinks.formats import QUERY_ID_PROPERTY, FolderExistsError, merged_types
+from tablefeed.sinks.ledger import COMPACT, CREATING_MODES, Ledger
+from tablefeed.sinks.reading import merge_commits, open_ledger, quoted
 
 logger = logging.getLogger(__name__)
 
-COMPACTION_JOB = "compaction-"
 COMPACT_AFTER = 50
 
 # State that grows with the stream belongs on disk, with only its changes uploaded at each epoch.
@@ -54,11 +53,12 @@ def write_audited(
 ) -> str | None:
     """Write ``rows`` to the audited folder at ``path``, all or nothing, with one writer per partition.
 
-    ``mode`` is errorifexists, ignore, append, overwrite, complete or update. An update replaces the
-    stored rows that have the same ``keys``, and must bring each key once. A ``job_id`` and
-    ``epoch_id`` that have committed before make the write a no-op, so a rerun is safe. On top of
-    Spark's task retries, a write that aborts is run again until ``tries`` are used up. ``sink`` names
-    the format, which gets any further ``options``.
+    ``mode`` is errorifexists, ignore, append, overwrite, complete or update. An update removes the
+    earlier rows whose ``keys`` it brings, null being a key like any other, and adds all its own. An
+    append or update may add and omit columns, but raises SchemaConflictError if it changes a type.
+    If this very ``job_id`` and ``epoch_id`` have committed before, the write is a no-op, so a rerun is
+    safe; epochs may come in any order. On top of Spark's task retries, a write that aborts is run again
+    until ``tries`` are used up. ``sink`` names the format, which gets any further ``options``.
 
     Returns the job id, or None if nothing was committed because of mode ignore or a rerun.
     """
@@ -66,12 +66,13 @@ def write_audited(
     register(spark)
     path = qualify(spark, path)
     ledger = Ledger(path)
-    if job_id and ledger.last_epoch(job_id) >= epoch_id:
+    if job_id and ledger.commit_of(job_id, epoch_id):
         return None
     if mode in CREATING_MODES and ledger.has_commits():
         if mode == "ignore":
             return None
         raise FolderExistsError(f"{path} already holds a committed write")
+    merged_types(ledger, rows.schema, mode)
     job_id = job_id or str(uuid.uuid4())
     writer = rows.write.format(sink).mode("append")
     writer.options(writeMode=mode, keys=json.dumps(list(keys)), jobId=job_id, epochId=epoch_id, **options)
@@ -88,8 +89,15 @@ def write_audited(
 
 def write_text_lines(rows: DataFrame, path: str, mode: str = "errorifexists") -> str | None:
     """Export ``rows`` of any schema as text lines, each tagged with its job, writer and attempt."""
-    lines = rows.select(row_text(*[rows[index] for index in range(len(rows.columns))]).alias("row_text"))
-    return write_audited(lines, path, mode, sink="audit_text", printedSchema=rows.schema.json())
+    return write_audited(_printed(rows), path, mode, sink="audit_text", printedSchema=rows.schema.json())
+
+
+def write_stream_text_lines(
+    stream: DataFrame, path: str, checkpoint: str, *, sink: str = "audit_text", **trigger
+) -> StreamingQuery:
+    """Start appending ``stream`` as tagged text lines, committing each epoch exactly once."""
+    options = {"path": qualify(stream.sparkSession, path), "printedSchema": stream.schema.json()}
+    return _start(stream.sparkSession, _printed(stream).writeStream.format(sink).options(**options), checkpoint, trigger)
 
 
 def assign_writers(rows: DataFrame, writers: int, *columns: Column | str) -> DataFrame:
@@ -168,13 +176,22 @@ def upsert_epoch(
 def compact(spark: SparkSession, path: str) -> None:
     """Rewrite the current rows of a Parquet folder as one commit of well-sized files.
 
-    Readers then skip the folder's history. Like any write, it needs the folder to itself.
+    Readers then skip the folder's history, and see the same rows as if it had never run, whatever is
+    written meanwhile or later. A keyed folder is sorted by its keys, so that a reader of a few skips the rest.
     """
     ledger = open_ledger(spark, path)
-    if any(commit["file_format"] == "text" for commit in ledger.read(ledger.live_commits()[-1:])):
+    commits = ledger.read(ledger.live_commits())
+    if any(commit["file_format"] == "text" for commit in commits):
         raise ValueError(f"{path} holds text lines, which cannot be rewritten without losing their tags")
-    rows = read_committed(spark, path).hint("rebalance")
-    write_audited(rows, path, "overwrite", job_id=f"{COMPACTION_JOB}{uuid.uuid4()}")
+    rows = merge_commits(spark, ledger, commits)
+    keys = [quoted(key) for key in commits[-1]["keys"]]
+    rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows.hint("rebalance")
+    covered = commits[-1]["epoch_id" if commits[-1]["write_mode"] == COMPACT else "commit_id"]
+    write_audited(rows, path, COMPACT, epoch_id=covered)
+
+
+def _printed(rows: DataFrame) -> DataFrame:
+    return rows.select(row_text(*[rows[index] for index in range(len(rows.columns))]).alias("row_text"))
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: dict) -> StreamingQuery:

@@ -18,7 +18,7 @@ from tablefeed.functions.times import HOUR_US, SECOND_US, micros_between, period
 from tablefeed.operators.commits import is_commit
 from tablefeed.operators.offsets import offset_words, with_start_offset
 from tablefeed.plans import lookup
-from tablefeed.sinks.reading import read_committed, read_epochs, read_groups
+from tablefeed.sinks.reading import read_committed, read_epoch, read_groups
 from tablefeed.sinks.writing import for_each_epoch, upsert_epoch
 from tablefeed.tables import EPOCH, PARTITION
 
@@ -152,7 +152,7 @@ def _start_monitor(
     def refresh(changes: DataFrame, job_id: str, epoch_id: int) -> None:
         changes = changes.withColumn("changed_in", F.lit(epoch_id).cast("long"))
         upsert_epoch(changes, stored, summary_keys, job_id, epoch_id)
-        current = read_groups(spark, stored, read_epochs(spark, stored, job_id, epoch_id).select(*group))
+        current = read_groups(spark, stored, read_epoch(spark, stored, job_id, epoch_id).select(*group))
         findings = derive(current.withColumn("is_changed", F.col("changed_in") == epoch_id))
         upsert_epoch(findings, f"{folder}/findings", finding_keys, job_id, epoch_id)
 

@@ -12,14 +12,15 @@ from tablefeed.operators.commits import effective_commits, is_commit, rows_of
 from tablefeed.operators.feeds import not_yet_stored
 from tablefeed.operators.marks import read_after
 from tablefeed.operators.offsets import last_offsets
-from tablefeed.plans import lookup
-from tablefeed.sinks.ledger import REPLACING_MODES, Entry
-from tablefeed.sinks.reading import DECISIONS, open_ledger, read_commits, read_committed, read_epochs
-from tablefeed.sinks.writing import COMPACTION_JOB, for_each_epoch, write_audited, write_epoch
+from tablefeed.plans import lookup, materialize, narrowed
+from tablefeed.sinks.ledger import COMPACT, REPLACING_MODES, Entry
+from tablefeed.sinks.reading import DECISIONS, open_ledger, read_commits, read_committed, read_epoch
+from tablefeed.sinks.writing import for_each_epoch, write_audited, write_epoch
 from tablefeed.streaming.aggregates import is_late
 from tablefeed.tables import EPOCH, PARTITION, payload_totals
 
 BACKFILL_JOB = "backfill"
+DECISIONS_PER_EPOCH = 1000
 
 
 def start_late_split(
@@ -55,15 +56,18 @@ def backfill(records: DataFrame, is_history: Column, table_path: str, marks_path
 
 
 def start_handover(records: DataFrame, table_path: str, marks_path: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Append to a backfilled table the streamed records above its marks, once each."""
+    """Append to a backfilled table the streamed records above its marks, once each.
+
+    The backfill holds nothing above the marks, so an epoch is compared only with rows that the stream loaded.
+    """
     spark = records.sparkSession
     if open_ledger(spark, table_path).last_epoch(BACKFILL_JOB) < 0:
         raise ValueError(f"{table_path} has no committed backfill to take over from")
     marks = read_committed(spark, marks_path)
 
     def append(rows: DataFrame, job_id: str, epoch_id: int) -> None:
-        new = not_yet_stored(read_after(rows, marks), table_path).withColumn("loaded_by", F.lit("stream"))
-        write_epoch(new, table_path, job_id, epoch_id)
+        new = not_yet_stored(materialize(read_after(rows, marks)), table_path, F.col("loaded_by") == "stream")
+        write_epoch(new.withColumn("loaded_by", F.lit("stream")), table_path, job_id, epoch_id)
 
     return for_each_epoch(records, checkpoint, append, **trigger)
 
@@ -73,14 +77,16 @@ def follow_folder(
 ) -> StreamingQuery:
     """Start calling ``handle(rows, query id, epoch id)`` with what is newly committed to an audited folder.
 
-    Spark streams the folder's decisions and checkpoints which it has seen; the rows are a plain scan
-    of those commits' files. A compaction brings no new rows and is passed over. Any other commit that
-    replaces rows stops the stream, because rows passed on cannot be taken back.
+    Spark streams the folder's decisions and checkpoints which it has seen, a thousand at most per
+    epoch; the rows are a plain scan of those commits' files. A compaction brings no new rows and is
+    passed over. Any other commit that replaces rows stops the stream, because rows passed on cannot be
+    taken back.
     """
     ledger = open_ledger(spark, path)
     ledger.folder.make_directory("log")
-    reader = spark.readStream.schema(DECISIONS).options(recursiveFileLookup=True, mode="FAILFAST")
-    commits = reader.json(f"{ledger.folder.uri}/log").where(is_commit() & ~F.col("job_id").startswith(COMPACTION_JOB))
+    options = {"recursiveFileLookup": True, "mode": "FAILFAST", "maxFilesPerTrigger": DECISIONS_PER_EPOCH}
+    decided = spark.readStream.schema(DECISIONS).options(**options).json(f"{ledger.folder.uri}/log")
+    commits = decided.where(is_commit() & (F.col("write_mode") != COMPACT))
 
     def each_epoch(decisions: DataFrame, job_id: str, epoch_id: int) -> None:
         entries = sorted(Entry(*row) for row in decisions.select(*Entry._fields).collect())
@@ -97,17 +103,19 @@ def start_commit_tail(decisions: DataFrame, staged: DataFrame, folder: str, **tr
     """Follow a stream of sink decisions, copying each epoch's accepted rows when its first commit appears.
 
     The epochs to release are committed to ``<folder>/releases`` first and their rows to
-    ``<folder>/rows`` second, so a replay releases the same ones.
+    ``<folder>/rows`` second, so a replay releases the same ones. The jobs and epochs at hand reach the
+    scans of both the earlier releases and ``staged``, so files of other epochs are skipped.
     """
     spark, releases = decisions.sparkSession, f"{folder}/releases"
 
     def release(rows: DataFrame, job_id: str, epoch_id: int) -> None:
         commits = effective_commits(rows)
+        is_near = narrowed(commits, EPOCH)
         if open_ledger(spark, releases).has_commits():
-            commits = commits.join(read_committed(spark, releases).select(*EPOCH), EPOCH, "left_anti")
+            commits = commits.join(read_committed(spark, releases).where(is_near).select(*EPOCH), EPOCH, "left_anti")
         write_epoch(commits, releases, job_id, epoch_id)
-        released = rows_of(read_epochs(spark, releases, job_id, epoch_id), staged).select(*staged.columns, "commit_id")
-        write_epoch(released, f"{folder}/rows", job_id, epoch_id)
+        released = rows_of(read_epoch(spark, releases, job_id, epoch_id), staged.where(is_near))
+        write_epoch(released.select(*staged.columns, "commit_id"), f"{folder}/rows", job_id, epoch_id)
 
     return for_each_epoch(decisions, f"{folder}/checkpoint", release, **trigger)
 

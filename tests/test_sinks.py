@@ -99,7 +99,7 @@ def test_a_retried_write_counts_attempts_on_and_hides_the_failed_one(spark, fold
     back = read_committed(spark, folder, provenance=True).drop("epoch_id")
     assert sorted(bag(back).elements()) == [(number, job_id, number % 4, 1) for number in range(-5, 11)]
     left_over = unreferenced_files(spark, folder).collect()
-    assert any(file.reason == "unlisted" and "/3-0-" in file.path for file in left_over)
+    assert any(file.reason == "superseded" and "/3-0-" in file.path for file in left_over)
     assert not {file.path for file in left_over} & set(back.inputFiles())
 
 
@@ -119,7 +119,7 @@ def test_an_epoch_published_twice_is_read_once(spark, folder):
     write_audited(numbers(spark, 1, 2), folder, "append", job_id="query")
     book = ledger.Ledger(folder)
     (first,) = book.read(book.live_commits())
-    book.record("committed", "append", "query", 0, {**first, "commit_id": 1})
+    book.record("committed", "append", "query", 0, lambda: first)
     assert column(read_committed(spark, folder), "id") == [1, 2]
 
 
@@ -233,9 +233,12 @@ def test_a_commit_lists_only_the_newest_shelf(folder, monkeypatch):
     monkeypatch.setattr(ledger, "SHELF_SIZE", 3)
     book = ledger.Ledger(folder)
     for epoch_id in range(11):
-        book.record("committed", "complete" if epoch_id == 4 else "append", "query", epoch_id, {})
+        book.record("committed", "complete" if epoch_id == 4 else "append", "query", epoch_id, dict)
     assert [entry.epoch_id for entry in book.live_commits()] == list(range(4, 11))
     listed, names = [], Folder.names
     monkeypatch.setattr(Folder, "names", lambda self, directory: listed.append(directory) or names(self, directory))
     assert book.last_epoch("query") == 10
     assert listed == ["log", "log/000000003"]
+    assert book.commit_of("query", 4).write_mode == "complete"
+    assert book.commit_of("query", 11) is None and book.last_epoch("newcomer") == -1
+    assert listed[2:] == ["log", "log/000000001"]
