@@ -8,49 +8,59 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
-from tablefeed.functions.once import with_column_once
+from tablefeed.functions.once import once, with_column_once
 
-LIST_FIELD = "sealed text"
-SEAL_FIELD = "end of text"
-ERROR_FIELD = "mistyped text"
+NO_LIMIT = str(2**31 - 1)
 OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": str(2**20),
-    "columnNameOfCorruptRecord": ERROR_FIELD,
+    "maxStringLen": NO_LIMIT,
+    "maxNumLen": NO_LIMIT,
+    "maxNestingDepth": NO_LIMIT,
+    "columnNameOfCorruptRecord": "error",
 }
+# Variants are built by recursion, which is safe to this depth.
+SAFE_DEPTH = 1000
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the struct ``name``, which is null unless ``text`` is one standard JSON object that fits ``schema``.
 
     A field fits if it is absent, null or of its declared type: a quoted number is no number, a
-    fraction is no integer, and a number is no string. Strings in nested fields are not checked,
-    and nesting is limited to about a thousand levels.
+    fraction is no integer, and a number is no string. Strings in nested fields are not checked. Other
+    fields are ignored, whatever they are called and however deep they nest.
 
-    The text is parsed as the head of a list whose last member carries the text's own hash. Reaching
-    that member, and nothing else, shows that the object ended where the text did. Strings are read as
-    variants, which keep their JSON type; only a JSON string can then be cast to binary.
+    The text is parsed as the first value of a map whose two keys are made from the text's own hash.
+    Finding those keys, and no others, shows that the object ended where the text did. Strings are read
+    as variants, which keep their JSON type; only a JSON string can then be cast to binary.
     """
     strings = [field.name for field in schema if field.dataType == StringType()]
     fields = [StructField(field.name, VariantType() if field.name in strings else field.dataType) for field in schema]
-    members = ArrayType(StructType([*fields, StructField(SEAL_FIELD, LongType())]))
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit(f'{{"{LIST_FIELD}":['), text, F.lit(f',{{"{SEAL_FIELD}":'), seal, F.lit("}]}"))
-    wrapper = StructType().add(LIST_FIELD, members).add(ERROR_FIELD, "string")
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"sealed":{"'), seal, F.lit('":'), text, F.lit(',"'), seal, F.lit('.":null}}'))
+
     # A parse error costs far more than a parse, and most bad text gives itself away at its end.
-    parse = F.from_json(F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), sealed), wrapper, OPTIONS)
+    is_worth_parsing = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    if strings:
+        # Reading a string field as plain text refuses a value that nests too deeply to become a variant.
+        as_text = _parse(sealed, schema)
+        is_worth_parsing &= (F.octet_length(text) < SAFE_DEPTH) | once(as_text, lambda parsed: parsed.error.isNull())
 
-    listed = F.col("_parsed")[LIST_FIELD]
-    found = F.get(listed, 0)
+    members = F.col("_parsed.sealed")
+    found = F.get(F.map_values(members), 0)
     values = [found[key].try_cast("binary").cast("string") if key in strings else found[key] for key in schema.names]
     converted = F.struct(*[value.alias(key) for key, value in zip(schema.names, values)])
-    fits = F.col("_parsed")[ERROR_FIELD].isNull() & (F.size(listed) == 2) & (F.get(listed, 1)[SEAL_FIELD] == seal)
-    fits &= found.isNotNull()
+    is_sealed = F.map_keys(members) == F.array(seal, F.concat(seal, F.lit(".")))
+    fits = F.col("_parsed.error").isNull() & is_sealed & found.isNotNull()
     for key in strings:
         fits &= F.col(name)[key].isNotNull() | found[key].isNull() | F.is_variant_null(found[key])
+    parse = _parse(F.when(is_worth_parsing, sealed), StructType(fields))
     parsed = with_column_once(with_column_once(rows, "_parsed", parse), name, converted)
     return parsed.withColumn(name, F.when(fits, F.col(name))).drop("_parsed")
+
+
+def _parse(sealed: Column, schema: StructType) -> Column:
+    wrapper = StructType().add("sealed", MapType(StringType(), schema)).add("error", "string")
+    return F.from_json(sealed, wrapper, OPTIONS)

@@ -15,6 +15,8 @@ from tablefeed.operators.jobs import PAYLOAD
 from tablefeed.tables import RECORD, load_all
 from tests.support import at, bag, column, data_dir, records, table
 
+DEEP = "[" * 50_000 + "]" * 50_000
+
 
 @contextmanager
 def stopped_before_marks_move(module):
@@ -53,6 +55,9 @@ def test_payloads_must_be_one_standard_object(spark, folder):
         '\t{"reading":-0.0}\n': (None, -0.0),
         '{"metric":"1","metric":"1"}': ("1", None),
         '{"other":{"x":1,"x":2}}': (None, None),
+        '{"metric":"m","end of text":"x","sealed":[1],"error":{"x":1,"x":2}}': ("m", None),
+        '{"other":' + DEEP + ',"metric":"m"}': ("m", None),
+        '{"other":' + "9" * 2_000_000 + "}": (None, None),
     }
     invalid = [
         "{'metric':'a'}",
@@ -68,6 +73,10 @@ def test_payloads_must_be_one_standard_object(spark, folder):
         "{},{}",
         '{}],"other":[{}',
         "[{}]",
+        '{}},"sealed":{"x":{}',
+        '{},"x":{}',
+        '{"metric":' + DEEP + "}",
+        '{"other":' + DEEP[1:] + "}",
     ]
     rows = [(1, 1, offset, at(0), None, None, text) for offset, text in enumerate([*valid, *invalid])]
     parsed = sorted(feeds.read_with_schema(table(spark, "feed_records", rows + rows), PAYLOAD, folder).collect())
