@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 from tablefeed.functions.once import once
 
 
-def count_up(first: Column | int, last: Column) -> Column:
-    """The integers from ``first`` to ``last``; null rather than a countdown if ``last`` is lower."""
-    first = F.lit(first)
-    return F.when(last >= first, F.sequence(first, last))
-
-
 def pick_fields(members: Column, *names: str, required: int = 0) -> Column:
     """Cut each struct down to ``names``, dropping those with a null in the first ``required`` of them."""
 

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tablefeed.functions.arrays import count_up, highest_per_key
+from tablefeed.functions.arrays import highest_per_key
 from tablefeed.functions.strict_json import with_json_object
 from tablefeed.operators.marks import read_pending
-from tablefeed.operators.offsets import last_offsets, with_start_offset
-from tablefeed.plans import join_ranges, lookup, with_preceding
+from tablefeed.operators.offsets import declared_partitions, last_offsets, with_start_offset
+from tablefeed.plans import join_ranges, lookup, materialize, with_preceding
 from tablefeed.session import qualify
 from tablefeed.sinks.storage import Folder
 from tablefeed.sinks.writing import write_audited
@@ -107,7 +107,7 @@ def rewinds(log: DataFrame) -> DataFrame:
 def resume_points(jobs: DataFrame, feeds: DataFrame, log: DataFrame) -> DataFrame:
     """Where each stream restarts in each declared partition, and where the epoch it must replay ends."""
     streams = lookup(_streams(jobs, log), feeds.select("feed_id", "partition_count", "start_offset"), ["feed_id"])
-    return streams.withColumn("source_partition", F.explode(count_up(1, F.col("partition_count")))).select(
+    return declared_partitions(streams).select(
         "job_id",
         "source_partition",
         F.col("committed.epoch_id").alias("resume_epoch"),
@@ -118,15 +118,42 @@ def resume_points(jobs: DataFrame, feeds: DataFrame, log: DataFrame) -> DataFram
 
 def read_since_checkpoint(jobs: DataFrame, log: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:
     """The records after each stream's last committed offset, which it has yet to process."""
-    partitions = with_start_offset(last_offsets(records), feeds)
-    positions = lookup(_streams(jobs, log), partitions, ["feed_id"]).select(
-        "job_id", *PARTITION, F.coalesce(_offset_in("committed"), "start_offset").alias("mark_offset"), "high_offset"
-    )
-    return read_pending(positions, records).select(
+    streams = materialize(with_start_offset(_streams(jobs, log), feeds))
+    # A partition that a vector leaves out is read from its feed's start.
+    of_vector = F.least(F.array_min(F.map_values("committed.members")), "start_offset")
+    floors = streams.select("feed_id", F.coalesce("committed.row_num", of_vector).alias("mark_offset"))
+
+    def locate(pages: DataFrame) -> DataFrame:
+        mark = F.coalesce(_offset_in("committed"), "start_offset").alias("mark_offset")
+        return lookup(streams, last_offsets(pages), ["feed_id"]).select("job_id", *PARTITION, mark, "high_offset")
+
+    return read_pending(floors, records, locate).select(
         "job_id", "source_partition", "row_offset", "feed_id", "record_key", "string_value"
     )
 
 
+def audit_checkpoint(log: DataFrame, partition_count: int, start_offset: int = 0) -> DataFrame:
+    """Each logged epoch's end in each partition, whether that went back, and where the stream would resume."""
+    declared = {"partition_count": F.lit(partition_count), "start_offset": F.lit(start_offset).cast("long")}
+    streams = log.select("job_id", F.col("job_id").alias("feed_id"), F.lit("stream").alias("job_kind")).distinct()
+    points = resume_points(streams, streams.withColumns(declared), log)
+    entries = parse_entries(log).select(*EPOCH, "is_committed", F.struct("row_num", "members").alias("entry"))
+    ends = lookup(entries, points, ["job_id"]).withColumn("end_offset", _offset_in("entry")).drop("entry")
+    before = {"previous": (F.max, F.when(F.col("end_offset").isNotNull(), F.struct("epoch_id", "end_offset")))}
+    is_rewind = F.coalesce(F.col("end_offset") < F.col("previous.end_offset"), F.lit(False))
+    return with_preceding(ends, ["job_id", "source_partition"], F.col("epoch_id"), before).select(
+        "epoch_id",
+        "source_partition",
+        "end_offset",
+        "is_committed",
+        is_rewind.alias("is_rewind"),
+        "resume_epoch",
+        "resume_offset",
+        "replay_to",
+        "job_id",
+    )
+
+
 def replay_epochs(jobs: DataFrame, log: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:
     """The exact input of every logged micro-batch epoch: the records since the entry before it."""
     scalars = with_json_object(log, "scalar", F.col("offset_json"), SCALAR)

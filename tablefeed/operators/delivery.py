@@ -1,33 +1,42 @@
-"""Checking what write jobs delivered against the logs they read."""
+"""Checking what write jobs delivered against the logs they read, and repairing it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.functions.bitmaps import word_of
 from tablefeed.operators.commits import effective_commits, rows_of
 from tablefeed.operators.offsets import counting_index, distinct_records, with_records_above
-from tablefeed.plans import lookup, materialize
+from tablefeed.plans import join_ranges, lookup, materialize
+from tablefeed.sinks.reading import read_committed
+from tablefeed.sinks.writing import write_audited
 from tablefeed.tables import PARTITION, RECORD
 
 
+def delivered_rows(jobs: DataFrame, log: DataFrame, staged: DataFrame) -> DataFrame:
+    """The rows that each job's effective commits accepted, with its feed_id.
+
+    Jobs in mode complete rewrite their output by design and are left out.
+    """
+    audited = jobs.where(~F.lower("write_mode").eqNullSafe("complete")).select("job_id", "feed_id")
+    return rows_of(lookup(effective_commits(log), audited, ["job_id"]), staged).select(*staged.columns, "feed_id")
+
+
 def audit_delivery(jobs: DataFrame, log: DataFrame, staged: DataFrame, records: DataFrame) -> DataFrame:
     """Count each job's delivered rows, and the records it doubled, lost, altered or made up.
 
     A record is lost if it lies between the lowest and highest offset that the job delivered in its
     partition but was not delivered. Records in that span are counted from its two ends, so the jobs
-    of a busy feed are not each joined to all of it. Jobs in mode complete rewrite their output by
-    design and are left out.
+    of a busy feed are not each joined to all of it.
     """
-    audited = jobs.where(~F.lower("write_mode").eqNullSafe("complete")).select("job_id", "feed_id")
-    delivered = (
-        rows_of(lookup(effective_commits(log), audited, ["job_id"]), staged)
-        .groupBy("job_id", *RECORD)
-        .agg(F.count("*").alias("rows"), F.min("string_value").alias("lowest"), F.max("string_value").alias("highest"))
-    )
+    delivered = materialize(_positions(delivered_rows(jobs, log, staged), F.col("string_value")))
+    # Only the records near a delivered one carry their payload into a shuffle by record.
+    word = word_of("row_offset").alias("word")
+    near = lookup(records.select("*", word), delivered.select(*PARTITION, word).distinct(), [*PARTITION, "word"], "left_semi")
     original = F.col("string_value")
     spans = materialize(
-        lookup(delivered, distinct_records(records, "string_value"), RECORD, "left")
+        lookup(delivered, distinct_records(near, "string_value"), RECORD, "left")
         .groupBy("job_id", *PARTITION)
         .agg(
             F.sum("rows").alias("rows"),
@@ -55,3 +64,40 @@ def audit_delivery(jobs: DataFrame, log: DataFrame, staged: DataFrame, records:
         F.col("altered").alias("altered_records"),
         (F.col("positions") - F.col("known")).alias("unknown_records"),
     )
+
+
+def repair_delivery(
+    jobs: DataFrame, log: DataFrame, staged: DataFrame, records: DataFrame, path: str, quarantine_path: str
+) -> None:
+    """Write what each job should have delivered to ``path``: once each, the records within its delivered spans.
+
+    repair_kind says whether a record was restored, corrected, deduplicated or kept. Delivered rows that
+    have no record go to ``quarantine_path``, copies included.
+    """
+    position, content = ["job_id", "source_partition", "row_offset"], F.struct("record_key", "string_value")
+    rows = delivered_rows(jobs, log, staged)
+    delivered = materialize(_positions(rows, content))
+    spans = delivered.groupBy("job_id", *PARTITION).agg(
+        (F.min("row_offset") - 1).alias("range_start"), F.max("row_offset").alias("range_end")
+    )
+    due = join_ranges(spans, records.select(*RECORD, "record_key", "string_value"), PARTITION)
+    count = F.coalesce("rows", F.lit(0))
+    repair_kind = (
+        F.when(count == 0, "restored")
+        .when((F.col("lowest") != content) | (F.col("highest") != content), "corrected")
+        .when(count > 1, "deduplicated")
+        .otherwise("kept")
+    )
+    repaired = due.join(delivered.drop("feed_id"), position, "left").select(
+        *position, "record_key", "string_value", count.alias("delivered_count"), repair_kind.alias("repair_kind")
+    )
+    write_audited(repaired, path)
+    known = read_committed(jobs.sparkSession, path).where(F.col("delivered_count") > 0).select(*position)
+    write_audited(lookup(rows, known, position, "left_anti").select(*rows.columns), quarantine_path)
+
+
+def _positions(delivered: DataFrame, content: Column) -> DataFrame:
+    """Each job's number of rows at each position, and their lowest and highest content: equal if all agree."""
+    return delivered.groupBy("job_id", *RECORD).agg(
+        F.count("*").alias("rows"), F.min(content).alias("lowest"), F.max(content).alias("highest")
+    )

@@ -185,6 +185,14 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.audit_delivery(*tables)
 
 
+def delivery_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each job's output from its log so that it is exactly-once, quarantining rows that have no record."""
+    folder = new_folder(spark, "repaired")
+    tables = load_all(spark, data_dir, "write_jobs", "commit_log", "staged_rows", "feed_records")
+    delivery.repair_delivery(*tables, f"{folder}/table", f"{folder}/quarantine")
+    return read_committed(spark, f"{folder}/table")
+
+
 def job_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one line per write job on how it ended and how much retrying it took."""
     return health.job_status(*load_all(spark, data_dir, "write_jobs", "commit_log", "task_attempts"))

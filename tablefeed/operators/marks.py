@@ -5,6 +5,8 @@ A mark is the last offset that a reader has read in one partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from tablefeed.operators.offsets import (
     with_records_above,
     with_start_offset,
 )
-from tablefeed.plans import join_ranges, lookup, materialize, union_all, with_preceding
-from tablefeed.sinks.reading import open_ledger, read_committed, read_epochs
+from tablefeed.plans import join_ranges, lookup, materialize, page_index, union_all, with_preceding
+from tablefeed.sinks.reading import open_ledger, read_committed, read_epoch
 from tablefeed.sinks.writing import upsert_epoch, write_audited
 from tablefeed.tables import PARTITION, RECORD
 
@@ -52,16 +54,28 @@ def read_after(records: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.where(unread).select(*records.columns)
 
 
-def read_pending(positions: DataFrame, records: DataFrame) -> DataFrame:
-    """Pair each position with the records above its mark_offset, up to its high_offset."""
-    ranges = positions.withColumnsRenamed({"mark_offset": "range_start", "high_offset": "range_end"})
-    return join_ranges(ranges, records.select(*RECORD, "record_key", "string_value"), PARTITION)
+def read_pending(floors: DataFrame, records: DataFrame, locate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pair each position with the records above its mark_offset, up to its high_offset.
+
+    No position lies outside the feeds in ``floors``, or below their lowest mark_offset, so both bounds
+    reach the scans. One scan indexes the pages there. ``locate`` gets that index in place of the records,
+    and returns the positions. The other scan fetches the payloads.
+    """
+    bounds = F.min("feed_id"), F.max("feed_id"), F.min("mark_offset")
+    first_feed, last_feed, lowest = floors.agg(*bounds).first()
+    unread = records.where(F.col("feed_id").between(first_feed, last_feed) & (F.col("row_offset") > lowest))
+    pages = materialize(page_index(unread, PARTITION))
+    ranges = locate(pages).withColumnsRenamed({"mark_offset": "range_start", "high_offset": "range_end"})
+    return join_ranges(ranges, records.select(*RECORD, "record_key", "string_value"), PARTITION, pages=pages)
 
 
 def read_since_marks(saved_marks: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:
     """The records that each reader has yet to read in the feeds it follows."""
-    positions = reader_positions(current_marks(saved_marks), feeds, records)
-    return read_pending(positions, records).select(*READER, "row_offset", "record_key", "string_value")
+    marks = current_marks(saved_marks)
+    # A partition without a mark is read from its feed's start.
+    floors = with_start_offset(marks, feeds).withColumn("mark_offset", F.least("mark_offset", "start_offset"))
+    pending = read_pending(floors, records, lambda pages: reader_positions(marks, feeds, pages))
+    return pending.select(*READER, "row_offset", "record_key", "string_value")
 
 
 def reader_lag(saved_marks: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:
@@ -132,7 +146,7 @@ def fetch_and_advance(
 
     write_audited(next_batches(positions, feeds, records), fetched_path, "append", job_id=FETCH_JOB, epoch_id=epoch)
     served = (
-        read_epochs(spark, fetched_path, FETCH_JOB, epoch)
+        read_epoch(spark, fetched_path, FETCH_JOB, epoch)
         .groupBy(*READER)
         .agg(F.max("row_offset").alias("last_served"), F.count("*").alias("served"))
     )
@@ -143,7 +157,7 @@ def fetch_and_advance(
         F.coalesce("served", F.lit(0)).alias("fetched_count"),
     )
     upsert_epoch(moved, marks_path, READER, FETCH_JOB, epoch)
-    return read_epochs(spark, marks_path, FETCH_JOB, epoch)
+    return read_epoch(spark, marks_path, FETCH_JOB, epoch)
 
 
 def trim_offsets(saved_marks: DataFrame) -> DataFrame:

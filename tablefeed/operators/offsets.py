@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablefeed.functions.arrays import count_up
 from tablefeed.functions.bitmaps import bit_of, bits_below, count_after, each_position, highest_bit, word_of, word_start
 from tablefeed.functions.times import day_number
-from tablefeed.plans import join_ranges, lookup, materialize, with_preceding
+from tablefeed.plans import expand, join_ranges, lookup, materialize, with_preceding
 from tablefeed.sources.options import DEFAULTS
 from tablefeed.tables import PARTITION, RECORD
 
@@ -38,6 +37,12 @@ def with_start_offset(rows: DataFrame, feeds: DataFrame) -> DataFrame:
     return lookup(rows, feeds.select("feed_id", "start_offset"), ["feed_id"], "left").fillna({"start_offset": 0})
 
 
+def declared_partitions(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every source_partition from 1 to its partition_count."""
+    repeated = expand(rows, F.col("partition_count"), "source_partition")
+    return repeated.withColumn("source_partition", (F.col("source_partition") + 1).cast("int"))
+
+
 def read_offset_range(records: DataFrame, start: int, end: int) -> DataFrame:
     """The rows in (start, end] of every partition. The bounds reach the scan as a filter."""
     return records.where((F.col("row_offset") > start) & (F.col("row_offset") <= end))
@@ -67,7 +72,7 @@ def merge_ranges(requests: DataFrame) -> DataFrame:
         .groupBy("feed_id", "range_start")
         .agg(F.max("range_end").alias("range_end"), F.count("*").alias("request_count"))
     )
-    reached = materialize(with_preceding(starts, ["feed_id"], start, {"reach": (F.max, F.col("range_end"))}))
+    reached = with_preceding(starts, ["feed_id"], start, {"reach": (F.max, F.col("range_end"))})
     opening = F.when(F.col("reach").isNull() | (start > F.col("reach")), start)
     grouped = with_preceding(reached, ["feed_id"], start, {"opened": (F.max, opening)})
     return grouped.groupBy("feed_id", F.coalesce(opening, "opened").alias("range_start")).agg(
@@ -104,7 +109,7 @@ def offset_vectors(feeds: DataFrame, records: DataFrame) -> DataFrame:
 
     A partition stands at its highest offset, but never before the feed's start_offset.
     """
-    declared = feeds.select("feed_id", F.explode(count_up(1, F.col("partition_count"))).alias("source_partition"))
+    declared = declared_partitions(feeds.select("feed_id", "partition_count")).select(*PARTITION)
     seen = records.select(*RECORD)
     members = (
         last_offsets(seen.unionByName(declared, allowMissingColumns=True))
