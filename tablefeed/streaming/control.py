@@ -19,14 +19,6 @@ def drain(query: StreamingQuery) -> None:
         query.stop()
 
 
-def run_for(query: StreamingQuery, seconds: float) -> None:
-    """Let the stream run for ``seconds``, then stop."""
-    try:
-        query.awaitTermination(seconds)
-    finally:
-        query.stop()
-
-
 def run_to_offset(query: StreamingQuery, reached: Callable[[dict], bool], timeout: float | None = None) -> None:
     """Stop once an epoch is checkpointed whose end offset, as parsed JSON, satisfies ``reached``."""
     began = time.monotonic()

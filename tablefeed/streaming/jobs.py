@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablefeed.functions.times import day_number, is_before
+from tablefeed.operators.console import match_task_lines
 from tablefeed.plans import union_all
 from tablefeed.session import new_folder
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
+from tablefeed.sinks.formats import AuditTextSink
 from tablefeed.sinks.jobs import MIN_WRITERS
-from tablefeed.sinks.reading import read_committed, read_receipts
-from tablefeed.sinks.writing import assign_writers, compact, write_epoch, write_stream_audited
+from tablefeed.sinks.reading import read_abort_lines, read_committed, read_receipts
+from tablefeed.sinks.writing import assign_writers, compact, write_epoch, write_stream_audited, write_stream_text_lines
 from tablefeed.streaming import aggregates, monitors, routing
-from tablefeed.streaming.control import drain, run_to_offset
-from tablefeed.streaming.replay import Replay, SlicedReplay, play, replay_table
+from tablefeed.streaming.control import drain
+from tablefeed.streaming.replay import Replay, play, replay_table
 from tablefeed.tables import EPOCH, RECORD, load, load_stream, payload_totals, tasks_for
 
 HANDOVER_AT = datetime(2025, 3, 10, tzinfo=timezone.utc)
@@ -52,7 +54,7 @@ def stream_sink_epoch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "daily-epochs")
     row_count, paths = records.count(), (f"{folder}/table", f"{folder}/checkpoint")
     if row_count:
-        replay = SlicedReplay(records, day_number("appended_at"))
+        replay = Replay.sliced_by(records, day_number("appended_at"))
         stream = assign_writers(replay.stream, tasks_for(row_count, MIN_WRITERS), "feed_id", "row_offset")
         crashing = faulty_sink(spark, Fault(epoch_id=replay.slice_count - 1, after_commit=True))
         with planned_failure():
@@ -62,6 +64,23 @@ def stream_sink_epoch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.select("epoch_id", "partition_id", "row_count", "write_mode", "decision", "job_id")
 
 
+def stream_sink_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: stream the logs out as tagged text lines, fail a writer, restart, and give the lines with its abort line."""
+    replay = replay_table(spark, data_dir, "feed_records", *RECORD, "record_key", "string_value")
+    writers, folder = tasks_for(load(spark, data_dir, "feed_records").count(), MIN_WRITERS), new_folder(spark, "lines")
+    stream = assign_writers(replay.stream, writers, "feed_id", "row_offset")
+    paths = f"{folder}/table", f"{folder}/checkpoint"
+    failing = faulty_sink(spark, Fault(epoch_id=replay.slice_count // 2), AuditTextSink)
+    with planned_failure():
+        play([replay], [write_stream_text_lines(stream, *paths, sink=failing)])
+    play([replay], [write_stream_text_lines(stream, *paths)])
+    # Spark's retries of the failed task, and tasks that it cancels, leave abort lines of their own.
+    abort = match_task_lines(read_abort_lines(spark, paths[0])).where("partition_id = 0 AND attempt_number = 0")
+    bracketed = F.concat(F.lit("["), "row_text", F.lit("]")).alias("row_text")
+    lines = match_task_lines(read_committed(spark, paths[0])).union(abort)
+    return lines.select("line_kind", "partition_id", bracketed, "line_text")
+
+
 def stream_sink_output_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the streamed events by type through each output mode. All three must agree."""
     replay, folder = replay_table(spark, data_dir, "events"), new_folder(spark, "output-modes")
@@ -127,7 +146,7 @@ def batch_to_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tail_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the commit log and pass each committed epoch's rows downstream once."""
-    replay = SlicedReplay.in_order_of(load(spark, data_dir, "commit_log"), "commit_id")
+    replay = Replay.in_order_of(load(spark, data_dir, "commit_log"), "commit_id")
     folder = new_folder(spark, "tail")
     play([replay], [routing.start_commit_tail(replay.stream, load(spark, data_dir, "staged_rows"), folder)])
     return routing.read_releases(spark, folder)
@@ -167,11 +186,10 @@ def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_with_restart(replay: Replay, stream: DataFrame) -> str:
-    """Stop after the first committed epoch, and append the rest in a new run that has only the checkpoint."""
+    """Stop when only the first slice has arrived, and append the rest in a new run that has only the checkpoint."""
     folder = new_folder(stream.sparkSession, "restarted")
     paths = f"{folder}/table", f"{folder}/checkpoint"
-    replay.deliver()
-    run_to_offset(write_stream_audited(stream, *paths), lambda _: True)
+    play([replay], [write_stream_audited(stream, *paths)], slices=1)
     play([replay], [write_stream_audited(stream, *paths)])
     return paths[0]
 

@@ -2,105 +2,115 @@
 
 from __future__ import annotations
 
-import math
+import json
+import posixpath
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Protocol
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tablefeed.functions.integers import quotient
 from tablefeed.plans.stages import write_working_table
-from tablefeed.session import hadoop_path, new_folder
-from tablefeed.tables import load, load_stream
+from tablefeed.session import new_folder
+from tablefeed.sinks.storage import Folder
+from tablefeed.tables import load
 
-SLICES = 3
+MIN_SLICES = 3
+EPOCH_BYTES = 32 << 30
 SLICE_COLUMN = "replay_slice"
+# The other fields of a manifest's entry. With one time for all files, none is passed over for its age.
+MANIFEST_ENTRY = {"isDir": False, "modificationTime": 1, "blockReplication": 1, "blockSize": 1, "action": "add"}
 
 
-class Replay(Protocol):
-    """A stream that brings a table's rows in ``slice_count`` slices, one per epoch."""
+class Replay:
+    """A file stream to which slices of Parquet files arrive one at a time, each as one epoch.
 
-    stream: DataFrame
-    slice_count: int
-
-    def deliver(self) -> bool:
-        """Let the next slice arrive, and say whether there was one to wait for."""
-
-
-def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Replay:
-    """Replay a table, or only ``columns`` of it, in no particular order.
-
-    A table of several files is streamed where it lies. Only one of too few files is cut up first.
-    """
-    table, columns = load(spark, data_dir, name), columns or ("*",)
-    file_count = len(table.inputFiles())
-    if file_count < SLICES:
-        return SlicedReplay(table.select(*columns))
-    per_epoch = math.ceil(file_count / SLICES)
-    stream = load_stream(spark, data_dir, name, maxFilesPerTrigger=per_epoch).select(*columns)
-    return FileReplay(stream, math.ceil(file_count / per_epoch))
-
-
-@dataclass
-class FileReplay:
-    """A stream over a table's own files, all of which are there from the start."""
-
-    stream: DataFrame
-    slice_count: int
-
-    def deliver(self) -> bool:
-        return False
-
-
-class SlicedReplay:
-    """A file stream to which the rows of ``table`` arrive unchanged, one slice at a time.
-
-    ``slice_number`` is an integer that orders the slices. By default rows are dealt to three slices in
-    turn, so each brings rows that are late relative to the others. The slices are written once to the
-    shared folder, and arrive by a rename of their directory. Where that is not atomic, as on object
-    stores, a slice may be spread over more than one epoch.
+    The files stay where they are. A slice arrives by one manifest, of the kind through which Spark's own
+    file sink tells a stream downstream what to read. It thus arrives whole on any store, and not before
+    ``deliver`` is called, so a run can be stopped at a known point.
     """
 
-    def __init__(self, table: DataFrame, slice_number: Column | None = None):
-        spark, folder = table.sparkSession, new_folder(table.sparkSession, "replay")
-        if slice_number is None:
-            slice_number = F.pmod(F.monotonically_increasing_id(), F.lit(SLICES))
-        self._files, waiting = hadoop_path(spark, f"{folder}/waiting")
-        _, self._arrived = hadoop_path(spark, f"{folder}/arrived")
-
-        def slices() -> list[JavaObject]:
-            directories = [status.getPath() for status in self._files.listStatus(waiting) if status.isDirectory()]
-            return sorted(directories, key=lambda directory: int(directory.getName().partition("=")[2]))
+    def __init__(self, spark: SparkSession, schema: StructType, slices: Sequence[Sequence[Row]]):
+        self._folder, self._slices, self._delivered = Folder(new_folder(spark, "replay")), slices, 0
+        self._compact_every = int(spark.conf.get("spark.sql.streaming.fileSink.log.compactInterval"))
+        self._folder.make_directory("_spark_metadata")
+        self.slice_count = len(slices)
+        self.stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self._folder.uri)
 
-        write_working_table(table.withColumn(SLICE_COLUMN, slice_number), f"{folder}/waiting", SLICE_COLUMN)
-        if not slices():
-            # An empty table arrives as one empty file, so that its sinks still learn their schemas.
-            write_working_table(table, f"{folder}/waiting/{SLICE_COLUMN}=0")
-        self._waiting = slices()
-        self.slice_count = len(self._waiting)
-        self._files.mkdirs(self._arrived)
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{folder}/arrived")
+    @classmethod
+    def sliced_by(cls, table: DataFrame, slice_number: Column) -> Replay:
+        """Replay a copy of ``table`` in ascending order of the integer ``slice_number``, in few files per slice."""
+        return cls._of_copy(table.withColumn(SLICE_COLUMN, slice_number).hint("rebalance", SLICE_COLUMN))
 
     @classmethod
-    def in_order_of(cls, table: DataFrame, column: str) -> SlicedReplay:
+    def in_order_of(cls, table: DataFrame, column: str, slices: int = MIN_SLICES) -> Replay:
         """A replay whose slices are consecutive ranges of the integer ``column``."""
         low, high = table.agg(F.min(column), F.max(column)).fillna(0).first()
-        return cls(table, quotient(F.col(column).cast("decimal(20)") - low, F.lit((high - low) // SLICES + 1)))
+        return cls.sliced_by(table, quotient(F.col(column).cast("decimal(20)") - low, F.lit((high - low) // slices + 1)))
+
+    @classmethod
+    def dealt(cls, table: DataFrame, slices: int) -> Replay:
+        """Replay a copy whose rows are dealt to the slices in turn, so each brings rows that are late."""
+        return cls._of_copy(table.withColumn(SLICE_COLUMN, F.pmod(F.monotonically_increasing_id(), F.lit(slices))))
+
+    @classmethod
+    def _of_copy(cls, numbered: DataFrame) -> Replay:
+        spark, table = numbered.sparkSession, numbered.drop(SLICE_COLUMN)
+        folder = new_folder(spark, "slices")
+        write_working_table(numbered, folder, SLICE_COLUMN)
+        if not Folder(folder).names(""):
+            # An empty table arrives as one empty file, so that its sinks still learn their schemas.
+            write_working_table(table, f"{folder}/{SLICE_COLUMN}=0")
+        slices = defaultdict(list)
+        for file in _list_files(spark, folder):
+            slices[int(posixpath.dirname(file.path).rpartition("=")[2])].append(file)
+        return cls(spark, table.schema, [slices[number] for number in sorted(slices)])
 
     def deliver(self) -> bool:
-        if not self._waiting:
+        """Let the next slice arrive, and say whether there was one."""
+        number = self._delivered
+        if number == self.slice_count:
             return False
-        directory = self._waiting.pop(0)
-        if not self._files.rename(directory, self._arrived.suffix(f"/{directory.getName()}")):
-            raise OSError(f"Could not move {directory.toString()} to {self._arrived.toString()}")
+        # Every so many manifests, Spark expects one that sums up all before it.
+        sums_up = (number + 1) % self._compact_every == 0
+        files = [file for files in self._slices[0 if sums_up else number : number + 1] for file in files]
+        lines = [json.dumps({"path": file.path, "size": file.size, **MANIFEST_ENTRY}) for file in files]
+        self._folder.publish(f"_spark_metadata/{number}{'.compact' * sums_up}", "\n".join(["v1", *lines]).encode())
+        self._delivered += 1
         return True
 
 
+def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str, epoch_bytes: int = EPOCH_BYTES) -> Replay:
+    """Replay a table, or only ``columns`` of it, in several epochs of at most about ``epoch_bytes`` on disk.
+
+    An epoch is a group of the table's own files. Where those are too large for that, or hold part of their
+    values in folder names, the rows are first dealt into new files; delivery is the same either way.
+    """
+    table = load(spark, data_dir, name).select(*(columns or "*"))
+    files = _list_files(spark, f"{data_dir}/{name}.parquet")
+    total = sum(file.size for file in files)
+    count = max(MIN_SLICES, -(-total // epoch_bytes))
+    if len(files) < count or any(file.size > epoch_bytes or "=" in file.path.split("/")[-2] for file in files):
+        return Replay.dealt(table, count)
+    limit, slices, room = min(epoch_bytes, total // MIN_SLICES), [], 0
+    for file in files:
+        if file.size > room:
+            slices.append([])
+            room = limit
+        slices[-1].append(file)
+        room -= file.size
+    return Replay(spark, table.schema, slices)
+
+
+def _list_files(spark: SparkSession, path: str) -> list[Row]:
+    """The encoded path and the size of each data file, which pass through this process as for any scan."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return sorted(listing.select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("size")).collect())
+
+
 def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery], slices: int | None = None) -> None:
     """Run started ``queries`` through the slices that are left, or ``slices`` more deliveries, then stop them."""
     delivered = 0

@@ -8,10 +8,13 @@ from unittest import mock
 
 import pytest
 
+from tablefeed import read_committed, read_receipts, write_stream_audited
 from tablefeed.__main__ import main
 from tablefeed.catalog import PACKAGES, all_jobs
+from tablefeed.plans.stages import write_working_table
 from tablefeed.statements import statement
-from tablefeed.streaming.replay import SlicedReplay
+from tablefeed.streaming import jobs as streaming_jobs
+from tablefeed.streaming.replay import Replay
 from tablefeed.tables import load
 from tests.odd_tables import OddTables
 from tests.support import assert_matches, data_dir
@@ -62,13 +65,33 @@ def test_job_on_odd_tables_without_broadcasts_in_another_time_zone(check, config
     check(name, odd_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_dedup_offsets", "stream_two_sinks", "stream_contiguous_marks"])
-def test_stream_over_a_table_of_many_files_makes_no_copy(spark, check, configure, odd_dir, tmp_path, name):
-    configure({"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+@pytest.fixture(scope="module")
+def many_files_dir(spark, odd_dir, tmp_path_factory):
+    tables = tmp_path_factory.mktemp("many")
     for table in ("feeds", "feed_records"):
-        load(spark, odd_dir, table).repartition(7).write.parquet(f"{tmp_path}/{table}.parquet")
-    with mock.patch.object(SlicedReplay, "__init__", side_effect=AssertionError):
-        check(name, str(tmp_path))
+        write_working_table(load(spark, odd_dir, table).repartition(7), f"{tables}/{table}.parquet")
+    return str(tables)
+
+
+@pytest.mark.parametrize("name", ["stream_two_sinks", "stream_contiguous_marks"])
+def test_stream_over_a_table_of_many_files_makes_no_copy(check, many_files_dir, name):
+    with mock.patch.object(Replay, "_of_copy", side_effect=AssertionError):
+        check(name, many_files_dir)
+
+
+@pytest.mark.parametrize("name", ["stream_table_to_sink", "stream_dedup_offsets"])
+def test_both_runs_over_a_table_of_many_files_commit_rows(spark, check, many_files_dir, name):
+    stored_at_start = []
+
+    def start(stream, path, checkpoint):
+        stored_at_start.append((path, read_receipts(spark, path).groupBy().sum("row_count").first()[0] or 0))
+        return write_stream_audited(stream, path, checkpoint)
+
+    with mock.patch.object(Replay, "_of_copy", side_effect=AssertionError):
+        with mock.patch.object(streaming_jobs, "write_stream_audited", start):
+            check(name, many_files_dir)
+    (path, before_first), (_, before_second) = stored_at_start
+    assert 0 == before_first < before_second < read_committed(spark, path).count()
 
 
 def test_two_writes_have_two_job_ids(spark):
@@ -85,7 +108,18 @@ def test_a_restarted_stream_keeps_its_query_id(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["batch_sink_commit", "stream_sink_epoch_commit", "stream_dedup_offsets", "target_lineage"]
+    "name",
+    [
+        "batch_sink_commit",
+        "sink_unreferenced_files",
+        "stream_sink_epoch_commit",
+        "stream_sink_text_lines",
+        "stream_dedup_offsets",
+        "continuous_trigger_once",
+        "read_since_marks",
+        "delivery_repair",
+        "target_lineage",
+    ],
 )
 def test_job_on_empty_tables(check, empty_dir, name):
     check(name, empty_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,20 +12,32 @@ from tablefeed import compact, read_committed, read_epochs, read_receipts, write
 from tablefeed.plans import union_all
 from tablefeed.sinks import writing
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
+from tablefeed.sinks.writing import for_each_epoch
 from tablefeed.streaming import aggregates, monitors, routing
 from tablefeed.streaming.control import drain
-from tablefeed.streaming.replay import SlicedReplay, play
+from tablefeed.streaming.replay import Replay, play, replay_table
 from tests.support import at, bag, column, records, table
 
 
 def arriving(*slices):
     """A replay that delivers the given DataFrames in turn."""
     everything = union_all(rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate(slices))
-    replay = SlicedReplay(everything.coalesce(1), F.col("turn"))
+    replay = Replay.sliced_by(everything, F.col("turn"))
     replay.stream = replay.stream.drop("turn")
     return replay
 
 
+def test_a_table_is_replayed_in_place_in_epochs_of_bounded_size(spark, folder):
+    records(spark, range(120)).repartition(24).write.parquet(f"{folder}/feed_records.parquet")
+    sizes = [file.stat().st_size for file in Path(folder).rglob("part-*")]
+    replay, epochs = replay_table(spark, folder, "feed_records", "row_offset", epoch_bytes=2 * max(sizes)), []
+    sourced = replay.stream.select("row_offset", F.input_file_name())
+    play([replay], [for_each_epoch(sourced, f"{folder}/checkpoint", lambda rows, *_: epochs.append(rows.collect()))])
+    assert len(epochs) == replay.slice_count == 12
+    assert sorted(offset for epoch in epochs for offset, _ in epoch) == list(range(120))
+    assert all("/feed_records.parquet/" in file for epoch in epochs for _, file in epoch)
+
+
 def test_copies_are_dropped_across_a_restart_and_late_records_kept(spark, folder):
     replay = arriving(records(spark, [5, 5, 9]), records(spark, [9, 1, 5]))
     first_copies = aggregates.drop_redeliveries(replay.stream)
