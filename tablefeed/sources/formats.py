@@ -19,6 +19,7 @@ from tablefeed.functions.text import BATCH_LABEL, CONTINUOUS_LABEL, MICROBATCH_L
 from tablefeed.sources.options import ROW_INTERVAL_MS, count_option, flag_option, range_options
 
 BATCH_ROWS = 50_000
+FIRST_EPOCH_SECONDS = 1
 
 
 class LabelReader:
@@ -85,7 +86,11 @@ class MicroBatchReader(LabelReader, DataSourceStreamReader):
 
 
 class PacedReader(LabelReader, DataSourceStreamReader):
-    """Lets every partition's own offset advance with the clock, from where it was last saved."""
+    """Lets every partition's own offset advance with the clock, from where it was last saved.
+
+    The clock starts with each run. Its first epoch waits for a second's rows, so that a run of a single
+    trigger moves on too.
+    """
 
     def __init__(self, partition_count: int, columns: list[str], start: int, end: int):
         super().__init__(partition_count, columns)
@@ -99,6 +104,8 @@ class PacedReader(LabelReader, DataSourceStreamReader):
     def latestOffset(self) -> dict:
         if self.started_at is None:
             self.started_at = time.monotonic()
+            if min(self.origin.values()) < self.end:
+                time.sleep(FIRST_EPOCH_SECONDS)
         due = int((time.monotonic() - self.started_at) * 1000 / ROW_INTERVAL_MS)
         return self.vector({number: max(at, min(at + due, self.end)) for number, at in self.origin.items()})
 

@@ -6,31 +6,27 @@ Output goes under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import logging
+import itertools
 import uuid
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.operators.checkpoints import read_checkpoint
-from tablefeed.plans import lookup
+from tablefeed.operators.checkpoints import audit_checkpoint, read_checkpoint
+from tablefeed.plans import lookup, materialize, union_all
 from tablefeed.registry import register
 from tablefeed.session import new_folder
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
-from tablefeed.sinks.reading import read_committed, read_decisions, read_receipts
+from tablefeed.sinks.reading import open_ledger, read_committed, read_decisions, read_receipts
 from tablefeed.sinks.writing import write_audited, write_stream_audited
 from tablefeed.sources import requests
-from tablefeed.sources.options import DEFAULTS
-from tablefeed.sources.readers import batch_rows, low_latency_rows, microbatch_rows, paced_rows
-from tablefeed.streaming.control import drain, run_for, run_to_offset
-from tablefeed.tables import EPOCH, load, tasks_for
-
-logger = logging.getLogger(__name__)
+from tablefeed.sources.options import DEFAULTS, ROW_INTERVAL_MS
+from tablefeed.sources.readers import batch_rows, microbatch_rows, paced_rows
+from tablefeed.streaming.control import drain, run_to_offset
+from tablefeed.tables import EPOCH, PARTITION, load, tasks_for
 
 POSITION = ["source_partition", "row_offset"]
 EPOCH_LENGTH = "1 second"
-TIMED_RUN_SECONDS = 5
 PACED_TIMEOUT_SECONDS = 600
 
 
@@ -134,6 +130,22 @@ def stream_sink_epoch_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.join(visible, ["epoch_id", "decision"], "left").fillna({"row_count": 0})
 
 
+def checkpoint_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: fail the third of four epochs and restart, auditing the stream's checkpoint folder after each run."""
+    size, paths = _sized_like_logs(spark, data_dir, min_partitions=3, epochs=4), _paths(spark)
+    stream = microbatch_rows(spark, **size, maxEpochs=4)
+    with planned_failure():
+        drain(write_stream_audited(stream, *paths, sink=faulty_sink(spark, Fault(epoch_id=2))))
+    # The restart changes the folder, so the entries of the first run are stored as they stand.
+    logs = [materialize(read_checkpoint(spark, paths[1]))]
+    drain(write_stream_audited(stream, *paths))
+    logs.append(read_checkpoint(spark, paths[1]))
+    return union_all(
+        audit_checkpoint(log, size["partitions"]).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, log in enumerate(logs, start=1)
+    )
+
+
 def continuous_source_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry on counting after the stored logs for ten offsets in two partitions, at the source's own pace."""
     start, paths = _log_size(spark, data_dir), _paths(spark)
@@ -149,35 +161,53 @@ def continuous_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_committed(spark, paths[0]).select(*POSITION, "string_value")
 
 
-def continuous_epoch_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the continuous source into the sink, and list each epoch's receipts with its saved offset vector."""
-    start, paths = _log_size(spark, data_dir), _paths(spark)
-    _run_paced(spark, paths, partitions=tasks_for(start, 2), start=start, end=start + 6, stop_at=start + 6)
-    receipts = lookup(read_receipts(spark, paths[0]), read_checkpoint(spark, paths[1]), EPOCH)
+def continuous_trigger_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the busiest feed on for ten offsets, one trigger per run as a scheduler would, until a run adds nothing."""
+    position, paths = _busiest_feed(spark, data_dir), _paths(spark)
+    if not position:
+        return spark.createDataFrame([], "source_partition INT, row_offset BIGINT, string_value STRING, run_no INT")
+    stream, ledger = paced_rows(spark, **position, end=position["start"] + 10, withOffsets=True), open_ledger(spark, paths[0])
+    for run_no in itertools.count(1):
+        write_stream_audited(stream.withColumn("run_no", F.lit(run_no)), *paths, once=True).awaitTermination()
+        if ledger.next_id() < run_no:
+            return read_committed(spark, paths[0]).select(*POSITION, "string_value", "run_no")
+
+
+def continuous_epoch_commits(spark: SparkSession, data_dir: str, seconds: float = 3) -> DataFrame:
+    """Carry the busiest feed on through the sink, and list each epoch's receipts with its saved offset vector."""
+    paths = _run_for_a_while(spark, data_dir, seconds)
+    entries = read_checkpoint(spark, paths[1])
+    receipts = lookup(read_receipts(spark, paths[0]).where(F.col("decision") == "committed"), entries, EPOCH)
     return receipts.select(*EPOCH, "partition_id", "attempt_number", "row_count", "decision", "offset_json")
 
 
-def continuous_timed_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the default continuous source for five seconds on Spark's continuous engine, and keep what arrived.
-
-    stored_records is how many records the logs hold at each row's position: the load that replaying
-    all feeds at this pace would have brought. The continuous engine needs a task slot per partition
-    and retries no task, so micro-batches take over if slots are short or an executor is lost.
-    """
-    arrived = None
-    if spark.sparkContext.defaultParallelism >= DEFAULTS["partitions"]:
-        try:
-            arrived = _watch_briefly(spark, continuous=EPOCH_LENGTH)
-        except StreamingQueryException as error:
-            logger.warning("The continuous run failed and is repeated in micro-batches: %s", error.getCondition())
-    if arrived is None:
-        arrived = _watch_briefly(spark, processingTime=EPOCH_LENGTH)
-    stored = (
-        lookup(load(spark, data_dir, "feed_records"), arrived, POSITION, "left_semi")
-        .groupBy(*POSITION)
-        .agg(F.count_distinct("feed_id").alias("stored_records"))
+def continuous_timed_run(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:
+    """Carry the busiest feed on with the continuous source for five seconds, then stop and keep what arrived."""
+    table, _ = _run_for_a_while(spark, data_dir, seconds)
+    return read_committed(spark, table, provenance=True).select(*POSITION, "string_value", "epoch_id")
+
+
+def _busiest_feed(spark: SparkSession, data_dir: str) -> dict[str, int] | None:
+    """Source options that go on from the feed with the most rows: its number of partitions and its last offset."""
+    partitions = (
+        load(spark, data_dir, "feed_records")
+        .groupBy(*PARTITION)
+        .agg(F.count("*").alias("rows"), F.max("row_offset").alias("last"))
     )
-    return arrived.join(stored, POSITION, "left").fillna({"stored_records": 0})
+    feeds = partitions.groupBy("feed_id").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("partitions"), F.max("last").alias("start")
+    )
+    busiest = feeds.orderBy(F.desc("rows"), "feed_id").first()
+    return busiest and {"partitions": busiest.partitions, "start": busiest.start}
+
+
+def _run_for_a_while(spark: SparkSession, data_dir: str, seconds: float) -> tuple[str, str]:
+    """Stop at the first epoch after ``seconds`` on the source's own clock. Without a feed, the defaults apply."""
+    position = _busiest_feed(spark, data_dir) or {name: DEFAULTS[name] for name in ("partitions", "start")}
+    start, paths = position["start"], _paths(spark)
+    due = max(1, int(seconds * 1000 / ROW_INTERVAL_MS))
+    _run_paced(spark, paths, start + due, **position, end=start + max(due, DEFAULTS["end"]))
+    return paths
 
 
 def _log_size(spark: SparkSession, data_dir: str) -> int:
@@ -201,15 +231,6 @@ def _run_paced(spark: SparkSession, paths: tuple[str, str], stop_at: int, **opti
     run_to_offset(query, reached, PACED_TIMEOUT_SECONDS)
 
 
-def _watch_briefly(spark: SparkSession, **trigger: str) -> DataFrame:
-    """The rows of a timed run. Its pace and length bound them to a few dozen, so memory can hold them."""
-    view = _unique_name()
-    writer = low_latency_rows(spark, withOffsets=True).writeStream.format("memory").queryName(view)
-    writer = writer.option("checkpointLocation", new_folder(spark, "timed-run")).trigger(**trigger)
-    run_for(writer.start(), TIMED_RUN_SECONDS)
-    return _detach(spark, view)
-
-
 def _paths(spark: SparkSession) -> tuple[str, str]:
     """A new table folder and checkpoint folder."""
     folder = new_folder(spark, "source-run")

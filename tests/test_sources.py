@@ -19,7 +19,9 @@ from tablefeed.operators.checkpoints import decode_entries, read_checkpoint
 from tablefeed.sources import formats, jobs
 from tablefeed.sources.formats import BATCH_ROWS, MicroBatchReader, PacedReader
 from tablefeed.streaming.control import drain
-from tests.support import bag, column, data_dir
+from tests.support import at, bag, column, table
+
+LAST_OFFSET = 2**40
 
 
 @pytest.mark.parametrize(
@@ -108,24 +110,41 @@ def test_paced_partitions_resume_by_number_and_stop_at_the_end(monkeypatch):
     assert batch["string_value"].to_pylist() == ["Partition: 2 || Row 9 in range of -2 and 9"]
 
 
-def test_timed_run_keeps_an_unbroken_head_of_each_partition(spark):
-    rows = jobs.continuous_timed_run(spark, data_dir("sf0.001")).collect()
-    assert 0 < len(rows) <= 60
-    for partition in range(1, 6):
-        offsets = sorted(row.row_offset for row in rows if row.source_partition == partition)
-        assert offsets == list(range(1, len(offsets) + 1))
+@pytest.fixture(scope="module")
+def two_feeds(spark, tmp_path_factory):
+    """The busier feed has two partitions, and its last offset needs more than 32 bits."""
+    tables = tmp_path_factory.mktemp("feeds")
+    positions = [(1, 1, 9), (2, 4, 5), (2, 7, LAST_OFFSET)]
+    log = table(spark, "feed_records", [(*position, at(0), None, None, "") for position in positions])
+    log.write.parquet(f"{tables}/feed_records.parquet")
+    return str(tables)
+
+
+def test_timed_run_keeps_an_unbroken_head_of_each_partition(spark, two_feeds):
+    rows = jobs.continuous_timed_run(spark, two_feeds, seconds=2).collect()
+    for partition in (1, 2):
+        offsets = sorted(row.row_offset - LAST_OFFSET for row in rows if row.source_partition == partition)
+        assert offsets == list(range(1, len(rows) // 2 + 1)) and len(offsets) >= 4
     for partition, offset, label, _ in rows:
-        assert label == f"Partition: {partition} || Row {offset} in range of 0 and 1000000"
+        assert label == f"Partition: {partition} || Row {offset} in range of {LAST_OFFSET} and {LAST_OFFSET + 10**6}"
 
 
-def test_each_epochs_receipts_add_up_to_its_offset_vector(spark):
-    start = spark.read.parquet(f"{data_dir('sf0.001')}/feed_records.parquet").count()
-    receipts = jobs.continuous_epoch_commits(spark, data_dir("sf0.001")).orderBy("epoch_id").collect()
-    reached = {1: start, 2: start}
+def test_each_epochs_receipts_add_up_to_its_offset_vector(spark, two_feeds):
+    receipts = jobs.continuous_epoch_commits(spark, two_feeds).orderBy("epoch_id").collect()
+    reached = {1: LAST_OFFSET, 2: LAST_OFFSET}
     for receipt in receipts:
         members = json.loads(receipt.offset_json)["partitionOffsets"]
         vector = {member["partition"]: member["offset"] for member in members}
         reached[receipt.partition_id + 1] += receipt.row_count
         assert vector[receipt.partition_id + 1] == reached[receipt.partition_id + 1]
-    assert reached == {1: start + 6, 2: start + 6}
+    assert reached[1] == reached[2] >= LAST_OFFSET + 6
     assert {(receipt.job_id, receipt.decision) for receipt in receipts} == {(receipts[0].job_id, "committed")}
+
+
+def test_every_single_trigger_of_the_paced_source_moves_on(spark, folder):
+    stream, reached = paced_rows(spark, partitions=1, end=100, withOffsets=True), [0]
+    for _ in range(2):
+        write_stream_audited(stream, folder, f"{folder}-checkpoint", once=True).awaitTermination()
+        offsets = column(read_committed(spark, folder), "row_offset")
+        assert offsets == list(range(1, len(offsets) + 1)) and len(offsets) > reached[-1]
+        reached.append(len(offsets))
