@@ -5,20 +5,26 @@ Each takes a session and the folder that holds the tables, and writes under ``sp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import suppress
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefeed.functions.times import is_before
 from tablefeed.operators.console import match_task_lines
 from tablefeed.plans import union_all
 from tablefeed.registry import register
 from tablefeed.session import new_folder
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
-from tablefeed.sinks.formats import FolderExistsError
-from tablefeed.sinks.reading import read_committed, read_decisions, read_receipts, read_task_aborts
+from tablefeed.sinks.formats import FolderExistsError, SchemaConflictError
+from tablefeed.sinks.reading import read_committed, read_decisions, read_receipts, read_task_aborts, unreferenced_files
 from tablefeed.sinks.writing import assign_writers, write_audited, write_text_lines
 from tablefeed.tables import RECORD, load, payload_totals, tasks_for
 
 MIN_WRITERS = 4
+SCHEMA_CHANGES_AT = (datetime(2025, 3, 7, tzinfo=timezone.utc), datetime(2025, 3, 12, tzinfo=timezone.utc))
+FIRST_LOAD_AT = datetime(2025, 3, 10, tzinfo=timezone.utc)
 SAVE_MODE_WRITES = (
     ("errorifexists", "click"),
     ("append", "view"),
@@ -118,5 +124,56 @@ def batch_sink_task_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     return writers.join(visible, "partition_id", "left").join(aborts, "partition_id", "left").fillna(0)
 
 
+def sink_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the logs while columns come, go and change places, have a retyped write refused, and read it all."""
+    records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "evolving")
+    is_early, is_middle = (is_before("appended_at", instant) for instant in SCHEMA_CHANGES_AT)
+    common, late = [*RECORD, "string_value"], records.where(~is_middle)
+
+    write_audited(records.where(is_early).select(*common, "event_time"), folder, "append", job_id="1")
+    reordered = reversed([*common, "event_time", "record_key"])
+    write_audited(records.where(~is_early & is_middle).select(*reordered), folder, "append", job_id="2")
+    with suppress(SchemaConflictError):
+        retyped = late.select(*common).withColumn("row_offset", F.col("row_offset").cast("string"))
+        write_audited(retyped, folder, "append", job_id="3")
+    write_audited(late.select(*common, "record_key"), folder, "append", job_id="4")
+    stored = read_committed(spark, folder, provenance=True)
+    return stored.select(*RECORD, "event_time", "record_key", "string_value", _write_number())
+
+
+def sink_unreferenced_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: leave replaced, superseded, aborted and undecided output in a folder, and list it for retention."""
+    records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "littered")
+    writers, is_early = tasks_for(records.count(), MIN_WRITERS), is_before("appended_at", FIRST_LOAD_AT)
+
+    def write(number: int, rows: DataFrame, mode: str, sink: str = "audit") -> None:
+        write_audited(assign_writers(rows, writers, "feed_id", "row_offset"), folder, mode, job_id=str(number), sink=sink)
+
+    write(1, records.where(is_early), "append")
+    write(2, records, "overwrite", faulty_sink(spark, Fault(twin=True)))
+    for number, fault in ((3, Fault(before_commit=True)), (4, Fault(undecided=True))):
+        with planned_failure():
+            write(number, records.where(~is_early), "append", faulty_sink(spark, fault))
+
+    files = unreferenced_files(spark, folder).withColumn("name", F.substring_index("path", "/", -1))
+    # Rows are counted from the files' footers, since no receipt tells of an undecided write.
+    data = [f"{folder}/data"] if files.head() else []
+    footers = spark.read.schema("feed_id BIGINT").option("recursiveFileLookup", True).parquet(*data)
+    sizes = footers.groupBy(F.col("_metadata.file_name").alias("name")).count()
+    return (
+        files.join(sizes, "name")
+        .groupBy(_write_number(), "partition_id", "reason")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sort_array(F.collect_list("path")).alias("file_paths"),
+            F.sum("bytes").alias("file_bytes"),
+        )
+    )
+
+
+def _write_number() -> Column:
+    return F.col("job_id").cast("int").alias("write_no")
+
+
 def _spread(table: DataFrame, *columns: str) -> DataFrame:
     return assign_writers(table, tasks_for(table.count(), MIN_WRITERS), *columns)
