@@ -8,7 +8,9 @@ that any other occurrence covers is removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,15 @@ HASH = ["high", "low"]
 SPAN_COLUMNS = "id long, digest long, high long, low long, first int, last int, is_echo boolean"
 
 
-def remove_repeated_spans(documents: DataFrame, sentences: int = 3, min_words: int = 20) -> DataFrame:
+def remove_repeated_spans(
+    documents: DataFrame, sentences: int = 3, min_words: int = 20, long_words: int = 40
+) -> DataFrame:
     """Cut the repeated passages out of ``text``, and add the counts ``removed_sentences`` and ``removed_chars``.
 
     A span has ``sentences`` sentences, and more until it holds ``min_words`` words, so that stock phrases
-    do not count as passages. Spans are compared by a 128-bit hash of their words, whatever white space
-    lies between those. A passage that a document repeats itself is removed like any other.
+    do not count as passages. Where fewer sentences already hold ``long_words`` words, they are a span too.
+    Spans are compared by a 128-bit hash of their words, whatever white space lies between those. A passage
+    that a document repeats itself is removed like any other.
 
     Every row is kept, even if nothing of its text is. A text that is null or shorter than one span stays
     as it is. Repeated rows are one document and get the same result, and two texts under one id both
@@ -42,7 +47,7 @@ def remove_repeated_spans(documents: DataFrame, sentences: int = 3, min_words: i
     """
     spans = stage(
         documents.select(*key_columns(), text_or_empty().alias("text")).mapInArrow(
-            lambda batches: _hash_spans(batches, sentences, min_words), SPAN_COLUMNS
+            lambda batches: _hash_spans(batches, sentences, min_words, long_words), SPAN_COLUMNS
         )
     )
     firsts = spans.where(~F.col("is_echo"))
@@ -87,30 +92,27 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:end] for start, end in zip(edges, edges[1:])]
 
 
-def _spans(text: str, sentences: int, min_words: int) -> Iterator[tuple[bytes, int, int]]:
+def _spans(text: str, sentences: int, min_words: int, long_words: int) -> Iterator[tuple[bytes, int, int]]:
     """The hash of each span, with the numbers of its first and last sentence."""
     plain = [b" ".join(sentence.encode().split()) for sentence in split_sentences(text)]
-    sizes = [max(sentence.count(b" ") + 1, len(sentence) // BYTES_PER_WORD) for sentence in plain]
-    end = words = 0
-    for first, size in enumerate(sizes):
-        while end - first < sentences or words < min_words:
-            if end == len(sizes):
-                return
-            words += sizes[end]
-            end += 1
-        if plain[first]:
-            yield xxhash.xxh3_128_digest(b" ".join(plain[first:end])), first, end - 1
-        words -= size
-
-
-def _hash_spans(batches: Iterable[pa.RecordBatch], sentences: int, min_words: int) -> Iterator[pa.RecordBatch]:
+    sizes = (max(sentence.count(b" ") + 1, len(sentence) // BYTES_PER_WORD) for sentence in plain)
+    words_before = list(accumulate(sizes, initial=0))
+    for first in (index for index, sentence in enumerate(plain) if sentence):
+        usual = max(first + sentences, bisect_left(words_before, words_before[first] + min_words))
+        long = bisect_left(words_before, words_before[first] + long_words)
+        for end in (long, usual) if long < usual else (usual,):
+            if end <= len(plain):
+                yield xxhash.xxh3_128_digest(b" ".join(plain[first:end])), first, end - 1
+
+
+def _hash_spans(batches: Iterable[pa.RecordBatch], *span_rule: int) -> Iterator[pa.RecordBatch]:
     """One row per span. An echo repeats a span of its own document, so it needs no join."""
     for batch in batches:
         for part in slices(byte_lengths(batch["text"])):
             rows, hashes, places = batch[part], [], []
             for index, text in enumerate(rows["text"].to_pylist()):
                 seen: dict[bytes, int] = {}
-                for digest, first, last in _spans(text, sentences, min_words):
+                for digest, first, last in _spans(text, *span_rule):
                     hashes.append(digest)
                     places.append((index, first, last, seen.setdefault(digest, first) != first))
             index, first, last, is_echo = np.array(places, np.int32).reshape(-1, 4).T
