@@ -28,7 +28,7 @@ from tablefeed.llm.arrays import (
     strings_in_slices,
     unpack_integers,
 )
-from tablefeed.llm.stages import most_frequent, stage
+from tablefeed.llm.stages import most_frequent, stage, temporary_stage
 from tablefeed.llm.texts import KEY, key_columns, text_or_empty
 from tablefeed.llm.tokenizer import WordEncoder, read_tokenizer, spaced_words
 from tablefeed.plans import lookup
@@ -45,19 +45,14 @@ def encode(documents: DataFrame, tokenizer_path: str, common_words: int = COMMON
     stay, and other columns are left out. At most ``common_words`` words of up to 32 bytes are broadcast;
     the result does not depend on how many.
     """
-    words = documents.select("doc_id", *key_columns(), spaced_words(text_or_empty()).alias("words"))
-    table = word_table(documents, tokenizer_path)
-    common = most_frequent(table.where(F.octet_length("word") <= COMMON_WORD_BYTES), common_words)
-
-    # The generator keeps Spark from hashing the text again for each of its words.
-    placed = words.select(F.inline(F.array(F.struct(*KEY, "words")))).select(
-        *KEY, F.posexplode_outer("words").alias("position", "word")
-    )
-    rare = placed.join(F.broadcast(common.select("word")), "word", "left_anti")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare_ids = stage(lookup(rare, table.select("word", "ids"), ["word"]).groupBy(*KEY).agg(in_order.alias("rare_ids")))
-
-    ranked = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+    # The key travels with every rare word, so the text's hash, which only parts equal ids, is a short one.
+    identifier, _ = key_columns()
+    text = text_or_empty()
+    words = documents.select("doc_id", identifier, F.hash(text).alias("digest"), spaced_words(text).alias("words"))
+    with temporary_stage(word_table(documents, tokenizer_path)) as table:
+        common = most_frequent(table.where(F.octet_length("word") <= COMMON_WORD_BYTES), common_words)
+        ranked = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+        rare_ids = _rare_ids(words, table, common)
     context = documents.sparkSession.sparkContext
     shared_words, shared_ids = context.broadcast(ranked["word"]), context.broadcast(ranked["ids"])
 
@@ -82,7 +77,7 @@ def encode(documents: DataFrame, tokenizer_path: str, common_words: int = COMMON
 
 
 def word_table(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The stored table of all distinct words, each with its count and ids."""
+    """All distinct words, each with its count and ids."""
     definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     @F.arrow_udf("array<int>")
@@ -90,7 +85,7 @@ def word_table(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         return map(WordEncoder(definition.value).encode, strings_in_slices(batches))
 
     words = documents.select(F.explode(spaced_words(text_or_empty())).alias("word"))
-    return stage(words.groupBy("word").count().withColumn("ids", encode_words("word")))
+    return words.groupBy("word").count().withColumn("ids", encode_words("word"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -137,6 +132,19 @@ def ids_digest(ids: Column) -> Column:
     return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)
 
 
+def _rare_ids(words: DataFrame, table: DataFrame, common: DataFrame) -> DataFrame:
+    """Each document's list of the ids of its words that are not ``common``, in order of position."""
+    # The generator keeps Spark from hashing the text again for each of its words.
+    placed = words.select(F.inline(F.array(F.struct(*KEY, "words")))).select(
+        *KEY, F.posexplode_outer("words").alias("position", "word")
+    )
+    rare = placed.join(F.broadcast(common.select("word")), "word", "left_anti")
+    # Storing the join frees its two shuffles before the next one is written.
+    with temporary_stage(rare.join(table, "word").select(*KEY, "position", "ids")) as found:
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+        return stage(found.groupBy(*KEY).agg(in_order.alias("rare_ids")))
+
+
 def _gather(packed: pa.Array, common_ids: pa.Array, rare_ids: pa.Array) -> pa.Array:
     """Put the ids of all words in place. The nth word without a rank is the nth rare one."""
     texts = [unpack_integers(numbers) for numbers in packed.to_pylist()]

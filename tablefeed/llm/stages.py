@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.plans import materialize
-from tablefeed.session import default_settings
+from tablefeed.plans.stages import write_working_table
+from tablefeed.session import default_settings, hadoop_path, new_folder
 
 SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -20,6 +24,20 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def temporary_stage(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, but the new table is removed after the block, which must store whatever it derives."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "temporary-stage")
+    with default_settings(spark, SETTINGS):
+        write_working_table(rows, folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
 def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows with the highest ``count``, found without a sort and so safe to broadcast.
 
