@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 
 # A value must lie within the eight bytes that start at its first bit.
@@ -42,6 +40,7 @@ class EliasFano:
 
     def __init__(self, low: np.ndarray, high: np.ndarray):
         self._low, self._high = FixedWidth(low), high
+        self._ones, self._zeros = _Selector(high), _Selector(~high)
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -74,14 +73,6 @@ class EliasFano:
             searching = searching[lower < upper]
         return first, (first < end) & (self._low[first] == low)
 
-    @cached_property
-    def _ones(self) -> _Selector:
-        return _Selector(self._high)
-
-    @cached_property
-    def _zeros(self) -> _Selector:
-        return _Selector(~self._high)
-
 
 class _Selector:
     """Finds the nth set bit, through the running count of each byte."""

@@ -83,11 +83,11 @@ def fit(
     spark, texts = documents.sparkSession, documents.select(text_or_empty().alias("text"))
     folder = qualify(spark, folder) if folder else new_folder(spark, "language-model")
     common, tokens, kinds = _vocabulary(texts)
-    shards, shared = max(1, -(-tokens // shard_tokens)), spark.sparkContext.broadcast(common)
+    shards = max(1, -(-tokens // shard_tokens))
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_blocks(batches):
-            block = Block.of(rows["text"], shared.value)
+            block = Block.of(rows["text"], common)
             for length in range(1, order + 1):
                 grams, index = block.grams(length)
                 yield _messages(0, [*grams, np.bincount(index)], length, shards)
@@ -118,11 +118,10 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     known if training had it. A null or empty text is the end token alone, repeated rows all stay, and
     other columns are left out.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_blocks(batches):
-            block = Block.of(rows["text"], shared.value.common)
+            block = Block.of(rows["text"], model.common)
             doc_ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])
             yield pa.record_batch({"doc_ids": doc_ids, "size": [len(block.tokens)], "content": [block.pack()]})
 
@@ -130,13 +129,13 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for number, content in zip(batch["block"], batch["content"]):
                 block = Block.unpack(content.as_py())
-                for length in range(1, shared.value.order + 1):
-                    yield _messages(number.as_py(), block.grams(length)[0], length, shared.value.shards)
+                for length in range(1, model.order + 1):
+                    yield _messages(number.as_py(), block.grams(length)[0], length, model.shards)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         questions = (question for batch in batches for question in batch.to_pylist())
         for (length, shard), asked in groupby(questions, lambda question: (question["length"], question["shard"])):
-            trie = NgramTrie.load(Folder(shared.value.folder).map(_file_name(length, shard)))
+            trie = NgramTrie.load(Folder(model.folder).map(_file_name(length, shard)))
             replies = [
                 question | {"parts": list(map(pack_integers, trie.find(unpack_grams(question["parts"]))))}
                 for question in asked
@@ -145,7 +144,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def add_up(blocks: pa.Table, replies: pa.Table) -> pa.Table:
         found = {(reply["length"], reply["shard"]): reply["parts"] for reply in replies.to_pylist()}
-        scores = _score_block(Block.unpack(blocks["content"][0].as_py()), found, shared.value)
+        scores = _score_block(Block.unpack(blocks["content"][0].as_py()), found, model)
         return pa.table({"doc_id": blocks["doc_ids"][0].values, **scores})
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
