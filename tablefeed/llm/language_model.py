@@ -45,7 +45,7 @@ SHARD_TOKENS = 2**20
 # Probabilities are stored as whole 64ths of a bit, which is within 0.55%. Code 0 means absent.
 STEPS_PER_BIT = 64
 SHARD = ["length", "shard"]
-MESSAGE = pa.schema([("block", pa.int64()), ("length", pa.int32()), ("shard", pa.int32()), ("parts", pa.list_(pa.binary()))])
+MESSAGE = pa.schema({"block": pa.int64(), "length": pa.int32(), "shard": pa.int32(), "parts": pa.list_(pa.binary())})
 MESSAGE_COLUMNS = "block long, length int, shard int, parts array<binary>"
 
 
@@ -76,7 +76,7 @@ def fit(
     """Count all n-grams of up to ``order`` tokens in ``text``, and write their tries to a shared folder.
 
     A null or empty text is the end token alone, and repeated rows count each time. With no rows at all,
-    every token has probability 1. A shard is written by each ``shard_tokens`` tokens and each length.
+    every token has probability 1. Each length gets one shard per ``shard_tokens`` training tokens.
     """
     if order < 1 or not 0 < discount < 1:
         raise ValueError(f"Expected an order from 1 and a discount between 0 and 1, got {order} and {discount}")
@@ -222,7 +222,7 @@ def _build_trie(
     return NgramTrie.of(grams, weights, _quantize(masses)), [column[hot >= 0] for column in (hot, totals, kinds)]
 
 
-def _score_block(block: Block, found: dict[tuple[int, int], list[bytes]], model: LanguageModel) -> dict[str, np.ndarray]:
+def _score_block(block: Block, found: dict[tuple, list[bytes]], model: LanguageModel) -> dict[str, np.ndarray]:
     """Deal the block's n-grams out again to match them with the shards' replies, and sum each text."""
     for length in range(1, model.order + 1):
         grams, index = block.grams(length)

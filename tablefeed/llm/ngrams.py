@@ -79,8 +79,8 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is_word = byte_lengths(words) > 0
     coded = words.filter(is_word).dictionary_encode()
     distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return (hashes >> np.uint64(2)).astype(np.int64) + RARE, coded.indices.to_numpy(), offsets_of(is_word)[list_offsets(split)]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)) >> np.uint64(2)
+    return hashes.astype(np.int64) + RARE, coded.indices.to_numpy(), offsets_of(is_word)[list_offsets(split)]
 
 
 def distinct_rows(columns: Sequence[np.ndarray], base: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -95,7 +95,7 @@ def distinct_rows(columns: Sequence[np.ndarray], base: int) -> tuple[list[np.nda
 
 def hot_context(grams: Sequence[np.ndarray]) -> np.ndarray:
     """A number below ``HOT_CONTEXTS`` for each n-gram whose context has only the very commonest words, else -1."""
-    base = round(HOT_CONTEXTS ** (1 / max(len(grams) - 1, 1)) - 0.499)
+    base = int(HOT_CONTEXTS ** (1 / max(len(grams) - 1, 1)))
     number, is_hot = np.zeros(len(grams[0]), np.int64), np.ones(len(grams[0]), bool)
     for keys in grams[:-1]:
         number = number * base + np.minimum(keys, base)

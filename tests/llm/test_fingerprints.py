@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import permutations
 
 import pytest
 import xxhash
@@ -20,7 +21,8 @@ def simhash(text: str | None, size: int, weigh=lambda term: 1) -> int:
     found = words(text)
     terms = [" ".join(found[start : start + size]).encode() for start in range(max(len(found) - size + 1, bool(found)))]
     hashes = [(xxhash.xxh64_intdigest(term, 42), weigh(term)) for term in terms]
-    return sum((sum(weight if value >> bit & 1 else -weight for value, weight in hashes) > 0) << bit for bit in range(64))
+    votes = [sum(weight if value >> bit & 1 else -weight for value, weight in hashes) for bit in range(64)]
+    return sum(1 << bit for bit, total in enumerate(votes) if total > 0)
 
 
 def classes(values, links) -> dict[int, int]:
@@ -33,7 +35,7 @@ def classes(values, links) -> dict[int, int]:
 
 
 def within(values, radius: int) -> list[tuple[int, int]]:
-    return [(left, right) for left in values for right in values if 0 < ((left ^ right) & UNSIGNED).bit_count() <= radius]
+    return [(one, other) for one, other in permutations(values, 2) if ((one ^ other) & UNSIGNED).bit_count() <= radius]
 
 
 def clouds(seed: int) -> list[int]:
@@ -64,8 +66,8 @@ def test_fingerprints_and_their_search_run_no_python(spark, capsys):
 
 def test_likeness_tells_an_edit_from_another_text(spark):
     rows = [(1, prose(1, 40)), (2, f"{prose(1, 36)} {prose(2, 4)}"), (3, prose(3, 40))]
-    one, edited, other = [F.lit(row[1]) for row in sorted(fingerprints.fingerprint_texts(documents(spark, rows)).collect())]
-    same, near, far = spark.range(1).select(*[fingerprints.likeness(one, each) for each in (one, edited, other)]).first()
+    prints = [F.lit(value) for _, value in sorted(fingerprints.fingerprint_texts(documents(spark, rows)).collect())]
+    same, near, far = spark.range(1).select(*[fingerprints.likeness(prints[0], each) for each in prints]).first()
     assert same == 1 and near > 0.75 and far < 0.7
 
 
@@ -73,7 +75,8 @@ def test_likeness_tells_an_edit_from_another_text(spark):
 def test_block_tables_find_every_neighbour_once(spark, radius, blocks):
     values = clouds(radius)
     found = fingerprints.neighbours(as_table(spark, [*values, *values[:9], None]), radius, blocks, chunk_size=8)
-    assert sorted((value, other) for value, others in found.collect() for other in others) == sorted(within(values, radius))
+    pairs = [(value, other) for value, others in found.collect() for other in others]
+    assert sorted(pairs) == sorted(within(values, radius))
 
 
 @pytest.mark.parametrize("radius", range(5))

@@ -20,7 +20,7 @@ class PlainModel:
 
     def __init__(self, texts, order: int, discount: float):
         self.order, self.discount = order, discount
-        self.counts = Counter(gram[-size:] for text in texts for gram in self.grams(text) for size in range(1, order + 1))
+        self.counts = Counter(gram[skip:] for text in texts for gram in self.grams(text) for skip in range(order))
         self.kinds, self.totals = Counter(gram[:-1] for gram in self.counts), Counter()
         for gram, count in self.counts.items():
             self.totals[gram[:-1]] += count

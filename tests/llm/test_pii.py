@@ -82,7 +82,7 @@ def test_job_equals_the_patterns(spark):
     for row in rows:
         spans = by_patterns(texts[row.doc_id])
         written = [":".join(map(str, span)) for span in spans]
-        assert [row[f"n_{kind}"] for kind in CORE_KINDS] == [sum(span[0] == kind for span in spans) for kind in CORE_KINDS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in CORE_KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert set(written) <= set(row.spans.split(","))
 

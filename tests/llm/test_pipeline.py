@@ -42,7 +42,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert column(STAGES["packing"](spark, docs, ""), "doc_id") == sorted(texts)
 
 
-@pytest.mark.parametrize("name, kept", [("near_dedup", 10), ("substring_dedup", 13), ("pii", 13), ("language_id", None)])
+@pytest.mark.parametrize(
+    "name, kept", [("near_dedup", 10), ("substring_dedup", 13), ("pii", 13), ("language_id", None)]
+)
 def test_stage_on_odd_rows(spark, name, kept):
     docs = with_metadata(documents(spark, ODD_ROWS))
     rows = bag(STAGES[name](spark, docs, ""))

@@ -48,7 +48,8 @@ def test_colliding_prefixes_are_confirmed_by_the_full_digest(spark, configure):
     draw = random.Random(0)
 
     def place() -> tuple[str, str]:
-        return ".".join(draw.choices("abcd", k=draw.randint(1, 4))), "/" + "".join(draw.choices("xy/", k=draw.randint(0, 4)))
+        labels, steps = draw.choices("abcd", k=draw.randint(1, 4)), draw.choices("xy/", k=draw.randint(0, 4))
+        return ".".join(labels), "/" + "".join(steps)
 
     def verdict(host: str, path: str) -> tuple:
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
@@ -66,7 +67,8 @@ def test_clashing_columns_null_rules_and_empty_tables(spark):
     pages = spark.createDataFrame([("http://a.org/",)], "url string").withColumns(extras)
     unusable = spark.createDataFrame([("org", "/", None), (None, "/", "block"), ("org", None, "block")], RULES)
     row = with_url_verdict(pages, unusable).first()
-    assert (row.row, row.suffix, row.winner, row.host, row.rule, row.verdict) == (*["extra"] * 3, "a.org", None, "allow")
+    assert row.row == row.suffix == row.winner == "extra"
+    assert (row.host, row.rule, row.verdict) == ("a.org", None, "allow")
     assert judge(spark, [], jobs.URL_RULES).collect() == []
     with pytest.raises(ValueError, match="at most"):
         judge(spark, [], [("org", "/" * 9000, "block")])
