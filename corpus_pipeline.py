@@ -7,6 +7,8 @@ lost executor costs part of one stage at most. All stages but the last return th
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tablefeed.llm import language, near_duplicates, packing, pii, substrings
 from tablefeed.llm.jobs import END_ID, SEQUENCE_LENGTH, WORD_TOKENIZER
 from tablefeed.llm.stages import stage
 from tablefeed.llm.tokenizer import tokenizer_file
+from tablefeed.session import build_session
 from tablefeed.tables import load
 
 
@@ -90,3 +93,15 @@ def _recount(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, redact and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    chosen = parser.parse_args()
+    run(build_session(), chosen.data_dir).write.option("compression", "zstd").parquet(chosen.output)
+
+
+if __name__ == "__main__":
+    main()
