@@ -33,7 +33,8 @@ def audit_delivery(jobs: DataFrame, log: DataFrame, staged: DataFrame, records:
     delivered = materialize(_positions(delivered_rows(jobs, log, staged), F.col("string_value")))
     # Only the records near a delivered one carry their payload into a shuffle by record.
     word = word_of("row_offset").alias("word")
-    near = lookup(records.select("*", word), delivered.select(*PARTITION, word).distinct(), [*PARTITION, "word"], "left_semi")
+    words = delivered.select(*PARTITION, word).distinct()
+    near = lookup(records.select("*", word), words, words.columns, "left_semi")
     original = F.col("string_value")
     spans = materialize(
         lookup(delivered, distinct_records(near, "string_value"), RECORD, "left")

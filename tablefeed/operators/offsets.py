@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.functions.bitmaps import bit_of, bits_below, count_after, each_position, highest_bit, word_of, word_start
 from tablefeed.functions.times import day_number
-from tablefeed.plans import expand, join_ranges, lookup, materialize, with_preceding
+from tablefeed.plans import expand, join_ranges, lookup, with_preceding
 from tablefeed.sources.options import DEFAULTS
 from tablefeed.tables import PARTITION, RECORD
 

@@ -147,7 +147,8 @@ def sink_unreferenced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     writers, is_early = tasks_for(records.count(), MIN_WRITERS), is_before("appended_at", FIRST_LOAD_AT)
 
     def write(number: int, rows: DataFrame, mode: str, sink: str = "audit") -> None:
-        write_audited(assign_writers(rows, writers, "feed_id", "row_offset"), folder, mode, job_id=str(number), sink=sink)
+        dealt = assign_writers(rows, writers, "feed_id", "row_offset")
+        write_audited(dealt, folder, mode, job_id=str(number), sink=sink)
 
     write(1, records.where(is_early), "append")
     write(2, records, "overwrite", faulty_sink(spark, Fault(twin=True)))

@@ -149,7 +149,8 @@ def unreferenced_files(spark: SparkSession, path: str) -> DataFrame:
         .otherwise("undecided")
     )
     unused = files.join(named, "file", "left").where(~F.col("is_live").eqNullSafe(True))
-    return lookup(unused, epochs, EPOCH, "left").select("path", reason.alias("reason"), "bytes", "modified_at", *ATTEMPT)
+    explained = lookup(unused, epochs, EPOCH, "left")
+    return explained.select("path", reason.alias("reason"), "bytes", "modified_at", *ATTEMPT)
 
 
 def quoted(name: str) -> Column:

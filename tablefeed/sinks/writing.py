@@ -97,7 +97,8 @@ def write_stream_text_lines(
 ) -> StreamingQuery:
     """Start appending ``stream`` as tagged text lines, committing each epoch exactly once."""
     options = {"path": qualify(stream.sparkSession, path), "printedSchema": stream.schema.json()}
-    return _start(stream.sparkSession, _printed(stream).writeStream.format(sink).options(**options), checkpoint, trigger)
+    writer = _printed(stream).writeStream.format(sink).options(**options)
+    return _start(stream.sparkSession, writer, checkpoint, trigger)
 
 
 def assign_writers(rows: DataFrame, writers: int, *columns: Column | str) -> DataFrame:

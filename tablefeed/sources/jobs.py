@@ -166,10 +166,10 @@ def continuous_trigger_once(spark: SparkSession, data_dir: str) -> DataFrame:
     position, paths = _busiest_feed(spark, data_dir), _paths(spark)
     if not position:
         return spark.createDataFrame([], "source_partition INT, row_offset BIGINT, string_value STRING, run_no INT")
-    stream, ledger = paced_rows(spark, **position, end=position["start"] + 10, withOffsets=True), open_ledger(spark, paths[0])
+    stream = paced_rows(spark, **position, end=position["start"] + 10, withOffsets=True)
     for run_no in itertools.count(1):
         write_stream_audited(stream.withColumn("run_no", F.lit(run_no)), *paths, once=True).awaitTermination()
-        if ledger.next_id() < run_no:
+        if open_ledger(spark, paths[0]).next_id() < run_no:
             return read_committed(spark, paths[0]).select(*POSITION, "string_value", "run_no")
 
 

@@ -65,7 +65,7 @@ def stream_sink_epoch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sink_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill: stream the logs out as tagged text lines, fail a writer, restart, and give the lines with its abort line."""
+    """Drill: stream the logs out as tagged text lines, fail a writer, restart, and add its abort line."""
     replay = replay_table(spark, data_dir, "feed_records", *RECORD, "record_key", "string_value")
     writers, folder = tasks_for(load(spark, data_dir, "feed_records").count(), MIN_WRITERS), new_folder(spark, "lines")
     stream = assign_writers(replay.stream, writers, "feed_id", "row_offset")

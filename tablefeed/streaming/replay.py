@@ -49,7 +49,8 @@ class Replay:
     def in_order_of(cls, table: DataFrame, column: str, slices: int = MIN_SLICES) -> Replay:
         """A replay whose slices are consecutive ranges of the integer ``column``."""
         low, high = table.agg(F.min(column), F.max(column)).fillna(0).first()
-        return cls.sliced_by(table, quotient(F.col(column).cast("decimal(20)") - low, F.lit((high - low) // slices + 1)))
+        width = (high - low) // slices + 1
+        return cls.sliced_by(table, quotient(F.col(column).cast("decimal(20)") - low, F.lit(width)))
 
     @classmethod
     def dealt(cls, table: DataFrame, slices: int) -> Replay:
@@ -83,7 +84,9 @@ class Replay:
         return True
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str, epoch_bytes: int = EPOCH_BYTES) -> Replay:
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, *columns: str, epoch_bytes: int = EPOCH_BYTES
+) -> Replay:
     """Replay a table, or only ``columns`` of it, in several epochs of at most about ``epoch_bytes`` on disk.
 
     An epoch is a group of the table's own files. Where those are too large for that, or hold part of their

@@ -143,7 +143,12 @@ def test_the_decision_of_a_writer_that_died_after_its_claim_is_published_by_the_
 
 @pytest.mark.parametrize(
     "path, resolved",
-    [("/x", "hdfs://name:8020/x"), ("x/y", "hdfs://name:8020/user/me/x/y"), ("file:/x", "file:/x"), ("s3a://b/x", "s3a://b/x")],
+    [
+        ("/x", "hdfs://name:8020/x"),
+        ("x/y", "hdfs://name:8020/user/me/x/y"),
+        ("file:/x", "file:/x"),
+        ("s3a://b/x", "s3a://b/x"),
+    ],
 )
 def test_a_path_without_a_scheme_lies_on_the_default_file_system(path, resolved):
     assert resolve(path, "hdfs://name:8020/user/me") == resolved

@@ -12,7 +12,6 @@ import pytest
 from tablefeed import read_committed
 from tablefeed.operators import checkpoints, delivery, jobs
 from tablefeed.plans import stages
-from tablefeed.tables import SCHEMAS
 from tests.support import at, bag, table
 
 MINUTE_US = 60_000_000
@@ -55,7 +54,8 @@ def run(spark):
 
 def test_reader_lag(run):
     marks = [(7, 1, 1, 9, at(0)), (7, 1, 1, 1, at(1)), (7, 1, 1, 2, at(1)), (8, 1, 1, 70, at(0)), (8, 1, 1, 70, at(0))]
-    log = [record(2), record(5), record(5), record(69), record(3, partition=2), record(4, partition=2), record(1, feed=2)]
+    log = [record(2), record(5), record(5), record(69)]
+    log += [record(3, partition=2), record(4, partition=2), record(1, feed=2)]
     assert run(jobs.reader_lag, saved_marks=marks, feeds=[(1, None, 2, 3, None)], feed_records=log) == {
         (7, 1, 1, 2, 69, 67, 2, local(5)): 1,
         (7, 1, 2, 3, 4, 1, 1, local(4)): 1,
@@ -83,14 +83,16 @@ def test_delivery_repair(spark, folder):
     tables = [table(spark, name, rows) for name, rows in DELIVERY.items()]
     delivery.repair_delivery(*tables, folder, f"{folder}-quarantine")
     kinds = [(1, "kept"), (0, "restored"), (2, "deduplicated"), (1, "corrected"), (1, "corrected"), (0, "restored")]
-    assert bag(read_committed(spark, folder)) == {("a", 1, at, None, "v", *kind): 1 for at, kind in enumerate(kinds, 2)}
+    assert bag(read_committed(spark, folder)) == {("a", 1, n, None, "v", *kind): 1 for n, kind in enumerate(kinds, 2)}
     assert bag(read_committed(spark, f"{folder}-quarantine")) == {(*staged("a", 8), 1): 1}
 
 
 def test_target_current_rows(run):
-    writers = [job("old"), job("new", "Overwrite"), job("skip", "ignore"), job("late"), job("up", "update"), job("more", kind="microbatch")]
+    writers = [job("old"), job("new", "Overwrite"), job("skip", "ignore"), job("late")]
+    writers += [job("up", "update"), job("more", kind="microbatch")]
     rows = [staged(name, 1, key="k") for name in ("old", "skip", "late", "more")]
-    rows += [staged("new", 1, key="k"), staged("new", 2, key="K"), staged("new", 3), staged("up", 4, key="k"), staged("up", 5)]
+    rows += [staged("new", 1, key="k"), staged("new", 2, key="K"), staged("new", 3)]
+    rows += [staged("up", 4, key="k"), staged("up", 5)]
     log = [decision(number, writer[0]) for number, writer in enumerate(writers)]
     assert run(jobs.target_current_rows, write_jobs=writers, commit_log=log, staged_rows=rows) == Counter(
         ("/t", commit_id, 1, offset, key, "v")
@@ -113,8 +115,8 @@ def test_target_schema_drift(run):
 
 
 def test_overlapping_writers(run):
-    spans = {"b": (0, 10), "a": (0, 4), "touching": (10, 20), "inside": (12, 13), "instant": (2, 2), "elsewhere": (0, 20)}
-    writers = [job(name, path="/T" if name == "elsewhere" else "/t", minute=start) for name, (start, _) in spans.items()]
+    spans = {"b": (0, 10), "a": (0, 4), "touching": (10, 20), "inside": (12, 13), "instant": (2, 2), "far": (0, 20)}
+    writers = [job(name, path="/T" if name == "far" else "/t", minute=start) for name, (start, _) in spans.items()]
     log = [decision(0, name, verdict="aborted", minute=end) for name, (_, end) in spans.items()]
     assert run(jobs.overlapping_writers, write_jobs=[*writers, job("idle")], commit_log=log) == {
         ("a", "b", "/t", local(0), local(4)): 1,
@@ -133,9 +135,11 @@ def test_abort_streaks(run):
 
 def test_epoch_throughput(run):
     receipts = [(0, 0, 30), (0, 1, 90), (1, 0, 30), (2, 0, None), (None, 0, 7), None]
-    log = [(1, "a", 0, "committed", at(1), 3, receipts), decision(2, "a", minute=9), decision(3, "a", 1), decision(4, "b", attempts=())]
+    log = [(1, "a", 0, "committed", at(1), 3, receipts)]
+    log += [decision(2, "a", minute=9), decision(3, "a", 1), decision(4, "b", attempts=())]
     entries = [("a", 0, at(0), None, True), ("a", 0, at(0), None, True), ("b", 0, at(0), "{", False)]
-    assert run(jobs.epoch_throughput, commit_log=log, checkpoint_log=entries, write_jobs=[job("a", trigger_ms=60_000)]) == {
+    writers = [job("a", trigger_ms=60_000)]
+    assert run(jobs.epoch_throughput, commit_log=log, checkpoint_log=entries, write_jobs=writers) == {
         ("a", 0, 120, 90, MINUTE_US, 2.0, False): 1,
         ("b", 0, 0, 0, 0, None, None): 1,
     }
@@ -155,7 +159,8 @@ def test_replayed_epoch_check(run):
 
 def test_label_decode(run):
     # Made up for the test; the last three lines are damaged on purpose.
-    tails = ["5 of 5", '3 in range of ({"rowNum":3} through {"rowNum":6}]', "-1 in range of -2 and 0", "1 OF 5", "1234567890 of 5"]
+    tails = ["5 of 5", '3 in range of ({"rowNum":3} through {"rowNum":6}]', "-1 in range of -2 and 0"]
+    tails += ["1 OF 5", "1234567890 of 5"]
     texts = [f"JobId: j-1 | Partition: 0, AttemptNumber: 0 | *** [Partition: 2 || Row {tail}] ***" for tail in tails]
     lines = [(1, number, text) for number, text in enumerate([*texts, f"{texts[0]} "])]
     assert run(jobs.label_decode, console_lines=lines * 2) == {
@@ -187,8 +192,8 @@ def test_other_fields_never_hide_a_checkpointed_offset(run, function, expected):
 
 
 def test_a_checkpoint_audit_shows_rewinds_and_the_range_to_replay(spark):
-    entries = [(0, '{"rowNum":5}', True), (1, '{"partitionOffsets":[{"partition":2,"offset":3}]}', True), (2, '{"rowNum":4}', False)]
-    log = table(spark, "checkpoint_log", [("a", epoch, at(0), text, done) for epoch, text, done in entries])
+    texts = ['{"rowNum":5}', '{"partitionOffsets":[{"partition":2,"offset":3}]}', '{"rowNum":4}']
+    log = table(spark, "checkpoint_log", [("a", epoch, at(0), text, epoch < 2) for epoch, text in enumerate(texts)])
     assert sorted(bag(checkpoints.audit_checkpoint(log, 2).drop("job_id")), key=lambda row: row[:2]) == [
         (0, 1, 5, True, False, 1, 0, 4),
         (0, 2, 5, True, False, 1, 3, 4),
@@ -199,7 +204,9 @@ def test_a_checkpoint_audit_shows_rewinds_and_the_range_to_replay(spark):
     ]
 
 
-@pytest.mark.parametrize("function", [jobs.offset_range_read, jobs.read_since_marks, jobs.read_since_checkpoint, jobs.epoch_replay])
+@pytest.mark.parametrize(
+    "function", [jobs.offset_range_read, jobs.read_since_marks, jobs.read_since_checkpoint, jobs.epoch_replay]
+)
 def test_incremental_reads_push_their_bounds_into_at_most_two_scans(spark, configure, folder, capsys, function):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     rows = {
@@ -210,7 +217,7 @@ def test_incremental_reads_push_their_bounds_into_at_most_two_scans(spark, confi
         "write_jobs": [job("a", kind="microbatch")],
         "checkpoint_log": [("a", 0, at(0), '{"rowNum":59}', False)],
     }
-    for name in rows.keys() & SCHEMAS:
+    for name in rows:
         table(spark, name, rows[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     write = stages.write_working_table
     with mock.patch.object(stages, "write_working_table", lambda rows, path: (rows.explain(), write(rows, path))):
