@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.functions.times import HOUR_US, micros_between, period_start
-from tablefeed.tables import RECORD, payload_totals
+from tablefeed.tables import payload_totals
 
 KEY = ["feed_id", "record_key"]
 FEED_HOUR = ["feed_id", "hour_start"]
@@ -21,15 +17,6 @@ def is_late() -> Column:
     return micros_between("event_time", "appended_at") > HOUR_US
 
 
-def drop_redeliveries(records: DataFrame) -> DataFrame:
-    """Pass each record the first time it is seen. The state holds positions only, no payloads.
-
-    Stateful deduplication does not combine rows before its shuffle, so each Arrow batch is thinned
-    first. A storm of copies of one record then does not all land on one task.
-    """
-    return records.mapInArrow(_first_copies, records.schema).dropDuplicates(RECORD)
-
-
 def latest_per_key(records: DataFrame) -> DataFrame:
     """The newest record of each feed and non-null key, for update mode. Ties go to the higher position."""
     newest = F.max(F.struct("appended_at", "source_partition", "row_offset", "string_value"))
@@ -48,10 +35,3 @@ def hourly_volume(records: DataFrame) -> DataFrame:
         .groupBy("feed_id", period_start("event_time", HOUR_US).alias("hour_start"))
         .agg(*payload_totals(), F.count_if(is_late()).alias("late_rows"))
     )
-
-
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        positions = pa.table(batch.select(RECORD)).append_column("index", pa.array(np.arange(batch.num_rows)))
-        firsts = positions.group_by(RECORD, use_threads=False).aggregate([("index", "min")])["index_min"]
-        yield batch if len(firsts) == batch.num_rows else batch.take(firsts.combine_chunks())

@@ -6,7 +6,7 @@ The streaming operators behind them take any streaming DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +39,16 @@ def stream_sink_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table_to_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs into the sink with a restart on the way, and read the rows back with their provenance."""
-    replay = replay_table(spark, data_dir, "feed_records")
-    return read_committed(spark, _append_with_restart(replay, replay.stream), provenance=True)
+    replay, folder = replay_table(spark, data_dir, "feed_records"), new_folder(spark, "restarted")
+    _play_with_restart(replay, lambda: write_stream_audited(replay.stream, f"{folder}/table", f"{folder}/checkpoint"))
+    return read_committed(spark, f"{folder}/table", provenance=True)
 
 
 def stream_dedup_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs into the sink with a restart on the way, dropping every redelivered record."""
-    replay = replay_table(spark, data_dir, "feed_records")
-    return read_committed(spark, _append_with_restart(replay, aggregates.drop_redeliveries(replay.stream)))
+    replay, folder = replay_table(spark, data_dir, "feed_records"), new_folder(spark, "deduplicated")
+    _play_with_restart(replay, lambda: routing.start_deduplication(replay.stream, folder))
+    return read_committed(spark, f"{folder}/table")
 
 
 def stream_sink_epoch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,13 +187,10 @@ def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(both).groupBy("sink_name", "feed_id").agg(*payload_totals())
 
 
-def _append_with_restart(replay: Replay, stream: DataFrame) -> str:
-    """Stop when only the first slice has arrived, and append the rest in a new run that has only the checkpoint."""
-    folder = new_folder(stream.sparkSession, "restarted")
-    paths = f"{folder}/table", f"{folder}/checkpoint"
-    play([replay], [write_stream_audited(stream, *paths)], slices=1)
-    play([replay], [write_stream_audited(stream, *paths)])
-    return paths[0]
+def _play_with_restart(replay: Replay, start: Callable[[], StreamingQuery]) -> None:
+    """Stop when only the first slice has arrived, and play the rest to a new run that has only the checkpoint."""
+    play([replay], [start()], slices=1)
+    play([replay], [start()])
 
 
 def _upsert(replay: Replay, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablefeed.functions.bitmaps import bit_of, word_of
 from tablefeed.operators.commits import effective_commits, is_commit, rows_of
 from tablefeed.operators.feeds import not_yet_stored
 from tablefeed.operators.marks import read_after
-from tablefeed.operators.offsets import last_offsets
+from tablefeed.operators.offsets import last_offsets, offset_words
 from tablefeed.plans import lookup, materialize, narrowed
 from tablefeed.sinks.ledger import COMPACT, REPLACING_MODES, Entry
-from tablefeed.sinks.reading import DECISIONS, open_ledger, read_commits, read_committed, read_epoch
-from tablefeed.sinks.writing import for_each_epoch, write_audited, write_epoch
+from tablefeed.sinks.reading import DECISIONS, open_ledger, read_commits, read_committed, read_epoch, read_groups
+from tablefeed.sinks.writing import for_each_epoch, upsert_epoch, write_audited, write_epoch
 from tablefeed.streaming.aggregates import is_late
 from tablefeed.tables import EPOCH, PARTITION, payload_totals
 
@@ -23,6 +24,29 @@ BACKFILL_JOB = "backfill"
 DECISIONS_PER_EPOCH = 1000
 
 
+def start_deduplication(records: DataFrame, folder: str, **trigger) -> StreamingQuery:
+    """Append each record to ``<folder>/table`` the first time it is seen, however late its copies come.
+
+    What has been seen is kept in ``<folder>/seen`` as one bitmap for 64 offsets, and an epoch reads and
+    rewrites only the bitmaps that it touches. They are committed after the rows, so a replay of an epoch
+    that stopped between the two commits completes it.
+    """
+    spark, seen, word = records.sparkSession, f"{folder}/seen", [*PARTITION, "word"]
+
+    def append(rows: DataFrame, job_id: str, epoch_id: int) -> None:
+        words = materialize(offset_words(rows))
+        placed = rows.withColumn("word", word_of("row_offset"))
+        if open_ledger(spark, seen).has_commits():
+            known = materialize(read_groups(spark, seen, words.select(*word)))
+            is_known = F.col("bits").bitwiseAND(bit_of(F.col("row_offset"))) != 0
+            placed = lookup(placed, known, word, "left").where(~is_known.eqNullSafe(True))
+            words = words.unionByName(known).groupBy(*word).agg(F.bit_or("bits").alias("bits"))
+        write_epoch(placed.select(*rows.columns).distinct(), f"{folder}/table", job_id, epoch_id)
+        upsert_epoch(words, seen, word, job_id, epoch_id)
+
+    return for_each_epoch(records, f"{folder}/checkpoint", append, **trigger)
+
+
 def start_late_split(
     records: DataFrame, main_path: str, late_path: str, checkpoint: str, late_sink: str = "audit", **trigger
 ) -> StreamingQuery:

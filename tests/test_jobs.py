@@ -8,13 +8,12 @@ from unittest import mock
 
 import pytest
 
-from tablefeed import read_committed, read_receipts, write_stream_audited
 from tablefeed.__main__ import main
 from tablefeed.catalog import PACKAGES, all_jobs
 from tablefeed.plans.stages import write_working_table
 from tablefeed.statements import statement
 from tablefeed.streaming import jobs as streaming_jobs
-from tablefeed.streaming.replay import Replay
+from tablefeed.streaming.replay import Replay, play
 from tablefeed.tables import load
 from tests.odd_tables import OddTables
 from tests.support import assert_matches, data_dir
@@ -81,17 +80,17 @@ def test_stream_over_a_table_of_many_files_makes_no_copy(check, many_files_dir,
 
 @pytest.mark.parametrize("name", ["stream_table_to_sink", "stream_dedup_offsets"])
 def test_both_runs_over_a_table_of_many_files_commit_rows(spark, check, many_files_dir, name):
-    stored_at_start = []
+    runs = []
 
-    def start(stream, path, checkpoint):
-        stored_at_start.append((path, read_receipts(spark, path).groupBy().sum("row_count").first()[0] or 0))
-        return write_stream_audited(stream, path, checkpoint)
+    def play_and_count(replays, queries, slices=None):
+        play(replays, queries, slices)
+        runs.append({progress.batchId for progress in queries[0].recentProgress if progress.numInputRows})
 
     with mock.patch.object(Replay, "_of_copy", side_effect=AssertionError):
-        with mock.patch.object(streaming_jobs, "write_stream_audited", start):
+        with mock.patch.object(streaming_jobs, "play", play_and_count):
             check(name, many_files_dir)
-    (path, before_first), (_, before_second) = stored_at_start
-    assert 0 == before_first < before_second < read_committed(spark, path).count()
+    first, second = runs
+    assert first == {0} and len(second) >= 2 and min(second) == 1
 
 
 def test_two_writes_have_two_job_ids(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -40,13 +41,23 @@ def test_a_table_is_replayed_in_place_in_epochs_of_bounded_size(spark, folder):
 
 def test_copies_are_dropped_across_a_restart_and_late_records_kept(spark, folder):
     replay = arriving(records(spark, [5, 5, 9]), records(spark, [9, 1, 5]))
-    first_copies = aggregates.drop_redeliveries(replay.stream)
     for _ in range(2):
-        play([replay], [write_stream_audited(first_copies, folder, f"{folder}-checkpoint")], 1)
-    rows = read_committed(spark, folder, provenance=True).select("row_offset", "epoch_id")
+        play([replay], [routing.start_deduplication(replay.stream, folder)], 1)
+    rows = read_committed(spark, f"{folder}/table", provenance=True).select("row_offset", "epoch_id")
     assert bag(rows) == {(5, 0): 1, (9, 0): 1, (1, 1): 1}
 
 
+def test_deduplication_survives_a_crash_between_its_commits_and_writes_only_touched_bitmaps(spark, folder):
+    replay = arriving(records(spark, range(640)), records(spark, [63, 639, 640, -1, -1]), records(spark, [-1, 640]))
+    with mock.patch.object(routing, "upsert_epoch", side_effect=InterruptedError):
+        with pytest.raises(StreamingQueryException):
+            play([replay], [routing.start_deduplication(replay.stream, folder)])
+    play([replay], [routing.start_deduplication(replay.stream, folder)])
+    assert column(read_committed(spark, f"{folder}/table"), "row_offset") == list(range(-1, 641))
+    written = read_receipts(spark, f"{folder}/seen").groupBy("epoch_id").sum("row_count")
+    assert sorted(bag(written)) == [(0, 10), (1, 4), (2, 2)]
+
+
 def test_upsert_survives_a_crash_after_its_commit_and_writes_only_changes(spark, folder):
     def keyed(*pairs):
         return table(spark, "feed_records", [(1, 1, offset, at(offset), None, key, "") for key, offset in pairs])
