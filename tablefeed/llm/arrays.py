@@ -19,9 +19,14 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
+def to_list(values: pa.Array) -> list:
+    """Strings or bytes as a Python list, several times quicker than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def strings_in_slices(batches: Iterator[pa.Array]) -> Iterator[list[str | None]]:
     """The strings of all batches as Python lists of a few megabytes each."""
-    return (texts[part].to_pylist() for texts in batches for part in slices(byte_lengths(texts)))
+    return (to_list(texts[part]) for texts in batches for part in slices(byte_lengths(texts)))
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.llm.arrays import binary_array, byte_buffers, byte_lengths, list_offsets, slices
+from tablefeed.llm.arrays import binary_array, byte_buffers, byte_lengths, list_offsets, slices, to_list
 from tablefeed.llm.stages import stage
 from tablefeed.llm.texts import text_or_empty
 from tablefeed.llm.tokenizer import WordEncoder, read_tokenizer, split_spaced_words
@@ -148,11 +148,11 @@ class _CachingEncoder:
         """The ids of all texts end to end, and where those of each begin."""
         words, first_words = split_spaced_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = to_list(coded.dictionary)
         new = [word for word in distinct if word not in self._known]
         lists = self._encoder.encode(new)
         encoded = binary_array(lists.flatten().to_numpy().astype("<u4").view(np.uint8), list_offsets(lists) * ID_BYTES)
-        self._known.update(zip(new, encoded.to_pylist()))
+        self._known.update(zip(new, to_list(encoded)))
         table = pa.array([self._known[word] for word in distinct], pa.binary())
 
         for word in new:

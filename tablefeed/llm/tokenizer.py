@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Sequence
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +20,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablefeed.llm.arrays import binary_array, byte_buffers, offsets_of
+from tablefeed.llm.arrays import binary_array, byte_buffers
 
 SPACED_WORD = r"(?U)\s*+\S++|\s++"
 PROBE = "One word,  two\n\n lines'll 12 \tend. "
-WORDS_PER_CALL = 8192
+WORDS_PER_CALL = 512
+TOKEN_ID = attrgetter("id")
+# Plain words have only Latin, Greek and Cyrillic letters, between one of these heads and one of these tails.
+ALPHABETS = map(chr, [*range(0x180), *range(0x391, 0x3CF), *range(0x400, 0x460)])
+LETTERS = "".join(letter for letter in ALPHABETS if letter.isalpha() and len(letter.lower()) == 1)
+HEADS = ("", "\n")
+TAILS = ("", ".", ",", "!", "?", ";", ":")
+PLAIN_WORD = re.compile(f"(\n?)( ?[{LETTERS}]+)([{''.join(TAILS)}]?)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,20 +73,52 @@ def split_spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordEncoder:
-    """A tokenizer inside a task, on that task's one core."""
+    """A tokenizer inside a task, on that task's one core.
+
+    Most of a tokenizer's time for a word goes to normalising and splitting it. For a plain word that is
+    only a change of letters, so it is spelled through a table and handed straight to the BPE model. The
+    table is read off the tokenizer, and is not used unless both ways agree on words of every letter.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._merge = self._tokenizer.model.tokenize
+        self._ends = dict(zip(HEADS + TAILS, self._in_full(HEADS + TAILS)))
+        self._spelling = {ord(letter): self._spell(letter) for letter in LETTERS}
+        self._spelling[ord(" ")] = self._spell(" a").removesuffix(self._spell("a"))
+
+        stems = [f"{space}the{letter}re{letter}" for letter in LETTERS for space in ("", " ")]
+        probes = stems + [head + stem + tail for head in HEADS for stem in stems[:2] for tail in TAILS]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        could_hide_a_token = any(set(token) <= set(chain(LETTERS, " ", *HEADS, *TAILS)) for token in added)
+        self.has_shortcut = not could_hide_a_token
+        self.has_shortcut &= self.encode(probes).to_pylist() == self._in_full(probes)
 
     def encode(self, words: Sequence[str]) -> pa.Array:
         """The ids of each word, as a list of int32."""
-        ids = [
-            encoding.ids
-            for start in range(0, len(words), WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                words[start : start + WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.fromiter(chain.from_iterable(ids), np.int32))
+        is_plain = PLAIN_WORD.fullmatch if self.has_shortcut else lambda word: None
+        ids, offsets = [], [0]
+        for start in range(0, len(words), WORDS_PER_CALL):
+            some = words[start : start + WORDS_PER_CALL]
+            matches = list(map(is_plain, some))
+            others = iter(self._in_full([word for word, plain in zip(some, matches) if not plain]))
+            for plain in matches:
+                if plain:
+                    head, stem, tail = plain.groups()
+                    ids += self._ends[head]
+                    ids += map(TOKEN_ID, self._merge(stem.translate(self._spelling)))
+                    ids += self._ends[tail]
+                else:
+                    ids += next(others)
+                offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
+
+    def _in_full(self, words: Sequence[str]) -> list[list[int]]:
+        return [each.ids for each in self._tokenizer.encode_batch_fast(list(words), add_special_tokens=False)]
+
+    def _spell(self, text: str) -> str:
+        """What the BPE model is given for ``text``."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text

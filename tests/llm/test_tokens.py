@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from tablefeed.llm import bpe, jobs, packing
 from tablefeed.llm.arrays import pack_integers, unpack_integers
-from tablefeed.llm.tokenizer import read_tokenizer, split_spaced_words, tokenizer_file
+from tablefeed.llm.tokenizer import LETTERS, TAILS, WordEncoder, read_tokenizer, split_spaced_words, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, sample_documents
 from tests.support import bag, data_dir
 
@@ -83,6 +83,22 @@ def test_unsuitable_tokenizers_are_refused(tmp_path):
         bpe.piece_table(WORDS)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_the_shortcut_for_plain_words_changes_no_id(path):
+    draw, encoder = random.Random(0), WordEncoder(read_tokenizer(path))
+    stems = ["".join(draw.choices(draw.choice([LETTERS, "etaoinsΣ"]), k=draw.randint(1, 9))) for _ in range(20_000)]
+    words = [draw.choice(["", " ", "\n", "\n ", "  "]) + stem + draw.choice([*TAILS, "'s", ".."]) for stem in stems]
+    assert encoder.has_shortcut and encoder.encode(words).to_pylist() == whole_text_ids(path, words)
+
+
+def test_there_is_no_shortcut_for_a_tokenizer_that_splits_words_or_adds_them():
+    by_case, added = Tokenizer.from_file(BYTES), Tokenizer.from_file(BYTES)
+    splitters = [pre_tokenizers.Split(Regex(r"\p{Lu}"), "isolated"), by_case.pre_tokenizer]
+    by_case.pre_tokenizer = pre_tokenizers.Sequence(splitters)
+    added.add_tokens(["quux"])
+    assert not WordEncoder(by_case.to_str()).has_shortcut and not WordEncoder(added.to_str()).has_shortcut
+
+
 def test_words_are_a_view_of_their_texts():
     words, first = split_spaced_words(pa.array(["skipped", "", "a  b\n", "", " c\u00a0 d", ""])[1:])
     assert (words.to_pylist(), first.tolist()) == (["a", "  b", "\n", " c\u00a0 d"], [0, 0, 3, 3, 4, 4])
