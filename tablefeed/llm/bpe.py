@@ -1,6 +1,6 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through the table of pieces.
 
-Spark splits the texts into words and groups them, so the tokenizer sees each distinct word once. The
+Tasks split the texts into words and Spark groups them, so the tokenizer sees each distinct word once. The
 join back has two halves. Common words, which are the hot keys, are joined inside the tasks against a
 broadcast of bounded size. All others go through a shuffle join and return by their position.
 """
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +29,15 @@ from tablefeed.llm.arrays import (
     strings_in_slices,
     unpack_integers,
 )
-from tablefeed.llm.stages import most_frequent, stage, temporary_stage
+from tablefeed.llm.stages import most_frequent, small_batches, stage, temporary_stage
 from tablefeed.llm.texts import KEY, key_columns, text_or_empty
-from tablefeed.llm.tokenizer import WordEncoder, read_tokenizer, spaced_words
+from tablefeed.llm.tokenizer import WordEncoder, read_tokenizer, split_spaced_words
 from tablefeed.plans import lookup
 
 COMMON_WORDS = 2**19
 COMMON_WORD_BYTES = 32
 SLICE_ITEMS = 2**19
+SLICE_TEXT_BYTES = 8 << 20
 
 
 def encode(documents: DataFrame, tokenizer_path: str, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -43,36 +45,37 @@ def encode(documents: DataFrame, tokenizer_path: str, common_words: int = COMMON
 
     A special token's text is encoded as that token. A null or empty text has no ids, repeated rows all
     stay, and other columns are left out. At most ``common_words`` words of up to 32 bytes are broadcast;
-    the result does not depend on how many.
+    the result does not depend on how many. Store it under ``small_batches`` where executors have little memory.
     """
     # The key travels with every rare word, so the text's hash, which only parts equal ids, is a short one.
     identifier, _ = key_columns()
     text = text_or_empty()
-    words = documents.select("doc_id", identifier, F.hash(text).alias("digest"), spaced_words(text).alias("words"))
-    with temporary_stage(word_table(documents, tokenizer_path)) as table:
+    texts = documents.select("doc_id", identifier, F.hash(text).alias("digest"), text.alias("text"))
+    spark = documents.sparkSession
+    with small_batches(spark), temporary_stage(word_table(documents, tokenizer_path)) as table:
         common = most_frequent(table.where(F.octet_length("word") <= COMMON_WORD_BYTES), common_words)
-        ranked = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
-        rare_ids = _rare_ids(words, table, common)
-    context = documents.sparkSession.sparkContext
-    shared_words, shared_ids = context.broadcast(ranked["word"]), context.broadcast(ranked["ids"])
+        ranked = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        shared_words = spark.sparkContext.broadcast(ranked["word"].combine_chunks().cast(pa.string()))
+        shared_ids = spark.sparkContext.broadcast(ranked["ids"].combine_chunks().cast(pa.list_(pa.int32())))
+        rare_ids = _rare_ids(texts, table, shared_words)
 
     @F.arrow_udf("binary")
     def number_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Each word's rank among the common ones, or 0: a third of the text's size to shuffle."""
-        ranks = {word: rank for rank, word in enumerate(shared_words.value.to_pylist(), 1)}
-        for texts in _lists_in_slices(batches):
-            coded, bounds = texts.flatten().dictionary_encode(), list_offsets(texts)
-            numbers = np.array([ranks.get(word, 0) for word in coded.dictionary.to_pylist()], np.int32)[coded.indices]
-            yield pa.array([pack_integers(numbers[start:end]) for start, end in zip(bounds, bounds[1:])], pa.binary())
+        for batch in batches:
+            for _, words, bounds in _split_in_slices(batch):
+                numbers = pc.index_in(words, shared_words.value).fill_null(-1).to_numpy() + 1
+                packed = [pack_integers(numbers[start:end]) for start, end in zip(bounds, bounds[1:])]
+                yield pa.array(packed, pa.binary())
 
     @F.arrow_udf("array<int>")
     def gather_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        common_ids = shared_ids.value.combine_chunks().cast(pa.list_(pa.int32()))
+        common_ids = shared_ids.value
         for packed, rare_lists in batches:
             for part in slices(byte_lengths(packed), SLICE_ITEMS):
                 yield _gather(packed[part], common_ids, rare_lists[part].flatten().cast(common_ids.type))
 
-    numbered = words.select("doc_id", *KEY, number_words("words").alias("numbers"))
+    numbered = texts.select("doc_id", *KEY, number_words("text").alias("numbers"))
     return lookup(numbered, rare_ids, KEY, "left").select("doc_id", gather_ids("numbers", "rare_ids").alias("ids"))
 
 
@@ -84,8 +87,13 @@ def word_table(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(WordEncoder(definition.value).encode, strings_in_slices(batches))
 
-    words = documents.select(F.explode(spaced_words(text_or_empty())).alias("word"))
-    return words.groupBy("word").count().withColumn("ids", encode_words("word"))
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words, _ in _split_in_slices(batch["text"]):
+                yield pa.record_batch(words.value_counts().flatten(), names=["word", "count"])
+
+    counts = documents.select(text_or_empty().alias("text")).mapInArrow(count_words, "word string, count long")
+    return counts.groupBy("word").agg(F.sum("count").alias("count")).withColumn("ids", encode_words("word"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -132,13 +140,19 @@ def ids_digest(ids: Column) -> Column:
     return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)
 
 
-def _rare_ids(words: DataFrame, table: DataFrame, common: DataFrame) -> DataFrame:
+def _rare_ids(texts: DataFrame, table: DataFrame, common: Broadcast) -> DataFrame:
     """Each document's list of the ids of its words that are not ``common``, in order of position."""
-    # The generator keeps Spark from hashing the text again for each of its words.
-    placed = words.select(F.inline(F.array(F.struct(*KEY, "words")))).select(
-        *KEY, F.posexplode_outer("words").alias("position", "word")
-    )
-    rare = placed.join(F.broadcast(common.select("word")), "word", "left_anti")
+
+    def place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, words, bounds in _split_in_slices(batch["text"]):
+                places = np.flatnonzero(~pc.is_in(words, common.value).to_numpy(zero_copy_only=False))
+                rows = np.searchsorted(bounds, places, side="right") - 1
+                owner = {name: batch[name][part].take(rows) for name in KEY}
+                positions = (places - bounds[rows]).astype(np.int32)
+                yield pa.record_batch(owner | {"position": positions, "word": words.take(places)})
+
+    rare = texts.select(*KEY, "text").mapInArrow(place_words, "id long, digest int, position int, word string")
     # Storing the join frees its two shuffles before the next one is written.
     with temporary_stage(rare.join(table, "word").select(*KEY, "position", "ids")) as found:
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
@@ -154,6 +168,12 @@ def _gather(packed: pa.Array, common_ids: pa.Array, rare_ids: pa.Array) -> pa.Ar
     return concatenate_lists(by_word, offsets_of(np.array([len(numbers) for numbers in texts])))
 
 
+def _split_in_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
+    """For each run of texts, its rows, its words, and where each text's words begin."""
+    for part in slices(byte_lengths(texts), SLICE_TEXT_BYTES):
+        yield part, *split_spaced_words(texts[part])
+
+
 def _lists_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for lists in batches:
         for part in slices(pc.list_value_length(lists).fill_null(0).to_numpy(), SLICE_ITEMS):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.llm import bpe, language, language_model, near_duplicates, packing, pii, substrings, top_k, urls
 from tablefeed.llm.fingerprints import as_hex
+from tablefeed.llm.stages import small_batches, stage
 from tablefeed.llm.texts import sample_fold
 from tablefeed.llm.tokenizer import tokenizer_file
 from tablefeed.tables import load
@@ -48,12 +49,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the byte-level tokenizer and decode it again, giving digests of both."""
     path = tokenizer_file(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(load(spark, data_dir, "documents"), path), path).select(
+    digests = bpe.decode(bpe.encode(load(spark, data_dir, "documents"), path), path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+    with small_batches(spark):
+        return stage(digests)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.plans import materialize
@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -38,6 +39,11 @@ def temporary_stage(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python a few megabytes at a time in the block. Each batch is held twice, outside the executor's heap."""
+    return default_settings(spark, SMALL_BATCHES)
+
+
 def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows with the highest ``count``, found without a sort and so safe to broadcast.
 

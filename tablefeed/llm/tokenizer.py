@@ -16,13 +16,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablefeed.llm.arrays import binary_array, byte_buffers
 
-SPACED_WORD = r"(?U)\s*+\S++|\s++"
 PROBE = "One word,  two\n\n lines'll 12 \tend. "
 WORDS_PER_CALL = 512
 TOKEN_ID = attrgetter("id")
@@ -51,11 +48,6 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
-def spaced_words(text: Column) -> Column:
-    """The words of a text, which join up to it again."""
-    return F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
-
-
 def split_spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of non-null texts as a view of their bytes, and the index of each text's first word.
 
