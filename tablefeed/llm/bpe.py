@@ -64,7 +64,7 @@ def encode(documents: DataFrame, tokenizer_path: str, common_words: int = COMMON
         """Each word's rank among the common ones, or 0: a third of the text's size to shuffle."""
         for batch in batches:
             for _, words, bounds in _split_in_slices(batch):
-                numbers = pc.index_in(words, shared_words.value).fill_null(-1).to_numpy() + 1
+                numbers = _ranks(words, shared_words.value)
                 packed = [pack_integers(numbers[start:end]) for start, end in zip(bounds, bounds[1:])]
                 yield pa.array(packed, pa.binary())
 
@@ -137,7 +137,8 @@ def piece_table(tokenizer_path: str) -> pa.Array:
 
 def ids_digest(ids: Column) -> Column:
     """The SHA-256 of the decimal ids joined by commas, for comparing encodings without keeping them."""
-    return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)
+    # JSON writes the digits straight into one buffer, where a cast would make a string of every id.
+    return F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256)
 
 
 def _rare_ids(texts: DataFrame, table: DataFrame, common: Broadcast) -> DataFrame:
@@ -146,15 +147,17 @@ def _rare_ids(texts: DataFrame, table: DataFrame, common: Broadcast) -> DataFram
     def place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, words, bounds in _split_in_slices(batch["text"]):
-                places = np.flatnonzero(~pc.is_in(words, common.value).to_numpy(zero_copy_only=False))
+                places = np.flatnonzero(_ranks(words, common.value) == 0)
                 rows = np.searchsorted(bounds, places, side="right") - 1
                 owner = {name: batch[name][part].take(rows) for name in KEY}
                 positions = (places - bounds[rows]).astype(np.int32)
                 yield pa.record_batch(owner | {"position": positions, "word": words.take(places)})
 
     rare = texts.select(*KEY, "text").mapInArrow(place_words, "id long, digest int, position int, word string")
+    # The table has each word once, so its partitions are even and need no sort.
+    placed = rare.join(table.hint("shuffle_hash"), "word")
     # Storing the join frees its two shuffles before the next one is written.
-    with temporary_stage(rare.join(table, "word").select(*KEY, "position", "ids")) as found:
+    with temporary_stage(placed.select(*KEY, "position", "ids")) as found:
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         return stage(found.groupBy(*KEY).agg(in_order.alias("rare_ids")))
 
@@ -168,6 +171,15 @@ def _gather(packed: pa.Array, common_ids: pa.Array, rare_ids: pa.Array) -> pa.Ar
     return concatenate_lists(by_word, offsets_of(np.array([len(numbers) for numbers in texts])))
 
 
+def _ranks(words: pa.Array, common: pa.Array) -> np.ndarray:
+    """Each word's place in ``common`` from 1, or 0. Only the distinct words, the smaller side, are hashed."""
+    coded = words.dictionary_encode()
+    absent = len(coded.dictionary)
+    ranks = np.zeros(absent + 1, np.int32)
+    ranks[pc.index_in(common, coded.dictionary).fill_null(absent).to_numpy()] = np.arange(1, len(common) + 1)
+    return ranks[coded.indices.to_numpy()]
+
+
 def _split_in_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
     """For each run of texts, its rows, its words, and where each text's words begin."""
     for part in slices(byte_lengths(texts), SLICE_TEXT_BYTES):
