@@ -80,17 +80,21 @@ def pack_integers(values: np.ndarray) -> bytes:
         higher = values >> 8
         goes_on = higher > 0
         planes += [values.astype(np.uint8), np.packbits(goes_on)]
-        values = higher[goes_on]
+        values = higher.compress(goes_on)
     return count.to_bytes(4, "little") + zstandard.compress(b"".join(planes), 1)
 
 
 def unpack_integers(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed[4:]), np.uint8)
-    values = np.zeros(int.from_bytes(packed[:4], "little"), np.int64)
-    places, shift = np.arange(len(values)), 0
-    while count := len(places):
-        values[places] |= planes[:count].astype(np.int64) << shift
+    count, levels = int.from_bytes(packed[:4], "little"), []
+    while count:
         end = count + (count + 7) // 8
-        places = places[np.unpackbits(planes[count:end], count=count).view(bool)]
-        planes, shift = planes[end:], shift + 8
+        goes_on = np.flatnonzero(np.unpackbits(planes[count:end], count=count).view(bool))
+        levels.append((planes[:count], goes_on))
+        planes, count = planes[end:], len(goes_on)
+    values = np.zeros(0, np.int64)
+    for low_bytes, goes_on in reversed(levels):
+        higher, values = values << 8, np.zeros(len(low_bytes), np.int64)
+        values[goes_on] = higher
+        values |= low_bytes
     return values

@@ -6,9 +6,6 @@ import numpy as np
 
 # A value must lie within the eight bytes that start at its first bit.
 MAX_WIDTH = 57
-BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-ONES_IN_BYTE = BYTE_BITS.sum(axis=1).astype(np.uint8)
-NTH_ONE_IN_BYTE = np.argsort(1 - BYTE_BITS, axis=1, kind="stable").astype(np.uint8)
 
 
 class FixedWidth:
@@ -35,12 +32,15 @@ class EliasFano:
     """An ascending sequence in about 2 + log2(mean gap) bits a value.
 
     The low bits of each value are stored plainly. The high bits are stored in unary: value i sets bit
-    high + i, so the ones are the values and the zeros end the buckets of equal high bits.
+    high + i, so the ones are the values and the zeros end the buckets of equal high bits. Opening a
+    sequence lists where its ones and zeros lie, so that selecting one is a single read.
     """
 
     def __init__(self, low: np.ndarray, high: np.ndarray):
         self._low, self._high = FixedWidth(low), high
-        self._ones, self._zeros = _Selector(high), _Selector(~high)
+        bits = np.unpackbits(high, bitorder="little").view(bool)
+        self._ones, zeros = np.flatnonzero(bits), np.flatnonzero(~bits)
+        self._bucket_starts = np.append(0, zeros - np.arange(len(zeros)))
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -55,33 +55,20 @@ class EliasFano:
         return [self._low.data, self._high]
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._ones.select(positions) - positions) << self._low.width | self._low[positions]
+        return (self._ones[positions] - positions) << self._low.width | self._low[positions]
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first element not below each value, and whether it equals the value."""
-        bucket = np.minimum(values >> self._low.width, self._zeros.count - 1)
+        bucket = np.minimum(values >> self._low.width, len(self._bucket_starts) - 2)
         low = values & ((1 << self._low.width) - 1)
-        first = np.where(bucket > 0, self._zeros.select(np.maximum(bucket - 1, 0)) - bucket + 1, 0)
-        end = self._zeros.select(bucket) - bucket
-        last, searching = end.copy(), np.flatnonzero(first < end)
+        first, end = self._bucket_starts[bucket], self._bucket_starts[bucket + 1]
+        searching = np.flatnonzero(first < end)
+        lower, count, wanted = first[searching], (end - first)[searching], low[searching]
         while len(searching):
-            lower, upper = first[searching], last[searching]
-            middle = (lower + upper) >> 1
-            is_below = self._low[middle] < low[searching]
-            first[searching] = lower = np.where(is_below, middle + 1, lower)
-            last[searching] = upper = np.where(is_below, upper, middle)
-            searching = searching[lower < upper]
+            half = count >> 1
+            is_below = self._low[lower + half] < wanted
+            lower += is_below * (count - half)
+            first[searching] = lower
+            going_on = np.flatnonzero(half)
+            searching, lower, count, wanted = searching[going_on], lower[going_on], half[going_on], wanted[going_on]
         return first, (first < end) & (self._low[first] == low)
-
-
-class _Selector:
-    """Finds the nth set bit, through the running count of each byte."""
-
-    def __init__(self, bits: np.ndarray):
-        self._bits, self._through = bits, np.cumsum(ONES_IN_BYTE[bits], dtype=np.int64)
-        self.count = int(self._through[-1])
-
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(self._through, ranks, side="right")
-        byte = self._bits[place]
-        return place * 8 + NTH_ONE_IN_BYTE[byte, ranks - self._through[place] + ONES_IN_BYTE[byte]]

@@ -70,8 +70,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a bigram model of nine tenths of them, and with its unigrams alone."""
     documents, held_out = load(spark, data_dir, "documents"), sample_fold(10).eqNullSafe(0)
-    model = language_model.fit(documents.where(~held_out))
-    return language_model.score(documents, model).select(
+    model, scores = language_model.fit_and_score(documents, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -12,13 +12,13 @@ The n-grams of a hot context are spread over all shards, and only its totals are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.llm.arrays import offsets_of, pack_integers, runs, unpack_integers
@@ -27,21 +27,23 @@ from tablefeed.llm.ngrams import (
     HOT_CONTEXTS,
     Block,
     CommonWords,
+    HashedTexts,
     by_shard,
     distinct_rows,
-    hash_words,
     hot_context,
     in_blocks,
     pack_grams,
     unpack_grams,
 )
-from tablefeed.llm.stages import most_frequent, stage
+from tablefeed.llm.stages import most_frequent, stage, temporary_stage
 from tablefeed.llm.texts import text_or_empty
 from tablefeed.session import new_folder, qualify
 from tablefeed.sinks.storage import Folder
 
 ADDITIVE = 0.1
 SHARD_TOKENS = 2**20
+# Questions to one shard are searched together, about so many packed bytes at a time.
+SEARCH_BYTES = 2**17
 # Probabilities are stored as whole 64ths of a bit, which is within 0.55%. Code 0 means absent.
 STEPS_PER_BIT = 64
 SHARD = ["length", "shard"]
@@ -78,19 +80,78 @@ def fit(
     A null or empty text is the end token alone, and repeated rows count each time. With no rows at all,
     every token has probability 1. Each length gets one shard per ``shard_tokens`` training tokens.
     """
+    with temporary_stage(_hash_texts(documents.select(F.lit(None).alias("doc_id"), "text"))) as blocks:
+        return _fit_blocks(blocks, order, discount, folder, shard_tokens)
+
+
+def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """One row per input row: doc_id, n_tokens, n_known, base_score and score, for its whole ``text``.
+
+    The scores are log10 probabilities under the unigrams alone and under the whole model. A token is
+    known if training had it. A null or empty text is the end token alone, repeated rows all stay, and
+    other columns are left out.
+    """
+    return _score_blocks(_numbered(_hash_texts(documents)), model)
+
+
+def fit_and_score(
+    documents: DataFrame,
+    is_training: Column,
+    order: int = 2,
+    discount: float = 0.9,
+    folder: str | None = None,
+    shard_tokens: int = SHARD_TOKENS,
+) -> tuple[LanguageModel, DataFrame]:
+    """``fit`` the rows for which ``is_training`` holds and ``score`` all rows, splitting each text only once.
+
+    A row for which the condition is null is scored, but not learned from.
+    """
+    training, others = (
+        _hash_texts(documents.where(is_training.eqNullSafe(True) == side)).withColumn("is_training", F.lit(side))
+        for side in (True, False)
+    )
+    blocks = _numbered(training.union(others))
+    model = _fit_blocks(blocks.where("is_training"), order, discount, folder, shard_tokens)
+    return model, _score_blocks(blocks, model)
+
+
+def _hash_texts(documents: DataFrame) -> DataFrame:
+    """One row per block of texts: their doc_ids, their size in tokens, and their packed ``HashedTexts``."""
+
+    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_blocks(batches):
+            texts = HashedTexts.of(rows["text"])
+            doc_ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])
+            size = len(texts.words) + len(rows)
+            yield pa.record_batch({"doc_ids": doc_ids, "size": [size], "content": [texts.pack()]})
+
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return texts.mapInArrow(hash_blocks, "doc_ids array<long>, size long, content array<binary>")
+
+
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Store the blocks, which fixes the number that each gets as ``block``."""
+    return stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _contents(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[HashedTexts]:
+    return (HashedTexts.unpack(content.as_py()) for batch in batches for content in batch["content"])
+
+
+def _fit_blocks(blocks: DataFrame, order: int, discount: float, folder: str | None, shard_tokens: int) -> LanguageModel:
     if order < 1 or not 0 < discount < 1:
         raise ValueError(f"Expected an order from 1 and a discount between 0 and 1, got {order} and {discount}")
-    spark, texts = documents.sparkSession, documents.select(text_or_empty().alias("text"))
+    spark, contents = blocks.sparkSession, blocks.select("content")
     folder = qualify(spark, folder) if folder else new_folder(spark, "language-model")
-    common, tokens, kinds = _vocabulary(texts)
+    common, tokens, kinds = _vocabulary(contents)
     shards = max(1, -(-tokens // shard_tokens))
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_blocks(batches):
-            block = Block.of(rows["text"], common)
+        for texts in _contents(batches):
+            block = Block.of(texts, common)
             for length in range(1, order + 1):
-                grams, index = block.grams(length)
-                yield _messages(0, [*grams, np.bincount(index)], length, shards)
+                grams, counts = block.counted_grams(length)
+                yield _messages(0, [*grams, counts], length, shards)
 
     def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, shard = (part.as_py() for part in key)
@@ -102,7 +163,7 @@ def fit(
     openers = spark.range(shards).select(
         F.explode(F.sequence(F.lit(1), F.lit(order))).alias("length"), F.col("id").cast("int").alias("shard")
     )
-    counted = texts.mapInArrow(count_blocks, MESSAGE_COLUMNS).unionByName(openers, allowMissingColumns=True)
+    counted = contents.mapInArrow(count_blocks, MESSAGE_COLUMNS).unionByName(openers, allowMissingColumns=True)
     shares = counted.groupBy(*SHARD).applyInArrow(write_shard, "length long, context long, total long, kinds long")
     hot = stage(shares.groupBy("length", "context").agg(F.sum("total").alias("total"), F.sum("kinds").alias("kinds")))
     length, context, *totals = (column.to_numpy() for column in hot.toArrow().columns)
@@ -111,45 +172,25 @@ def fit(
     return LanguageModel(folder, order, discount, shards, tokens, kinds, common, hot_totals)
 
 
-def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per input row: doc_id, n_tokens, n_known, base_score and score, for its whole ``text``.
-
-    The scores are log10 probabilities under the unigrams alone and under the whole model. A token is
-    known if training had it. A null or empty text is the end token alone, repeated rows all stay, and
-    other columns are left out.
-    """
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_blocks(batches):
-            block = Block.of(rows["text"], model.common)
-            doc_ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])
-            yield pa.record_batch({"doc_ids": doc_ids, "size": [len(block.tokens)], "content": [block.pack()]})
-
+def _score_blocks(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, content in zip(batch["block"], batch["content"]):
-                block = Block.unpack(content.as_py())
+            for number, texts in zip(batch["block"].to_pylist(), _contents([batch])):
+                block = Block.of(texts, model.common)
                 for length in range(1, model.order + 1):
-                    yield _messages(number.as_py(), block.grams(length)[0], length, model.shards)
+                    yield _messages(number, block.counted_grams(length)[0], length, model.shards)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         questions = (question for batch in batches for question in batch.to_pylist())
         for (length, shard), asked in groupby(questions, lambda question: (question["length"], question["shard"])):
             trie = NgramTrie.load(Folder(model.folder).map(_file_name(length, shard)))
-            replies = [
-                question | {"parts": list(map(pack_integers, trie.find(unpack_grams(question["parts"]))))}
-                for question in asked
-            ]
-            yield pa.RecordBatch.from_pylist(replies, MESSAGE)
+            yield from (_replies(trie, together) for together in _in_searches(asked))
 
     def add_up(blocks: pa.Table, replies: pa.Table) -> pa.Table:
         found = {(reply["length"], reply["shard"]): reply["parts"] for reply in replies.to_pylist()}
-        scores = _score_block(Block.unpack(blocks["content"][0].as_py()), found, model)
+        scores = _text_scores(Block.of(next(_contents([blocks])), model.common), found, model)
         return pa.table({"doc_id": blocks["doc_ids"][0].values, **scores})
 
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    tokenized = texts.mapInArrow(tokenize, "doc_ids array<long>, size long, content array<binary>")
-    blocks = stage(tokenized.withColumn("block", F.monotonically_increasing_id()))
     # A corpus far larger than the training one shares each shard among several tasks.
     readers = max(1, (blocks.agg(F.sum("size")).first()[0] or 0) // (model.shards * SHARD_TOKENS))
     questions = blocks.select("block", "content").mapInArrow(ask, MESSAGE_COLUMNS)
@@ -159,16 +200,15 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(add_up, columns)
 
 
-def _vocabulary(texts: DataFrame) -> tuple[CommonWords, int, int]:
+def _vocabulary(contents: DataFrame) -> tuple[CommonWords, int, int]:
     """The common words, and how many tokens there are and of how many kinds. Ends are counted under a null hash."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_blocks(batches):
-            hashes, words, _ = hash_words(rows["text"])
+        for hashes, words, sizes in _contents(batches):
             yield pa.record_batch({"hash": hashes, "count": np.bincount(words, minlength=len(hashes))})
-            yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [len(rows)]})
+            yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [len(sizes)]})
 
-    counts = texts.mapInArrow(count_words, "hash long, count long")
+    counts = contents.mapInArrow(count_words, "hash long, count long")
     counted = stage(counts.groupBy("hash").agg(F.sum("count").alias("count")))
     tokens, kinds = counted.agg(F.sum("count"), F.count("*")).first()
     frequent = most_frequent(counted.dropna(), RARE - 1).toArrow()
@@ -184,6 +224,31 @@ def _messages(block: int, columns: list[np.ndarray], length: int, shards: int) -
     return pa.RecordBatch.from_pylist(rows, MESSAGE)
 
 
+def _in_searches(questions: Iterable[dict]) -> Iterator[list[dict]]:
+    """Runs of questions that exceed ``SEARCH_BYTES`` by less than one question."""
+    together, size = [], 0
+    for question in questions:
+        together.append(question)
+        size += sum(map(len, question["parts"]))
+        if size >= SEARCH_BYTES:
+            yield together
+            together, size = [], 0
+    if together:
+        yield together
+
+
+def _replies(trie: NgramTrie, questions: list[dict]) -> pa.RecordBatch:
+    """Search the n-grams of all questions at once, and give each question the values of its own."""
+    asked = [unpack_grams(question["parts"]) for question in questions]
+    found = trie.find([np.concatenate(column) for column in zip(*asked)])
+    bounds = offsets_of(np.array([len(grams[0]) for grams in asked]))
+    replies = [
+        question | {"parts": [pack_integers(values[start:end]) for values in found]}
+        for question, start, end in zip(questions, bounds, bounds[1:])
+    ]
+    return pa.RecordBatch.from_pylist(replies, MESSAGE)
+
+
 def _merge_counts(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> tuple[list[np.ndarray], np.ndarray]:
     """A shard's distinct n-grams and their counts, merging early whenever over ``limit`` rows are waiting."""
 
@@ -222,7 +287,7 @@ def _build_trie(
     return NgramTrie.of(grams, weights, _quantize(masses)), [column[hot >= 0] for column in (hot, totals, kinds)]
 
 
-def _score_block(block: Block, found: dict[tuple, list[bytes]], model: LanguageModel) -> dict[str, np.ndarray]:
+def _text_scores(block: Block, found: dict[tuple, list[bytes]], model: LanguageModel) -> dict[str, np.ndarray]:
     """Deal the block's n-grams out again to match them with the shards' replies, and sum each text."""
     for length in range(1, model.order + 1):
         grams, index = block.grams(length)

@@ -10,7 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tablefeed.llm.arrays import byte_lengths, list_offsets, offsets_of, pack_integers, runs, slices, unpack_integers
+from tablefeed.llm.arrays import (
+    byte_lengths,
+    list_offsets,
+    offsets_of,
+    pack_integers,
+    runs,
+    slices,
+    to_list,
+    unpack_integers,
+)
 from tablefeed.llm.ngram_trie import RARE
 
 BLOCK_BYTES = 4 << 20
@@ -33,58 +42,80 @@ class CommonWords(NamedTuple):
         return cls(np.append(END, hashes[order]), np.append(END, ranks[order]))
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(self.hashes, hashes, side="right") - 1
+        # Searching in ascending order keeps the table in the processor's cache.
+        order, place = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        place[order] = np.searchsorted(self.hashes, hashes[order], side="right") - 1
         return np.where(self.hashes[place] == hashes, self.ranks[place], hashes)
 
 
-class Block(NamedTuple):
-    """Some texts as the ascending keys of their distinct tokens, each token's index in those, and each text's size."""
+class HashedTexts(NamedTuple):
+    """Some texts as the hashes of their distinct words, each word's index in those, and each text's number of words."""
 
-    keys: np.ndarray
-    tokens: np.ndarray
+    hashes: np.ndarray
+    words: np.ndarray
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, common: CommonWords) -> Block:
-        hashes, words, bounds = hash_words(texts)
-        keys, index = np.unique(np.append(common.keys(hashes), END), return_inverse=True)
-        return cls(keys, np.insert(index[words], bounds[1:], index[-1]), np.diff(bounds) + 1)
+    def of(cls, texts: pa.Array) -> HashedTexts:
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        words = split.flatten()
+        is_word = byte_lengths(words) > 0
+        coded = words.filter(is_word).dictionary_encode()
+        distinct = to_list(coded.dictionary.cast(pa.large_binary()))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)) >> np.uint64(2)
+        sizes = np.diff(offsets_of(is_word)[list_offsets(split)])
+        return cls(hashes.astype(np.int64) + RARE, coded.indices.to_numpy(), sizes)
 
     @classmethod
-    def unpack(cls, parts: Sequence[bytes]) -> Block:
-        gaps, tokens, sizes = map(unpack_integers, parts)
-        return cls(np.cumsum(gaps), tokens, sizes)
+    def unpack(cls, parts: Sequence[bytes]) -> HashedTexts:
+        return cls(np.frombuffer(parts[0], "<i8"), *map(unpack_integers, parts[1:]))
 
     def pack(self) -> list[bytes]:
-        return [pack_integers(part) for part in (np.diff(self.keys, prepend=0), self.tokens, self.sizes)]
+        return [self.hashes.astype("<i8").tobytes(), pack_integers(self.words), pack_integers(self.sizes)]
+
+
+class Block(NamedTuple):
+    """Some texts as the ascending keys of their distinct tokens, each token's index in those, and each text's size."""
+
+    keys: np.ndarray
+    tokens: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: HashedTexts, common: CommonWords) -> Block:
+        keys, index = np.unique(np.append(common.keys(texts.hashes), END), return_inverse=True)
+        return cls(keys, np.insert(index[texts.words], np.cumsum(texts.sizes), index[-1]), texts.sizes + 1)
 
     def grams(self, length: int) -> tuple[list[np.ndarray], np.ndarray]:
         """The key columns of the distinct n-grams in ascending order, and the one that ends at each token."""
-        if length == 1:
-            return [self.keys], self.tokens
-        place = np.arange(len(self.tokens)) - np.repeat(offsets_of(self.sizes)[:-1], self.sizes)
-        columns = [np.where(place >= back, np.roll(self.tokens, back), 0) for back in reversed(range(length))]
-        distinct, index = distinct_rows(columns, len(self.keys))
+        distinct, index = distinct_rows(self._windows(length), len(self.keys))
         return [self.keys[column] for column in distinct], index
 
+    def counted_grams(self, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The same n-grams with their counts, which takes a plain sort and so is several times quicker."""
+        if length == 1:
+            return [self.keys], np.bincount(self.tokens, minlength=len(self.keys))
+        base = len(self.keys)
+        contexts, index = distinct_rows(self._windows(length)[:-1], base)
+        combined, counts = np.unique(index * base + self.tokens, return_counts=True)
+        context, last = np.divmod(combined, base)
+        return [*(self.keys[column[context]] for column in contexts), self.keys[last]], counts
+
+    def _windows(self, length: int) -> list[np.ndarray]:
+        """The columns of the n-gram that ends at each token. The end token stands for all before a text."""
+        columns, starts = [self.tokens], offsets_of(self.sizes)[:-1]
+        while len(columns) < length:
+            columns.insert(0, np.roll(columns[0], 1))
+            columns[0][starts] = 0
+        return columns
+
 
 def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in slices(byte_lengths(batch["text"]), BLOCK_BYTES))
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct words, each word's index in them, and where each text's words begin."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten()
-    is_word = byte_lengths(words) > 0
-    coded = words.filter(is_word).dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)) >> np.uint64(2)
-    return hashes.astype(np.int64) + RARE, coded.indices.to_numpy(), offsets_of(is_word)[list_offsets(split)]
-
-
 def distinct_rows(columns: Sequence[np.ndarray], base: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct rows of two or more columns of numbers below ``base``, ascending, and each row's index in them."""
+    """The distinct rows of columns that hold the numbers below ``base``, ascending, and each row's index in them."""
     distinct, index = [np.arange(base)], columns[0]
     for column in columns[1:]:
         combined, index = np.unique(index * base + column, return_inverse=True)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablefeed.llm import jobs, language_model, ngrams
 from tablefeed.llm.elias_fano import EliasFano
@@ -92,6 +93,16 @@ def test_scores_equal_a_plain_model_in_any_sharding(spark, order, shard_tokens):
         plain.check(row, texts[row.doc_id])
 
 
+def test_one_pass_learns_only_from_the_chosen_rows_and_scores_all(spark):
+    rows = [(1, "a b a"), (2, "b c"), (2, "b c"), (3, None), (4, ""), (7, "c a b"), (None, "only here")]
+    model, scores = language_model.fit_and_score(documents(spark, rows), F.col("doc_id") < 5, order=3)
+    plain, found = PlainModel([text for _, text in rows[:5]], 3, 0.9), scores.collect()
+    assert model.tokens == plain.totals[()]
+    assert Counter(row.doc_id for row in found) == Counter(key for key, _ in rows)
+    for row in found:
+        plain.check(row, dict(rows)[row.doc_id])
+
+
 def test_job_beats_the_unigrams_on_held_out_documents(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_documents("sf0.01")}
     held_out = {key for key in texts if zlib.crc32(str(key).encode()) % 10 == 0}
