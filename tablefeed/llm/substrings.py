@@ -1,15 +1,15 @@
-"""Removing repeated passages by sliding spans of sentences.
+"""Removing repeated passages by sliding spans of sentences and sliding windows of words.
 
-From every sentence starts a span of consecutive sentences. Spans are hashed and joined over the whole
-corpus. The first occurrence of each stays, by document id and then by position, and every sentence
-that any other occurrence covers is removed.
+From every sentence starts a span of consecutive sentences, and from every word a window of 51 words. Both are
+hashed and joined over the whole corpus. The first occurrence of each stays, by document id and then by
+position, and whatever any other occurrence covers is removed.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -18,17 +18,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.llm.arrays import byte_lengths, slices
-from tablefeed.llm.stages import stage
+from tablefeed.llm.arrays import byte_lengths, slices, to_list
+from tablefeed.llm.stages import small_batches, stage, temporary_stage
 from tablefeed.llm.texts import KEY, key_columns, keyed, text_or_empty
+from tablefeed.llm.windows import stretches, windows, word_starts
 from tablefeed.plans import lookup
 
 # A sentence ends at a line break, at a full-width stop, or at a stop and any closing marks before white space.
-SENTENCE_END = re.compile(r"""[.!?…]["'’”»)\]]*\s+|[\n。！？]\s*""")
+# Opening with one set of characters lets the search skip ahead.
+SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[.!?…])["'’”»)\]]*\s+|(?<=[\n。！？])\s*)""")
 # Scripts without spaces count one word for so many bytes.
 BYTES_PER_WORD = 12
 HASH = ["high", "low"]
-SPAN_COLUMNS = "id long, digest long, high long, low long, first int, last int, is_echo boolean"
+PLACE = ["first", "last"]
 
 
 def remove_repeated_spans(
@@ -41,35 +43,27 @@ def remove_repeated_spans(
     Spans are compared by a 128-bit hash of their words, whatever white space lies between those. A passage
     that a document repeats itself is removed like any other.
 
-    Every row is kept, even if nothing of its text is. A text that is null or shorter than one span stays
-    as it is. Repeated rows are one document and get the same result, and two texts under one id both
+    A passage of over 50 words goes from its first word to its last, wherever in a sentence those stand,
+    unless it is one word over and over. ``removed_sentences`` counts the sentences of which nothing is left.
+
+    Every row is kept, even if nothing of its text is. A text that is null or shorter than a span and a window
+    stays as it is. Repeated rows are one document and get the same result, and two texts under one id both
     keep what they share.
     """
-    spans = stage(
-        documents.select(*key_columns(), text_or_empty().alias("text")).mapInArrow(
-            lambda batches: _hash_spans(batches, sentences, min_words, long_words), SPAN_COLUMNS
-        )
-    )
-    firsts = spans.where(~F.col("is_echo"))
-    owners = (
-        firsts.groupBy(*HASH)
-        .agg(F.min("id").alias("owner"), F.max("id").alias("latest"))
-        .where(F.col("owner") < F.col("latest"))
-        .drop("latest")
-    )
-    borrowed = lookup(firsts, stage(owners), HASH).where(F.col("id") > F.col("owner")).select(*spans.columns)
-    cuts = stage(
-        borrowed.union(spans.where("is_echo"))
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    )
+    texts = documents.select(*key_columns(), text_or_empty().alias("text"))
+    with small_batches(documents.sparkSession):
+        with temporary_stage(_hashed(texts, lambda text: _spans(text, sentences, min_words, long_words))) as spans:
+            of_sentences = stage(_repeats(_marked(spans)))
+        of_words = _repeated_windows(texts)
+    places = of_sentences.withColumn("in_words", F.lit(False)).union(of_words.withColumn("in_words", F.lit(True)))
+    cuts = stage(places.groupBy(*KEY).agg(F.collect_set(F.struct(*PLACE, "in_words")).alias("spans")))
 
     @F.arrow_udf("struct<text: string, sentences: int, chars: int>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.struct([("text", pa.string()), ("sentences", pa.int32()), ("chars", pa.int32())])
         for texts, covered in batches:
             for part in slices(byte_lengths(texts)):
-                yield pa.array(list(map(_cut, texts[part].to_pylist(), covered[part].to_pylist())), kind)
+                yield pa.array(list(map(_cut, to_list(texts[part]), to_list(covered[part]))), kind)
 
     # Only the texts that lose something are handed to Python.
     text = F.col("row.text")
@@ -92,6 +86,40 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:end] for start, end in zip(edges, edges[1:])]
 
 
+def _repeated_windows(texts: DataFrame) -> DataFrame:
+    """The places of all windows that occurred before.
+
+    A stretch that occurred before goes whole. Any other can share a window only with a different stretch of
+    the same anchor, as at the ends of a passage, so only such stretches are compared window by window.
+    """
+    with temporary_stage(_hashed(texts, stretches, "anchor")) as every:
+        repeated = stage(every.groupBy("anchor").count().where("count > 1").select("anchor"))
+        shared = stage(lookup(every, repeated, ["anchor"]))
+    owned = stage(_marked(shared))
+    variants = shared.groupBy("anchor").agg((F.min("high") < F.max("high")).alias("differ"))
+    unsettled = lookup(owned.where(~F.col("is_repeat")), stage(variants.where("differ")), ["anchor"])
+    within = stage(unsettled.groupBy(*KEY).agg(F.collect_set(F.struct(*PLACE)).alias("within")))
+    with temporary_stage(_hashed(lookup(texts, within, KEY), windows)) as single:
+        return _repeats(owned).union(stage(_repeats(_marked(single))))
+
+
+def _marked(spans: DataFrame) -> DataFrame:
+    """Add ``is_repeat``: whether a span occurred before, in its own document or in one with a lower id."""
+    owners = (
+        spans.where(~F.col("is_echo"))
+        .groupBy(*HASH)
+        .agg(F.min("id").alias("owner"), F.max("id").alias("latest"))
+        .where(F.col("owner") < F.col("latest"))
+        .drop("latest")
+    )
+    is_repeat = F.col("is_echo") | F.coalesce(F.col("id") > F.col("owner"), F.lit(False))
+    return lookup(spans, stage(owners), HASH, "left").select(*spans.columns, is_repeat.alias("is_repeat"))
+
+
+def _repeats(spans: DataFrame) -> DataFrame:
+    return spans.where("is_repeat").select(*KEY, *PLACE)
+
+
 def _spans(text: str, sentences: int, min_words: int, long_words: int) -> Iterator[tuple[bytes, int, int]]:
     """The hash of each span, with the numbers of its first and last sentence."""
     plain = [b" ".join(sentence.encode().split()) for sentence in split_sentences(text)]
@@ -105,25 +133,44 @@ def _spans(text: str, sentences: int, min_words: int, long_words: int) -> Iterat
                 yield xxhash.xxh3_128_digest(b" ".join(plain[first:end])), first, end - 1
 
 
-def _hash_spans(batches: Iterable[pa.RecordBatch], *span_rule: int) -> Iterator[pa.RecordBatch]:
-    """One row per span. An echo repeats a span of its own document, so it needs no join."""
-    for batch in batches:
-        for part in slices(byte_lengths(batch["text"])):
-            rows, hashes, places = batch[part], [], []
-            for index, text in enumerate(rows["text"].to_pylist()):
-                seen: dict[bytes, int] = {}
-                for digest, first, last in _spans(text, *span_rule):
-                    hashes.append(digest)
-                    places.append((index, first, last, seen.setdefault(digest, first) != first))
-            index, first, last, is_echo = np.array(places, np.int32).reshape(-1, 4).T
-            high, low = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
-            owner = {name: rows[name].take(index) for name in KEY}
-            yield pa.record_batch(owner | dict(high=high, low=low, first=first, last=last, is_echo=is_echo > 0))
-
-
-def _cut(text: str | None, spans: list[dict] | None) -> tuple[str | None, int, int]:
-    if not spans:
+def _hashed(texts: DataFrame, find: Callable[..., Iterable[tuple]], *extras: str) -> DataFrame:
+    """One row per hash, place and ``extras`` that ``find`` gives for the columns beside a text's key.
+
+    An echo repeats a hash of its own document.
+    """
+    arguments = [name for name in texts.columns if name not in KEY]
+    numbers = [*PLACE, *extras]
+
+    def hash_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(byte_lengths(batch["text"])):
+                rows, hashes, places = batch[part], [], []
+                for index, values in enumerate(zip(*(to_list(rows[name]) for name in arguments))):
+                    seen: dict[bytes, int] = {}
+                    for found in find(*values):
+                        digest, first = found[0], found[1]
+                        hashes.append(digest)
+                        places += index, seen.setdefault(digest, first) != first
+                        places += found[1:]
+                index, is_echo, *columns = np.fromiter(places, np.int64).reshape(-1, 2 + len(numbers)).T
+                high, low = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
+                owner = {name: rows[name].take(index) for name in KEY}
+                yield pa.record_batch(owner | dict(zip(numbers, columns), high=high, low=low, is_echo=is_echo > 0))
+
+    longs = ", ".join(f"{name} long" for name in [*KEY, *numbers, *HASH])
+    return texts.mapInArrow(hash_all, f"{longs}, is_echo boolean")
+
+
+def _cut(text: str | None, spans: Iterable[dict] | None) -> tuple[str | None, int, int]:
+    """Each sentence or word goes with the white space after it."""
+    if spans is None:
         return None, 0, 0
-    covered = {index for span in spans for index in range(span["first"], span["last"] + 1)}
-    kept = "".join(sentence for index, sentence in enumerate(split_sentences(text)) if index not in covered)
-    return kept, len(covered), len(text) - len(kept)
+    sentence_edges = list(accumulate(map(len, split_sentences(text)), initial=0))
+    word_edges = [*word_starts(text), len(text)]
+    stays = np.ones(len(text), bool)
+    for span in spans:
+        edges = word_edges if span["in_words"] else sentence_edges
+        stays[edges[span["first"]] : edges[span["last"] + 1]] = False
+    bounds = np.flatnonzero(np.diff(stays, prepend=False, append=False)).tolist()
+    kept = "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+    return kept, int((~np.logical_or.reduceat(stays, sentence_edges[:-1])).sum()), len(text) - len(kept)

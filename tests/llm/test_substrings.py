@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import re
+
 from tablefeed.llm import jobs
 from tablefeed.llm.substrings import remove_repeated_spans, split_sentences
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, sample_documents
@@ -7,7 +10,7 @@ from tests.support import bag, data_dir
 
 
 def brute_force(texts: dict[int, str]) -> dict[int, str]:
-    seen, kept = set(), {}
+    seen, seen_windows, kept = set(), set(), {}
     for doc_id, text in sorted(texts.items()):
         parts, covered = split_sentences(text), set()
         for first in range(len(parts)):
@@ -21,10 +24,24 @@ def brute_force(texts: dict[int, str]) -> dict[int, str]:
                     is_long = True
                 if is_usual:
                     break
-        kept[doc_id] = "".join(part for index, part in enumerate(parts) if index not in covered)
+        stays = [index not in covered for index, part in enumerate(parts) for _ in part]
+        found = list(re.finditer(r"(\S+)\s*", text, re.ASCII))
+        words = [word[1] for word in found]
+        for first in range(len(words) - 50):
+            window = tuple(words[first : first + 51])
+            if window in seen_windows and len(set(window)) > 1:
+                start, end = found[first].start(), found[first + 50].end()
+                stays[start:end] = [False] * (end - start)
+            seen_windows.add(window)
+        kept[doc_id] = "".join(letter for letter, is_kept in zip(text, stays) if is_kept)
     return kept
 
 
+def numbered(label: str, count: int, stops: tuple[int, ...] = ()) -> str:
+    """Distinct words, of which those at ``stops`` end a sentence."""
+    return " ".join(f"{label}{place}{'.' * (place in stops)}" for place in range(count))
+
+
 def cleaned(spark, rows, **options) -> dict[int, str]:
     return dict(remove_repeated_spans(documents(spark, rows), **options).select("doc_id", "text").collect())
 
@@ -61,6 +78,33 @@ def test_a_passage_of_few_long_sentences_goes_too(spark):
     assert cleaned(spark, rows) == {1: rows[0][1], 2: f"{prose(2, 1)} "}
 
 
+def test_a_passage_of_51_words_goes_whole_from_inside_sentences(spark):
+    rows, expected = [], {}
+    for seed, stops in enumerate([(), (25,), (8, 24, 41), (5, 15, 25, 35, 45)] * 10):
+        passage = numbered(f"é{seed}-", 51, stops)
+        for key in (2 * seed, 2 * seed + 1):
+            before, after = numbered(f"a{key}-", key + 1), numbered(f"b{key}-", 7, (6,))
+            rows.append((key, f"{before} {passage} {after}"))
+            expected[key] = f"{before} {after}" if key % 2 else rows[-1][1]
+    assert cleaned(spark, rows) == expected
+
+
+def test_windows_count_whole_sentences_and_leave_50_words_alone(spark):
+    short, passage = numbered("s", 50), numbered("p", 61, (13, 29, 46))
+    rows = [(1, f"a {short} b {passage} c"), (2, f"d {short} e {passage.replace(' ', '  ')} f")]
+    result = remove_repeated_spans(documents(spark, rows)).select("doc_id", "text", "removed_sentences")
+    assert sorted(map(tuple, result.collect())) == [(1, rows[0][1], 0), (2, f"d {short} e f", 2)]
+
+
+def test_overlapping_excerpts_match_brute_force(spark):
+    chance, source = random.Random(1), [*numbered("w", 600).split(), *["ha"] * 70, *["to", "fro"] * 40]
+    texts = {}
+    for key in range(60):
+        starts = [chance.randrange(len(source)) for _ in range(3)]
+        texts[key] = " ".join(word for start in starts for word in source[start : start + chance.randrange(20, 130)])
+    assert cleaned(spark, list(texts.items())) == brute_force(texts) != texts
+
+
 def test_a_passage_in_every_document_stays_once(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = [(seed, f"{prose(seed, 1)} {prose(0, 4)}") for seed in range(1, 400)]
