@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.llm import bpe, language, language_model, near_duplicates, packing, pii, substrings, top_k, urls
+from tablefeed.llm.clustering import cluster_vectors, to_grid
+from tablefeed.llm.embedding_duplicates import embedding_classes
 from tablefeed.llm.fingerprints import as_hex
 from tablefeed.llm.stages import small_batches, stage
 from tablefeed.llm.texts import sample_fold
@@ -106,3 +108,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(pii.format_spans(of_kind(*pii.CORE_KINDS)), 256).alias("base_sha256"),
         pii.format_spans(F.col("pii_spans")).alias("spans"),
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the embeddings of each label that are linked by cosines of 0.98 or more, keeping the first of each."""
+    return embedding_classes(load(spark, data_dir, "embeddings"), threshold=0.98, within="label")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the quantised embeddings into 40 clusters in five rounds, with each cluster's inertia and digest."""
+    vectors = load(spark, data_dir, "embeddings").withColumn("embedding", to_grid(F.col("embedding"), 256))
+    members, clusters = cluster_vectors(vectors, width=64, clusters=40, rounds=5, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    described = clusters.select("cluster", "cluster_inertia", "inertia", digest)
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])
