@@ -26,7 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     after the join, silently rules that out. Joining on the keys' hash as well leaves the join with a
     partitioning of its own. Spark still broadcasts ``table`` when its size allows.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*[F.col(key).cast(types[key].dataType) for key in keys])
     joined = rows.withColumn("_key_hash", key_hash).join(
         table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )
