@@ -6,9 +6,12 @@ from pyspark import cloudpickle
 
 from tablefeed.registry import register
 from tablefeed.session import build_session
+from tablefeed.sinks.checksums import compare_folders, verify_folder
 from tablefeed.sinks.formats import ConcurrentWriteError, FolderExistsError, SchemaConflictError
+from tablefeed.sinks.key_filters import find_keys
 from tablefeed.sinks.reading import (
     read_abort_lines,
+    read_changes,
     read_committed,
     read_decisions,
     read_epoch,
@@ -17,6 +20,7 @@ from tablefeed.sinks.reading import (
     read_task_aborts,
     unreferenced_files,
 )
+from tablefeed.sinks.summaries import Summaries
 from tablefeed.sinks.writing import (
     assign_writers,
     compact,
@@ -36,15 +40,19 @@ __all__ = [
     "ConcurrentWriteError",
     "FolderExistsError",
     "SchemaConflictError",
+    "Summaries",
     "assign_writers",
     "batch_rows",
     "build_session",
     "compact",
+    "compare_folders",
+    "find_keys",
     "for_each_epoch",
     "low_latency_rows",
     "microbatch_rows",
     "paced_rows",
     "read_abort_lines",
+    "read_changes",
     "read_committed",
     "read_decisions",
     "read_epoch",
@@ -53,6 +61,7 @@ __all__ = [
     "read_task_aborts",
     "register",
     "unreferenced_files",
+    "verify_folder",
     "write_audited",
     "write_epoch",
     "write_stream_audited",

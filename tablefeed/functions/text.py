@@ -26,6 +26,14 @@ NULL_RECEIPT_LINE = "null"
 COMMIT_VERB = "Commiting"
 ABORT_VERB = "Aborting"
 
+# Options under which a row's JSON keeps every value whole, whatever the session's settings are.
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+    "ignoreNullFields": "true",
+}
+
 
 def fill(template: str, **fields: Column) -> Column:
     """Format ``template`` for every row, taking each field from a column."""

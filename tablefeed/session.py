@@ -6,7 +6,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,7 +39,12 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder that every executor can reach and that outlives any of them.
+    """Name an unused folder that every executor can reach and that outlives any of them."""
+    return shared_folder(spark, f"{label}-{uuid.uuid4().hex}")
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """The folder of this name that all jobs and executors share.
 
     It lies in ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
     """
@@ -48,7 +53,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = f"file:{_local_root().name}"
-    return qualify(spark, f"{root}/{label}-{uuid.uuid4().hex}")
+    return qualify(spark, f"{root}/{name}")
 
 
 @functools.cache
@@ -67,14 +72,23 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """Apply, for the length of the block, those of ``settings`` that the user has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return forced_settings(spark, unset)
+
+
+@contextmanager
+def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block. A stream keeps those under which it was started."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

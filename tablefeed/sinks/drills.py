@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
@@ -13,13 +14,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import WriterCommitMessage
 
-from tablefeed.sinks.formats import AuditSink, Batches, Messages
+from tablefeed.registry import register
+from tablefeed.session import new_folder
+from tablefeed.sinks.formats import AuditSink, Batches, ConcurrentWriteError, FolderWriter, Messages
 from tablefeed.sinks.ledger import Attempt
+from tablefeed.sinks.storage import Folder
+from tablefeed.sinks.writing import write_audited
 
 PLANNED = "Planned failure"
+POLL_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,6 @@ class Fault:
 
 def faulty_sink(spark: SparkSession, fault: Fault, sink: type[AuditSink] = AuditSink) -> str:
     """Register a variant of ``sink`` that suffers ``fault``, and return its format name."""
-    format_name = f"audit_drill_{uuid.uuid4().hex}"
 
     def cut_short(batches: Batches) -> Batches:
         yield from islice(batches, 1)
@@ -83,24 +88,69 @@ def faulty_sink(spark: SparkSession, fault: Fault, sink: type[AuditSink] = Audit
             if not fault.undecided:
                 super().abort_epoch(job_id, epoch_id, messages)
 
-    class FaultySink(sink):
-        folder_writer = FaultyWriter
+    return _register_variant(spark, sink, FaultyWriter)
 
-        @classmethod
-        def name(cls) -> str:
-            return format_name
 
-    spark.dataSource.register(FaultySink)
-    return format_name
+def write_side_by_side(spark: SparkSession, jobs: Mapping[str, DataFrame], path: str, mode: str, **options) -> set[str]:
+    """Make the writes of ``jobs`` overlap: all store their rows, and only then do they commit, in the order given.
+
+    The jobs know nothing of each other but what the folder shows. Returns the ids of those that were refused.
+    """
+    gate = Folder(new_folder(spark, "gate"))
+
+    class HeldWriter(FolderWriter):
+        def commit_epoch(self, job_id: str, epoch_id: int, messages: Messages) -> None:
+            gate.publish(f"waiting/{job_id}", b"")
+            while not gate.exists(f"released/{job_id}"):
+                time.sleep(POLL_SECONDS)
+            super().commit_epoch(job_id, epoch_id, messages)
+
+    def write(job_id: str) -> None:
+        # Spark finds a Python format through the session that is active in the calling thread.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        write_audited(jobs[job_id], path, mode, job_id=job_id, sink=held, **options)
+
+    register(spark)
+    held, refused = _register_variant(spark, AuditSink, HeldWriter), set()
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        try:
+            writes = {job_id: pool.submit(write, job_id) for job_id in jobs}
+            while not all(gate.exists(f"waiting/{job_id}") or running.done() for job_id, running in writes.items()):
+                time.sleep(POLL_SECONDS)
+            for job_id, running in writes.items():
+                gate.publish(f"released/{job_id}", b"")
+                try:
+                    running.result()
+                except ConcurrentWriteError:
+                    refused.add(job_id)
+        finally:
+            for job_id in jobs:
+                gate.publish(f"released/{job_id}", b"")
+    return refused
 
 
 @contextmanager
-def planned_failure() -> Iterator[None]:
-    """Require the block to end in a planned failure. Any other error is passed on."""
+def planned_failure(required: bool = True) -> Iterator[None]:
+    """Let the block end in a planned failure, as it must if that is ``required``. Any other error is passed on."""
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
         if PLANNED not in str(error):
             raise
     else:
-        raise RuntimeError("The write was meant to fail, but it succeeded")
+        if required:
+            raise RuntimeError("The write was meant to fail, but it succeeded")
+
+
+def _register_variant(spark: SparkSession, sink: type[AuditSink], writer: type[FolderWriter]) -> str:
+    format_name = f"audit_drill_{uuid.uuid4().hex}"
+
+    class DrillSink(sink):
+        folder_writer = writer
+
+        @classmethod
+        def name(cls) -> str:
+            return format_name
+
+    spark.dataSource.register(DrillSink)
+    return format_name

@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructType
 from tablefeed.functions.text import ABORTED_BODY, TASK_LINE
 from tablefeed.sinks.ledger import ABORTED, COMMITTED, COMPACT, CREATING_MODES, JOB_ID, REPLACING_MODES, Attempt, Ledger
 from tablefeed.sinks.storage import Folder, resolve
+from tablefeed.sinks.summaries import AUDIT_PREFIX, Summaries
 
 Batches = Iterator[pa.RecordBatch]
 Messages = list[WriterCommitMessage | None]
@@ -32,8 +33,8 @@ QUERY_ID_PROPERTY = "sql.streaming.queryId"
 EPOCH_ID_PROPERTY = "streaming.sql.batchId"
 ROW_GROUP_BYTES = 64 << 20
 
-# Stored with every row, under a prefix that leaves the plain names free for the input.
-AUDIT_PREFIX = "_audit_"
+# Stored with every row. A compaction brings the tags of the first writer along, and sets only the order.
+TAGS = [AUDIT_PREFIX + name for name in Attempt._fields]
 AUDIT_COLUMNS = (
     StructType()
     .add(f"{AUDIT_PREFIX}job_id", "string")
@@ -82,11 +83,16 @@ class FolderWriter:
         if write_mode not in WRITE_MODES:
             raise ValueError(f"The write mode must be one of {WRITE_MODES}, not {write_mode!r}")
         self.ledger = Ledger(options["path"])
-        self.schema = schema
         self.write_mode = write_mode
         self.keys = json.loads(options.get("keys", "[]"))
+        self.match_nulls = options.get("matchNulls", "true").lower() == "true"
+        self.summaries = Summaries(**json.loads(options.get("summaries", "{}")))
+        carried = self.summaries.hash_columns() + TAGS * (write_mode == COMPACT)
+        if missing := set(carried) - set(schema.names):
+            raise ValueError(f"This write needs the columns {sorted(missing)}, which the library's writers add")
+        self.schema = StructType([field for field in schema if field.name not in carried])
         self.check_schema()
-        merged_types(self.ledger, schema, write_mode, self.file_format)
+        merged_types(self.ledger, self.schema, write_mode, self.file_format)
         newest = next(self.ledger.entries(), None)
         # The writer's place among the commits. Compacted rows are older than those of any live commit.
         self.order = -1 if write_mode == COMPACT else newest.commit_id + 1 if newest else 0
@@ -101,6 +107,8 @@ class FolderWriter:
             raise ValueError(f"Column names must differ and not start with {AUDIT_PREFIX}: {self.schema.names}")
         if (self.write_mode == "update") != bool(self.keys) or not set(self.keys) <= set(self.schema.names):
             raise ValueError(f"Mode update, and no other, takes key columns out of {self.schema.names}: {self.keys}")
+        if not {*self.summaries.checksums, *self.summaries.key_filter} <= set(self.schema.names):
+            raise ValueError(f"Summaries take columns out of {self.schema.names}: {self.summaries.chosen()}")
 
     def begin_attempt(self, job_id: str, epoch_id: int) -> Attempt:
         """Name the running task. Attempt numbers go on counting when an aborted epoch is run again."""
@@ -112,10 +120,13 @@ class FolderWriter:
         """Write one attempt's rows and return its receipt, or note its abort and fail."""
         file_id = uuid.uuid4().hex
         receipt = {"partition_id": attempt.partition_id, "attempt_number": attempt.attempt_number, "row_count": 0}
+        builders = self.summaries.builders()
 
         def counted() -> Batches:
             for batch in batches:
                 receipt["row_count"] += batch.num_rows
+                for builder in builders.values():
+                    builder.add(batch)
                 yield batch
 
         try:
@@ -125,6 +136,10 @@ class FolderWriter:
                 receipt["file"] = attempt.file("data", f"{file_id}.{self.file_format}")
                 with self.ledger.folder.create(receipt["file"]) as stream:
                     self.encode(attempt, itertools.chain([first], rows), stream)
+                for kind, builder in builders.items():
+                    receipt[kind] = attempt.file(kind, f"{file_id}.parquet")
+                    with self.ledger.folder.create(receipt[kind]) as stream:
+                        builder.write(stream)
         except Exception as error:
             self.abort_task(attempt, file_id, receipt["row_count"], error)
             raise
@@ -140,11 +155,14 @@ class FolderWriter:
         given, audit = to_arrow_schema(self.schema.toNullable()), to_arrow_schema(AUDIT_COLUMNS)
         tags = [pa.scalar(value, field.type) for value, field in zip((*attempt, self.order), audit)]
         stored = pa.unify_schemas([given, audit])
+        if self.write_mode == COMPACT:
+            given, tags = stored.remove(len(stored) - 1), tags[-1:]
         pending, pending_bytes = [], 0
         with pq.ParquetWriter(stream, stored, store_schema=False, write_page_index=True) as parquet:
             try:
                 for batch in batches:
-                    columns = batch.cast(given).columns + [pa.repeat(tag, batch.num_rows) for tag in tags]
+                    columns = batch.select(given.names).cast(given).columns
+                    columns += [pa.repeat(tag, batch.num_rows) for tag in tags]
                     pending.append(pa.record_batch(columns, schema=stored))
                     pending_bytes += pending[-1].nbytes
                     if pending_bytes >= ROW_GROUP_BYTES:
@@ -201,6 +219,8 @@ class FolderWriter:
             "file_format": self.file_format,
             "schema_json": self.schema.json(),
             "keys": self.keys,
+            "match_nulls": self.match_nulls,
+            "summaries": self.summaries.chosen(),
         }
 
 
@@ -222,6 +242,8 @@ class TextFolderWriter(FolderWriter):
     def check_schema(self) -> None:
         if [field.dataType for field in self.schema] != [StringType()] or self.write_mode == "update":
             raise ValueError("The text sink takes a single string column and cannot update rows")
+        if self.summaries.chosen():
+            raise ValueError("The text sink stores no summaries")
 
     @staticmethod
     def wrapping(attempt: Attempt) -> list[str]:
@@ -291,8 +313,8 @@ class AuditSink(DataSource):
     """``format("audit")``: stores rows of any schema as Parquet, with the attempt that wrote them.
 
     Options: ``path``; for a batch also ``jobId`` and ``epochId``, which make a repeated write a
-    no-op, and ``writeMode`` with ``keys`` for the modes that Spark does not pass to Python sinks.
-    Registration sets ``working_directory``, against which paths without a scheme are resolved.
+    no-op, and ``writeMode`` with ``keys`` and ``matchNulls`` for the modes that Spark does not pass to Python
+    sinks. Registration sets ``working_directory``, against which paths without a scheme are resolved.
     """
 
     folder_writer = FolderWriter

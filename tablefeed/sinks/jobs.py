@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tablefeed.functions.times import is_before
 from tablefeed.operators.console import match_task_lines
-from tablefeed.plans import union_all
+from tablefeed.plans import lookup, union_all
 from tablefeed.registry import register
 from tablefeed.session import new_folder
-from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
+from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure, write_side_by_side
 from tablefeed.sinks.formats import FolderExistsError, SchemaConflictError
+from tablefeed.sinks.key_filters import find_keys
 from tablefeed.sinks.reading import read_committed, read_decisions, read_receipts, read_task_aborts, unreferenced_files
-from tablefeed.sinks.writing import assign_writers, write_audited, write_text_lines
-from tablefeed.tables import RECORD, load, payload_totals, tasks_for
+from tablefeed.sinks.summaries import Summaries
+from tablefeed.sinks.writing import assign_writers, compact, write_audited, write_text_lines
+from tablefeed.tables import KEY, RECORD, load, offset_slices, payload_totals, tasks_for
 
 MIN_WRITERS = 4
 SCHEMA_CHANGES_AT = (datetime(2025, 3, 7, tzinfo=timezone.utc), datetime(2025, 3, 12, tzinfo=timezone.utc))
@@ -32,6 +34,9 @@ SAVE_MODE_WRITES = (
     ("overwrite", "purchase"),
     ("errorifexists", "signup"),
 )
+MIXED_MODES = ("append", "update", "overwrite", "update", "append", "update")
+# A record without a producer's key stands for itself, so an update neither removes it nor removes by it.
+BY_RECORD_KEY = {"keys": KEY, "match_nulls": False}
 
 
 def batch_table_to_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +177,69 @@ def sink_unreferenced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sink_mixed_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to, update and overwrite two folders alike, compacting one, and read both with their rows' writers."""
+    records, snapshots = load(spark, data_dir, "feed_records"), []
+    writers = tasks_for(records.count(), MIN_WRITERS)
+    for name, compacted_after in (("plain", ()), ("compacted", (2, 4))):
+        folder = new_folder(spark, name)
+        for write_no, (mode, rows) in enumerate(zip(MIXED_MODES, offset_slices(records, len(MIXED_MODES))), start=1):
+            dealt, job_id = assign_writers(rows, writers, "feed_id", "row_offset"), f"{name}-{write_no}"
+            write_audited(dealt, folder, mode, job_id=job_id, **(BY_RECORD_KEY if mode == "update" else {}))
+            if write_no in compacted_after:
+                compact(spark, folder)
+            if write_no in (2, len(MIXED_MODES)):
+                labels = {"folder_name": F.lit(name), "after_write": F.lit(write_no)}
+                snapshots.append(read_committed(spark, folder, provenance=True).withColumns(labels))
+    return union_all(snapshots).select(
+        "folder_name", "after_write", *RECORD, "record_key", "string_value", _write_number(), "partition_id", "job_id"
+    )
+
+
+def sink_rival_writers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: overlap two appends, then two updates, repeat the one refused, and size what shows of each write."""
+    slices, folder = offset_slices(load(spark, data_dir, "feed_records"), 4), new_folder(spark, "rivals")
+    rounds = [
+        ({"1": slices[0], "2": slices[1]}, "append", {}),
+        ({"3": slices[2], "4": slices[3]}, "update", BY_RECORD_KEY),
+        ({"5": slices[3]}, "update", BY_RECORD_KEY),
+    ]
+    attempted, visible = [], []
+    for round_no, (jobs, mode, options) in enumerate(rounds, start=1):
+        refused = write_side_by_side(spark, jobs, folder, mode, **options)
+        visible.append(read_committed(spark, folder, provenance=True).withColumn("round_no", F.lit(round_no)))
+        from_now_on = F.explode(F.sequence(F.lit(round_no), F.lit(len(rounds)))).alias("round_no")
+        for job_id, rows in jobs.items():
+            outcome = F.lit("refused" if job_id in refused else "committed").alias("outcome")
+            feeds = rows.select(F.lit(job_id).alias("job_id"), "feed_id").distinct()
+            attempted.append(feeds.select("*", from_now_on, outcome))
+    key = ["round_no", "job_id", "feed_id"]
+    sizes = union_all(attempted).join(union_all(visible).groupBy(*key).agg(*payload_totals()), key, "left").fillna(0)
+    return sizes.select("round_no", _write_number(), "feed_id", "outcome", "row_count", "value_bytes")
+
+
+def sink_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the twenty keys with the largest payloads to their writers, opening only the files that may hold them."""
+    records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "filtered")
+    writers = tasks_for(records.count(), MIN_WRITERS)
+    for write_no, rows in enumerate(offset_slices(records, 3), start=1):
+        dealt = assign_writers(rows, writers, "feed_id", "row_offset")
+        write_audited(dealt, folder, "append", job_id=str(write_no), summaries=Summaries(key_filter=KEY))
+
+    longest = F.max(F.octet_length("string_value")).alias("longest")
+    heaviest = records.dropna(subset="record_key").groupBy(*KEY).agg(longest).orderBy(F.desc("longest"), *KEY).limit(20)
+    found = find_keys(spark, folder, heaviest.select(*KEY))
+    tags = ["partition_id", "job_id", "attempt_number"]
+    traced = found.rows.groupBy(*RECORD, "record_key", *tags).agg(F.count("*").alias("row_count"))
+    holding = traced.groupBy(*KEY).agg(F.count_distinct("job_id", "partition_id").alias("holding_files"))
+    files = holding.join(found.candidates.groupBy(*KEY).agg(F.count("*").alias("candidate_files")), KEY)
+    return lookup(traced, files, KEY).select(
+        *RECORD, "record_key", "row_count", _write_number(), *tags, "holding_files", "candidate_files"
+    )
+
+
 def _write_number() -> Column:
-    return F.col("job_id").cast("int").alias("write_no")
+    return F.substring_index("job_id", "-", -1).cast("int").alias("write_no")
 
 
 def _spread(table: DataFrame, *columns: str) -> DataFrame:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+import posixpath
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablefeed.functions.names import as_key, quoted
 from tablefeed.plans import lookup, narrowed, union_all
 from tablefeed.session import qualify
-from tablefeed.sinks.formats import AUDIT_COLUMNS, AUDIT_PREFIX
-from tablefeed.sinks.ledger import COMMITTED, Entry, Ledger, first_per_epoch
+from tablefeed.sinks.formats import AUDIT_COLUMNS
+from tablefeed.sinks.ledger import COMMITTED, COMPACT, REPLACING_MODES, Entry, Ledger, first_per_epoch
+from tablefeed.sinks.summaries import AUDIT_PREFIX
 from tablefeed.tables import ATTEMPT, EPOCH
 
 DECISIONS = """
@@ -23,6 +26,8 @@ DECISIONS = """
 TASK_ABORTS = """
     job_id STRING, epoch_id BIGINT, partition_id INT, attempt_number INT, aborted_at TIMESTAMP,
     row_count BIGINT, error STRING"""
+ADDITION, RETRACTION = "addition", "retraction"
+_ORDER, _KEY, _UPDATED = (f"{AUDIT_PREFIX}{name}" for name in ("order", "key", "updated"))
 
 
 def open_ledger(spark: SparkSession, path: str) -> Ledger:
@@ -33,49 +38,40 @@ def open_ledger(spark: SparkSession, path: str) -> Ledger:
 def read_committed(spark: SparkSession, path: str, *, provenance: bool = False) -> DataFrame:
     """The rows that the folder holds now, as a plain Parquet scan with pushdown and pruning.
 
-    With ``provenance``, job_id, epoch_id, partition_id and attempt_number follow the written columns.
-    Columns match by name, and are null in the rows of a write that lacked them. A row is left out only if
-    a later update brought its key. A text folder has the single column line_text. Later commits do not
-    change the DataFrame.
+    With ``provenance``, job_id, epoch_id, partition_id and attempt_number follow the written columns. They
+    name the first writer of a row, however often it was compacted. Columns match by name, and are null in
+    the rows of a write that lacked them. A row is left out only if a later update brought its key. A text
+    folder has the single column line_text. Later commits do not change the DataFrame.
     """
     ledger = open_ledger(spark, path)
-    return merge_commits(spark, ledger, ledger.read(ledger.live_commits()), provenance=provenance)
+    return present(merge_commits(spark, ledger, ledger.read(ledger.live_commits())), provenance)
 
 
 def read_groups(spark: SparkSession, path: str, groups: DataFrame) -> DataFrame:
-    """The current rows of a keyed folder that match a row of ``groups``, whose columns are some of the keys.
+    """The current rows that match a row of ``groups`` in all its columns. Null matches null.
 
     The groups' values reach the scan as a filter, and other rows are dropped before updates are applied.
     """
-    ledger, wanted = open_ledger(spark, path), groups.distinct()
-    is_near = narrowed(wanted, groups.columns)
-
-    def of_groups(rows: DataFrame) -> DataFrame:
-        return lookup(rows.where(is_near), wanted, groups.columns, "left_semi").select(*map(quoted, rows.columns))
-
-    return merge_commits(spark, ledger, ledger.read(ledger.live_commits()), of_groups)
+    ledger = open_ledger(spark, path)
+    return present(merge_commits(spark, ledger, ledger.read(ledger.live_commits()), groups))
 
 
 def merge_commits(
-    spark: SparkSession,
-    ledger: Ledger,
-    commits: Sequence[dict],
-    select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    provenance: bool = False,
+    spark: SparkSession, ledger: Ledger, commits: Sequence[dict], groups: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of ``commits``, oldest first, that pass ``select`` and whose key no later update brought."""
-    rows, updates = select(_scan(spark, ledger, commits)), defaultdict(list)
+    """The stored rows of ``commits``, oldest first, that are in any ``groups`` and that no later update removed."""
+    select = (lambda rows: rows) if groups is None else _selector(groups)
+    rows, updates = select(scan_commits(spark, ledger, commits)), defaultdict(list)
     for commit in commits[1:]:
         if commit["keys"]:
-            updates[tuple(commit["keys"])].append(commit)
-    order, key, updated = (f"{AUDIT_PREFIX}{name}" for name in ("order", "key", "updated"))
-    for keys, updating in updates.items():
-        # Structs are equal even where both hold a null.
-        value = F.struct(*[quoted(name).alias(str(place)) for place, name in enumerate(keys)]).alias(key)
-        newest = select(_scan(spark, ledger, updating)).groupBy(value).agg(F.max(order).alias(updated))
-        marked = lookup(rows.select("*", value), newest, [key], "left")
-        rows = marked.where(F.col(updated).isNull() | (F.col(order) >= F.col(updated))).drop(key, updated)
-    return _present(rows, provenance)
+            updates[tuple(commit["keys"]), commit.get("match_nulls", True)].append(commit)
+    for (keys, _), updating in updates.items():
+        brought, key = _updating(scan_commits(spark, ledger, updating), updating[0]), as_key(keys).alias(_KEY)
+        if groups is not None and set(groups.columns) <= set(keys):
+            brought = select(brought)
+        marked = lookup(rows.select("*", key), brought.groupBy(key).agg(F.max(_ORDER).alias(_UPDATED)), [_KEY], "left")
+        rows = marked.where(F.col(_UPDATED).isNull() | (F.col(_ORDER) >= F.col(_UPDATED))).drop(_KEY, _UPDATED)
+    return rows
 
 
 def read_epoch(spark: SparkSession, path: str, job_id: str, epoch_id: int) -> DataFrame:
@@ -90,10 +86,31 @@ def read_epochs(spark: SparkSession, path: str, job_id: str, first_epoch: int) -
     return read_commits(spark, path, [entry for entry in of_job if entry.epoch_id >= first_epoch])
 
 
-def read_commits(spark: SparkSession, path: str, entries: Iterable[Entry]) -> DataFrame:
+def read_commits(spark: SparkSession, path: str, entries: Iterable[Entry], *, provenance: bool = False) -> DataFrame:
     """The rows that the given commits brought."""
     ledger = open_ledger(spark, path)
-    return _present(_scan(spark, ledger, ledger.read(first_per_epoch(entries))), provenance=False)
+    return present(scan_commits(spark, ledger, ledger.read(first_per_epoch(entries))), provenance)
+
+
+def read_changes(spark: SparkSession, path: str, commit_id: int) -> DataFrame:
+    """What one commit did: the rows that it brought and those that it removed, in full.
+
+    change_kind is addition or retraction, and change_commit the commit's number. An append reads only its own
+    files. An update also looks up its keys among the rows before it, and an overwrite retracts all of those.
+    """
+    ledger = open_ledger(spark, path)
+    entries = ledger.entries_in(range(commit_id, commit_id + 1))
+    commits = ledger.read(entry for entry in entries if entry.decision == COMMITTED and entry.write_mode != COMPACT)
+    changes = {ADDITION: scan_commits(spark, ledger, commits)}
+    keys = commits[0]["keys"]
+    if (keys or commits[0]["write_mode"] in REPLACING_MODES) and (before := ledger.live_commits(commit_id)):
+        brought = _updating(changes[ADDITION], commits[0]).select(*map(quoted, keys)) if keys else None
+        # Without its files, the commit adds only its columns, of which the keys may be new.
+        earlier = [*ledger.read(before), {**only_files(commits[0], ()), "keys": []}] if keys else ledger.read(before)
+        changes[RETRACTION] = merge_commits(spark, ledger, earlier, brought)
+    number = F.lit(commit_id).cast("long").alias("change_commit")
+    parts = (present(rows).select(F.lit(kind).alias("change_kind"), number, "*") for kind, rows in changes.items())
+    return union_all(parts)
 
 
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:
@@ -153,9 +170,54 @@ def unreferenced_files(spark: SparkSession, path: str) -> DataFrame:
     return explained.select("path", reason.alias("reason"), "bytes", "modified_at", *ATTEMPT)
 
 
-def quoted(name: str) -> Column:
-    """The column of this exact name, even if it has dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def scan_commits(spark: SparkSession, ledger: Ledger, commits: Sequence[dict]) -> DataFrame:
+    """Scan the accepted files as they are stored. Only their names pass through this process, as for any scan."""
+    if not commits:
+        raise FileNotFoundError(f"{ledger.folder.uri} holds no such committed write")
+    files = defaultdict(list)
+    for commit in commits:
+        files[commit["file_format"], commit["schema_json"]] += _named(ledger, commit, "file")
+    return union_all(_scan_files(spark, *layout, paths) for layout, paths in files.items())
+
+
+def scan_summaries(
+    spark: SparkSession, ledger: Ledger, commits: Sequence[dict], kind: str, schema: StructType | str
+) -> DataFrame:
+    """Scan the summaries of one kind that the commits' receipts name. Each has the file name of its data file."""
+    return spark.read.schema(schema).parquet(*[path for commit in commits for path in _named(ledger, commit, kind)])
+
+
+def only_files(commit: dict, file_names: Container[str]) -> dict:
+    """The commit, as if it had accepted only the data files of these names."""
+    receipts = [receipt for receipt in commit["receipts"] if posixpath.basename(receipt.get("file", "")) in file_names]
+    return {**commit, "receipts": receipts}
+
+
+def present(stored: DataFrame, provenance: bool = False) -> DataFrame:
+    """Stored rows as readers see them: the written columns, and perhaps their tags under plain names."""
+    written = [name for name in stored.columns if not name.startswith(AUDIT_PREFIX)]
+    if not provenance:
+        return stored.select(*map(quoted, written))
+    if clashes := set(ATTEMPT) & {name.lower() for name in written}:
+        raise ValueError(f"The written columns {sorted(clashes)} clash with the provenance columns")
+    return stored.select(*map(quoted, written), *[F.col(AUDIT_PREFIX + name).alias(name) for name in ATTEMPT])
+
+
+def _selector(groups: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    key, is_near = as_key(groups.columns).alias(_KEY), narrowed(groups, groups.columns)
+    wanted = groups.select(key).distinct()
+    return lambda rows: lookup(rows.where(is_near).select("*", key), wanted, [_KEY], "left_semi").drop(_KEY)
+
+
+def _updating(rows: DataFrame, update: dict) -> DataFrame:
+    """Those rows of an update that remove earlier rows of their key."""
+    for name in () if update.get("match_nulls", True) else update["keys"]:
+        rows = rows.where(quoted(name).isNotNull())
+    return rows
+
+
+def _named(ledger: Ledger, commit: dict, field: str) -> list[str]:
+    return [f"{ledger.folder.uri}/{receipt[field]}" for receipt in commit["receipts"] if field in receipt]
 
 
 def _existing(ledger: Ledger, directory: str) -> list[str]:
@@ -167,28 +229,8 @@ def _read_notes(spark: SparkSession, ledger: Ledger, directory: str, schema: str
     return reader.json(_existing(ledger, directory))
 
 
-def _scan(spark: SparkSession, ledger: Ledger, commits: Sequence[dict]) -> DataFrame:
-    """Scan the accepted files. Only their names pass through this process, as for any file scan."""
-    if not commits:
-        raise FileNotFoundError(f"{ledger.folder.uri} holds no such committed write")
-    files = defaultdict(list)
-    for commit in commits:
-        accepted = [f"{ledger.folder.uri}/{receipt['file']}" for receipt in commit["receipts"] if "file" in receipt]
-        files[commit["file_format"], commit["schema_json"]] += accepted
-    return union_all(_scan_files(spark, *layout, paths) for layout, paths in files.items())
-
-
 def _scan_files(spark: SparkSession, file_format: str, schema_json: str, paths: list[str]) -> DataFrame:
     if file_format == "text":
         return spark.read.text(paths, lineSep="\n").toDF("line_text")
     written = StructType.fromJson(json.loads(schema_json))
     return spark.read.schema(StructType(written.fields + AUDIT_COLUMNS.fields)).parquet(*paths)
-
-
-def _present(rows: DataFrame, provenance: bool) -> DataFrame:
-    written = [name for name in rows.columns if not name.startswith(AUDIT_PREFIX)]
-    if not provenance:
-        return rows.select(*map(quoted, written))
-    if clashes := set(ATTEMPT) & {name.lower() for name in written}:
-        raise ValueError(f"The written columns {sorted(clashes)} clash with the provenance columns")
-    return rows.select(*map(quoted, written), *[F.col(AUDIT_PREFIX + name).alias(name) for name in ATTEMPT])

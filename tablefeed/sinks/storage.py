@@ -57,6 +57,10 @@ class Folder:
         with self._files.open_input_stream(self._path(name)) as stream:
             return json.loads(stream.read())
 
+    def open(self, name: str) -> NativeFile:
+        """Open a file for reading at any position."""
+        return self._files.open_input_file(self._path(name))
+
     def map(self, name: str) -> Buffer:
         """A file's bytes: mapped into memory from a mounted disk, and read whole from any other store."""
         with (memory_map if self._is_mounted else self._files.open_input_file)(self._path(name)) as file:
@@ -99,5 +103,10 @@ class Folder:
         return posixpath.join(self._root, name)
 
 
+def open_file(uri: str) -> NativeFile:
+    folder, _, name = uri.rpartition("/")
+    return Folder(folder).open(name)
+
+
 def _encode(content: dict) -> bytes:
     return json.dumps(content, separators=(",", ":")).encode()

@@ -13,16 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablefeed.functions.names import quoted
 from tablefeed.functions.text import row_text
 from tablefeed.registry import register
 from tablefeed.session import default_settings, qualify, task_count
-from tablefeed.sinks.formats import QUERY_ID_PROPERTY, FolderExistsError, merged_types
+from tablefeed.sinks.formats import QUERY_ID_PROPERTY, TAGS, ConcurrentWriteError, FolderExistsError, merged_types
 from tablefeed.sinks.ledger import COMPACT, CREATING_MODES, Ledger
-from tablefeed.sinks.reading import merge_commits, open_ledger, quoted
+from tablefeed.sinks.reading import merge_commits, open_ledger, present
+from tablefeed.sinks.summaries import Summaries
 
 logger = logging.getLogger(__name__)
 
 COMPACT_AFTER = 50
+NO_SUMMARIES = Summaries()
 
 # State that grows with the stream belongs on disk, with only its changes uploaded at each epoch.
 STATE_SETTINGS = {
@@ -45,6 +48,8 @@ def write_audited(
     mode: str = "errorifexists",
     *,
     keys: Sequence[str] = (),
+    match_nulls: bool = True,
+    summaries: Summaries = NO_SUMMARIES,
     job_id: str | None = None,
     epoch_id: int = 0,
     tries: int = 1,
@@ -54,8 +59,10 @@ def write_audited(
     """Write ``rows`` to the audited folder at ``path``, all or nothing, with one writer per partition.
 
     ``mode`` is errorifexists, ignore, append, overwrite, complete or update. An update removes the
-    earlier rows whose ``keys`` it brings, null being a key like any other, and adds all its own. An
-    append or update may add and omit columns, but raises SchemaConflictError if it changes a type.
+    earlier rows whose ``keys`` it brings, and adds all its own. Null is a key like any other, unless
+    ``match_nulls`` is off: then a row with a null in its key removes none. An append or update may add and
+    omit columns, but raises SchemaConflictError if it changes a type, and ConcurrentWriteError if it
+    overlapped another write and either is an update. ``summaries`` are stored with each file.
     If this very ``job_id`` and ``epoch_id`` have committed before, the write is a no-op, so a rerun is
     safe; epochs may come in any order. On top of Spark's task retries, a write that aborts is run again
     until ``tries`` are used up. ``sink`` names the format, which gets any further ``options``.
@@ -74,13 +81,17 @@ def write_audited(
         raise FolderExistsError(f"{path} already holds a committed write")
     merged_types(ledger, rows.schema, mode)
     job_id = job_id or str(uuid.uuid4())
-    writer = rows.write.format(sink).mode("append")
-    writer.options(writeMode=mode, keys=json.dumps(list(keys)), jobId=job_id, epochId=epoch_id, **options)
+    writer = summaries.with_hashes(rows).write.format(sink).mode("append")
+    writer.options(writeMode=mode, keys=json.dumps(list(keys)), matchNulls=match_nulls, jobId=job_id, epochId=epoch_id)
+    writer.options(summaries=json.dumps(summaries.chosen()), **options)
     for remaining in reversed(range(max(tries, 1))):
         try:
             writer.save(path)
             break
         except (PySparkException, Py4JJavaError) as error:
+            # The commit runs in a Python worker, whose errors arrive only as text.
+            if not remaining and f"{ConcurrentWriteError.__name__}: " in str(error):
+                raise ConcurrentWriteError(f"Write {job_id} to {path} overlapped with another write") from error
             if not remaining:
                 raise
             logger.warning("Write %s to %s failed and is run again: %s", job_id, path, type(error).__name__)
@@ -114,6 +125,7 @@ def write_stream_audited(
     output_mode: str = "append",
     *,
     keys: Sequence[str] = (),
+    summaries: Summaries = NO_SUMMARIES,
     sink: str = "audit",
     **trigger,
 ) -> StreamingQuery:
@@ -126,10 +138,11 @@ def write_stream_audited(
     if output_mode == "update":
 
         def upsert(changes: DataFrame, job_id: str, epoch_id: int) -> None:
-            upsert_epoch(changes, path, keys, job_id, epoch_id, sink=sink)
+            upsert_epoch(changes, path, keys, job_id, epoch_id, sink=sink, summaries=summaries)
 
         return for_each_epoch(stream, checkpoint, upsert, output_mode, **trigger)
-    writer = stream.writeStream.format(sink).option("path", qualify(stream.sparkSession, path))
+    options = {"path": qualify(stream.sparkSession, path), "summaries": json.dumps(summaries.chosen())}
+    writer = summaries.with_hashes(stream).writeStream.format(sink).options(**options)
     return _start(stream.sparkSession, writer.outputMode(output_mode), checkpoint, trigger)
 
 
@@ -161,34 +174,39 @@ def write_epoch(rows: DataFrame, path: str, job_id: str, epoch_id: int, mode: st
         rows.write.format("noop").mode("append").save()
 
 
-def upsert_epoch(
-    changes: DataFrame, path: str, keys: Sequence[str], job_id: str, epoch_id: int, sink: str = "audit"
-) -> None:
+def upsert_epoch(changes: DataFrame, path: str, keys: Sequence[str], job_id: str, epoch_id: int, **options) -> None:
     """Merge an epoch's changed rows into a keyed folder.
 
     Only the changes are written, and readers pick the newest row of each key. The folder is compacted
     now and then, so that reading it does not get slower the longer the stream runs.
     """
-    write_epoch(changes, path, job_id, epoch_id, "update", keys=keys, sink=sink)
-    if len(open_ledger(changes.sparkSession, path).live_commits()) > COMPACT_AFTER:
-        compact(changes.sparkSession, path)
+    write_epoch(changes, path, job_id, epoch_id, "update", keys=keys, **options)
+    compact_if_due(changes.sparkSession, path)
 
 
-def compact(spark: SparkSession, path: str) -> None:
+def compact_if_due(spark: SparkSession, path: str) -> None:
+    """Compact a folder that has gathered many commits, which changes nothing that its readers get."""
+    if len(open_ledger(spark, path).live_commits()) > COMPACT_AFTER:
+        compact(spark, path)
+
+
+def compact(spark: SparkSession, path: str, summaries: Summaries | None = None) -> None:
     """Rewrite the current rows of a Parquet folder as one commit of well-sized files.
 
-    Readers then skip the folder's history, and see the same rows as if it had never run, whatever is
-    written meanwhile or later. A keyed folder is sorted by its keys, so that a reader of a few skips the rest.
+    Readers then skip the folder's history, and see the same rows with the same provenance as if it had never
+    run, whatever is written meanwhile or later. A keyed folder is sorted by its keys, so that a reader of a few
+    skips the rest. The new files get ``summaries``, or else those that the folder's writers asked for.
     """
     ledger = open_ledger(spark, path)
     commits = ledger.read(ledger.live_commits())
     if any(commit["file_format"] == "text" for commit in commits):
         raise ValueError(f"{path} holds text lines, which cannot be rewritten without losing their tags")
-    rows = merge_commits(spark, ledger, commits)
+    stored = merge_commits(spark, ledger, commits)
+    rows = stored.select(*map(quoted, present(stored).columns), *TAGS)
     keys = [quoted(key) for key in commits[-1]["keys"]]
     rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows.hint("rebalance")
     covered = commits[-1]["epoch_id" if commits[-1]["write_mode"] == COMPACT else "commit_id"]
-    write_audited(rows, path, COMPACT, epoch_id=covered)
+    write_audited(rows, path, COMPACT, epoch_id=covered, summaries=summaries or Summaries.of(commits))
 
 
 def _printed(rows: DataFrame) -> DataFrame:

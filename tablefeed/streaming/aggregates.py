@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.functions.times import HOUR_US, micros_between, period_start
-from tablefeed.tables import payload_totals
+from tablefeed.tables import KEY, payload_totals
 
-KEY = ["feed_id", "record_key"]
 FEED_HOUR = ["feed_id", "hour_start"]
 
 

@@ -9,10 +9,12 @@ from tablefeed.session import hadoop_path
 
 PARTITION = ["feed_id", "source_partition"]
 RECORD = [*PARTITION, "row_offset"]
+KEY = ["feed_id", "record_key"]
 EPOCH = ["job_id", "epoch_id"]
 ATTEMPT = [*EPOCH, "partition_id", "attempt_number"]
 
 ROWS_PER_TASK = 500_000
+EPOCH_BYTES = 32 << 30
 
 SCHEMAS = {
     "feeds": """
@@ -57,13 +59,20 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [load(spark, data_dir, name) for name in names]
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
-    """Stream a table's files where they lie. A file stream takes a single file only as a glob."""
+def load_stream(spark: SparkSession, data_dir: str, name: str, epoch_bytes: int = EPOCH_BYTES) -> DataFrame:
+    """Stream a table's files where they lie, in epochs of about ``epoch_bytes`` on disk at most."""
     path = f"{data_dir}/{name}.parquet"
     file_system, location = hadoop_path(spark, path)
     if not file_system.getFileStatus(location).isDirectory():
+        # A file stream takes a single file only as a glob.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(load(spark, data_dir, name).schema).options(**options).parquet(path)
+    reader = spark.readStream.schema(load(spark, data_dir, name).schema)
+    return reader.option("maxBytesPerTrigger", epoch_bytes).parquet(path)
+
+
+def offset_slices(records: DataFrame, count: int) -> list[DataFrame]:
+    """Split a log by the remainder of its offsets, so that every slice has a share of each partition."""
+    return [records.where(F.pmod("row_offset", F.lit(count)) == remainder) for remainder in range(count)]
 
 
 def payload_totals() -> list[Column]:
