@@ -12,13 +12,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tablefeed.functions.arrays import highest_per_key
 from tablefeed.functions.strict_json import with_json_object
-from tablefeed.operators.marks import read_pending
+from tablefeed.operators.file_index import Log, as_log
 from tablefeed.operators.offsets import declared_partitions, last_offsets, with_start_offset
-from tablefeed.plans import join_ranges, lookup, materialize, with_preceding
+from tablefeed.plans import lookup, materialize, with_preceding
 from tablefeed.session import qualify
 from tablefeed.sinks.storage import Folder
 from tablefeed.sinks.writing import write_audited
-from tablefeed.tables import EPOCH, PARTITION, RECORD
+from tablefeed.tables import EPOCH, PARTITION
 
 SCALAR = StructType().add("rowNum", "long")
 VECTOR = StructType().add("partitionOffsets", ArrayType(StructType().add("partition", "integer").add("offset", "long")))
@@ -116,18 +116,14 @@ def resume_points(jobs: DataFrame, feeds: DataFrame, log: DataFrame) -> DataFram
     )
 
 
-def read_since_checkpoint(jobs: DataFrame, log: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:
+def read_since_checkpoint(jobs: DataFrame, log: DataFrame, feeds: DataFrame, records: Log) -> DataFrame:
     """The records after each stream's last committed offset, which it has yet to process."""
-    streams = materialize(with_start_offset(_streams(jobs, log), feeds))
+    stored, streams = as_log(records), with_start_offset(_streams(jobs, log), feeds)
     # A partition that a vector leaves out is read from its feed's start.
-    of_vector = F.least(F.array_min(F.map_values("committed.members")), "start_offset")
-    floors = streams.select("feed_id", F.coalesce("committed.row_num", of_vector).alias("mark_offset"))
-
-    def locate(pages: DataFrame) -> DataFrame:
-        mark = F.coalesce(_offset_in("committed"), "start_offset").alias("mark_offset")
-        return lookup(streams, last_offsets(pages), ["feed_id"]).select("job_id", *PARTITION, mark, "high_offset")
-
-    return read_pending(floors, records, locate).select(
+    start = F.coalesce(_offset_in("committed"), "start_offset").alias("range_start")
+    ends = last_offsets(stored.last_offsets(), "range_end")
+    ranges = lookup(streams, ends, ["feed_id"]).select("job_id", *PARTITION, start, "range_end")
+    return stored.read_ranges(ranges, PARTITION, "record_key", "string_value").select(
         "job_id", "source_partition", "row_offset", "feed_id", "record_key", "string_value"
     )
 
@@ -154,7 +150,7 @@ def audit_checkpoint(log: DataFrame, partition_count: int, start_offset: int = 0
     )
 
 
-def replay_epochs(jobs: DataFrame, log: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:
+def replay_epochs(jobs: DataFrame, log: DataFrame, feeds: DataFrame, records: Log) -> DataFrame:
     """The exact input of every logged micro-batch epoch: the records since the entry before it."""
     scalars = with_json_object(log, "scalar", F.col("offset_json"), SCALAR)
     ends = scalars.select(*EPOCH, F.col("scalar.rowNum").alias("row_num")).dropna().distinct()
@@ -166,7 +162,7 @@ def replay_epochs(jobs: DataFrame, log: DataFrame, feeds: DataFrame, records: Da
         F.coalesce("previous.row_num", "start_offset").alias("range_start"),
         F.col("row_num").alias("range_end"),
     )
-    return join_ranges(ranges, records.select(*RECORD, "string_value"), ["feed_id"]).select(
+    return as_log(records).read_ranges(ranges, ["feed_id"], "string_value").select(
         *EPOCH, "source_partition", "row_offset", "range_start", "range_end", "string_value"
     )
 

@@ -1,7 +1,7 @@
 """Batch jobs over the stored logs. Each takes a session and the folder that holds the tables.
 
 Jobs that write do so in a new folder under ``spark.checkpoint.dir``; call the operator behind a job
-to choose the paths.
+to choose the paths. Jobs that read offset ranges share one index of the logs' files there.
 """
 
 from __future__ import annotations
@@ -27,21 +27,23 @@ from tablefeed.operators import (
     sketches,
     targets,
 )
-from tablefeed.plans import lookup
+from tablefeed.operators.file_index import IndexedLog, append_by_day, read_costs
+from tablefeed.plans import lookup, materialize, union_all
 from tablefeed.session import new_folder
 from tablefeed.sinks.reading import read_committed
 from tablefeed.sinks.writing import write_audited
-from tablefeed.tables import RECORD, load, load_all
+from tablefeed.tables import PARTITION, RECORD, load, load_all
 
 PAYLOAD = StructType().add("metric", "string").add("reading", "double").add("note", "string")
 EVEN_PARTITIONS = 5
 LOAD_CUTOFFS = (datetime(2025, 3, 7, tzinfo=timezone.utc), datetime(2025, 3, 12, tzinfo=timezone.utc), None, None)
+SECOND_LOAD_AT = datetime(2025, 3, 12, tzinfo=timezone.utc)
 TRAINING_CUTOFF = datetime(2025, 3, 12, tzinfo=timezone.utc)
 
 
 def offset_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every replay request with the records of its offset range."""
-    return offsets.replay_ranges(*load_all(spark, data_dir, "replay_requests", "feed_records"))
+    return offsets.replay_ranges(load(spark, data_dir, "replay_requests"), IndexedLog.of_table(spark, data_dir))
 
 
 def replay_range_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,28 @@ def offsets_for_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_since_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each reader everything after its saved marks."""
-    return marks.read_since_marks(*load_all(spark, data_dir, "saved_marks", "feeds", "feed_records"))
+    tables = load_all(spark, data_dir, "saved_marks", "feeds")
+    return marks.read_since_marks(*tables, IndexedLog.of_table(spark, data_dir))
+
+
+def feed_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and index the logs in two loads, serve all replays and readers, and show what each had to open."""
+    records, requests, declared = load_all(spark, data_dir, "feed_records", "replay_requests", "feeds")
+    folder, is_early = new_folder(spark, "indexed"), is_before("appended_at", SECOND_LOAD_AT)
+    log = IndexedLog(spark, f"{folder}/log", f"{folder}/index")
+    for loaded in (records.where(is_early), records.where(~is_early)):
+        append_by_day(loaded, log.path)
+        log.refresh()
+
+    def report(kind: str, name: str, reads: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+        read = [name, "feed_id"]
+        costs = reads.select(*read).distinct().join(read_costs(log, ranges, keys, read), read, "left").fillna(0)
+        return costs.select(F.lit(kind).alias("read_kind"), "*").withColumnRenamed(name, "read_id")
+
+    current = marks.current_marks(load(spark, data_dir, "saved_marks"))
+    unread = materialize(marks.unread_ranges(current, declared, log))
+    replays = report("range", "replay_id", requests, offsets.requested_ranges(requests), ["feed_id"])
+    return union_all([replays, report("marks", "reader_id", current, unread, PARTITION)])
 
 
 def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +133,14 @@ def checkpoint_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each stream's backlog: the records after its last committed offset."""
-    tables = load_all(spark, data_dir, "write_jobs", "checkpoint_log", "feeds", "feed_records")
-    return checkpoints.read_since_checkpoint(*tables)
+    tables = load_all(spark, data_dir, "write_jobs", "checkpoint_log", "feeds")
+    return checkpoints.read_since_checkpoint(*tables, IndexedLog.of_table(spark, data_dir))
 
 
 def epoch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the input that each logged micro-batch epoch was given."""
-    tables = load_all(spark, data_dir, "write_jobs", "checkpoint_log", "feeds", "feed_records")
-    return checkpoints.replay_epochs(*tables)
+    tables = load_all(spark, data_dir, "write_jobs", "checkpoint_log", "feeds")
+    return checkpoints.replay_epochs(*tables, IndexedLog.of_table(spark, data_dir))
 
 
 def feed_read_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:

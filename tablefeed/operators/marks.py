@@ -5,12 +5,11 @@ A mark is the last offset that a reader has read in one partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.functions.bitmaps import count_after, word_of
+from tablefeed.operators.file_index import Log, as_log
 from tablefeed.operators.offsets import (
     DEFAULT_STEP,
     counting_index,
@@ -20,10 +19,10 @@ from tablefeed.operators.offsets import (
     with_records_above,
     with_start_offset,
 )
-from tablefeed.plans import join_ranges, lookup, materialize, page_index, union_all, with_preceding
+from tablefeed.plans import join_ranges, lookup, materialize, union_all, with_preceding
 from tablefeed.sinks.reading import open_ledger, read_committed, read_epoch
 from tablefeed.sinks.writing import upsert_epoch, write_audited
-from tablefeed.tables import PARTITION, RECORD
+from tablefeed.tables import PARTITION
 
 READER = ["reader_id", *PARTITION]
 FETCH_JOB = "fetch"
@@ -54,28 +53,16 @@ def read_after(records: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.where(unread).select(*records.columns)
 
 
-def read_pending(floors: DataFrame, records: DataFrame, locate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Pair each position with the records above its mark_offset, up to its high_offset.
-
-    No position lies outside the feeds in ``floors``, or below their lowest mark_offset, so both bounds
-    reach the scans. One scan indexes the pages there. ``locate`` gets that index in place of the records,
-    and returns the positions. The other scan fetches the payloads.
-    """
-    bounds = F.min("feed_id"), F.max("feed_id"), F.min("mark_offset")
-    first_feed, last_feed, lowest = floors.agg(*bounds).first()
-    unread = records.where(F.col("feed_id").between(first_feed, last_feed) & (F.col("row_offset") > lowest))
-    pages = materialize(page_index(unread, PARTITION))
-    ranges = locate(pages).withColumnsRenamed({"mark_offset": "range_start", "high_offset": "range_end"})
-    return join_ranges(ranges, records.select(*RECORD, "record_key", "string_value"), PARTITION, pages=pages)
+def unread_ranges(marks: DataFrame, feeds: DataFrame, records: Log) -> DataFrame:
+    """The range from each reader's position to the end of every partition of the feeds it follows."""
+    positions = reader_positions(marks, feeds, as_log(records).last_offsets())
+    return positions.withColumnsRenamed({"mark_offset": "range_start", "high_offset": "range_end"})
 
 
-def read_since_marks(saved_marks: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:
+def read_since_marks(saved_marks: DataFrame, feeds: DataFrame, records: Log) -> DataFrame:
     """The records that each reader has yet to read in the feeds it follows."""
-    marks = current_marks(saved_marks)
-    # A partition without a mark is read from its feed's start.
-    floors = with_start_offset(marks, feeds).withColumn("mark_offset", F.least("mark_offset", "start_offset"))
-    pending = read_pending(floors, records, lambda pages: reader_positions(marks, feeds, pages))
-    return pending.select(*READER, "row_offset", "record_key", "string_value")
+    ranges, columns = unread_ranges(current_marks(saved_marks), feeds, records), ["record_key", "string_value"]
+    return as_log(records).read_ranges(ranges, PARTITION, *columns).select(*READER, "row_offset", *columns)
 
 
 def reader_lag(saved_marks: DataFrame, feeds: DataFrame, records: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tablefeed.functions.bitmaps import bit_of, bits_below, count_after, each_position, highest_bit, word_of, word_start
 from tablefeed.functions.times import day_number
-from tablefeed.plans import expand, join_ranges, lookup, with_preceding
+from tablefeed.operators.file_index import Log, as_log
+from tablefeed.plans import expand, lookup, with_preceding
 from tablefeed.sources.options import DEFAULTS
 from tablefeed.tables import PARTITION, RECORD
 
@@ -56,12 +57,10 @@ def requested_ranges(requests: DataFrame) -> DataFrame:
     return requests.where(start < end).select("replay_id", "feed_id", *bounds)
 
 
-def replay_ranges(requests: DataFrame, records: DataFrame) -> DataFrame:
+def replay_ranges(requests: DataFrame, records: Log) -> DataFrame:
     """The records that each replay request asks for, from all partitions of its feed."""
-    payloads = records.select(*RECORD, "record_key", "string_value")
-    return join_ranges(requested_ranges(requests), payloads, ["feed_id"]).select(
-        "replay_id", "source_partition", "row_offset", "feed_id", "record_key", "string_value"
-    )
+    served = as_log(records).read_ranges(requested_ranges(requests), ["feed_id"], "record_key", "string_value")
+    return served.select("replay_id", "source_partition", "row_offset", "feed_id", "record_key", "string_value")
 
 
 def merge_ranges(requests: DataFrame) -> DataFrame:

@@ -1,19 +1,19 @@
 """DataFrame building blocks that stay parallel when one key holds a large share of the rows."""
 
 from tablefeed.plans.expand import expand
-from tablefeed.plans.joins import join_ranges, lookup, narrowed, page_index
+from tablefeed.plans.joins import join_overlaps, join_ranges, lookup, narrowed
 from tablefeed.plans.ordering import with_position, with_preceding
 from tablefeed.plans.stages import materialize, materialize_counting, materialize_observing, union_all
 
 __all__ = [
     "expand",
+    "join_overlaps",
     "join_ranges",
     "lookup",
     "materialize",
     "materialize_counting",
     "materialize_observing",
     "narrowed",
-    "page_index",
     "union_all",
     "with_position",
     "with_preceding",

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.functions.names import quoted
 from tablefeed.plans.stages import materialize_observing
 
 # A block is 64 offsets, a page is 64 blocks, and a cell of level n is 64**n pages.
@@ -37,15 +38,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def narrowed(wanted: DataFrame, columns: Sequence[str]) -> Column:
     """A condition that a scan can push down, and that every row meets whose ``columns`` equal a row's of ``wanted``.
 
-    It bounds each column by its lowest and highest value. The first is also held to a list of its
-    values, if those are few. Either way it only saves work, and a join must follow.
+    It bounds each column by its lowest and highest value, and admits null if that is wanted. The first is also
+    held to a list of its values, if those are few. Either way it only saves work, and a join must follow.
     """
-    first = columns[0]
-    bounds = [bound(name) for name in columns for bound in (F.min, F.max)]
-    *extremes, count = wanted.agg(*bounds, F.approx_count_distinct(first)).first()
-    if not 1 < count <= LISTED_VALUES:
-        return _within(columns, extremes)
-    return _within(columns, extremes) & F.col(first).isin([row[0] for row in wanted.select(first).distinct().collect()])
+    values = [quoted(name) for name in columns]
+    spans = [F.struct(F.min(value), F.max(value), F.bool_or(value.isNull())) for value in values]
+    *spans, count = wanted.agg(*spans, F.approx_count_distinct(values[0])).first()
+    conditions = [value.between(low, high) for value, (low, high, _) in zip(values, spans)]
+    if 1 < count <= LISTED_VALUES:
+        listed = wanted.select(values[0]).where(values[0].isNotNull()).distinct().collect()
+        conditions[0] &= values[0].isin([row[0] for row in listed])
+    either = zip(conditions, values, spans)
+    return reduce(operator.and_, [within | value.isNull() if span[2] else within for within, value, span in either])
 
 
 def page_index(rows: DataFrame, keys: Sequence[str], offset: str = "row_offset") -> DataFrame:
@@ -55,64 +59,89 @@ def page_index(rows: DataFrame, keys: Sequence[str], offset: str = "row_offset")
     )
 
 
-def join_ranges(
-    ranges: DataFrame, rows: DataFrame, keys: Sequence[str], offset: str = "row_offset", pages: DataFrame | None = None
-) -> DataFrame:
+def join_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str], offset: str = "row_offset") -> DataFrame:
     """Pair every range with the distinct rows of equal ``keys`` for which range_start < offset <= range_end.
 
     Joining on ``keys`` and filtering would compare each range of a busy key with each of its rows.
     Here a range is first narrowed to the pages that hold any row, and then meets only the rows of
     the blocks it touches, so the work follows the size of the result even for a range that spans
-    billions of unused offsets. Rows outside those blocks are dropped first and copies second, before
-    any row is multiplied. Apart from ``keys``, the two sides must not share column names.
+    billions of unused offsets. Apart from ``keys``, the two sides must not share column names.
 
     ``rows`` is scanned twice, within the ranges' overall bounds on the keys and the offset: for its
-    ``page_index``, unless that is given as ``pages``, and then for the rows themselves.
+    ``page_index``, and then for the rows themselves.
     """
-    start, end, block = F.col("range_start"), F.col("range_end"), [*keys, "_block"]
-    ranges = ranges.where(start < end)
-    if pages is None:
-        ranges, is_near = _with_bounds(ranges, keys, offset)
-        pages = page_index(rows.where(is_near), keys, offset)
-    hits = lookup(_cells(ranges), _by_level(pages.withColumnRenamed(offset, "_high")), [*keys, "_level", "_cell"])
+    ranges, is_near = with_bounds(ranges.where(_is_open()), keys, offset)
+    blocks = touched_blocks(ranges, page_index(rows.where(is_near), keys, offset), keys, offset)
+    touched, is_near = with_bounds(blocks.select(*ranges.columns, "_block"), keys, offset)
+    return rows_in_blocks(touched, rows.where(is_near), keys, offset)
+
+
+def touched_blocks(ranges: DataFrame, pages: DataFrame, keys: Sequence[str], offset: str = "row_offset") -> DataFrame:
+    """Join each range to the ``pages`` that have rows in it, once for each _block that they have in common."""
+    start, end = F.col("range_start"), F.col("range_end")
+    filed = _in_cells(_with_level(ranges.where(_is_open()), start + 1, end, "_level"))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
+    by_level = pages.withColumnRenamed(offset, "_high").withColumn("_level", levels)
+    hits = lookup(filed, by_level.withColumn("_cell", _cell(F.col("_page"))), [*keys, "_level", "_cell"])
     first_block = F.shiftright(F.greatest(start + 1, "_low"), STEP_BITS)
     last_block = F.shiftright(F.least(end, "_high"), STEP_BITS)
-    blocks = hits.where((F.col("_high") > start) & (F.col("_low") <= end)).select(
-        *ranges.columns, F.explode(F.sequence(first_block, last_block)).alias("_block")
-    )
-    touched, is_near = _with_bounds(blocks, keys, offset)
-    placed = rows.where(is_near).withColumn("_block", F.shiftright(offset, STEP_BITS))
+    overlapping = hits.where((F.col("_high") > start) & (F.col("_low") <= end))
+    return overlapping.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
+
+
+def rows_in_blocks(touched: DataFrame, rows: DataFrame, keys: Sequence[str], offset: str = "row_offset") -> DataFrame:
+    """Pair ranges, listed by _block, with their rows. Rows of other blocks go first, and then copies."""
+    block, placed = [*keys, "_block"], rows.withColumn("_block", F.shiftright(offset, STEP_BITS))
     wanted = lookup(placed, touched.select(*block).distinct(), block, "left_semi").distinct()
-    pairs = lookup(wanted, touched, block)
-    return pairs.where((F.col(offset) > start) & (F.col(offset) <= end)).drop("_block")
+    is_inside = (F.col(offset) > F.col("range_start")) & (F.col(offset) <= F.col("range_end"))
+    return lookup(wanted, touched, block).where(is_inside).drop("_block")
 
 
-def _with_bounds(ranges: DataFrame, keys: Sequence[str], offset: str) -> tuple[DataFrame, Column]:
+def with_bounds(ranges: DataFrame, keys: Sequence[str], offset: str = "row_offset") -> tuple[DataFrame, Column]:
     """Store the ranges, and learn in the same pass a condition that all rows in any of them meet."""
     sides = {**{key: (F.col(key), F.col(key)) for key in keys}, offset: (F.col("range_start") + 1, F.col("range_end"))}
     extremes = [extreme for lowest, highest in sides.values() for extreme in (F.min(lowest), F.max(highest))]
     stored, found = materialize_observing(ranges, *extremes)
-    return stored, _within(list(sides), found)
+    bounded = [F.col(name).between(low, high) for name, low, high in zip(sides, found[::2], found[1::2])]
+    return stored, reduce(operator.and_, bounded)
 
 
-def _within(columns: Sequence[str], extremes: Sequence) -> Column:
-    """Whether each column lies between its own two of ``extremes``."""
-    spans = zip(columns, extremes[::2], extremes[1::2])
-    return reduce(operator.and_, [F.col(name).between(low, high) for name, low, high in spans])
+def join_overlaps(ranges: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each (range_start, range_end] once with every span of its ``keys`` that shares an offset with it.
 
+    A span runs from low_offset through high_offset. Two intervals meet in the cells of the longer one's level,
+    so a key with many of both is neither compared in full nor left to one task. An interval is listed only for
+    the levels that the other side has under its key, which is mostly one. Both sides are read twice.
+    """
+    start, end, low, high = map(F.col, ("range_start", "range_end", "low_offset", "high_offset"))
+    left = _with_level(ranges.where(_is_open()), start + 1, end, "_range_level")
+    right = _with_level(spans, low, high, "_span_level")
 
-def _cells(ranges: DataFrame) -> DataFrame:
-    """File each range under the level at which it covers at most 65 cells, one row per cell."""
-    first = F.shiftright(F.col("range_start") + 1, PAGE_BITS)
-    last = F.shiftright("range_end", PAGE_BITS)
+    def filed(own: DataFrame, other: DataFrame, other_level: str) -> DataFrame:
+        paired = lookup(own, other.select(*keys, other_level).distinct(), keys)
+        return _in_cells(paired.withColumn("_level", F.greatest("_range_level", "_span_level")))
+
+    cell = ["_range_level", "_span_level", "_level", "_cell"]
+    met = lookup(filed(left, right, "_span_level"), filed(right, left, "_range_level"), [*keys, *cell])
+    is_first_common_cell = F.col("_cell") == _cell(F.shiftright(F.greatest(start + 1, low), PAGE_BITS))
+    return met.where((high > start) & (low <= end) & is_first_common_cell).drop(*cell)
+
+
+def _is_open() -> Column:
+    return F.col("range_start") < F.col("range_end")
+
+
+def _with_level(intervals: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Add each interval's _first and _last page, and the level at which it covers at most 65 cells."""
+    first, last = F.shiftright(first, PAGE_BITS), F.shiftright(last, PAGE_BITS)
     level = F.floor((F.length(F.bin(last - first)) - 1) / STEP_BITS).cast("int")
-    return ranges.withColumn("_level", level).withColumn("_cell", F.explode(F.sequence(_cell(first), _cell(last))))
+    return intervals.withColumns({"_first": first, "_last": last, name: level})
 
 
-def _by_level(pages: DataFrame) -> DataFrame:
-    """List each page once per level, under its cell there."""
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
-    return pages.withColumn("_level", levels).withColumn("_cell", _cell(F.col("_page")))
+def _in_cells(intervals: DataFrame) -> DataFrame:
+    """List each interval under every _cell of its _level that it covers."""
+    cells = F.sequence(_cell(F.col("_first")), _cell(F.col("_last")))
+    return intervals.withColumn("_cell", F.explode(cells)).drop("_first", "_last")
 
 
 def _cell(page: Column) -> Column:

@@ -14,11 +14,13 @@ from pyspark.sql.datasource import WriterCommitMessage
 from tablefeed import (
     ConcurrentWriteError,
     SchemaConflictError,
+    assign_writers,
     compact,
     read_committed,
     read_decisions,
     read_epoch,
     read_epochs,
+    read_receipts,
     register,
     registry,
     unreferenced_files,
@@ -26,6 +28,7 @@ from tablefeed import (
     write_text_lines,
 )
 from tablefeed.sinks import writing
+from tablefeed.sinks.drills import Fault, faulty_sink, write_side_by_side
 from tablefeed.sinks.formats import FolderWriter
 from tablefeed.sinks.ledger import Ledger
 from tablefeed.sinks.reading import read_groups
@@ -64,6 +67,35 @@ def test_any_mix_of_modes_reads_the_same_with_and_without_compaction(spark, fold
     assert bag(read_committed(spark, folder)) == Counter(expected)
 
 
+def test_an_update_may_leave_rows_with_a_null_key_alone(spark, folder):
+    write(spark, folder, "append", [("a", 1), (None, 2)])
+    write(spark, folder, "update", [("a", 3), (None, 4)], match_nulls=False)
+    assert bag(read_committed(spark, folder)) == Counter([("a", 3), (None, 2), (None, 4)])
+    assert column(read_groups(spark, folder, spark.sql("SELECT NULL::STRING AS key")), "value") == [2, 4]
+
+
+def test_rows_keep_their_provenance_when_a_folder_compacts_itself(spark, folder, monkeypatch):
+    monkeypatch.setattr(writing, "COMPACT_AFTER", 2)
+    retried = faulty_sink(spark, Fault(partition_id=1, epoch_id=7, attempts=1))
+    for epoch_id in (7, 8, 9):
+        before = epoch_id > 7 and bag(read_committed(spark, folder, provenance=True))
+        rows = assign_writers(spark.range(2 * epoch_id, 2 * epoch_id + 2), 2, "id")
+        writing.upsert_epoch(rows, folder, ["id"], "j", epoch_id, tries=2, sink=retried)
+    assert [entry.write_mode for entry in Ledger(folder).live_commits()] == ["compact"]
+    assert before == Counter([(14, "j", 7, 0, 1), (15, "j", 7, 1, 1), (16, "j", 8, 0, 0), (17, "j", 8, 1, 0)])
+    compact(spark, folder)
+    newest = Counter([(18, "j", 9, 0, 0), (19, "j", 9, 1, 0)])
+    assert bag(read_committed(spark, folder, provenance=True)) == before + newest
+
+
+def test_of_two_updates_side_by_side_the_second_stores_its_rows_but_is_refused(spark, folder):
+    jobs = {"first": spark.range(0, 2, 1, 1), "second": spark.range(1, 4, 1, 1)}
+    assert write_side_by_side(spark, jobs, folder, "update", keys=["id"]) == {"second"}
+    assert column(read_committed(spark, folder), "id") == [0, 1]
+    receipts = read_receipts(spark, folder).select("job_id", "decision", "row_count")
+    assert bag(receipts) == {("first", "committed", 2): 1, ("second", "aborted", 3): 1}
+
+
 @pytest.mark.parametrize(
     "mode, expected",
     [("append", [("a", 1), ("a", 3), ("b", 2)]), ("update", [("a", 3), ("b", 2)]), ("overwrite", [("a", 3)])],

@@ -207,7 +207,7 @@ def test_a_checkpoint_audit_shows_rewinds_and_the_range_to_replay(spark):
 @pytest.mark.parametrize(
     "function", [jobs.offset_range_read, jobs.read_since_marks, jobs.read_since_checkpoint, jobs.epoch_replay]
 )
-def test_incremental_reads_push_their_bounds_into_at_most_two_scans(spark, configure, folder, capsys, function):
+def test_incremental_reads_push_their_bounds_into_their_one_scan(spark, configure, folder, capsys, function):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     rows = {
         "feed_records": [record(offset, feed=feed) for feed in range(3) for offset in range(60)],
@@ -225,8 +225,6 @@ def test_incremental_reads_push_their_bounds_into_at_most_two_scans(spark, confi
     result.explain()
     assert sorted(row.row_offset for row in result.collect()) == list(range(51, 60))
     scans = [line for line in capsys.readouterr().out.splitlines() if "feed_records.parquet" in line]
-    assert len(scans) == 2
-    for scan in scans:
-        pushed = scan.partition("PushedFilters")[2]
-        assert "GreaterThanOrEqual(feed_id,1)" in pushed and "LessThanOrEqual(feed_id,1)" in pushed
-        assert re.search(r"GreaterThan\(row_offset,50\)|GreaterThanOrEqual\(row_offset,51\)", pushed)
+    [pushed] = [scan.partition("PushedFilters")[2] for scan in scans]
+    assert "GreaterThanOrEqual(feed_id,1)" in pushed and "LessThanOrEqual(feed_id,1)" in pushed
+    assert re.search(r"GreaterThan\(row_offset,50\)|GreaterThanOrEqual\(row_offset,51\)", pushed)
