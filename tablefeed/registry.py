@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tablefeed.session import qualify
+from tablefeed.sinks.decision_source import DecisionSource
 from tablefeed.sinks.formats import AuditSink, AuditTextSink
 from tablefeed.sources.formats import PacedSource, RowSource
+from tablefeed.sources.stored_log import StoredLogSource
 
-FORMATS = (RowSource, PacedSource, AuditSink, AuditTextSink)
+FORMATS = (RowSource, PacedSource, StoredLogSource, AuditSink, AuditTextSink, DecisionSource)
 REGISTERED = "tablefeed.formats.registered"
 
 
 def register(spark: SparkSession) -> None:
-    """Register the formats rowgen, paced, audit and audit_text, once per session."""
+    """Register the formats rowgen, paced, stored_log, audit, audit_text and audit_log, once per session."""
     if spark.conf.get(REGISTERED, None) is None:
         for data_source in FORMATS:
             if issubclass(data_source, AuditSink):

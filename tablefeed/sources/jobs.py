@@ -181,7 +181,7 @@ def continuous_epoch_commits(spark: SparkSession, data_dir: str, seconds: float
     return receipts.select(*EPOCH, "partition_id", "attempt_number", "row_count", "decision", "offset_json")
 
 
-def continuous_timed_run(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:
+def continuous_feed_extension(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:
     """Carry the busiest feed on with the continuous source for five seconds, then stop and keep what arrived."""
     table, _ = _run_for_a_while(spark, data_dir, seconds)
     return read_committed(spark, table, provenance=True).select(*POSITION, "string_value", "epoch_id")

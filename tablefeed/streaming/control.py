@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +20,16 @@ def drain(query: StreamingQuery) -> None:
         query.stop()
 
 
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Let a query run beside the block, then catch up with all that the block did, and stop."""
+    try:
+        yield query
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def run_to_offset(query: StreamingQuery, reached: Callable[[dict], bool], timeout: float | None = None) -> None:
     """Stop once an epoch is checkpointed whose end offset, as parsed JSON, satisfies ``reached``."""
     began = time.monotonic()

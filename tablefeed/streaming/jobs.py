@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +16,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablefeed.functions.times import day_number, is_before
 from tablefeed.operators.console import match_task_lines
+from tablefeed.operators.file_index import IndexedLog
+from tablefeed.operators.offsets import DEFAULT_STEP
 from tablefeed.plans import union_all
 from tablefeed.session import new_folder
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.formats import AuditTextSink
-from tablefeed.sinks.jobs import MIN_WRITERS
+from tablefeed.sinks.jobs import BY_RECORD_KEY, MIN_WRITERS
 from tablefeed.sinks.reading import read_abort_lines, read_committed, read_receipts
-from tablefeed.sinks.writing import assign_writers, compact, write_epoch, write_stream_audited, write_stream_text_lines
-from tablefeed.streaming import aggregates, monitors, routing
-from tablefeed.streaming.control import drain
-from tablefeed.streaming.replay import Replay, play, replay_table
-from tablefeed.tables import EPOCH, RECORD, load, load_stream, payload_totals, tasks_for
+from tablefeed.sinks.writing import (
+    assign_writers,
+    compact,
+    write_audited,
+    write_epoch,
+    write_stream_audited,
+    write_stream_text_lines,
+)
+from tablefeed.streaming import aggregates, following, monitors, routing
+from tablefeed.streaming.control import drain, running
+from tablefeed.streaming.cursor import OffsetCursor, share_of_partition
+from tablefeed.streaming.replay import Replay, in_order_of, in_stretches, play, play_by_trigger, replay_table
+from tablefeed.streaming.totals import RunningTotals
+from tablefeed.tables import (
+    EPOCH,
+    EPOCH_BYTES,
+    PARTITION,
+    RECORD,
+    load,
+    load_stream,
+    offset_slices,
+    payload_totals,
+    tasks_for,
+)
 
 HANDOVER_AT = datetime(2025, 3, 10, tzinfo=timezone.utc)
+RESCALED_AT = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
 
 def stream_sink_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +79,12 @@ def stream_sink_epoch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "daily-epochs")
     row_count, paths = records.count(), (f"{folder}/table", f"{folder}/checkpoint")
     if row_count:
-        replay = Replay.sliced_by(records, day_number("appended_at"))
+        replay = Replay(records, day_number("appended_at"))
         stream = assign_writers(replay.stream, tasks_for(row_count, MIN_WRITERS), "feed_id", "row_offset")
-        crashing = faulty_sink(spark, Fault(epoch_id=replay.slice_count - 1, after_commit=True))
+        crashing = faulty_sink(spark, Fault(epoch_id=len(replay.slices) - 1, after_commit=True))
         with planned_failure():
-            play([replay], [write_stream_audited(stream, *paths, sink=crashing)])
-        drain(write_stream_audited(stream, *paths))
+            play_by_trigger(replay, partial(write_stream_audited, stream, *paths, sink=crashing))
+        play_by_trigger(replay, partial(write_stream_audited, stream, *paths))
     receipts = read_receipts(spark, paths[0])
     return receipts.select("epoch_id", "partition_id", "row_count", "write_mode", "decision", "job_id")
 
@@ -72,7 +95,7 @@ def stream_sink_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     writers, folder = tasks_for(load(spark, data_dir, "feed_records").count(), MIN_WRITERS), new_folder(spark, "lines")
     stream = assign_writers(replay.stream, writers, "feed_id", "row_offset")
     paths = f"{folder}/table", f"{folder}/checkpoint"
-    failing = faulty_sink(spark, Fault(epoch_id=replay.slice_count // 2), AuditTextSink)
+    failing = faulty_sink(spark, Fault(epoch_id=len(replay.slices) // 2), AuditTextSink)
     with planned_failure():
         play([replay], [write_stream_text_lines(stream, *paths, sink=failing)])
     play([replay], [write_stream_text_lines(stream, *paths)])
@@ -129,10 +152,10 @@ def stream_partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stuck_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the epochs that no sink committed within 30 seconds of their start."""
-    entries = replay_table(spark, data_dir, "checkpoint_log", *EPOCH, "logged_at")
-    decisions = replay_table(spark, data_dir, "commit_log", *EPOCH, "decision", "decided_at")
+    entries = load_stream(spark, data_dir, "checkpoint_log").select(*EPOCH, "logged_at")
+    decisions = load_stream(spark, data_dir, "commit_log").select(*EPOCH, "decision", "decided_at")
     folder = new_folder(spark, "stuck-epochs")
-    play([entries, decisions], [monitors.start_stuck_epoch_watch(entries.stream, decisions.stream, folder)])
+    drain(monitors.start_stuck_epoch_watch(entries, decisions, folder))
     return monitors.read_stuck_epochs(spark, folder)
 
 
@@ -141,16 +164,15 @@ def batch_to_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "handover")
     paths = f"{folder}/table", f"{folder}/marks"
     routing.backfill(records, is_before("appended_at", HANDOVER_AT), *paths)
-    replay = replay_table(spark, data_dir, "feed_records")
-    play([replay], [routing.start_handover(replay.stream, *paths, f"{folder}/checkpoint")])
+    drain(routing.start_handover(load_stream(spark, data_dir, "feed_records"), *paths, f"{folder}/checkpoint"))
     return read_committed(spark, paths[0]).select(*RECORD, "string_value", "loaded_by")
 
 
 def stream_tail_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the commit log and pass each committed epoch's rows downstream once."""
-    replay = Replay.in_order_of(load(spark, data_dir, "commit_log"), "commit_id")
-    folder = new_folder(spark, "tail")
-    play([replay], [routing.start_commit_tail(replay.stream, load(spark, data_dir, "staged_rows"), folder)])
+    commits, staged = load(spark, data_dir, "commit_log"), load(spark, data_dir, "staged_rows")
+    replay, folder = Replay(commits, in_order_of(commits, F.col("commit_id"))), new_folder(spark, "tail")
+    play_by_trigger(replay, partial(routing.start_commit_tail, replay.stream, staged, folder))
     return routing.read_releases(spark, folder)
 
 
@@ -163,7 +185,7 @@ def stream_follow_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         write_epoch(rows, downstream, job_id, epoch_id)
 
     writer = write_stream_audited(replay.stream, upstream, f"{upstream}-checkpoint")
-    play([replay], [writer, routing.follow_folder(spark, upstream, f"{downstream}-checkpoint", copy)])
+    play([replay], [writer, following.follow_folder(spark, upstream, f"{downstream}-checkpoint", copy)])
     return read_committed(spark, downstream)
 
 
@@ -179,7 +201,7 @@ def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: split the logs into punctual and late rows, fail between the two commits, restart, and size both."""
     replay, folder = replay_table(spark, data_dir, "feed_records"), new_folder(spark, "late-split")
     paths = f"{folder}/main", f"{folder}/late", f"{folder}/checkpoint"
-    failing = faulty_sink(spark, Fault(epoch_id=replay.slice_count // 2))
+    failing = faulty_sink(spark, Fault(epoch_id=len(replay.slices) // 2))
     with planned_failure():
         play([replay], [routing.start_late_split(replay.stream, *paths, late_sink=failing)])
     play([replay], [routing.start_late_split(replay.stream, *paths)])
@@ -187,6 +209,93 @@ def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(both).groupBy("sink_name", "feed_id").agg(*payload_totals())
 
 
+def feed_stream_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: stream the logs in place, a quarter of each partition per trigger, fail the third epoch and restart."""
+    log, folder = IndexedLog.of_table(spark, data_dir), new_folder(spark, "by-offset")
+
+    def run(sink: str) -> None:
+        cursor = OffsetCursor(log, f"{folder}/cursor", share_of_partition(steps=4, at_least=DEFAULT_STEP))
+        if not cursor.steps:
+            cursor.deliver()
+        play([cursor], [cursor.start_copy(f"{folder}/table", f"{folder}/checkpoint", sink)])
+
+    with planned_failure(required=False):
+        run(faulty_sink(spark, Fault(epoch_id=2)))
+    run("audit")
+    copied = read_committed(spark, f"{folder}/table", provenance=True)
+    return copied.select(*RECORD, "record_key", "string_value", "epoch_id", "range_start", "range_end")
+
+
+def stream_follow_sink_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: follow a folder through an abort, a stop and a compaction, showing each row's write and run."""
+    records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "followed")
+    slices, upstream, downstream = offset_slices(records, 4), f"{folder}/upstream", f"{folder}/downstream"
+
+    def produce(write_no: int, rows: DataFrame, sink: str = "audit") -> None:
+        write_audited(rows, upstream, "append", job_id=str(write_no), sink=sink)
+
+    def follow(run_no: int) -> StreamingQuery:
+        def copy(rows: DataFrame, job_id: str, epoch_id: int) -> None:
+            numbers = F.col("job_id").cast("int").alias("write_no"), F.lit(run_no).alias("run_no")
+            write_epoch(rows.select(*records.columns, *numbers), downstream, job_id, epoch_id)
+
+        return following.follow_folder(spark, upstream, f"{folder}/checkpoint", copy, provenance=True)
+
+    produce(1, slices[0])
+    with running(follow(1)):
+        with planned_failure():
+            produce(2, slices[1], faulty_sink(spark, Fault(before_commit=True)))
+        produce(3, slices[1])
+    produce(4, slices[2])
+    compact(spark, upstream)
+    with running(follow(2)):
+        produce(5, slices[3])
+    return read_committed(spark, downstream)
+
+
+def sink_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each feed's size current from a folder's additions and retractions, through all modes and a restart."""
+    slices, folder = iter(offset_slices(load(spark, data_dir, "feed_records"), 5)), new_folder(spark, "changing")
+    table, measures = f"{folder}/table", {"value_bytes": F.octet_length("string_value")}
+
+    def commit(*modes: str) -> None:
+        for mode in modes:
+            write_audited(next(slices), table, mode, **(BY_RECORD_KEY if mode == "update" else {}))
+
+    follow = partial(following.start_view, spark, table, folder, ["feed_id"], measures)
+    with running(follow()):
+        commit("append", "update")
+    commit("complete", "append")
+    with running(follow()):
+        commit("update")
+    commit_no = (F.col("change_commit") + 1).cast("int").alias("commit_no")
+    history = following.read_view_history(spark, folder)
+    return history.select(commit_no, "feed_id", "added_rows", "retracted_rows", "row_count", "value_bytes")
+
+
+def stream_state_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each partition in a stream, move its state to a query of more tasks midway, and read that one's state."""
+    records, folder = load(spark, data_dir, "feed_records"), new_folder(spark, "rescaled")
+    partitions, is_early = tasks_for(records.count(), MIN_WRITERS), is_before("appended_at", RESCALED_AT)
+    sizes = {
+        "row_count": (F.sum, F.lit(1)),
+        "value_bytes": (F.sum, F.octet_length("string_value")),
+        "high_offset": (F.max, F.col("row_offset")),
+    }
+    taken_over = {"seeded_rows": (F.sum, F.lit(0)), "seeded_offset": (F.max, F.lit(None))}
+    narrow, wide = RunningTotals(PARTITION, sizes), RunningTotals(PARTITION, sizes | taken_over)
+
+    def run(totals: RunningTotals, rows: DataFrame, name: str, count: int) -> DataFrame:
+        replay = Replay(rows.select(*RECORD, "string_value"), in_stretches(), EPOCH_BYTES)
+        play([replay], [totals.start(replay.stream, f"{folder}/{name}", count)])
+        return totals.read_state(spark, f"{folder}/{name}")
+
+    state = run(narrow, records.where(is_early), "narrow", partitions)
+    seeded = {"seeded_rows": F.col("row_count"), "seeded_offset": F.col("high_offset")}
+    wide.seed(f"{folder}/wide", state.withColumns(seeded))
+    return run(wide, records.where(~is_early), "wide", 2 * partitions + 1)
+
+
 def _play_with_restart(replay: Replay, start: Callable[[], StreamingQuery]) -> None:
     """Stop when only the first slice has arrived, and play the rest to a new run that has only the checkpoint."""
     play([replay], [start()], slices=1)

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefeed.functions.bitmaps import bits_after, count_after, highest_bit, lowest_clear_bit, word_of, word_start
 from tablefeed.functions.times import HOUR_US, SECOND_US, micros_between, period_start
 from tablefeed.operators.commits import is_commit
-from tablefeed.operators.offsets import offset_words, with_start_offset
+from tablefeed.operators.offsets import with_start_offset
 from tablefeed.plans import lookup
 from tablefeed.sinks.reading import read_committed, read_epoch, read_groups
 from tablefeed.sinks.writing import for_each_epoch, upsert_epoch
+from tablefeed.streaming.runs import SEGMENT, track_runs
 from tablefeed.tables import EPOCH, PARTITION
 
 STALL_US = HOUR_US
@@ -29,13 +29,13 @@ COMMIT_DEADLINE_US = 30 * SECOND_US
 def start_contiguous_marks(records: DataFrame, feeds: DataFrame, folder: str, **trigger) -> StreamingQuery:
     """Track each partition's highest offset and the offset up to which nothing is missing.
 
-    The summaries are bitmaps of the offsets seen, so copies change nothing.
+    The summaries are the runs of offsets seen, so copies change nothing and what is settled takes no room.
     """
 
-    def marks(words: DataFrame) -> DataFrame:
-        return safe_marks(words, feeds)
+    def marks(runs: DataFrame) -> DataFrame:
+        return safe_marks(runs, feeds)
 
-    return _start_monitor(offset_words(records), [*PARTITION, "word"], PARTITION, marks, PARTITION, folder, trigger)
+    return _start_monitor(track_runs(records, patience_us=None), SEGMENT, PARTITION, marks, PARTITION, folder, trigger)
 
 
 def read_contiguous_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,27 +43,29 @@ def read_contiguous_marks(spark: SparkSession, folder: str) -> DataFrame:
     return read_committed(spark, f"{folder}/findings")
 
 
-def safe_marks(words: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Find each partition's first missing offset after its feed's start as a plain minimum over its words.
+def safe_marks(runs: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Find each partition's first missing offset after its feed's start as a plain minimum over its runs' edges.
 
-    That offset may lie in a word that has no row: the first one, or one after a full word. Empty
-    words are added in those places.
+    The safe offset is the lowest at which a run, or the time before the start, ends and no run follows.
     """
-    word, bits, start = F.col("word"), F.col("bits"), F.col("start_offset")
-    settled = bits.bitwiseOR(F.bitwise_not(bits_after(word, start)))
-    empty, after_full = F.lit(0).cast("long"), word + (settled == -1).cast("long")
-    with_empty_words = F.stack(F.lit(3), word, bits, word_of(start + 1), empty, after_full, empty)
-    safe = F.min(word_start(word) + lowest_clear_bit(settled)) - 1
+    start, edge = F.col("start_offset"), F.col("edge")
+    after, through = F.greatest(F.try_subtract("first_offset", F.lit(1)), start), F.greatest("last_offset", start)
+    edges = F.stack(F.lit(3), after, F.lit(-1), through, F.lit(1), start, F.lit(0)).alias("edge", "ends")
+    safe = F.min(F.when(F.col("ends") + (edge == start).cast("int") > 0, edge))
     return (
-        with_start_offset(words, feeds)
-        .select(*PARTITION, start, with_empty_words.alias("word", "bits"))
-        .groupBy(*PARTITION, start, word)
-        .agg(F.bit_or(bits).alias("bits"))
+        with_start_offset(runs, feeds)
+        .select(*PARTITION, start, "last_offset", (through - after).alias("size"), edges)
+        .groupBy(*PARTITION, start, edge)
+        .agg(
+            F.max("last_offset").alias("last_offset"),
+            F.sum(F.when(F.col("ends") > 0, F.col("size"))).alias("size"),
+            F.sum("ends").alias("ends"),
+        )
         .groupBy(*PARTITION, start)
         .agg(
-            F.max(word_start(word) + highest_bit(bits)).alias("high_offset"),
+            F.max("last_offset").alias("high_offset"),
             safe.alias("safe_offset"),
-            (F.sum(count_after(word, bits, start)) - (safe - start)).alias("waiting_records"),
+            (F.sum("size") - (safe - start)).alias("waiting_records"),
         )
         .drop("start_offset")
     )

@@ -1,129 +1,114 @@
-"""Replaying a stored table as a stream, to backfill or rehearse a streaming job on past data."""
+"""Replaying a stored table as a stream, to rehearse a streaming job on past data and stop it at a known point.
+
+To simply stream a table's files where they lie, use ``tables.load_stream``.
+"""
 
 from __future__ import annotations
 
-import json
-import posixpath
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tablefeed.functions.integers import quotient
 from tablefeed.plans.stages import write_working_table
-from tablefeed.session import new_folder
+from tablefeed.session import hadoop_path, new_folder
 from tablefeed.sinks.storage import Folder
-from tablefeed.tables import load
+from tablefeed.tables import EPOCH_BYTES, load
 
-MIN_SLICES = 3
-EPOCH_BYTES = 32 << 30
+SLICES = 3
 SLICE_COLUMN = "replay_slice"
-# The other fields of a manifest's entry. With one time for all files, none is passed over for its age.
-MANIFEST_ENTRY = {"isDir": False, "modificationTime": 1, "blockReplication": 1, "blockSize": 1, "action": "add"}
+# The low bits of monotonically_increasing_id count a task's rows.
+TASK_ROW_MASK = (1 << 33) - 1
+
+
+class Supply(Protocol):
+    """The input of a stream, which arrives only when told to."""
+
+    def deliver(self) -> bool:
+        """Let more arrive, and say whether there was any."""
 
 
 class Replay:
-    """A file stream to which slices of Parquet files arrive one at a time, each as one epoch.
+    """A file stream at which the slices of ``table`` arrive one at a time, by ascending integer ``slice_number``.
 
-    The files stay where they are. A slice arrives by one manifest, of the kind through which Spark's own
-    file sink tells a stream downstream what to read. It thus arrives whole on any store, and not before
-    ``deliver`` is called, so a run can be stopped at a known point.
+    Spark writes all slices in one pass without a shuffle, and ``deliver`` moves the next into the folder that
+    Spark's file source watches. The source cuts what has arrived into epochs of about ``epoch_bytes`` on
+    disk at most, or takes it all at once if that is None.
     """
 
-    def __init__(self, spark: SparkSession, schema: StructType, slices: Sequence[Sequence[Row]]):
-        self._folder, self._slices, self._delivered = Folder(new_folder(spark, "replay")), slices, 0
-        self._compact_every = int(spark.conf.get("spark.sql.streaming.fileSink.log.compactInterval"))
-        self._folder.make_directory("_spark_metadata")
-        self.slice_count = len(slices)
-        self.stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self._folder.uri)
-
-    @classmethod
-    def sliced_by(cls, table: DataFrame, slice_number: Column) -> Replay:
-        """Replay a copy of ``table`` in ascending order of the integer ``slice_number``, in few files per slice."""
-        return cls._of_copy(table.withColumn(SLICE_COLUMN, slice_number).hint("rebalance", SLICE_COLUMN))
-
-    @classmethod
-    def in_order_of(cls, table: DataFrame, column: str, slices: int = MIN_SLICES) -> Replay:
-        """A replay whose slices are consecutive ranges of the integer ``column``."""
-        low, high = table.agg(F.min(column), F.max(column)).fillna(0).first()
-        width = (high - low) // slices + 1
-        return cls.sliced_by(table, quotient(F.col(column).cast("decimal(20)") - low, F.lit(width)))
-
-    @classmethod
-    def dealt(cls, table: DataFrame, slices: int) -> Replay:
-        """Replay a copy whose rows are dealt to the slices in turn, so each brings rows that are late."""
-        return cls._of_copy(table.withColumn(SLICE_COLUMN, F.pmod(F.monotonically_increasing_id(), F.lit(slices))))
-
-    @classmethod
-    def _of_copy(cls, numbered: DataFrame) -> Replay:
-        spark, table = numbered.sparkSession, numbered.drop(SLICE_COLUMN)
-        folder = new_folder(spark, "slices")
-        write_working_table(numbered, folder, SLICE_COLUMN)
-        if not Folder(folder).names(""):
+    def __init__(self, table: DataFrame, slice_number: Column, epoch_bytes: int | None = None):
+        self._spark, self._folder = table.sparkSession, Folder(new_folder(table.sparkSession, "replay"))
+        waiting = f"{self._folder.uri}/waiting"
+        write_working_table(table.withColumn(SLICE_COLUMN, slice_number), waiting, SLICE_COLUMN)
+        if not self._folder.names("waiting"):
             # An empty table arrives as one empty file, so that its sinks still learn their schemas.
-            write_working_table(table, f"{folder}/{SLICE_COLUMN}=0")
-        slices = defaultdict(list)
-        for file in _list_files(spark, folder):
-            slices[int(posixpath.dirname(file.path).rpartition("=")[2])].append(file)
-        return cls(spark, table.schema, [slices[number] for number in sorted(slices)])
+            write_working_table(table, f"{waiting}/{SLICE_COLUMN}=0")
+        self.slices = sorted(int(name.partition("=")[2]) for name in self._folder.names("waiting"))
+        self._due = iter(self.slices)
+
+        self._folder.make_directory("arrived")
+        options = {"recursiveFileLookup": True} | ({"maxBytesPerTrigger": epoch_bytes} if epoch_bytes else {})
+        reader = self._spark.readStream.schema(table.schema).options(**options)
+        self.stream = reader.parquet(f"{self._folder.uri}/arrived")
 
     def deliver(self) -> bool:
         """Let the next slice arrive, and say whether there was one."""
-        number = self._delivered
-        if number == self.slice_count:
+        number = next(self._due, None)
+        if number is None:
             return False
-        # Every so many manifests, Spark expects one that sums up all before it.
-        sums_up = (number + 1) % self._compact_every == 0
-        files = [file for files in self._slices[0 if sums_up else number : number + 1] for file in files]
-        lines = [json.dumps({"path": file.path, "size": file.size, **MANIFEST_ENTRY}) for file in files]
-        self._folder.publish(f"_spark_metadata/{number}{'.compact' * sums_up}", "\n".join(["v1", *lines]).encode())
-        self._delivered += 1
+        file_system, source = hadoop_path(self._spark, f"{self._folder.uri}/waiting/{SLICE_COLUMN}={number}")
+        _, target = hadoop_path(self._spark, f"{self._folder.uri}/arrived/{number}")
+        if not file_system.rename(source, target):
+            raise OSError(f"Slice {number} of {self._folder.uri} could not be moved")
         return True
 
 
+def in_stretches(slices: int = SLICES) -> Column:
+    """Deal the rows to the slices in stretches, so that each slice brings rows that are late.
+
+    The stretches grow from a single row, so a handful of rows already fills all slices.
+    """
+    return F.floor(F.sqrt(F.monotonically_increasing_id().bitwiseAND(TASK_ROW_MASK))) % slices
+
+
+def in_order_of(table: DataFrame, value: Column, slices: int = SLICES) -> Column:
+    """Cut the span of a non-null integer ``value`` in ``table`` into slices of equal width."""
+    low, high = table.agg(F.min(value).alias("low"), F.max(value).alias("high")).fillna(0).first()
+    return quotient(value.cast("decimal(20)") - low, F.lit((high - low) // slices + 1))
+
+
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, *columns: str, epoch_bytes: int = EPOCH_BYTES
 ) -> Replay:
-    """Replay a table, or only ``columns`` of it, in several epochs of at most about ``epoch_bytes`` on disk.
+    """Replay a table, or only ``columns`` of it, out of order and in several epochs of bounded size."""
+    return Replay(load(spark, data_dir, name).select(*(columns or "*")), in_stretches(), epoch_bytes)
 
-    An epoch is a group of the table's own files. Where those are too large for that, or hold part of their
-    values in folder names, the rows are first dealt into new files; delivery is the same either way.
-    """
-    table = load(spark, data_dir, name).select(*(columns or "*"))
-    files = _list_files(spark, f"{data_dir}/{name}.parquet")
-    total = sum(file.size for file in files)
-    count = max(MIN_SLICES, -(-total // epoch_bytes))
-    if len(files) < count or any(file.size > epoch_bytes or "=" in file.path.split("/")[-2] for file in files):
-        return Replay.dealt(table, count)
-    limit, slices, room = min(epoch_bytes, total // MIN_SLICES), [], 0
-    for file in files:
-        if file.size > room:
-            slices.append([])
-            room = limit
-        slices[-1].append(file)
-        room -= file.size
-    return Replay(spark, table.schema, slices)
-
-
-def _list_files(spark: SparkSession, path: str) -> list[Row]:
-    """The encoded path and the size of each data file, which pass through this process as for any scan."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return sorted(listing.select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("size")).collect())
-
-
-def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery], slices: int | None = None) -> None:
-    """Run started ``queries`` through the slices that are left, or ``slices`` more deliveries, then stop them."""
+
+def play(supplies: Sequence[Supply], queries: Sequence[StreamingQuery], slices: int | None = None) -> None:
+    """Run started ``queries`` through the input that is left, or ``slices`` more deliveries, then stop them."""
     delivered = 0
     try:
         while True:
             for query in queries:
                 query.processAllAvailable()
-            if delivered == slices or not any([replay.deliver() for replay in replays]):
+            if delivered == slices or not any([supply.deliver() for supply in supplies]):
                 return
             delivered += 1
     finally:
         for query in queries:
             query.stop()
+
+
+def play_by_trigger(replay: Replay, start: Callable[..., StreamingQuery]) -> None:
+    """Run ``start(availableNow=True)`` once for each slice that is left, or once if none is.
+
+    No query looks while a slice arrives, so without ``epoch_bytes`` a slice is exactly one epoch, even on a
+    store that moves a folder file by file.
+    """
+    replay.deliver()
+    start(availableNow=True).awaitTermination()
+    while replay.deliver():
+        start(availableNow=True).awaitTermination()

@@ -2,49 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefeed.functions.bitmaps import bit_of, word_of
-from tablefeed.operators.commits import effective_commits, is_commit, rows_of
-from tablefeed.operators.feeds import not_yet_stored
+from tablefeed.operators.commits import effective_commits, rows_of
 from tablefeed.operators.marks import read_after
-from tablefeed.operators.offsets import last_offsets, offset_words
-from tablefeed.plans import lookup, materialize, narrowed
-from tablefeed.sinks.ledger import COMPACT, REPLACING_MODES, Entry
-from tablefeed.sinks.reading import DECISIONS, open_ledger, read_commits, read_committed, read_epoch, read_groups
-from tablefeed.sinks.writing import for_each_epoch, upsert_epoch, write_audited, write_epoch
+from tablefeed.operators.offsets import last_offsets
+from tablefeed.plans import lookup, narrowed
+from tablefeed.sinks.reading import open_ledger, read_committed, read_epoch
+from tablefeed.sinks.writing import for_each_epoch, write_audited, write_epoch, write_stream_audited
 from tablefeed.streaming.aggregates import is_late
+from tablefeed.streaming.runs import drop_redeliveries
 from tablefeed.tables import EPOCH, PARTITION, payload_totals
 
 BACKFILL_JOB = "backfill"
-DECISIONS_PER_EPOCH = 1000
 
 
-def start_deduplication(records: DataFrame, folder: str, **trigger) -> StreamingQuery:
+def start_deduplication(records: DataFrame, folder: str, **options) -> StreamingQuery:
     """Append each record to ``<folder>/table`` the first time it is seen, however late its copies come.
 
-    What has been seen is kept in ``<folder>/seen`` as one bitmap for 64 offsets, and an epoch reads and
-    rewrites only the bitmaps that it touches. They are committed after the rows, so a replay of an epoch
-    that stopped between the two commits completes it.
+    What has been seen is kept as runs of offsets in Spark's state store, so an epoch reads nothing but its own
+    rows and leaves no working table. ``options`` are those of ``write_stream_audited``.
     """
-    spark, seen, word = records.sparkSession, f"{folder}/seen", [*PARTITION, "word"]
-
-    def append(rows: DataFrame, job_id: str, epoch_id: int) -> None:
-        words = materialize(offset_words(rows))
-        placed = rows.withColumn("word", word_of("row_offset"))
-        if open_ledger(spark, seen).has_commits():
-            known = materialize(read_groups(spark, seen, words.select(*word)))
-            is_known = F.col("bits").bitwiseAND(bit_of(F.col("row_offset"))) != 0
-            placed = lookup(placed, known, word, "left").where(~is_known.eqNullSafe(True))
-            words = words.unionByName(known).groupBy(*word).agg(F.bit_or("bits").alias("bits"))
-        write_epoch(placed.select(*rows.columns).distinct(), f"{folder}/table", job_id, epoch_id)
-        upsert_epoch(words, seen, word, job_id, epoch_id)
-
-    return for_each_epoch(records, f"{folder}/checkpoint", append, **trigger)
+    return write_stream_audited(drop_redeliveries(records), f"{folder}/table", f"{folder}/checkpoint", **options)
 
 
 def start_late_split(
@@ -82,45 +63,13 @@ def backfill(records: DataFrame, is_history: Column, table_path: str, marks_path
 def start_handover(records: DataFrame, table_path: str, marks_path: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Append to a backfilled table the streamed records above its marks, once each.
 
-    The backfill holds nothing above the marks, so an epoch is compared only with rows that the stream loaded.
+    The backfill holds nothing above the marks, so the stream need only remember the offsets that it loaded.
     """
     spark = records.sparkSession
     if open_ledger(spark, table_path).last_epoch(BACKFILL_JOB) < 0:
         raise ValueError(f"{table_path} has no committed backfill to take over from")
-    marks = read_committed(spark, marks_path)
-
-    def append(rows: DataFrame, job_id: str, epoch_id: int) -> None:
-        new = not_yet_stored(materialize(read_after(rows, marks)), table_path, F.col("loaded_by") == "stream")
-        write_epoch(new.withColumn("loaded_by", F.lit("stream")), table_path, job_id, epoch_id)
-
-    return for_each_epoch(records, checkpoint, append, **trigger)
-
-
-def follow_folder(
-    spark: SparkSession, path: str, checkpoint: str, handle: Callable[[DataFrame, str, int], None], **trigger
-) -> StreamingQuery:
-    """Start calling ``handle(rows, query id, epoch id)`` with what is newly committed to an audited folder.
-
-    Spark streams the folder's decisions and checkpoints which it has seen, a thousand at most per
-    epoch; the rows are a plain scan of those commits' files. A compaction brings no new rows and is
-    passed over. Any other commit that replaces rows stops the stream, because rows passed on cannot be
-    taken back.
-    """
-    ledger = open_ledger(spark, path)
-    ledger.folder.make_directory("log")
-    options = {"recursiveFileLookup": True, "mode": "FAILFAST", "maxFilesPerTrigger": DECISIONS_PER_EPOCH}
-    decided = spark.readStream.schema(DECISIONS).options(**options).json(f"{ledger.folder.uri}/log")
-    commits = decided.where(is_commit() & (F.col("write_mode") != COMPACT))
-
-    def each_epoch(decisions: DataFrame, job_id: str, epoch_id: int) -> None:
-        entries = sorted(Entry(*row) for row in decisions.select(*Entry._fields).collect())
-        replacing = [entry for entry in entries if entry.write_mode in (*REPLACING_MODES, "update")]
-        if replacing and replacing != [min(ledger.commits())]:
-            raise ValueError(f"Rows of {path} were replaced, so it cannot be followed any further")
-        if entries:
-            handle(read_commits(spark, path, entries), job_id, epoch_id)
-
-    return for_each_epoch(commits, checkpoint, each_epoch, **trigger)
+    new = drop_redeliveries(read_after(records, read_committed(spark, marks_path)))
+    return write_stream_audited(new.withColumn("loaded_by", F.lit("stream")), table_path, checkpoint, **trigger)
 
 
 def start_commit_tail(decisions: DataFrame, staged: DataFrame, folder: str, **trigger) -> StreamingQuery:

@@ -7,7 +7,8 @@ from tablefeed import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    """Eight task slots on any machine, since some tests look at how work is spread."""
+    session = build_session("local[8]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -9,8 +9,15 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tablefeed.plans import union_all
+from tablefeed.streaming.replay import Replay
 from tablefeed.tables import SCHEMAS
 
 PARTIAL = "-- Leaves out"
@@ -68,6 +75,22 @@ def records(spark: SparkSession, offsets: Iterable[int], partition: int = 1) ->
     return table(spark, "feed_records", rows)
 
 
+def log_file(path: Path, positions: list[tuple], without: str | None = None, **options) -> None:
+    """Write one Parquet file with a record at each feed, partition and offset, perhaps ``without`` a column."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS["feed_records"]))
+    rows = [dict(zip(schema.names, (*position, at(0), None, None, "value"))) for position in positions]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema).drop_columns(without or []), path, **options)
+
+
+def arriving(*slices: DataFrame) -> Replay:
+    """A replay that delivers the given DataFrames in turn."""
+    everything = union_all(rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate(slices))
+    replay = Replay(everything, F.col("turn"))
+    replay.stream = replay.stream.drop("turn")
+    return replay
+
+
 def column(rows: DataFrame, name: str) -> list:
     """One column's values in ascending order."""
     return sorted(row[0] for row in rows.select(name).collect())

@@ -13,7 +13,7 @@ from tablefeed.catalog import PACKAGES, all_jobs
 from tablefeed.plans.stages import write_working_table
 from tablefeed.statements import statement
 from tablefeed.streaming import jobs as streaming_jobs
-from tablefeed.streaming.replay import Replay, play
+from tablefeed.streaming.replay import play
 from tablefeed.tables import load
 from tests.odd_tables import OddTables
 from tests.support import assert_matches, data_dir
@@ -73,9 +73,8 @@ def many_files_dir(spark, odd_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ["stream_two_sinks", "stream_contiguous_marks"])
-def test_stream_over_a_table_of_many_files_makes_no_copy(check, many_files_dir, name):
-    with mock.patch.object(Replay, "_of_copy", side_effect=AssertionError):
-        check(name, many_files_dir)
+def test_stream_over_a_table_of_many_files(check, many_files_dir, name):
+    check(name, many_files_dir)
 
 
 @pytest.mark.parametrize("name", ["stream_table_to_sink", "stream_dedup_offsets"])
@@ -86,13 +85,19 @@ def test_both_runs_over_a_table_of_many_files_commit_rows(spark, check, many_fil
         play(replays, queries, slices)
         runs.append({progress.batchId for progress in queries[0].recentProgress if progress.numInputRows})
 
-    with mock.patch.object(Replay, "_of_copy", side_effect=AssertionError):
-        with mock.patch.object(streaming_jobs, "play", play_and_count):
-            check(name, many_files_dir)
+    with mock.patch.object(streaming_jobs, "play", play_and_count):
+        check(name, many_files_dir)
     first, second = runs
     assert first == {0} and len(second) >= 2 and min(second) == 1
 
 
+def test_few_files_are_false_candidates_for_a_key(spark):
+    traced = JOBS["sink_key_lookup"].run(spark, data_dir("sf0.01"))
+    keys = traced.select("feed_id", "record_key", "holding_files", "candidate_files").distinct().collect()
+    excess = [key.candidate_files - key.holding_files for key in keys]
+    assert len(excess) == 20 and min(excess) >= 0 and sum(excess) <= 2
+
+
 def test_two_writes_have_two_job_ids(spark):
     rows = JOBS["batch_source_to_sink"].run(spark, data_dir("sf0.001"))
     writes = rows.select("write_mode", "job_id", "attempt_number").distinct().collect()
@@ -116,6 +121,12 @@ def test_a_restarted_stream_keeps_its_query_id(spark):
         "stream_dedup_offsets",
         "continuous_trigger_once",
         "read_since_marks",
+        "feed_file_index",
+        "feed_stream_by_offset",
+        "sink_change_feed",
+        "sink_key_lookup",
+        "sink_mixed_modes",
+        "stream_state_rescale",
         "delivery_repair",
         "target_lineage",
     ],

@@ -121,7 +121,7 @@ def two_feeds(spark, tmp_path_factory):
 
 
 def test_timed_run_keeps_an_unbroken_head_of_each_partition(spark, two_feeds):
-    rows = jobs.continuous_timed_run(spark, two_feeds, seconds=2).collect()
+    rows = jobs.continuous_feed_extension(spark, two_feeds, seconds=2).collect()
     for partition in (1, 2):
         offsets = sorted(row.row_offset - LAST_OFFSET for row in rows if row.source_partition == partition)
         assert offsets == list(range(1, len(rows) // 2 + 1)) and len(offsets) >= 4

@@ -2,43 +2,56 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
-from unittest import mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tablefeed import compact, read_committed, read_epochs, read_receipts, write_audited, write_stream_audited
-from tablefeed.plans import union_all
+from tablefeed import read_committed, read_epoch, read_receipts, write_stream_audited
 from tablefeed.sinks import writing
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.writing import for_each_epoch
 from tablefeed.streaming import aggregates, monitors, routing
 from tablefeed.streaming.control import drain
-from tablefeed.streaming.replay import Replay, play, replay_table
-from tests.support import at, bag, column, records, table
+from tablefeed.streaming.replay import Replay, in_order_of, play, play_by_trigger, replay_table
+from tablefeed.tables import load_stream
+from tests.support import arriving, at, bag, column, records, table
 
 
-def arriving(*slices):
-    """A replay that delivers the given DataFrames in turn."""
-    everything = union_all(rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate(slices))
-    replay = Replay.sliced_by(everything, F.col("turn"))
-    replay.stream = replay.stream.drop("turn")
-    return replay
-
-
-def test_a_table_is_replayed_in_place_in_epochs_of_bounded_size(spark, folder):
+def test_a_table_is_streamed_in_place_in_epochs_of_bounded_size(spark, folder):
     records(spark, range(120)).repartition(24).write.parquet(f"{folder}/feed_records.parquet")
     sizes = [file.stat().st_size for file in Path(folder).rglob("part-*")]
-    replay, epochs = replay_table(spark, folder, "feed_records", "row_offset", epoch_bytes=2 * max(sizes)), []
-    sourced = replay.stream.select("row_offset", F.input_file_name())
-    play([replay], [for_each_epoch(sourced, f"{folder}/checkpoint", lambda rows, *_: epochs.append(rows.collect()))])
-    assert len(epochs) == replay.slice_count == 12
+    stream, epochs = load_stream(spark, folder, "feed_records", epoch_bytes=2 * max(sizes)), []
+    sourced = stream.select("row_offset", F.input_file_name())
+    drain(for_each_epoch(sourced, f"{folder}/checkpoint", lambda rows, *_: epochs.append(rows.collect())))
+    assert len(epochs) == 12
     assert sorted(offset for epoch in epochs for offset, _ in epoch) == list(range(120))
     assert all("/feed_records.parquet/" in file for epoch in epochs for _, file in epoch)
 
 
+@pytest.mark.parametrize("files, epoch_bytes, count", [(1, 2**30, 3), (4, 2**30, 3), (4, 1, 12)])
+def test_a_replay_has_several_epochs_of_bounded_size_in_any_layout(spark, configure, folder, files, epoch_bytes, count):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    records(spark, range(120)).repartition(files).write.parquet(f"{folder}/feed_records.parquet")
+    replay, epochs = replay_table(spark, folder, "feed_records", "row_offset", epoch_bytes=epoch_bytes), []
+    query = for_each_epoch(replay.stream, f"{folder}/checkpoint", lambda rows, *_: epochs.append(rows.collect()))
+    play([replay], [query])
+    assert len(epochs) == count
+    assert sorted(offset for epoch in epochs for (offset,) in epoch) == list(range(120))
+
+
+def test_one_trigger_per_slice_keeps_the_slices_whole_and_in_order(spark, folder):
+    numbers, epochs = spark.range(-3, 6, 1, 9), {}
+    replay = Replay(numbers, in_order_of(numbers, F.col("id")))
+
+    def note(rows, job_id, epoch_id):
+        epochs[epoch_id] = column(rows, "id")
+
+    play_by_trigger(replay, partial(for_each_epoch, replay.stream, folder, note))
+    assert epochs == {0: [-3, -2, -1], 1: [0, 1, 2], 2: [3, 4, 5]}
+
+
 def test_copies_are_dropped_across_a_restart_and_late_records_kept(spark, folder):
     replay = arriving(records(spark, [5, 5, 9]), records(spark, [9, 1, 5]))
     for _ in range(2):
@@ -47,17 +60,6 @@ def test_copies_are_dropped_across_a_restart_and_late_records_kept(spark, folder
     assert bag(rows) == {(5, 0): 1, (9, 0): 1, (1, 1): 1}
 
 
-def test_deduplication_survives_a_crash_between_its_commits_and_writes_only_touched_bitmaps(spark, folder):
-    replay = arriving(records(spark, range(640)), records(spark, [63, 639, 640, -1, -1]), records(spark, [-1, 640]))
-    with mock.patch.object(routing, "upsert_epoch", side_effect=InterruptedError):
-        with pytest.raises(StreamingQueryException):
-            play([replay], [routing.start_deduplication(replay.stream, folder)])
-    play([replay], [routing.start_deduplication(replay.stream, folder)])
-    assert column(read_committed(spark, f"{folder}/table"), "row_offset") == list(range(-1, 641))
-    written = read_receipts(spark, f"{folder}/seen").groupBy("epoch_id").sum("row_count")
-    assert sorted(bag(written)) == [(0, 10), (1, 4), (2, 2)]
-
-
 def test_upsert_survives_a_crash_after_its_commit_and_writes_only_changes(spark, folder):
     def keyed(*pairs):
         return table(spark, "feed_records", [(1, 1, offset, at(offset), None, key, "") for key, offset in pairs])
@@ -127,25 +129,12 @@ def test_handover_waits_for_the_backfill(spark, folder):
         routing.start_handover(replay.stream, folder, f"{folder}-marks", f"{folder}-checkpoint")
 
 
-def test_a_follower_skips_aborts_and_compactions_and_stops_at_an_overwrite(spark, folder):
-    copy = f"{folder}-copy"
-
-    def follow():
-        def store(rows, job_id, epoch_id):
-            write_audited(rows, copy, "append", job_id=job_id, epoch_id=epoch_id)
-
-        query = routing.follow_folder(spark, folder, f"{folder}-checkpoint", store)
-        drain(query)
-        return query.id
-
-    write_audited(spark.range(2), folder, "overwrite")
-    follow()
-    with planned_failure():
-        write_audited(spark.range(9), folder, "append", sink=faulty_sink(spark, Fault()))
-    compact(spark, folder)
-    write_audited(spark.range(2, 4), folder, "append")
-    assert column(read_epochs(spark, copy, follow(), 1), "id") == [2, 3]
-    assert column(read_committed(spark, copy), "id") == [0, 1, 2, 3]
-    write_audited(spark.range(1), folder, "overwrite")
-    with pytest.raises(StreamingQueryException, match="were replaced"):
-        follow()
+def test_handover_loads_a_late_copy_once_and_nothing_below_the_marks(spark, folder):
+    paths = f"{folder}/table", f"{folder}/marks"
+    routing.backfill(records(spark, [1, 2, 3]), F.col("row_offset") <= 2, *paths)
+    replay = arriving(records(spark, [2, 3, 5]), records(spark, [1, 3, 4]))
+    for _ in range(2):
+        query = routing.start_handover(replay.stream, *paths, f"{folder}/checkpoint")
+        play([replay], [query], 1)
+    assert column(read_committed(spark, paths[0]), "row_offset") == [1, 2, 3, 4, 5]
+    assert column(read_epoch(spark, paths[0], query.id, 1), "row_offset") == [4]
