@@ -6,12 +6,12 @@ from pyspark import cloudpickle
 
 from tablefeed.registry import register
 from tablefeed.session import build_session
+from tablefeed.sinks.changes import read_changes
 from tablefeed.sinks.checksums import compare_folders, verify_folder
 from tablefeed.sinks.formats import ConcurrentWriteError, FolderExistsError, SchemaConflictError
 from tablefeed.sinks.key_filters import find_keys
 from tablefeed.sinks.reading import (
     read_abort_lines,
-    read_changes,
     read_committed,
     read_decisions,
     read_epoch,

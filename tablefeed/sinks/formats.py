@@ -139,7 +139,7 @@ class FolderWriter:
                 for kind, builder in builders.items():
                     receipt[kind] = attempt.file(kind, f"{file_id}.parquet")
                     with self.ledger.folder.create(receipt[kind]) as stream:
-                        builder.write(stream)
+                        receipt.update(builder.write(stream))
         except Exception as error:
             self.abort_task(attempt, file_id, receipt["row_count"], error)
             raise

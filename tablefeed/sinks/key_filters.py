@@ -6,6 +6,7 @@ rows and no look at earlier files, and it rules out all but about one in 250 of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from tablefeed.functions.bitmaps import WORD_BITS, WORD_SIZE, bit_of
 from tablefeed.functions.names import quoted
 from tablefeed.plans import lookup, materialize, narrowed
+from tablefeed.sinks.ledger import Ledger
 from tablefeed.sinks.reading import merge_commits, only_files, open_ledger, present, scan_commits, scan_summaries
-from tablefeed.sinks.summaries import BITS_SET, Summaries, filter_depth, key_hash
+from tablefeed.sinks.summaries import BITS_SET, Summaries, key_hash
 
 
 class KeyLookup(NamedTuple):
@@ -34,36 +36,46 @@ def find_keys(spark: SparkSession, path: str, keys: DataFrame) -> KeyLookup:
     """
     ledger = open_ledger(spark, path)
     commits = ledger.read(ledger.live_commits())
-    names = list(Summaries.of(commits).key_filter)
-    if sorted(names) != sorted(keys.columns):
+    if not has_filters(commits, keys.columns):
         raise ValueError(f"{path} has no key filters on {keys.columns}; compact it with the summaries wanted")
+    # A hash depends on the type, so the keys take those of the stored columns.
+    stored = scan_commits(spark, ledger, [only_files(commit, ()) for commit in commits]).schema
+    sought = materialize(keys.select(*[quoted(name).cast(stored[name].dataType) for name in keys.columns]))
+    rows = merge_commits(spark, ledger, without_ruled_out_files(spark, ledger, commits, sought), sought)
+    candidates = _probe(spark, ledger, commits, sought).select("key.*", "file_name")
+    return KeyLookup(present(rows, provenance=True), candidates)
 
-    def may_be_skipped(commit: dict) -> bool:
-        return Summaries.of([commit]).key_filter == names and set(names) <= set(commit["keys"] or names)
 
-    # A hash depends on the type, so the keys take those of the stored columns.
-    stored = scan_commits(spark, ledger, [only_files(commit, set()) for commit in commits]).schema
-    sought = materialize(keys.select(*[quoted(name).cast(stored[name].dataType) for name in names]).distinct())
-    filtered = [commit for commit in commits if may_be_skipped(commit)]
-    words = scan_summaries(spark, ledger, filtered, "key_filter", "slot BIGINT, bits BIGINT")
-    most_rows = max((receipt["row_count"] for commit in filtered for receipt in commit["receipts"]), default=0)
-    candidates = materialize(_probe(words, sought, filter_depth(most_rows)))
-
-    file_names = {row.file_name for row in candidates.select("file_name").distinct().collect()}
-    opened = [only_files(commit, file_names) if may_be_skipped(commit) else commit for commit in commits]
-    rows = present(merge_commits(spark, ledger, opened, sought), provenance=True)
-    return KeyLookup(rows, candidates.select("key.*", "file_name"))
-
-
-def _probe(words: DataFrame, keys: DataFrame, max_depth: int) -> DataFrame:
-    """Join each key to its one word in the filters of every depth, and keep the files that have all its bits."""
-    hashed = F.col("hash")
-    mask = reduce(Column.bitwiseOR, [bit_of(F.shiftright(hashed, bit * WORD_BITS)) for bit in range(BITS_SET)])
-    slots = [F.shiftrightunsigned(hashed, WORD_SIZE - depth) + (1 << depth) for depth in range(1, max_depth + 1)]
-    probes = keys.select(F.struct("*").alias("key"), key_hash(keys.columns).alias("hash")).select(
-        "key", mask.alias("mask"), F.explode(F.array(*slots)).alias("slot")
+def has_filters(commits: Sequence[dict], names: Sequence[str]) -> bool:
+    """Whether the newest filters among the commits are on these columns."""
+    return sorted(Summaries.of(commits).key_filter) == sorted(names)
+
+
+def without_ruled_out_files(spark: SparkSession, ledger: Ledger, commits: list[dict], keys: DataFrame) -> list[dict]:
+    """The commits with only the files that may hold, or remove, a row of one of the ``keys``."""
+    passed = _probe(spark, ledger, commits, keys).select("file_name").distinct()
+    names, file_names = Summaries.of(commits).key_filter, {row.file_name for row in passed.collect()}
+    return [only_files(commit, file_names) if _is_filtered(commit, names) else commit for commit in commits]
+
+
+def _is_filtered(commit: dict, names: Sequence[str]) -> bool:
+    return Summaries.of([commit]).key_filter == names and set(names) <= set(commit["keys"] or names)
+
+
+def _probe(spark: SparkSession, ledger: Ledger, commits: Sequence[dict], keys: DataFrame) -> DataFrame:
+    """Join each distinct key to its one word in the filters of every depth, and keep the files with all its bits."""
+    names, hashed = Summaries.of(commits).key_filter, F.col("hash")
+    filtered = [commit for commit in commits if _is_filtered(commit, names)]
+    depths = {receipt.get("filter_depth", 1) for commit in filtered for receipt in commit["receipts"]} or {1}
+    slots = [F.shiftrightunsigned(hashed, WORD_SIZE - depth) + (1 << depth) for depth in sorted(depths)]
+    bits = [bit_of(F.shiftright(hashed, bit * WORD_BITS)) for bit in range(BITS_SET)]
+    mask = reduce(lambda word, bit: word.bitwiseOR(bit), bits)
+    probes = (
+        keys.distinct()
+        .select(F.struct(*map(quoted, names)).alias("key"), key_hash(names).alias("hash"))
+        .select("key", mask.alias("mask"), F.explode(F.array(*slots)).alias("slot"))
     )
-    probes = materialize(probes)
+    words = scan_summaries(spark, ledger, filtered, "key_filter", "slot BIGINT, bits BIGINT")
     near = words.select("*", "_metadata.file_name").where(narrowed(probes, ["slot"]))
     passed = lookup(near, probes, ["slot"]).where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"))
     return passed.select("key", "file_name")

@@ -15,18 +15,17 @@ from tablefeed.functions.names import as_key, quoted
 from tablefeed.plans import lookup, narrowed, union_all
 from tablefeed.session import qualify
 from tablefeed.sinks.formats import AUDIT_COLUMNS
-from tablefeed.sinks.ledger import COMMITTED, COMPACT, REPLACING_MODES, Entry, Ledger, first_per_epoch
+from tablefeed.sinks.ledger import COMMITTED, Entry, Ledger, first_per_epoch
 from tablefeed.sinks.summaries import AUDIT_PREFIX
 from tablefeed.tables import ATTEMPT, EPOCH
 
 DECISIONS = """
     commit_id BIGINT, job_id STRING, epoch_id BIGINT, decision STRING, decided_at TIMESTAMP, task_count INT,
-    receipts ARRAY<STRUCT<partition_id: INT, attempt_number: INT, row_count: BIGINT, file: STRING>>,
+    receipts ARRAY<STRUCT<partition_id: INT, attempt_number: INT, row_count: BIGINT, file: STRING, checksum: STRING>>,
     write_mode STRING, file_format STRING, schema_json STRING, keys ARRAY<STRING>"""
 TASK_ABORTS = """
     job_id STRING, epoch_id BIGINT, partition_id INT, attempt_number INT, aborted_at TIMESTAMP,
     row_count BIGINT, error STRING"""
-ADDITION, RETRACTION = "addition", "retraction"
 _ORDER, _KEY, _UPDATED = (f"{AUDIT_PREFIX}{name}" for name in ("order", "key", "updated"))
 
 
@@ -66,7 +65,7 @@ def merge_commits(
         if commit["keys"]:
             updates[tuple(commit["keys"]), commit.get("match_nulls", True)].append(commit)
     for (keys, _), updating in updates.items():
-        brought, key = _updating(scan_commits(spark, ledger, updating), updating[0]), as_key(keys).alias(_KEY)
+        brought, key = removing_rows(scan_commits(spark, ledger, updating), updating[0]), as_key(keys).alias(_KEY)
         if groups is not None and set(groups.columns) <= set(keys):
             brought = select(brought)
         marked = lookup(rows.select("*", key), brought.groupBy(key).agg(F.max(_ORDER).alias(_UPDATED)), [_KEY], "left")
@@ -92,34 +91,16 @@ def read_commits(spark: SparkSession, path: str, entries: Iterable[Entry], *, pr
     return present(scan_commits(spark, ledger, ledger.read(first_per_epoch(entries))), provenance)
 
 
-def read_changes(spark: SparkSession, path: str, commit_id: int) -> DataFrame:
-    """What one commit did: the rows that it brought and those that it removed, in full.
-
-    change_kind is addition or retraction, and change_commit the commit's number. An append reads only its own
-    files. An update also looks up its keys among the rows before it, and an overwrite retracts all of those.
-    """
-    ledger = open_ledger(spark, path)
-    entries = ledger.entries_in(range(commit_id, commit_id + 1))
-    commits = ledger.read(entry for entry in entries if entry.decision == COMMITTED and entry.write_mode != COMPACT)
-    changes = {ADDITION: scan_commits(spark, ledger, commits)}
-    keys = commits[0]["keys"]
-    if (keys or commits[0]["write_mode"] in REPLACING_MODES) and (before := ledger.live_commits(commit_id)):
-        brought = _updating(changes[ADDITION], commits[0]).select(*map(quoted, keys)) if keys else None
-        # Without its files, the commit adds only its columns, of which the keys may be new.
-        earlier = [*ledger.read(before), {**only_files(commits[0], ()), "keys": []}] if keys else ledger.read(before)
-        changes[RETRACTION] = merge_commits(spark, ledger, earlier, brought)
-    number = F.lit(commit_id).cast("long").alias("change_commit")
-    parts = (present(rows).select(F.lit(kind).alias("change_kind"), number, "*") for kind, rows in changes.items())
-    return union_all(parts)
-
-
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:
     """One row per commit or abort. It has the columns of commit_log, so the audits apply to it."""
     return _read_notes(spark, open_ledger(spark, path), "log", DECISIONS)
 
 
 def read_receipts(spark: SparkSession, path: str) -> DataFrame:
-    """One row per writer of each decision; the task columns are null for a writer that failed."""
+    """One row per writer of each decision; the task columns are null for a writer that failed.
+
+    If the write stored checksums, that of the whole file is here too: two sums, of 16 hex digits each.
+    """
     return read_decisions(spark, path).select(
         "commit_id", "job_id", "epoch_id", "write_mode", "decision", "task_count", F.inline_outer("receipts")
     )
@@ -193,6 +174,13 @@ def only_files(commit: dict, file_names: Container[str]) -> dict:
     return {**commit, "receipts": receipts}
 
 
+def removing_rows(rows: DataFrame, update: dict) -> DataFrame:
+    """Those rows of an update that remove the earlier rows of their key."""
+    for name in () if update.get("match_nulls", True) else update["keys"]:
+        rows = rows.where(quoted(name).isNotNull())
+    return rows
+
+
 def present(stored: DataFrame, provenance: bool = False) -> DataFrame:
     """Stored rows as readers see them: the written columns, and perhaps their tags under plain names."""
     written = [name for name in stored.columns if not name.startswith(AUDIT_PREFIX)]
@@ -209,13 +197,6 @@ def _selector(groups: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: lookup(rows.where(is_near).select("*", key), wanted, [_KEY], "left_semi").drop(_KEY)
 
 
-def _updating(rows: DataFrame, update: dict) -> DataFrame:
-    """Those rows of an update that remove earlier rows of their key."""
-    for name in () if update.get("match_nulls", True) else update["keys"]:
-        rows = rows.where(quoted(name).isNotNull())
-    return rows
-
-
 def _named(ledger: Ledger, commit: dict, field: str) -> list[str]:
     return [f"{ledger.folder.uri}/{receipt[field]}" for receipt in commit["receipts"] if field in receipt]
 

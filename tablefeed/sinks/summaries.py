@@ -80,11 +80,6 @@ def key_hash(names: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, names))
 
 
-def filter_depth(keys: int) -> int:
-    """A filter for so many keys has 2**depth words, and a key's word is named by the top bits of its hash."""
-    return min(max(1, (keys * BITS_PER_KEY // WORD_SIZE).bit_length()), MAX_DEPTH)
-
-
 class ChecksumTree:
     """Counts a file's rows and sums their digests, per partition and offset range, at each level.
 
@@ -100,13 +95,14 @@ class ChecksumTree:
         counted = {NODE: batch[offset].cast(pa.int64()), ROWS: np.ones(batch.num_rows, np.int64), **digests}
         self._leaves.append(self._parents(pa.table({name: batch[name] for name in partition} | counted), 0, LEAF))
 
-    def write(self, stream: pa.NativeFile) -> None:
-        """Store each level in row groups of its own, so that a reader of the roots skips the rest."""
+    def write(self, stream: pa.NativeFile) -> dict:
+        """Store each level in row groups of its own, and return the whole file's sums for its receipt."""
         nodes = pa.concat_tables(self._leaves)
         with pq.ParquetWriter(stream, nodes.schema.append(pa.field(LEVEL, pa.int64())), store_schema=False) as parquet:
             for below, level in zip((LEAF, *LEVELS), LEVELS):
                 nodes = self._parents(nodes, below, level)
                 parquet.write_table(nodes.append_column(LEVEL, pa.repeat(level, len(nodes))))
+        return {"checksum": "".join(f"{int(pc.sum(nodes[name]).as_py()) % 2**64:016x}" for name in DIGESTS)}
 
     def _parents(self, nodes: pa.Table, below: int, level: int) -> pa.Table:
         keys = [*self._columns[:-1], NODE]
@@ -118,8 +114,8 @@ class ChecksumTree:
 class KeyFilter:
     """A Bloom filter of a file's keys, sized for their number, in which each key touches a single word.
 
-    It is stored as rows of ``bits`` under a ``slot`` that tells both the filter's depth and the word, so
-    probing all filters of a folder is an equi-join.
+    It has 2**depth words, and the top bits of a key's hash name its word. They are stored as rows of ``bits``
+    under a ``slot`` that tells both the depth and the word, so probing all filters of a folder is an equi-join.
     """
 
     def __init__(self):
@@ -128,12 +124,14 @@ class KeyFilter:
     def add(self, batch: pa.RecordBatch) -> None:
         self._hashes.append(pc.unique(batch[KEY_HASH]))
 
-    def write(self, stream: pa.NativeFile) -> None:
+    def write(self, stream: pa.NativeFile) -> dict:
+        """Store the filter, and return its depth for the receipt."""
         hashes = pc.unique(pa.chunked_array(self._hashes)).to_numpy()
-        depth = filter_depth(len(hashes))
+        depth = min(max(1, (len(hashes) * BITS_PER_KEY // WORD_SIZE).bit_length()), MAX_DEPTH)
         words, places = np.zeros(1 << depth, np.int64), (hashes >> (WORD_SIZE - depth)) & ((1 << depth) - 1)
         for bit in range(BITS_SET):
             np.bitwise_or.at(words, places, 1 << ((hashes >> (bit * WORD_BITS)) & (WORD_SIZE - 1)))
         table = pa.table({"slot": np.arange(len(words), 2 * len(words)), "bits": words})
         encoding = {"use_dictionary": False, "column_encoding": {"slot": "DELTA_BINARY_PACKED"}}
         pq.write_table(table, stream, store_schema=False, write_page_index=True, data_page_size=1 << 16, **encoding)
+        return {"filter_depth": depth}

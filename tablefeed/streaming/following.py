@@ -14,17 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablefeed.registry import register
 from tablefeed.session import qualify
+from tablefeed.sinks.changes import ADDITION, read_changes
 from tablefeed.sinks.ledger import COMMITTED, COMPACT, REPLACING_MODES, Entry
-from tablefeed.sinks.reading import (
-    ADDITION,
-    open_ledger,
-    read_changes,
-    read_commits,
-    read_committed,
-    read_epoch,
-    read_epochs,
-    read_groups,
-)
+from tablefeed.sinks.reading import open_ledger, read_commits, read_committed, read_epoch, read_epochs, read_groups
 from tablefeed.sinks.writing import for_each_epoch, upsert_epoch, write_audited
 
 # A follower stores what it derives from a commit as the epoch of that number of this job, and so only once.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tablefeed import compact, read_changes, read_committed, read_epochs, write_audited
+from tablefeed import Summaries, compact, read_changes, read_committed, read_epochs, write_audited
 from tablefeed.sinks import ledger
 from tablefeed.sinks.decision_source import DecisionReader
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
@@ -114,3 +114,11 @@ def test_an_update_by_a_new_column_retracts_the_rows_that_lack_it(spark, folder)
     write_audited(spark.sql("SELECT 2 AS old, NULL::INT AS new"), folder, "update", keys=["new"])
     assert bag(read_changes(spark, folder, 1)) == {("addition", 1, 2, None): 1, ("retraction", 1, 1, None): 1}
     assert bag(read_committed(spark, folder)) == {(2, None): 1}
+
+
+def test_an_update_seeks_what_it_retracts_only_in_files_that_may_hold_its_keys(spark, folder):
+    filtered = Summaries(key_filter=["id"])
+    write_audited(spark.range(800).repartition(8), folder, summaries=filtered)
+    write_audited(spark.range(400, 401, 1, 1), folder, "update", keys=["id"], summaries=filtered)
+    changes = read_changes(spark, folder, 1)
+    assert bag(changes) == {("addition", 1, 400): 1, ("retraction", 1, 400): 1} and len(changes.inputFiles()) == 2

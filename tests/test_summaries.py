@@ -20,6 +20,7 @@ from tablefeed import (
     compare_folders,
     find_keys,
     read_committed,
+    read_receipts,
     verify_folder,
     write_audited,
     write_stream_audited,
@@ -81,6 +82,8 @@ def test_one_altered_row_is_found_in_its_own_files_and_no_payload_is_shuffled(sp
     assert len(data_files(differences)) == 2
     assert data_files(compare_folders(spark, f"{folder}/a", f"{folder}/a")) == []
     assert sorted(Path(folder).rglob("*")) == before
+    ours, theirs = (bag(read_receipts(spark, f"{folder}/{name}").select("partition_id", "checksum")) for name in "ab")
+    assert [writer for writer, _ in ours - theirs] == [4]
 
 
 def test_a_stream_with_an_aborted_epoch_equals_a_compacted_folder_of_updates(spark, folder):
