@@ -54,11 +54,6 @@ def highest_bit(bits: Column) -> Column:
     return F.when(bits != 0, F.length(F.bin(bits)) - 1)
 
 
-def lowest_clear_bit(bits: Column) -> Column:
-    """The position of the lowest clear bit, or null if there is none."""
-    return F.when(bits != -1, F.length(F.bin(bits)) - F.length(F.rtrim(F.bin(bits), F.lit("1"))))
-
-
 def _shift_left(value: int, offset: Column) -> Column:
     position = offset.bitwiseAND(WORD_SIZE - 1).cast("int")
     return F.call_function("shiftleft", F.lit(value).cast("long"), position)

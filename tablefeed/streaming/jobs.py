@@ -32,7 +32,7 @@ from tablefeed.sinks.writing import (
     write_stream_audited,
     write_stream_text_lines,
 )
-from tablefeed.streaming import aggregates, following, monitors, routing
+from tablefeed.streaming import aggregates, following, monitors, routing, stalls
 from tablefeed.streaming.control import drain, running
 from tablefeed.streaming.cursor import OffsetCursor, share_of_partition
 from tablefeed.streaming.replay import Replay, in_order_of, in_stretches, play, play_by_trigger, replay_table
@@ -146,8 +146,8 @@ def stream_partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the times when a partition was silent for over an hour."""
     replay = replay_table(spark, data_dir, "feed_records", *RECORD, "appended_at")
     folder = new_folder(spark, "stalls")
-    play([replay], [monitors.start_stall_watch(replay.stream, folder)])
-    return monitors.read_stalls(spark, folder)
+    play([replay], [stalls.start_stall_watch(replay.stream, folder)])
+    return stalls.read_stalls(spark, folder)
 
 
 def stream_stuck_epochs(spark: SparkSession, data_dir: str) -> DataFrame:

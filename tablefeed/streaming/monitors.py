@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefeed.functions.times import HOUR_US, SECOND_US, micros_between, period_start
+from tablefeed.functions.times import SECOND_US, micros_between
 from tablefeed.operators.commits import is_commit
 from tablefeed.operators.offsets import with_start_offset
 from tablefeed.plans import lookup
@@ -22,7 +22,6 @@ from tablefeed.sinks.writing import for_each_epoch, upsert_epoch
 from tablefeed.streaming.runs import SEGMENT, track_runs
 from tablefeed.tables import EPOCH, PARTITION
 
-STALL_US = HOUR_US
 COMMIT_DEADLINE_US = 30 * SECOND_US
 
 
@@ -71,43 +70,6 @@ def safe_marks(runs: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def start_stall_watch(records: DataFrame, folder: str, **trigger) -> StreamingQuery:
-    """Watch for partitions to which nothing was appended for more than an hour.
-
-    No such silence fits inside a clock hour, so each hour's first and last record tell everything,
-    and a partition's window has one row per hour. An hour's finding is the stall that ends in it.
-    """
-    record = F.struct("appended_at", "row_offset")
-    hours = records.groupBy(*PARTITION, period_start("appended_at", STALL_US).alias("hour")).agg(
-        F.min(record).alias("first"), F.max(record).alias("last")
-    )
-
-    def stalls(summaries: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy(*PARTITION).orderBy("hour")
-        affected = F.col("is_changed") | F.lag("is_changed").over(in_time)
-        return (
-            summaries.withColumns({"before": F.lag("last").over(in_time), "affected": affected})
-            .where(F.col("affected") & F.col("before").isNotNull())
-            .select(
-                *PARTITION,
-                "hour",
-                F.col("before.appended_at").alias("stalled_at"),
-                F.col("first.appended_at").alias("resumed_at"),
-                F.col("before.row_offset").alias("last_offset"),
-                F.col("first.row_offset").alias("next_offset"),
-                (micros_between("before.appended_at", "first.appended_at") > STALL_US).alias("is_stall"),
-            )
-        )
-
-    keys = [*PARTITION, "hour"]
-    return _start_monitor(hours, keys, PARTITION, stalls, keys, folder, trigger)
-
-
-def read_stalls(spark: SparkSession, folder: str) -> DataFrame:
-    """The stalls known so far, with the times and offsets on both sides of each."""
-    return read_committed(spark, f"{folder}/findings").where("is_stall").drop("hour", "is_stall")
-
-
 def start_stuck_epoch_watch(entries: DataFrame, decisions: DataFrame, folder: str, **trigger) -> StreamingQuery:
     """Match a stream of checkpoint entries with one of sink decisions, to find epochs not committed in 30 s.
 
@@ -148,14 +110,12 @@ def _start_monitor(
     folder: str,
     trigger: dict,
 ) -> StreamingQuery:
-    """``derive`` gets all summaries of the touched groups, with is_changed set on those of this epoch."""
+    """``derive`` gets all summaries of the touched groups."""
     spark, stored = summaries.sparkSession, f"{folder}/summaries"
 
     def refresh(changes: DataFrame, job_id: str, epoch_id: int) -> None:
-        changes = changes.withColumn("changed_in", F.lit(epoch_id).cast("long"))
         upsert_epoch(changes, stored, summary_keys, job_id, epoch_id)
         current = read_groups(spark, stored, read_epoch(spark, stored, job_id, epoch_id).select(*group))
-        findings = derive(current.withColumn("is_changed", F.col("changed_in") == epoch_id))
-        upsert_epoch(findings, f"{folder}/findings", finding_keys, job_id, epoch_id)
+        upsert_epoch(derive(current), f"{folder}/findings", finding_keys, job_id, epoch_id)
 
     return for_each_epoch(summaries, f"{folder}/checkpoint", refresh, "update", **trigger)

@@ -48,7 +48,7 @@ def drop_redeliveries(records: DataFrame) -> DataFrame:
             yield batch.filter(~batch.select(RECORD).to_pandas().duplicated().to_numpy())
 
     def keep_new(tile: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        runs = _saved_runs(state, 2)
+        runs = saved_matrix(state, 2)
         for batch in batches:
             places, rows = np.unique(batch["place"].to_numpy(), return_index=True)
             is_new = np.searchsorted(runs[:, FIRST], places, "right") == np.searchsorted(runs[:, LAST], places)
@@ -89,7 +89,7 @@ def track_runs(records: DataFrame, patience_us: int | None = DAY_US) -> DataFram
             yield collapsed[:1].append_column("clock", appended.max(keepdims=True).clip(0, LAST_CLOCK))
 
     def advance(tile: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        runs, touched = _saved_runs(state, len(RUN)), np.zeros(1 << FEED_BITS, bool)
+        runs, touched = saved_matrix(state, len(RUN)), np.zeros(1 << FEED_BITS, bool)
         for batch in () if state.hasTimedOut else batches:
             arrived = np.column_stack([batch[name].to_numpy() for name in RUN])
             touched[arrived[:, FIRST] >> STRIDE_BITS] = True
@@ -105,12 +105,12 @@ def track_runs(records: DataFrame, patience_us: int | None = DAY_US) -> DataFram
         yield pd.DataFrame(_report(tile, runs, since, deadline < now)[touched[feed]], columns=_REPORTED)
 
     time = F.lit(0).cast("long") if patience_us is None else F.unix_micros("appended_at")
-    collapsed = records.select(*_tiled(), time).mapInArrow(collapse, _longs([*TILE, *RUN, "clock"]))
+    collapsed = records.select(*_tiled(), time).mapInArrow(collapse, longs([*TILE, *RUN, "clock"]))
     # Spark drops rows whose time lies behind the watermark, so runs have none and only the clock rows move it.
     timed = collapsed.withColumn("clock", F.timestamp_millis("clock")).withWatermark("clock", "0 seconds")
     tiles = timed.where(F.col("clock").isNull()).groupBy(*TILE)
     reported = tiles.applyInPandasWithState(
-        advance, _longs(_REPORTED), "runs BINARY, clock BIGINT", "update", GroupStateTimeout.EventTimeTimeout
+        advance, longs(_REPORTED), "runs BINARY, clock BIGINT", "update", GroupStateTimeout.EventTimeTimeout
     )
     return reported.withColumns(
         {
@@ -190,6 +190,15 @@ def merge_runs(runs: np.ndarray) -> np.ndarray:
     return np.column_stack([function.reduceat(column, opens) for function, column in zip(combine, runs.T)])
 
 
+def saved_matrix(state: GroupState, columns: int) -> np.ndarray:
+    """The 64-bit integers whose bytes are the first field of ``state``, or no rows if there is none yet."""
+    return np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, columns)
+
+
+def longs(names: list[str]) -> str:
+    return ", ".join(f"{name} BIGINT" for name in names)
+
+
 def _tiled() -> list[Column]:
     """The columns of ``TILE``, and the record's place in it."""
     feed, offset = F.col("feed_id").cast("long"), F.col("row_offset").cast("long")
@@ -198,10 +207,6 @@ def _tiled() -> list[Column]:
     return [*(value.alias(name) for name, value in zip(TILE, tile)), place.alias("place")]
 
 
-def _saved_runs(state: GroupState, columns: int) -> np.ndarray:
-    return np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, columns)
-
-
 def _least_from_here_on(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For rows in ascending ``groups``, the least value of each row and those after it in its group."""
     distinct, ranks = np.unique(values, return_inverse=True)
@@ -215,7 +220,3 @@ def _report(tile: tuple, runs: np.ndarray, since: np.ndarray, is_overdue: np.nda
     missing = np.append(0, (runs[1:, FIRST] - runs[:-1, LAST] - 1) * (feed[1:] == feed[:-1]))
     position = (feed_group << FEED_BITS) + feed, np.full((len(runs), 2), (partition, segment))
     return np.column_stack([*position, offsets, copies, missing, since, is_overdue])
-
-
-def _longs(names: list[str]) -> str:
-    return ", ".join(f"{name} BIGINT" for name in names)

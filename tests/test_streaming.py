@@ -12,7 +12,7 @@ from tablefeed import read_committed, read_epoch, read_receipts, write_stream_au
 from tablefeed.sinks import writing
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.writing import for_each_epoch
-from tablefeed.streaming import aggregates, monitors, routing
+from tablefeed.streaming import aggregates, monitors, routing, stalls
 from tablefeed.streaming.control import drain
 from tablefeed.streaming.replay import Replay, in_order_of, play, play_by_trigger, replay_table
 from tablefeed.tables import load_stream
@@ -91,12 +91,12 @@ def test_a_late_record_closes_its_gap(spark, folder):
 
 def test_late_records_split_and_remove_stalls_across_a_compaction(spark, folder, monkeypatch):
     monkeypatch.setattr(writing, "COMPACT_AFTER", 1)
-    replay = arriving(records(spark, [0, 200, 300]), records(spark, [100, 240]))
+    replay = arriving(records(spark, [0, 200, 300]), records(spark, [100, 240]), records(spark, [40, 160]))
     seen = []
-    for _ in range(2):
-        play([replay], [monitors.start_stall_watch(replay.stream, folder)], 1)
-        seen.append(sorted(bag(monitors.read_stalls(spark, folder).select("last_offset", "next_offset"))))
-    assert seen == [[(0, 200), (200, 300)], [(0, 100), (100, 200)]]
+    for _ in range(3):
+        play([replay], [stalls.start_stall_watch(replay.stream, folder)], 1)
+        seen.append(sorted(bag(stalls.read_stalls(spark, folder).select("last_offset", "next_offset"))))
+    assert seen == [[(0, 200), (200, 300)], [(0, 100), (100, 200)], []]
 
 
 def test_only_a_commit_in_time_lifts_an_alert(spark, folder):
