@@ -15,7 +15,6 @@ from tablefeed.plans.stages import materialize_observing
 # A block is 64 offsets, a page is 64 blocks, and a cell of level n is 64**n pages.
 STEP_BITS = 6
 PAGE_BITS = 2 * STEP_BITS
-LEVELS = 9
 LISTED_VALUES = 64
 
 
@@ -77,12 +76,17 @@ def join_ranges(ranges: DataFrame, rows: DataFrame, keys: Sequence[str], offset:
 
 
 def touched_blocks(ranges: DataFrame, pages: DataFrame, keys: Sequence[str], offset: str = "row_offset") -> DataFrame:
-    """Join each range to the ``pages`` that have rows in it, once for each _block that they have in common."""
+    """Join each range to the ``pages`` that have rows in it, once for each _block that they have in common.
+
+    A page is listed only for the levels at which its key's ranges reach it, so the history below a key's
+    lowest range goes no further. ``ranges`` is read twice.
+    """
     start, end = F.col("range_start"), F.col("range_end")
-    filed = _in_cells(_with_level(ranges.where(_is_open()), start + 1, end, "_level"))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
-    by_level = pages.withColumnRenamed(offset, "_high").withColumn("_level", levels)
-    hits = lookup(filed, by_level.withColumn("_cell", _cell(F.col("_page"))), [*keys, "_level", "_cell"])
+    levelled = _with_level(ranges.where(_is_open()), start + 1, end, "_level")
+    reach = levelled.groupBy(*keys, "_level").agg(F.min(start).alias("_floor"), F.max(end).alias("_ceiling"))
+    is_reached = (F.col("_high") > F.col("_floor")) & (F.col("_low") <= F.col("_ceiling"))
+    by_level = lookup(pages.withColumnRenamed(offset, "_high"), reach, keys).where(is_reached)
+    hits = lookup(_in_cells(levelled), by_level.withColumn("_cell", _cell(F.col("_page"))), [*keys, "_level", "_cell"])
     first_block = F.shiftright(F.greatest(start + 1, "_low"), STEP_BITS)
     last_block = F.shiftright(F.least(end, "_high"), STEP_BITS)
     overlapping = hits.where((F.col("_high") > start) & (F.col("_low") <= end))
