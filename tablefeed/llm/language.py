@@ -18,7 +18,8 @@ from tablefeed.llm.arrays import strings_in_slices
 
 UNDETERMINED = "und"
 LEVEL = 5
-EXCERPT_CHARACTERS = 512
+# A text that would take more than this share of a dictionary is learned from only if there is no shorter one.
+LARGEST_SHARE = 1 / 8
 # A long text would soon copy from itself rather than from the dictionary, so it is compressed in blocks.
 BLOCK_BYTES = 2048
 # The frame and block headers, which are the same under every dictionary.
@@ -27,12 +28,15 @@ LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for
 VERDICT = pa.struct([("lang", pa.string()), ("margin", pa.float64())])
 
 
-def fit_dictionaries(labelled: DataFrame, excerpts: int = 384, max_languages: int = 256) -> dict[str, bytes]:
-    """Build one dictionary for each value of ``lang``, from at most ``excerpts`` distinct texts.
+def fit_dictionaries(
+    labelled: DataFrame, sample_texts: int = 384, dictionary_bytes: int = 192 << 10, max_languages: int = 256
+) -> dict[str, bytes]:
+    """Build one dictionary for each value of ``lang``, from a sample of its distinct, whole texts.
 
-    A text gives one excerpt of up to 512 characters. Texts and excerpts are chosen by the text's hash,
-    so copies count once and neither ids nor row order matter. Rows with a null label or without a
-    letter teach nothing. Over ``max_languages`` labels are refused, which bounds the model's size.
+    Texts are drawn by their hash, so copies count once and neither ids nor row order matter, until there are
+    ``sample_texts`` or the next would pass ``dictionary_bytes``. A language always gets at least one. Rows with
+    a null label or without a letter teach nothing, so a table that is empty or has no others gives no
+    dictionary. Over ``max_languages`` labels are refused, which bounds the model's size.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"))
@@ -42,19 +46,20 @@ def fit_dictionaries(labelled: DataFrame, excerpts: int = 384, max_languages: in
     if not counts:
         return {}
 
-    # Only about twice the excerpts wanted are shuffled, however large a language is.
-    shares = F.create_map(*[F.lit(item) for lang, count in counts for item in (lang, 2 * excerpts / count)])
-    start = F.col("draw") % F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1)) + 1
+    # Only about twice the texts wanted are shuffled, however large a language is.
+    shares = F.create_map(*[F.lit(item) for lang, count in counts for item in (lang, 2 * sample_texts / count)])
+    size = F.octet_length("text")
+    in_turn = Window.partitionBy("lang").orderBy(F.when(size > LARGEST_SHARE * dictionary_bytes, size), "draw", "text")
+    has_room = (F.col("place") <= sample_texts) & (F.col("filled") <= dictionary_bytes)
     sample = (
         hashed.where(F.col("draw") / 2.0**63 < shares[F.col("lang")])
-        .select("lang", "draw", F.substring("text", start.cast("int"), EXCERPT_CHARACTERS).alias("excerpt"))
         .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
-        .where(F.col("place") <= excerpts)
+        .withColumns({"place": F.row_number().over(in_turn), "filled": F.sum(size + 1).over(in_turn)})
+        .where(has_room | (F.col("place") == 1))
     )
     content = defaultdict(list)
-    for lang, _, excerpt in sorted(sample.select("lang", "place", "excerpt").collect()):
-        content[lang].append(_normalize(excerpt))
+    for lang, _, text in sorted(sample.select("lang", "place", "text").collect()):
+        content[lang].append(_normalize(text))
     return {lang: b" ".join(parts) for lang, parts in content.items()}
 
 
@@ -64,7 +69,8 @@ def with_language(documents: DataFrame, dictionaries: Mapping[str, bytes], min_m
     The margin, from 0 to 1, is the share of the runner-up's bytes that the winner saves; a lone
     language competes with no dictionary at all. A text is accepted if its margin reaches ``min_margin``.
     Ties go to the first label in alphabetical order, with margin 0. A text that is null or has no
-    letter is ``und`` and rejected, as is every text when there are no dictionaries.
+    letter is ``und`` and rejected, as is every text when there are no dictionaries. Repeated rows all
+    stay, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(dictionaries))
 

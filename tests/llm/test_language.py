@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import re
+
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tablefeed.llm import jobs
@@ -10,13 +13,17 @@ from tests.support import data_dir
 
 # Two made-up languages.
 ALPHABETS = {"aa": "etaoinshrdlcumwfgypb", "bb": "ukmpsyäöjvhtinaelorz"}
-LABELLED = [(lang, prose(seed, 12, letters)) for lang, letters in ALPHABETS.items() for seed in range(40)]
+LABELLED = [(lang, prose(seed, 12, alphabet)) for lang, alphabet in ALPHABETS.items() for seed in range(40)]
 
 
 def labelled(spark, rows):
     return spark.createDataFrame(rows, "lang string, text string")
 
 
+def letters(text: str) -> bytes:
+    return " ".join(re.findall(r"[a-z\x80-\U0010ffff]+", text.lower())).encode()
+
+
 @pytest.fixture(scope="module")
 def dictionaries(spark):
     return fit_dictionaries(labelled(spark, [*LABELLED, (None, "no label"), ("cc", None), ("dd", "123 !")]))
@@ -33,13 +40,39 @@ def test_held_out_accuracy(spark):
 
 def test_the_sample_is_bounded_and_ignores_copies_and_order(spark, dictionaries):
     assert set(dictionaries) == set(ALPHABETS)
-    small = fit_dictionaries(labelled(spark, LABELLED), excerpts=5)
-    assert all(0 < len(content.decode()) <= 5 * 513 for content in small.values())
-    assert fit_dictionaries(labelled(spark, [*LABELLED[::-1], *LABELLED[:3] * 50]), excerpts=5) == small
+    small = fit_dictionaries(labelled(spark, LABELLED), sample_texts=5)
+    for lang, content in small.items():
+        whole = [letters(text) for own, text in LABELLED if own == lang and letters(text) in content]
+        assert len(whole) == 5 and len(b" ".join(whole)) == len(content)
+    assert fit_dictionaries(labelled(spark, [*LABELLED[::-1], *LABELLED[:3] * 50]), sample_texts=5) == small
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_dictionaries(labelled(spark, LABELLED), max_languages=1)
 
 
+def test_a_very_long_text_is_learned_whole_or_not_at_all(spark):
+    endless = [(lang, prose(1, 2000, ALPHABETS["aa"])) for lang in ("aa", "cc")]
+    fitted = fit_dictionaries(labelled(spark, LABELLED + endless), dictionary_bytes=10_000)
+    assert 9000 < len(fitted["aa"]) <= 10_000 and fitted["cc"] == letters(endless[1][1])
+
+
+def test_labels_and_margins_equal_those_of_plain_compression(spark, dictionaries):
+    def size(text: str, content: bytes) -> int:
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=5)
+        frames = [
+            zstandard.ZstdCompressor(level=5, dict_data=dictionary).compress(block)
+            for block in re.findall(b".{1,2048}", letters(text))
+        ]
+        return sum(len(frame) - zstandard.frame_header_size(frame) - 3 for frame in frames)
+
+    mixes = [(first, second) for first in (0, 1, 9, 70) for second in (1, 8, 9, 70)]
+    texts = [f"{prose(50, first, ALPHABETS['aa'])} 42! {prose(60, second, ALPHABETS['bb'])}" for first, second in mixes]
+    for row in with_language(documents(spark, list(enumerate(texts))), dictionaries).collect():
+        (best, lang), (rival, _) = sorted((size(row.text, content), lang) for lang, content in dictionaries.items())
+        margin = 1 - best / rival
+        assert (row.lang_pred, row.lang_margin, row.lang_accepted) == (lang, margin, margin >= 0.01)
+
+
 def test_the_whole_text_decides(dictionaries):
     text = f"{prose(90, 100, ALPHABETS['aa'])} {prose(91, 900, ALPHABETS['bb'])}"
     assert Classifier(dictionaries).classify(text)[0] == "bb"
