@@ -30,7 +30,7 @@ from tablefeed.llm.arrays import (
     unpack_integers,
 )
 from tablefeed.llm.stages import most_frequent, small_batches, stage, temporary_stage
-from tablefeed.llm.texts import KEY, key_columns, text_or_empty
+from tablefeed.llm.texts import KEY, text_or_empty
 from tablefeed.llm.tokenizer import WordEncoder, read_tokenizer, split_spaced_words
 from tablefeed.plans import lookup
 
@@ -44,13 +44,14 @@ def encode(documents: DataFrame, tokenizer_path: str, common_words: int = COMMON
     """One row per input row: doc_id and the ``ids`` of its whole text, without added special tokens.
 
     A special token's text is encoded as that token. A null or empty text has no ids, repeated rows all
-    stay, and other columns are left out. At most ``common_words`` words of up to 32 bytes are broadcast;
-    the result does not depend on how many. Store it under ``small_batches`` where executors have little memory.
+    stay, other columns are left out, and an empty table gives an empty result. At most ``common_words`` words
+    of up to 32 bytes are broadcast; the result does not depend on how many. Store it under ``small_batches``
+    where executors have little memory.
     """
-    # The key travels with every rare word, so the text's hash, which only parts equal ids, is a short one.
-    identifier, _ = key_columns()
+    # Any number of rows may lack an id, so a second hash of the text takes its place.
     text = text_or_empty()
-    texts = documents.select("doc_id", identifier, F.hash(text).alias("digest"), text.alias("text"))
+    identifier = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("id"), text)).alias("id")
+    texts = documents.select("doc_id", identifier, F.xxhash64(text).alias("digest"), text.alias("text"))
     spark = documents.sparkSession
     with small_batches(spark), temporary_stage(word_table(documents, tokenizer_path)) as table:
         common = most_frequent(table.where(F.octet_length("word") <= COMMON_WORD_BYTES), common_words)
@@ -153,7 +154,7 @@ def _rare_ids(texts: DataFrame, table: DataFrame, common: Broadcast) -> DataFram
                 positions = (places - bounds[rows]).astype(np.int32)
                 yield pa.record_batch(owner | {"position": positions, "word": words.take(places)})
 
-    rare = texts.select(*KEY, "text").mapInArrow(place_words, "id long, digest int, position int, word string")
+    rare = texts.select(*KEY, "text").mapInArrow(place_words, "id long, digest long, position int, word string")
     # The table has each word once, so its partitions are even and need no sort.
     placed = rare.join(table.hint("shuffle_hash"), "word")
     # Storing the join frees its two shuffles before the next one is written.
