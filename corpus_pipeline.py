@@ -2,18 +2,20 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input
 tables. Its result is written as Parquet to the shared folder and read back for the next stage, so a
-lost executor costs part of one stage at most. All stages but the last return the columns they got.
+lost executor costs part of one stage at most. All stages but the last return the columns they got,
+whatever their names, and every stage turns an empty table into an empty one.
 """
 
 from __future__ import annotations
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.llm import language, near_duplicates, packing, pii, substrings
-from tablefeed.llm.jobs import END_ID, SEQUENCE_LENGTH, WORD_TOKENIZER
+from tablefeed.llm.jobs import END_ID, MAX_PADDING, SEQUENCE_LENGTH, WORD_TOKENIZER
 from tablefeed.llm.stages import stage
 from tablefeed.llm.tokenizer import tokenizer_file
 from tablefeed.session import build_session
@@ -23,10 +25,15 @@ from tablefeed.tables import load
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is not clear, by dictionaries learned from those with a ``lang``.
 
-    Texts that are null or have no letter go too, as do all if no document is labelled. The others stay
-    as they are, repeated rows and rows without a label included.
+    Texts that are null or have no letter go too. The others stay as they are, repeated rows and rows without a
+    label included. If no document is labelled, nothing can be judged: all stay, with a warning.
     """
-    judged = language.with_language(_shielded(docs), language.fit_dictionaries(docs))
+    dictionaries = language.fit_dictionaries(docs)
+    if not dictionaries:
+        if not docs.isEmpty():
+            warnings.warn("No document has both a lang and a letter, so none is dropped for its language", stacklevel=2)
+        return docs
+    judged = language.with_language(_shielded(docs), dictionaries)
     return _restored(judged.where("lang_accepted"), docs)
 
 
@@ -34,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest doc_id of each group whose fingerprints of three-word shingles link within two bits.
 
     Null and empty texts are one group, a null id is kept last, and one of several repeated rows stays.
+    An empty table stays empty.
     """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
@@ -41,24 +49,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that occurred before, and drop the documents that had nothing else.
 
-    Texts that were null or empty stay, and repeated rows share one fate.
+    Texts that were null or empty stay, repeated rows share one fate, and an empty table stays empty.
     """
     cut = substrings.remove_repeated_spans(_shielded(docs))
     return _recount(_restored(cut.where((F.col("removed_chars") == 0) | F.col("text").rlike(r"\S")), docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by placeholders. Every row stays, and a null text stays null."""
+    """Replace personal data and secrets by placeholders.
+
+    Every row stays, repeated ones too, a null text stays null, and an empty table stays empty.
+    """
     return _recount(pii.redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its token ids, its sequence of 2048 tokens and its offset there.
 
-    A null or empty text is the end id alone, and repeated rows are each packed.
+    At most a hundredth is padding, plus one sequence. A null or empty text is the end id alone, repeated rows
+    are each packed, and an empty table has no pieces.
     """
     pieces = packing.cut_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE_LENGTH)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH, MAX_PADDING)
 
 
 STAGES = [

@@ -18,6 +18,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_LENGTH = 2048
+MAX_PADDING = 0.01
 URL_RULES = [
     ("org", "/", urls.ALLOW),
     ("example.org", "/es/", urls.BLOCK),
@@ -65,8 +66,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list each piece with its place and checksum."""
     documents = load(spark, data_dir, "documents")
     pieces = packing.cut_documents(documents, tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE_LENGTH)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(summed, SEQUENCE_LENGTH)
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return packing.pack(summed, SEQUENCE_LENGTH, MAX_PADDING).drop("ids")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

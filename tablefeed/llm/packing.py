@@ -8,15 +8,17 @@ Token ids are kept as little-endian unsigned 32-bit integers in a binary column,
 from __future__ import annotations
 
 import heapq
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.functions.integers import quotient
 from tablefeed.llm.arrays import binary_array, byte_buffers, byte_lengths, list_offsets, slices, to_list
 from tablefeed.llm.stages import stage
 from tablefeed.llm.texts import text_or_empty
@@ -26,7 +28,8 @@ from tablefeed.plans import lookup, with_position
 ID_BYTES = 4
 CACHED_WORDS = 2**19
 CACHED_WORD_LENGTH = 32
-SLOT_COLUMNS = ["length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset"]
+LOT_COLUMNS = ["length", "first_rank", "count", "skipped"]
+SLOT_COLUMNS = [*LOT_COLUMNS, "taken", "first_place", "first_sequence", "copies", "first_offset"]
 
 
 class Pattern(NamedTuple):
@@ -42,11 +45,19 @@ class Pattern(NamedTuple):
         return Pattern(self.used + length * copies, (*before, *after), sequences)
 
 
+class Plan(NamedTuple):
+    """The patterns, and the cuts that they need, in order: a length, that of its head, and in how many pieces."""
+
+    patterns: list[Pattern]
+    cuts: list[tuple[int, int, int]]
+
+
 def cut_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Encode each whole text, append ``end_id``, and cut the ids into pieces of ``capacity`` and one rest.
 
     Returns doc_id, start (the document's ids before the piece), length, doc_tokens and ids. A null or
-    empty text is the end id alone. Repeated rows each get their pieces; other columns are left out.
+    empty text is the end id alone. Repeated rows each get their pieces; other columns are left out. An
+    empty table has no pieces.
     """
     definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
@@ -60,12 +71,16 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capaci
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, max_padding: float | None = None) -> DataFrame:
     """Add to every row its ``sequence_id``, from 0 without gaps, and its ``offset`` in that sequence.
 
     ``pieces`` has doc_id, start and a ``length`` from 1 to ``capacity``; any other length is refused.
     Pieces of equal length take their places in order of doc_id and start, so the result does not depend
-    on partitioning. Repeated rows each get a place. The other columns are shuffled once.
+    on partitioning. Repeated rows each get a place, the other columns are shuffled once, and an empty table
+    gives an empty result.
+
+    With ``max_padding``, padding stays within that share of the sequences, plus one, whatever the lengths are.
+    A piece that fits nowhere then becomes several rows, each with its own start, length, ids and ids_crc32.
     """
     ordered = [F.col("length").cast("long"), "doc_id", "start"]
     stored = stage(pieces.select(*ordered, F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("row")))
@@ -74,58 +89,105 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_patterns(histogram, capacity)))
+    plan = plan_patterns(histogram, capacity, max_padding)
     ranked = with_position(stored.drop("row"), ["length"], ["doc_id", "start", "serial"], "rank")
-    within = F.col("rank") - F.col("first_rank")
+    within, copies = F.col("rank") - F.col("first_rank"), F.col("copies")
+    place = F.col("first_place") + within
     places = (
-        lookup(ranked, slots, ["length"])
-        .where((within >= 0) & (F.col("rank") < F.col("end_rank")))
+        lookup(ranked, pieces.sparkSession.createDataFrame(_slots(histogram, plan)), ["length"])
+        .where((within >= 0) & (within < F.col("count")))
         .select(
             "serial",
-            (F.col("first_sequence") + F.expr("(rank - first_rank) div copies")).alias("sequence_id"),
-            (F.col("first_offset") + within % F.col("copies") * F.col("length")).alias("offset"),
+            "skipped",
+            "taken",
+            (F.col("first_sequence") + quotient(place, copies)).alias("sequence_id"),
+            (F.col("first_offset") + place % copies * F.col("taken")).alias("offset"),
         )
     )
-    kept = [F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in places.columns[1:]]
-    return stored.select("serial", "row").join(places, "serial").select(*kept, "sequence_id", "offset")
+    kept = {name: F.col("row")[name] for name in pieces.columns if name.lower() not in ("sequence_id", "offset")}
+    columns = [value.alias(name) for name, value in (_as_cut(kept) if plan.cuts else kept).items()]
+    return stored.select("serial", "row").join(places, "serial").select(*columns, "sequence_id", "offset")
 
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+def plan_patterns(histogram: Mapping[int, int], capacity: int, max_padding: float | None = None) -> Plan:
     """Place the lengths longest first, each in the shortest open pack that has room, or else in new packs.
 
-    A whole pattern moves in one step, and each length adds at most three patterns.
+    Once ``max_padding`` allows no more packs, a piece is cut to fill the shortest, and its rest goes back into
+    the histogram. A whole pattern moves in one step, and each length adds at most three patterns.
     """
-    patterns: list[Pattern] = []
-    for length, count in sorted(histogram.items(), reverse=True):
+    waiting, patterns, cuts = Counter(histogram), [], []
+    tokens = sum(length * count for length, count in histogram.items())
+    spare = tokens if max_padding is None else math.ceil(tokens / (capacity * (1 - max_padding)))
+
+    def extend_shortest(length: int, count: int) -> int:
+        shortest = heapq.heappop(patterns)
+        taken = min(count, shortest.sequences)
+        heapq.heappush(patterns, shortest.adding(length, 1, taken))
+        if taken < shortest.sequences:
+            heapq.heappush(patterns, shortest._replace(sequences=shortest.sequences - taken))
+        return taken
+
+    for length in range(capacity, 0, -1):
+        count, per_pack = waiting[length], capacity // length
         while count and patterns and patterns[0].used + length <= capacity:
-            shortest = heapq.heappop(patterns)
-            taken = min(count, shortest.sequences)
-            heapq.heappush(patterns, shortest.adding(length, 1, taken))
-            if taken < shortest.sequences:
-                heapq.heappush(patterns, shortest._replace(sequences=shortest.sequences - taken))
-            count -= taken
+            count -= extend_shortest(length, count)
         # A new pack is the only one with room, so it fills with this length before another opens.
-        filled, rest = divmod(count, capacity // length)
-        for copies, sequences in ((capacity // length, filled), (rest, 1)):
+        filled, rest = divmod(min(count, spare * per_pack), per_pack)
+        for copies, sequences in ((per_pack, filled), (rest, 1)):
             if copies and sequences:
                 heapq.heappush(patterns, Pattern(0, (), 0).adding(length, copies, sequences))
-    return sorted(patterns, reverse=True)
+                count, spare = count - copies * sequences, spare - sequences
+        while count:
+            head = capacity - patterns[0].used
+            taken = extend_shortest(head, count)
+            cuts.append((length, head, taken))
+            count -= taken
+            waiting[length - head] += taken
+    return Plan(sorted(patterns, reverse=True), cuts)
+
 
+def _slots(histogram: Mapping[int, int], plan: Plan) -> pa.Table:
+    """For each length in each pattern, the lots that go there and where the first piece of each lies.
 
-def _slots(patterns: list[Pattern]) -> pa.Table:
-    """For each length in each pattern, the ranks of the pieces that go there and where the first one lies."""
-    rows, placed, first_sequence = [], Counter(), 0
-    for pattern in patterns:
+    A lot is a run of ranks among the pieces of one original length, less the ids that earlier cuts skipped.
+    """
+    lots = defaultdict(list, {length: [(length, 0, count, 0)] for length, count in histogram.items()})
+
+    def take(length: int, count: int) -> Iterator[tuple[int, int, int, int]]:
+        while count:
+            original, rank, size, skipped = lots[length].pop()
+            if size > count:
+                lots[length].append((original, rank + count, size - count, skipped))
+            yield original, rank, min(size, count), skipped
+            count -= min(size, count)
+
+    for length, head, count in plan.cuts:
+        for *pieces, skipped in take(length, count):
+            lots[head].append((*pieces, skipped))
+            lots[length - head].append((*pieces, skipped + head))
+    rows, first_sequence = [], 0
+    for pattern in plan.patterns:
         offset = 0
         for length, copies in pattern.pieces:
-            end_rank = placed[length] + copies * pattern.sequences
-            rows.append((length, placed[length], end_rank, first_sequence, copies, offset))
-            placed[length] = end_rank
+            place = 0
+            for original, rank, count, skipped in take(length, copies * pattern.sequences):
+                rows.append((original, rank, count, skipped, length, place, first_sequence, copies, offset))
+                place += count
             offset += length * copies
         first_sequence += pattern.sequences
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(SLOT_COLUMNS)).T), names=SLOT_COLUMNS)
 
 
+def _as_cut(piece: dict[str, Column]) -> dict[str, Column]:
+    """The columns of the part of a piece that its slot has taken."""
+    skipped, taken = F.col("skipped").cast("int"), F.col("taken").cast("int")
+    part = {"start": piece["start"] + skipped, "length": F.least(piece["length"], taken)}
+    if "ids" in piece:
+        part["ids"] = F.substring(piece["ids"], skipped * ID_BYTES + 1, taken * ID_BYTES)
+        part["ids_crc32"] = F.crc32(part["ids"])
+    return {name: part.get(name, value) for name, value in piece.items()}
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int, capacity: int) -> pa.RecordBatch:
     ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     counts = -(-sizes // capacity)

@@ -55,6 +55,12 @@ def test_stage_on_odd_rows(spark, name, kept):
         assert {6, 7, 9} <= {row[0] for row in rows} and not {1, 2, 3} & {row[0] for row in rows}
 
 
+def test_an_unlabelled_corpus_is_kept_with_a_warning(spark):
+    docs = documents(spark, ODD_ROWS).withColumn("lang", F.lit(None).cast("string"))
+    with pytest.warns(UserWarning, match="none is dropped"):
+        assert bag(STAGES["language_id"](spark, docs, "")) == bag(docs)
+
+
 def test_packing_stage_on_odd_rows(spark):
     pieces = STAGES["packing"](spark, with_metadata(documents(spark, ODD_ROWS)), "")
     assert bag(pieces.where("start = 0").select("doc_id")) == bag(documents(spark, ODD_ROWS).select("doc_id"))

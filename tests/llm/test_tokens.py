@@ -51,6 +51,14 @@ def test_encoding_equals_that_of_whole_texts(spark, path, common_words):
     assert Counter((key, tuple(ids)) for key, ids in encoded) == Counter(expected)
 
 
+def test_texts_whose_short_hashes_collide_stay_apart_under_one_id_or_none(spark):
+    texts = ["note d6a52c0e9479dc6c833c78da46a1c4e3", "note b66ad409e0ea6ddda117a6a861e82b94"]
+    colliding = documents(spark, [(key, text) for key in (None, 1) for text in texts])
+    assert colliding.select(F.hash("text")).distinct().count() == 1
+    decoded = bpe.decode(bpe.encode(colliding, BYTES, common_words=0), BYTES)
+    assert bag(decoded.drop("ids")) == bag(colliding.select("doc_id", "text"))
+
+
 def test_the_word_table_has_each_word_once(spark):
     table = bpe.word_table(documents(spark, [(1, "to be or"), (2, "to be")]), BYTES)
     assert sorted(table.collect()) == [(" be", 2, [307]), (" or", 1, [393]), ("to", 2, [1462])]
@@ -131,11 +139,34 @@ def test_patterns_equal_placing_piece_by_piece(seed):
             packs[0] += length
         else:
             packs.append(length)
-    patterns = packing.plan_patterns(histogram, 32)
+    patterns = packing.plan_patterns(histogram, 32).patterns
     assert sorted(pattern.used for pattern in patterns for _ in range(pattern.sequences)) == sorted(packs)
     assert len(patterns) <= 3 * len(histogram)
 
 
+@pytest.mark.parametrize("lengths", [[1025], range(1100, 1400), [700], [2000], range(1025, 2049)])
+def test_awkward_lengths_are_cut_until_little_is_padding(lengths):
+    histogram = {length: 10**6 + length for length in lengths}
+    patterns = packing.plan_patterns(histogram, 2048, max_padding=0.01).patterns
+    tokens = sum(pattern.used * pattern.sequences for pattern in patterns)
+    assert tokens == sum(length * count for length, count in histogram.items())
+    assert tokens > 0.9899 * 2048 * sum(pattern.sequences for pattern in patterns)
+    assert patterns[0].used <= 2048 and len(patterns) <= 3 * 2048
+
+
+def test_cut_pieces_hold_every_id_once(spark):
+    lengths = {key: random.Random(key).choice([3, 33, 33, 40, 60, 61]) for key in range(300)}
+    ids = {key: np.arange(100 * key, 100 * key + length, dtype="<u4").tobytes() for key, length in lengths.items()}
+    rows = [(key, 64, lengths[key], content, zlib.crc32(content)) for key, content in ids.items()]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long, ids binary, ids_crc32 long")
+    packed, rebuilt = sorted(packing.pack(pieces, 64, max_padding=0).collect()), defaultdict(bytes)
+    for piece in packed:
+        assert (piece.start, piece.length) == (64 + len(rebuilt[piece.doc_id]) // 4, len(piece.ids) // 4)
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
+        rebuilt[piece.doc_id] += piece.ids
+    assert rebuilt == ids and assert_gapless(packed, 64) == -(-sum(lengths.values()) // 64)
+
+
 def test_packing_ties_repeats_and_clashing_columns_in_any_partitioning(spark):
     rows = [(key % 50 or None, 0, 3 if key % 3 == 0 else key % 16 + 1) for key in range(200)] * 2
     pieces = spark.createDataFrame(rows, "doc_id long, start long, length int")
