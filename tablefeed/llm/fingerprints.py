@@ -40,7 +40,8 @@ def fingerprint_texts(
     The terms are all runs of ``shingle_words`` words, joined by spaces; a shorter text is one term.
     Each occurrence of a term votes with its weight, for the bits set in its XXH64 hash and against
     the others. A bit is set if the votes for it win, so a tie clears it. A null text, or one without
-    words, has fingerprint 0. Null keys are keys like any other, and other columns are left out.
+    words, has fingerprint 0. Null keys are keys like any other, and other columns are left out. An empty
+    table gives an empty result.
     """
     names = [f"key_{index}" for index in range(len(keys))]
     words = F.col("words")
@@ -90,6 +91,33 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), BITS // 4, "0")
 
 
+def compare_revisions(documents: DataFrame, *carried: str) -> DataFrame:
+    """Tell how like each ``text`` is to its ``edited_text``, and to the text of the document ``next_id``.
+
+    Returns doc_id, the ``carried`` columns, both fingerprints in hex, the likenesses near_edited and near_next,
+    and n_neighbours, the other fingerprints of the corpus within three bits. Ids must tell documents apart:
+    repeated rows count once, and a row takes no part if its id is null or its next_id unknown. A null text is
+    empty, and an empty table gives an empty result.
+    """
+    keys = ["doc_id", "next_id", *carried]
+    versions = documents.select(*keys, F.posexplode(F.array("text", "edited_text")).alias("version", "text"))
+    prints = stage(fingerprint_texts(versions, [*keys, "version"]))
+    own = prints.where(F.col("version") == 0)
+    edited = prints.where(F.col("version") == 1).select("doc_id", F.col("fingerprint").alias("edited"))
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next"))
+    near = neighbours(own).select("fingerprint", F.size("neighbours").alias("n_neighbours"))
+    fingerprint = F.col("fingerprint")
+    return lookup(own.join(edited, "doc_id").join(following, "next_id"), near, ["fingerprint"], "left").select(
+        "doc_id",
+        *carried,
+        as_hex(fingerprint).alias("fingerprint"),
+        as_hex(F.col("edited")).alias("edited_fingerprint"),
+        likeness(fingerprint, F.col("edited")).alias("near_edited"),
+        likeness(fingerprint, F.col("next")).alias("near_next"),
+        F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"),
+    )
+
+
 def neighbours(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """For each distinct non-null ``fingerprint`` that has any, the sorted ``neighbours`` within ``radius`` bits.
 

@@ -57,6 +57,19 @@ def test_weighted_fingerprints_of_odd_rows(spark):
     assert Counter((key, value & UNSIGNED) for key, value in result.collect()) == expected
 
 
+def test_every_column_of_a_comparison_equals_brute_force(spark):
+    texts = [None, "", *[f"{prose(1, 60)} {prose(seed, 1)}" for seed in range(12)], prose(2, 5)]
+    rows = [(key, (key + 1) % len(texts), text, (text or "")[20:] or None) for key, text in enumerate(texts)]
+    own, edited = ([simhash(row[side], 2, lambda term: min(len(term), 32)) for row in rows] for side in (2, 3))
+    counts, expected = Counter(one for one, _ in within(set(own), 3)), []
+    for key, following, _, _ in rows:
+        likenesses = [1 - (own[key] ^ other).bit_count() / 64 for other in (edited[key], own[following])]
+        expected.append((key, f"{own[key]:016x}", f"{edited[key]:016x}", *likenesses, counts[own[key]]))
+    revisions = spark.createDataFrame(rows * 2, "doc_id long, next_id long, text string, edited_text string")
+    assert sorted(fingerprints.compare_revisions(revisions).collect()) == expected and counts
+    assert fingerprints.compare_revisions(revisions.limit(0)).collect() == []
+
+
 def test_fingerprints_and_their_search_run_no_python(spark, capsys):
     prints = fingerprints.fingerprint_texts(spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet"))
     prints.explain()
