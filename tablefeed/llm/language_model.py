@@ -104,7 +104,7 @@ def fit_and_score(
 ) -> tuple[LanguageModel, DataFrame]:
     """``fit`` the rows for which ``is_training`` holds and ``score`` all rows, splitting each text only once.
 
-    A row for which the condition is null is scored, but not learned from.
+    A row for which the condition is null is scored, but not learned from. An empty table has no scores.
     """
     training, others = (
         _hash_texts(documents.where(is_training.eqNullSafe(True) == side)).withColumn("is_training", F.lit(side))

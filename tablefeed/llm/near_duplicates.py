@@ -35,7 +35,7 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 3, radius:
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits. Null, empty and blank
     texts have fingerprint 0 and link like any other. Repeated rows are one document, and
-    ``component_id`` is null only if all ids of a class are.
+    ``component_id`` is null only if all ids of a class are. An empty table gives an empty result.
     """
     members = _members(documents.select("doc_id", "text"), ["doc_id"], shingle_words, radius)
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -45,7 +45,7 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 3, radius:
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep one row of each class, that of the smallest id, with all its columns unchanged.
 
-    All null, empty and blank texts form one class. Of repeated rows, one stays.
+    All null, empty and blank texts form one class. Of repeated rows, one stays. An empty table stays empty.
     """
     members = _members(documents.select(*key_columns(), "text"), KEY, shingle_words, radius)
     kept = members.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")

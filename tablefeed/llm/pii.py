@@ -76,7 +76,7 @@ def with_personal_data(documents: DataFrame) -> DataFrame:
     """Add ``pii_spans``: the (kind, start, end) of each finding in code points, the end excluded.
 
     Spans are ordered by start, then by kind as in ``KINDS``; those of different kinds may overlap.
-    Every row is kept, repeated ones too, and a null or empty text has no spans.
+    Every row is kept, repeated ones too, and a null or empty text has no spans. An empty table stays empty.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
@@ -91,7 +91,7 @@ def with_personal_data(documents: DataFrame) -> DataFrame:
 def redact(documents: DataFrame) -> DataFrame:
     """Replace each finding in ``text`` by its kind, as in ``<EMAIL>``; overlapping ones become one.
 
-    Every row and every other column is kept, and a null text stays null.
+    Every row and every other column is kept, a null text stays null, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")

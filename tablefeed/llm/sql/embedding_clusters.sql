@@ -28,6 +28,7 @@ WITH RECURSIVE kept AS (
     SELECT cluster, sha256(string_agg(value, ',' ORDER BY dimension)) AS centroid_sha256
     FROM centroids WHERE round = 5 GROUP BY ALL
 )
-SELECT vec_id, cluster::INT AS cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+SELECT vec_id, cluster::INT AS cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
     (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
 FROM members JOIN digests USING (cluster)

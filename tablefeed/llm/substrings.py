@@ -48,7 +48,7 @@ def remove_repeated_spans(
 
     Every row is kept, even if nothing of its text is. A text that is null or shorter than a span and a window
     stays as it is. Repeated rows are one document and get the same result, and two texts under one id both
-    keep what they share.
+    keep what they share. An empty table stays empty.
     """
     texts = documents.select(*key_columns(), text_or_empty().alias("text"))
     with small_batches(documents.sparkSession):

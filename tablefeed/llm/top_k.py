@@ -47,7 +47,8 @@ def top_k_inner_products(
     components while the sum of absolute products stays below 2**53. Ties go to the smaller vec_id.
     Rows take no part if their id or vector is null, or a component is null or not finite. Repeated rows
     count once, as does the greatest of several vectors under one id. A short vector is padded with
-    zeros. A shard holds about ``shard_values`` components and a block about ``block_values``.
+    zeros. If either table is empty, so is the result. A shard holds about ``shard_values`` components and a
+    block about ``block_values``.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")

@@ -27,7 +27,7 @@ def with_url_verdict(pages: DataFrame, rules: DataFrame, default: str = ALLOW, p
     rules that fit, the longest wins, then the one with the longer host, then a block. Where none fits,
     ``rule`` is null and the verdict is ``default``. The host runs from the first ``://`` to a slash,
     question mark or hash sign, and the path on to a question mark or hash sign. Both are empty for a
-    null URL or one without ``://``. Repeated rows all stay.
+    null URL or one without ``://``. Repeated rows all stay, and an empty table stays empty.
     """
     listed = _digested(rules, prefix_bytes)
     label_counts, path_lengths = _shapes(listed)

@@ -120,3 +120,4 @@ def test_without_training_every_token_is_certain_and_odd_ids_stay(spark):
     rows = language_model.score(documents(spark, [(None, "a b"), (1, None), (1, None)]), model).collect()
     assert Counter(map(tuple, rows)) == {(None, 3, 0, 0, 0): 1, (1, 1, 0, 0, 0): 2}
     assert language_model.score(documents(spark, []), model).collect() == []
+    assert language_model.fit_and_score(documents(spark, []), F.lit(True))[1].collect() == []
