@@ -77,7 +77,9 @@ def encode(documents: DataFrame, tokenizer_path: str, common_words: int = COMMON
                 yield _gather(packed[part], common_ids, rare_lists[part].flatten().cast(common_ids.type))
 
     numbered = texts.select("doc_id", *KEY, number_words("text").alias("numbers"))
-    return lookup(numbered, rare_ids, KEY, "left").select("doc_id", gather_ids("numbers", "rare_ids").alias("ids"))
+    # A broadcast join would put the Python steps on both sides of it into one task, with a worker for each.
+    joined = lookup(numbered, rare_ids.hint("merge"), KEY, "left")
+    return joined.select("doc_id", gather_ids("numbers", "rare_ids").alias("ids"))
 
 
 def word_table(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -106,7 +108,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     shared = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
 
-    @F.arrow_udf("string")
+    # Handing the ids back lets Spark run this in the worker that encoded them, instead of starting another.
+    @F.arrow_udf(f"struct<ids: {encoded.select('ids').dtypes[0][1]}, text: string>")
     def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = shared.value
         unknown = len(pieces) - 1
@@ -114,9 +117,11 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
             ids = rows.flatten().fill_null(unknown).to_numpy()
             data, offsets = byte_buffers(pieces.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
             texts = binary_array(data, offsets[list_offsets(rows)]).to_pylist()
-            yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+            decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
+            yield pa.StructArray.from_arrays([rows, decoded], ["ids", "text"])
 
-    return encoded.withColumn("text", join_pieces("ids"))
+    both = encoded.withColumn("ids", join_pieces("ids"))
+    return both.withColumns({"ids": F.col("ids")["ids"], "text": F.col("ids")["text"]})
 
 
 def piece_table(tokenizer_path: str) -> pa.Array:
