@@ -9,34 +9,40 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablefeed.functions.times import day_number
 from tablefeed.plans import join_overlaps, join_ranges, lookup, materialize, union_all
 from tablefeed.plans.joins import page_index, rows_in_blocks, touched_blocks, with_bounds
 from tablefeed.session import hadoop_path, qualify, shared_folder
-from tablefeed.sinks.reading import open_ledger, read_committed
-from tablefeed.sinks.writing import compact_if_due, write_audited
+from tablefeed.sinks.storage import Folder
 from tablefeed.tables import PARTITION, RECORD, ROWS_PER_TASK, SCHEMAS
 
-INDEX_JOB = "index"
 # A file that is written again under its name is another file.
 FILE = ["file", "file_bytes", "file_time"]
+ENTRIES = """
+    file STRING, file_bytes BIGINT, file_time BIGINT, feed_id BIGINT, source_partition INT, low_offset BIGINT,
+    high_offset BIGINT, pages ARRAY<STRUCT<_page: BIGINT, _low: BIGINT, row_offset: BIGINT>>"""
+# Each refresh adds a table of entries. At this many they are rewritten as one.
+MAX_TABLES = 50
 
 
 class IndexedLog:
-    """The Parquet files at ``path``, in any layout, and their index in the audited folder at ``index_path``.
+    """The Parquet files at ``path``, in any layout, and their index in the folder at ``index_path``.
 
     Reads see the log as of the last ``refresh``, by this object or any other, and never list its folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, index_path: str, schema: str = SCHEMAS["feed_records"]):
-        self.spark, self.path, self.index_path, self.schema = spark, path, index_path, schema
+        self.spark, self.path, self.schema = spark, qualify(spark, path), schema
+        self._index = Folder(qualify(spark, index_path))
 
     @classmethod
     def of_table(cls, spark: SparkSession, data_dir: str) -> IndexedLog:
@@ -49,29 +55,28 @@ class IndexedLog:
     @property
     def version(self) -> int:
         """A number that rises whenever the index changes."""
-        return open_ledger(self.spark, self.index_path).next_id()
+        return len(self._index.names("versions"))
 
     def refresh(self) -> int:
-        """Index the files that have arrived and forget those that are gone, in one commit. Returns how many arrived.
+        """Index the files that have arrived and forget those that are gone, all at once. Returns how many arrived.
 
         Only new files are opened, for three columns. Of refreshes that overlap, the first counts.
         """
-        version, exists = self.version, open_ledger(self.spark, self.index_path).has_commits()
+        version = self.version
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
-        sides = [listing.select(*_file_columns(), F.lit(1).alias("side"))]
-        if exists:
-            sides.append(self._files().withColumn("side", F.lit(-1)))
-        changed = union_all(sides).groupBy(*FILE).agg(F.sum("side").alias("side")).where("side != 0").toArrow()
-        if exists and not len(changed):
+        listed, known = listing.select(*_file_columns()), self._files(version)
+        sides = listed.withColumn("side", F.lit(1)).union(known.withColumn("side", F.lit(-1)))
+        changed = sides.groupBy(*FILE).agg(F.sum("side").alias("side")).where("side != 0").toArrow()
+        if not len(changed):
             return 0
         arrived, gone = (changed.filter(changed["side"].to_numpy() == side).select(FILE) for side in (1, -1))
-        entries = self._entries_of(arrived)
-        if len(gone):
-            kept = read_committed(self.spark, self.index_path).join(self.spark.createDataFrame(gone), FILE, "left_anti")
-            entries = entries.unionByName(kept)
-        mode, ordered = "overwrite" if len(gone) else "append", entries.sortWithinPartitions(*PARTITION)
-        write_audited(ordered, self.index_path, mode, job_id=INDEX_JOB, epoch_id=version)
-        compact_if_due(self.spark, self.index_path)
+        entries, tables, name = self._entries_of(arrived), self._tables(version), f"tables/{uuid.uuid4().hex}"
+        if len(gone) or len(tables) >= MAX_TABLES:
+            kept = self._stored(version).join(self.spark.createDataFrame(gone), FILE, "left_anti")
+            entries, tables = entries.unionByName(kept), []
+        typed = entries.to(StructType.fromDDL(ENTRIES))
+        typed.sortWithinPartitions(*PARTITION).write.parquet(f"{self._index.uri}/{name}")
+        self._index.claim_json(_version_file(version + 1), {"tables": [*tables, name]})
         return len(arrived)
 
     def entries(self) -> DataFrame:
@@ -95,7 +100,7 @@ class IndexedLog:
         blocks = touched_blocks(ranges, pages, keys).groupBy(*ranges.columns, "_block")
         touched, is_near = with_bounds(blocks.agg(F.collect_set("_file").alias("_files")), keys)
         wanted = touched.select(F.explode("_files").alias("_file")).distinct()
-        files = self._files().join(wanted, F.xxhash64("file") == F.col("_file"), "left_semi").collect()
+        files = self._files(self.version).join(wanted, F.xxhash64("file") == F.col("_file"), "left_semi").collect()
         rows = self.open(row.file for row in files).where(is_near).select(*RECORD, *columns)
         return rows_in_blocks(touched.drop("_files"), rows, keys)
 
@@ -107,11 +112,17 @@ class IndexedLog:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*[re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files])
 
+    def _tables(self, version: int) -> list[str]:
+        return self._index.read_json(_version_file(version))["tables"] if version else []
+
+    def _stored(self, version: int) -> DataFrame:
+        return self.spark.read.schema(ENTRIES).parquet(*[f"{self._index.uri}/{name}" for name in self._tables(version)])
+
     def _entries(self) -> DataFrame:
-        return read_committed(self.spark, self.index_path).where(F.col("low_offset").isNotNull())
+        return self._stored(self.version).where(F.col("low_offset").isNotNull())
 
-    def _files(self) -> DataFrame:
-        return read_committed(self.spark, self.index_path).where(F.col("low_offset").isNull()).select(*FILE)
+    def _files(self, version: int) -> DataFrame:
+        return self._stored(version).where(F.col("low_offset").isNull()).select(*FILE)
 
     def _entries_of(self, files: pa.Table) -> DataFrame:
         """The entries of ``files``, and one row without offsets for each, so that even an empty one is known."""
@@ -165,6 +176,12 @@ def read_costs(log: IndexedLog, ranges: DataFrame, keys: Sequence[str], by: Sequ
     return served.join(named, list(by), "right").fillna(0)
 
 
+def _version_file(version: int) -> str:
+    """The file that lists the tables of a version. Publishing it is the one step that changes the index."""
+    return f"versions/{version:012d}.json"
+
+
 def _file_columns() -> list[Column]:
-    described = F.col("_metadata.file_path"), F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
+    about = F.col("_metadata")
+    described = about["file_path"], about["file_size"], F.unix_micros(about["file_modification_time"])
     return [value.alias(name) for name, value in zip(FILE, described)]

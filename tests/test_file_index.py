@@ -10,7 +10,7 @@ from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame
 
-from tablefeed.operators import jobs
+from tablefeed.operators import file_index, jobs
 from tablefeed.operators.file_index import IndexedLog, append_by_day
 from tablefeed.operators.marks import read_since_marks
 from tablefeed.operators.offsets import replay_ranges
@@ -51,7 +51,8 @@ def test_a_read_near_the_head_opens_as_little_when_history_has_grown_tenfold(spa
     assert max(sizes) < 1.1 * min(sizes)
 
 
-def test_jobs_share_one_index_and_extend_it_only_for_new_files(spark, tmp_path):
+def test_jobs_share_one_index_and_extend_it_only_for_new_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_index, "MAX_TABLES", 1)
     write_days(tmp_path / "feed_records.parquet", range(3))
     table(spark, "replay_requests", [(1, 2, 2015, 2035)]).write.parquet(f"{tmp_path}/replay_requests.parquet")
     for _ in range(2):
