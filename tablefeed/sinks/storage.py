@@ -103,6 +103,14 @@ class Folder:
         return posixpath.join(self._root, name)
 
 
+def is_reachable(uri: str) -> bool:
+    """Whether Arrow finds something at ``uri``. Some file systems are known only to Hadoop."""
+    try:
+        return Folder(uri).exists("")
+    except (OSError, ValueError):
+        return False
+
+
 def open_file(uri: str) -> NativeFile:
     folder, _, name = uri.rpartition("/")
     return Folder(folder).open(name)

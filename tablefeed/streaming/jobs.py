@@ -19,11 +19,12 @@ from tablefeed.operators.console import match_task_lines
 from tablefeed.operators.file_index import IndexedLog
 from tablefeed.operators.offsets import DEFAULT_STEP
 from tablefeed.plans import union_all
-from tablefeed.session import new_folder
+from tablefeed.session import new_folder, qualify
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.formats import AuditTextSink
 from tablefeed.sinks.jobs import BY_RECORD_KEY, MIN_WRITERS
 from tablefeed.sinks.reading import read_abort_lines, read_committed, read_receipts
+from tablefeed.sinks.storage import is_reachable
 from tablefeed.sinks.writing import (
     assign_writers,
     compact,
@@ -210,8 +211,15 @@ def stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_stream_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill: stream the logs in place, a quarter of each partition per trigger, fail the third epoch and restart."""
-    log, folder = IndexedLog.of_table(spark, data_dir), new_folder(spark, "by-offset")
+    """Drill: stream the logs by offset, a quarter of each partition per trigger, fail the third epoch and restart.
+
+    They are read where they lie, unless only Spark can reach them there: then it copies them to the shared folder.
+    """
+    folder = new_folder(spark, "by-offset")
+    if not is_reachable(qualify(spark, data_dir)):
+        load(spark, data_dir, "feed_records").write.parquet(f"{folder}/feed_records.parquet")
+        data_dir = folder
+    log = IndexedLog.of_table(spark, data_dir)
 
     def run(sink: str) -> None:
         cursor = OffsetCursor(log, f"{folder}/cursor", share_of_partition(steps=4, at_least=DEFAULT_STEP))
