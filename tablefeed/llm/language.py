@@ -34,9 +34,9 @@ def fit_dictionaries(
     """Build one dictionary for each value of ``lang``, from a sample of its distinct, whole texts.
 
     Texts are drawn by their hash, so copies count once and neither ids nor row order matter, until there are
-    ``sample_texts`` or the next would pass ``dictionary_bytes``. A language always gets at least one. Rows with
-    a null label or without a letter teach nothing, so a table that is empty or has no others gives no
-    dictionary. Over ``max_languages`` labels are refused, which bounds the model's size.
+    ``sample_texts`` or the next would pass ``dictionary_bytes``. A dictionary that is not yet half full takes
+    that one too. Rows with a null label or without a letter teach nothing, so a table that is empty or has no
+    others gives no dictionary. Over ``max_languages`` labels are refused, which bounds the model's size.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"))
@@ -50,12 +50,12 @@ def fit_dictionaries(
     shares = F.create_map(*[F.lit(item) for lang, count in counts for item in (lang, 2 * sample_texts / count)])
     size = F.octet_length("text")
     in_turn = Window.partitionBy("lang").orderBy(F.when(size > LARGEST_SHARE * dictionary_bytes, size), "draw", "text")
-    has_room = (F.col("place") <= sample_texts) & (F.col("filled") <= dictionary_bytes)
+    has_room = (F.col("filled") <= dictionary_bytes) | (F.col("filled") - size <= dictionary_bytes / 2)
     sample = (
         hashed.where(F.col("draw") / 2.0**63 < shares[F.col("lang")])
         .distinct()
         .withColumns({"place": F.row_number().over(in_turn), "filled": F.sum(size + 1).over(in_turn)})
-        .where(has_room | (F.col("place") == 1))
+        .where(has_room & (F.col("place") <= sample_texts))
     )
     content = defaultdict(list)
     for lang, _, text in sorted(sample.select("lang", "place", "text").collect()):
