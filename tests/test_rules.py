@@ -47,7 +47,8 @@ def run(spark):
             return table(spark, name, rows.get(name, [])).coalesce(1)
 
         with mock.patch.multiple(jobs, load=load, load_all=lambda _, __, *names: [load(_, __, name) for name in names]):
-            return bag(function(spark, ""))
+            with mock.patch.object(jobs.IndexedLog, "of_table", lambda *where: jobs.load(*where, "feed_records")):
+                return bag(function(spark, ""))
 
     return apply
 
