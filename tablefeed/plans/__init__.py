@@ -3,7 +3,7 @@
 from tablefeed.plans.expand import expand
 from tablefeed.plans.joins import join_overlaps, join_ranges, lookup, narrowed
 from tablefeed.plans.ordering import with_position, with_preceding
-from tablefeed.plans.stages import materialize, materialize_counting, materialize_observing, union_all
+from tablefeed.plans.stages import materialize, materialize_counting, materialize_observing, temporary_table, union_all
 
 __all__ = [
     "expand",
@@ -14,6 +14,7 @@ __all__ = [
     "materialize_counting",
     "materialize_observing",
     "narrowed",
+    "temporary_table",
     "union_all",
     "with_position",
     "with_preceding",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablefeed.session import default_settings, new_folder
+from tablefeed.session import default_settings, hadoop_path, new_folder
 
 WORKING_TABLE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -31,6 +32,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new shared folder that is removed after the block, which must store elsewhere whatever it derives."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only for the block, so a stream leaves none behind its epochs."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, "temporary-table") as folder:
+        write_working_table(rows, folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_observing(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """Materialize ``rows`` and compute ``aggregates`` over them in the same pass."""
     observation = Observation()

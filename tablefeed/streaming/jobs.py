@@ -33,7 +33,7 @@ from tablefeed.sinks.writing import (
     write_stream_audited,
     write_stream_text_lines,
 )
-from tablefeed.streaming import aggregates, following, monitors, routing, stalls
+from tablefeed.streaming import aggregates, deadlines, following, monitors, routing, stalls
 from tablefeed.streaming.control import drain, running
 from tablefeed.streaming.cursor import OffsetCursor, share_of_partition
 from tablefeed.streaming.replay import Replay, in_order_of, in_stretches, play, play_by_trigger, replay_table
@@ -156,8 +156,8 @@ def stream_stuck_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = load_stream(spark, data_dir, "checkpoint_log").select(*EPOCH, "logged_at")
     decisions = load_stream(spark, data_dir, "commit_log").select(*EPOCH, "decision", "decided_at")
     folder = new_folder(spark, "stuck-epochs")
-    drain(monitors.start_stuck_epoch_watch(entries, decisions, folder))
-    return monitors.read_stuck_epochs(spark, folder)
+    drain(deadlines.start_stuck_epoch_watch(entries, decisions, folder))
+    return deadlines.read_stuck_epochs(spark, folder)
 
 
 def batch_to_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,36 @@
-"""Streaming monitors whose findings a late row can change, and which are exact in any order of arrival.
+"""Watching how far each partition of a streamed log is free of gaps, exactly in any order of arrival.
 
-Each keeps small summaries in Spark's state store, keyed finely enough that no partition or job is one
-group. An epoch upserts the summaries that changed, derives the findings of only the groups it touched,
-and upserts those. A monitor's ``folder`` holds its checkpoint, summaries and findings.
+The runs of offsets seen are kept in Spark's state store, keyed finely enough that no partition is one group.
+An epoch upserts the runs that changed, derives the marks of only the partitions it touched, and upserts those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefeed.functions.times import SECOND_US, micros_between
-from tablefeed.operators.commits import is_commit
 from tablefeed.operators.offsets import with_start_offset
-from tablefeed.plans import lookup
 from tablefeed.sinks.reading import read_committed, read_epoch, read_groups
 from tablefeed.sinks.writing import for_each_epoch, upsert_epoch
 from tablefeed.streaming.runs import SEGMENT, track_runs
-from tablefeed.tables import EPOCH, PARTITION
-
-COMMIT_DEADLINE_US = 30 * SECOND_US
+from tablefeed.tables import PARTITION
 
 
 def start_contiguous_marks(records: DataFrame, feeds: DataFrame, folder: str, **trigger) -> StreamingQuery:
     """Track each partition's highest offset and the offset up to which nothing is missing.
 
     The summaries are the runs of offsets seen, so copies change nothing and what is settled takes no room.
+    ``folder`` holds the checkpoint, the summaries and the findings.
     """
+    spark, stored = records.sparkSession, f"{folder}/summaries"
 
-    def marks(runs: DataFrame) -> DataFrame:
-        return safe_marks(runs, feeds)
+    def refresh(changes: DataFrame, job_id: str, epoch_id: int) -> None:
+        upsert_epoch(changes, stored, SEGMENT, job_id, epoch_id)
+        runs = read_groups(spark, stored, read_epoch(spark, stored, job_id, epoch_id).select(*PARTITION))
+        upsert_epoch(safe_marks(runs, feeds), f"{folder}/findings", PARTITION, job_id, epoch_id)
 
-    return _start_monitor(track_runs(records, patience_us=None), SEGMENT, PARTITION, marks, PARTITION, folder, trigger)
+    return for_each_epoch(track_runs(records, patience_us=None), f"{folder}/checkpoint", refresh, "update", **trigger)
 
 
 def read_contiguous_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,54 +64,3 @@ def safe_marks(runs: DataFrame, feeds: DataFrame) -> DataFrame:
         )
         .drop("start_offset")
     )
-
-
-def start_stuck_epoch_watch(entries: DataFrame, decisions: DataFrame, folder: str, **trigger) -> StreamingQuery:
-    """Match a stream of checkpoint entries with one of sink decisions, to find epochs not committed in 30 s.
-
-    Either side may arrive first, and an alert is lifted if the commit that was in time turns up later.
-    """
-    kind, at = F.col("kind"), F.col("at")
-    begun = entries.select(*EPOCH, F.lit("begin").alias("kind"), F.col("logged_at").alias("at"))
-    decided = decisions.select(*EPOCH, F.when(is_commit(), "commit").otherwise("abort"), "decided_at")
-    keys = [*EPOCH, "kind", "at"]
-    happenings = begun.union(decided).groupBy(*keys).agg(F.count("*").alias("times"))
-
-    def alerts(summaries: DataFrame) -> DataFrame:
-        beginnings = summaries.where(kind == "begin").select(*EPOCH, at.alias("logged_at"))
-        return (
-            lookup(summaries, beginnings, EPOCH)
-            .where(micros_between("logged_at", at).between(0, COMMIT_DEADLINE_US))
-            .groupBy(*EPOCH, "logged_at")
-            .agg(
-                F.sum(F.when(kind == "abort", F.col("times")).otherwise(0)).alias("abort_count"),
-                F.bool_and(kind != "commit").alias("is_stuck"),
-            )
-        )
-
-    return _start_monitor(happenings, keys, EPOCH, alerts, EPOCH, folder, trigger)
-
-
-def read_stuck_epochs(spark: SparkSession, folder: str) -> DataFrame:
-    """The epochs with no commit in time so far, with their start and their aborts in that time."""
-    return read_committed(spark, f"{folder}/findings").where("is_stuck").drop("is_stuck")
-
-
-def _start_monitor(
-    summaries: DataFrame,
-    summary_keys: Sequence[str],
-    group: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-    finding_keys: Sequence[str],
-    folder: str,
-    trigger: dict,
-) -> StreamingQuery:
-    """``derive`` gets all summaries of the touched groups."""
-    spark, stored = summaries.sparkSession, f"{folder}/summaries"
-
-    def refresh(changes: DataFrame, job_id: str, epoch_id: int) -> None:
-        upsert_epoch(changes, stored, summary_keys, job_id, epoch_id)
-        current = read_groups(spark, stored, read_epoch(spark, stored, job_id, epoch_id).select(*group))
-        upsert_epoch(derive(current), f"{folder}/findings", finding_keys, job_id, epoch_id)
-
-    return for_each_epoch(summaries, f"{folder}/checkpoint", refresh, "update", **trigger)

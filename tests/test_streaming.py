@@ -12,7 +12,7 @@ from tablefeed import read_committed, read_epoch, read_receipts, write_stream_au
 from tablefeed.sinks import writing
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.writing import for_each_epoch
-from tablefeed.streaming import aggregates, monitors, routing, stalls
+from tablefeed.streaming import aggregates, deadlines, monitors, routing, stalls
 from tablefeed.streaming.control import drain
 from tablefeed.streaming.replay import Replay, in_order_of, play, play_by_trigger, replay_table
 from tablefeed.tables import load_stream
@@ -108,8 +108,8 @@ def test_only_a_commit_in_time_lifts_an_alert(spark, folder):
     decided = arriving(decisions((1, "aborted", 0)), decisions((0, "committed", 0.5), (1, "committed", 0.51)))
     seen = []
     for _ in range(2):
-        play([entries, decided], [monitors.start_stuck_epoch_watch(entries.stream, decided.stream, folder)], 1)
-        seen.append(sorted(bag(monitors.read_stuck_epochs(spark, folder).select("epoch_id", "abort_count"))))
+        play([entries, decided], [deadlines.start_stuck_epoch_watch(entries.stream, decided.stream, folder)], 1)
+        seen.append(sorted(bag(deadlines.read_stuck_epochs(spark, folder).select("epoch_id", "abort_count"))))
     assert seen == [[(0, 0), (1, 1)], [(1, 1)]]
 
 
