@@ -73,6 +73,29 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(opens), np.cumsum(opens) - 1
 
 
+def save_arrays(arrays: dict[str, np.ndarray]) -> pa.Buffer:
+    """Named arrays of any shape as one Arrow file."""
+    columns = {
+        name: pa.StructArray.from_arrays(
+            [pa.LargeListArray.from_arrays([0, array.size], array.ravel()), pa.array([array.shape])], ["flat", "shape"]
+        )
+        for name, array in arrays.items()
+    }
+    row, sink = pa.record_batch(columns), pa.BufferOutputStream()
+    with pa.ipc.new_file(sink, row.schema) as writer:
+        writer.write_batch(row)
+    return sink.getvalue()
+
+
+def load_arrays(file: pa.Buffer) -> dict[str, np.ndarray]:
+    """The inverse of ``save_arrays``. The arrays are read-only views of ``file``."""
+    row = pa.ipc.open_file(file).get_batch(0)
+    return {
+        name: column.field("flat").values.to_numpy().reshape(column.field("shape")[0].as_py())
+        for name, column in zip(row.schema.names, row.columns)
+    }
+
+
 def pack_integers(values: np.ndarray) -> bytes:
     """Compress non-negative integers: the low bytes of all, a bit for each that goes on, and so forth."""
     count, planes = len(values), []

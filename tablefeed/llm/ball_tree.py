@@ -66,7 +66,7 @@ class BallTree:
                 axis = inside[np.linalg.norm(inside - pole, axis=1).argmax()] - pole
                 order[start:end] = order[start:end][np.argsort(inside @ axis, kind="stable")]
                 runs += [(start, (start + end) // 2), ((start + end) // 2, end)]
-        return cls(ids[order], points[order], np.array(runs), np.array(centres), np.array(radii))
+        return cls(ids[order], _narrowest(points[order]), np.array(runs), np.array(centres), np.array(radii))
 
     def search(self, queries: np.ndarray, own_ids: np.ndarray | None, leaders: Leaders) -> int:
         """Improve ``leaders`` for a block of queries, passing over their ``own_ids``; count the products taken.
@@ -83,7 +83,7 @@ class BallTree:
 
         def scan(leaf: int, asking: np.ndarray) -> int:
             run = slice(*self.runs[leaf])
-            scores = queries[asking] @ self.points[run].T
+            scores = queries[asking] @ self.points[run].T.astype(np.float64)
             if own_ids is not None:
                 scores[own_ids[asking, None] == self.ids[run]] = np.nan
             leaders.admit(asking, scores, self.ids[run])
@@ -105,3 +105,10 @@ class BallTree:
                     bounds = bound(child, asking)
                     heapq.heappush(frontier, (-bounds.max(), child, asking, bounds))
         return products
+
+
+def _narrowest(points: np.ndarray) -> np.ndarray:
+    """The same numbers in the fewest bytes that hold every one of them exactly."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        narrowed = (points.astype(kind) for kind in (np.int8, np.int16, np.float32))
+        return next((narrow for narrow in narrowed if np.array_equal(narrow, points)), points)

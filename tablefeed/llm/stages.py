@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.plans import materialize
-from tablefeed.plans.stages import write_working_table
-from tablefeed.session import default_settings, hadoop_path, new_folder
+from tablefeed.plans.stages import temporary_folder, write_working_table
+from tablefeed.session import default_settings
 
 SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -29,14 +29,10 @@ def stage(rows: DataFrame) -> DataFrame:
 def temporary_stage(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stage``, but the new table is removed after the block, which must store whatever it derives."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "temporary-stage")
-    with default_settings(spark, SETTINGS):
-        write_working_table(rows, folder)
-    try:
+    with temporary_folder(spark, "temporary-stage") as folder:
+        with default_settings(spark, SETTINGS):
+            write_working_table(rows, folder)
         yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        file_system, location = hadoop_path(spark, folder)
-        file_system.delete(location, True)
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:

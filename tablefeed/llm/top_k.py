@@ -1,12 +1,14 @@
 """Exact top-k search by inner product, over ball trees of bounded size.
 
-Vectors are dealt into shards and queries into blocks, so a task holds one of each. Shards are searched
-in waves of growing size, and each wave starts from the kth score that the earlier ones reached.
+Vectors are dealt into shards and queries into blocks, so a task holds one of each at a time. Each tree is written
+once to the shared folder, where tasks map it, and only hits are shuffled. A task takes its block through a run of
+shards, carrying the kth scores from one to the next. Shards are searched in waves of growing size, and each wave
+starts from the kth score that the earlier ones reached.
 """
 
 from __future__ import annotations
 
-import io
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablefeed.llm.arrays import load_arrays, save_arrays
 from tablefeed.llm.ball_tree import NO_ID, BallTree, Leaders
 from tablefeed.llm.stages import stage
+from tablefeed.plans.stages import temporary_folder
+from tablefeed.session import task_count
+from tablefeed.sinks.storage import Folder
 
 SHARD_VALUES = 2**20
 BLOCK_VALUES = 2**18
 WAVE_GROWTH = 16
+# The most shards that one task searches, which bounds the work lost with an executor.
+RUN_SHARDS = 512
 HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -58,43 +66,70 @@ def top_k_inner_products(
     shards = max(1, -(-vector_count * width // shard_values))
     blocks = max(1, -(-query_count * max(width, k) // block_values))
 
-    def build(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        saved = io.BytesIO()
-        np.savez(saved, **vars(BallTree.build(rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width))))
-        return pa.table({"shard": [key[0].as_py()], "tree": [saved.getvalue()]})
-
-    def search(trees: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(trees) or not len(asked):
-            return HITS.empty_table()
-        tree = BallTree(**np.load(io.BytesIO(trees["tree"][0].as_py())))
-        query_ids = asked["query_id"].to_numpy()
-        leaders = Leaders.above(asked["floor"].fill_null(-np.inf).to_numpy(), k)
-        tree.search(_matrix(asked["embedding"], width), query_ids if exclude_own_id else None, leaders)
-        found = leaders.ids != NO_ID
-        return pa.table([query_ids[found.nonzero()[0]], leaders.ids[found], leaders.scores[found]], schema=HITS)
-
-    sharded = vectors.withColumn("shard", _deal("vec_id", shards))
-    trees = stage(sharded.groupBy("shard").applyInArrow(build, "shard long, tree binary"))
-    asking = queries.select(F.col("vec_id").alias("query_id"), "embedding", _deal("vec_id", blocks).alias("block"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    first = 0
-    while first < shards:
-        last = min(shards - 1, first * WAVE_GROWTH)
-        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        wave = trees.where(F.col("shard").between(first, last)).withColumn("block", _each(0, blocks - 1))
-        asked = asking.join(floors, "query_id", "left").withColumn("shard", _each(first, last))
-        hits = (
-            wave.groupBy("shard", "block")
-            .cogroup(asked.groupBy("shard", "block"))
-            .applyInArrow(search, "query_id long, vec_id long, score double")
-        )
-        ranked = hits.unionByName(best.drop("rank")).withColumn("rank", F.row_number().over(order))
-        best = stage(ranked.where(F.col("rank") <= k).select(*best.columns))
-        first = last + 1
+    def build(rows: pa.Table) -> dict[str, np.ndarray]:
+        return vars(BallTree.build(rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width)))
+
+    def gather(rows: pa.Table) -> dict[str, np.ndarray]:
+        floors = rows["floor"].fill_null(-np.inf).to_numpy()
+        return {"ids": rows["vec_id"].to_numpy(), "points": _matrix(rows["embedding"], width), "floors": floors}
+
+    spark, order = vectors.sparkSession, Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best, first = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double"), 0
+    with temporary_folder(spark, "ball-trees") as folder:
+        trees = _publish(vectors, "shard", shards, build, f"{folder}/trees")
+        while first < shards:
+            last, asked_folder = min(shards - 1, first * WAVE_GROWTH), f"{folder}/queries-{first}"
+            floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+            asked = _publish(queries.join(floors, "vec_id", "left"), "block", blocks, gather, asked_folder)
+            runs = max(-(-(last - first + 1) // RUN_SHARDS), min(last - first + 1, -(-task_count(spark) // blocks)))
+            tasks = _tasks(trees.where(F.col("shard").between(first, last)), runs, asked, blocks)
+            hits = _search(tasks, f"{folder}/trees", asked_folder, k, exclude_own_id)
+            ranked = hits.unionByName(best.drop("rank")).withColumn("rank", F.row_number().over(order))
+            best, first = stage(ranked.where(F.col("rank") <= k).select(*best.columns)), last + 1
     return best
 
 
+def _publish(
+    vectors: DataFrame, part: str, count: int, arrange: Callable[[pa.Table], dict[str, np.ndarray]], folder: str
+) -> DataFrame:
+    """Deal ``vectors`` into ``count`` parts, write the arrays of each that is not empty, and list their numbers."""
+
+    def write(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        Folder(folder).publish(_file_name(key[0].as_py()), save_arrays(arrange(rows)))
+        return pa.table({part: [key[0].as_py()]})
+
+    return stage(vectors.withColumn(part, _deal("vec_id", count)).groupBy(part).applyInArrow(write, f"{part} long"))
+
+
+def _tasks(trees: DataFrame, runs: int, asked: DataFrame, blocks: int) -> DataFrame:
+    """A partition for each block and each run of shards, whose one row holds nothing but their numbers."""
+    shares = trees.groupBy((F.col("shard") % runs).alias("run")).agg(F.collect_list("shard").alias("shards"))
+    paired = asked.withColumn("run", _each(0, runs - 1)).join(shares, "run")
+    return paired.repartitionById(runs * blocks, (F.col("run") * blocks + F.col("block")).cast("int"))
+
+
+def _search(tasks: DataFrame, tree_folder: str, asked_folder: str, k: int, exclude_own_id: bool) -> DataFrame:
+    """Each query's best ``k`` in each run of shards, as far as they reach its floor."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, blocks = Folder(tree_folder), Folder(asked_folder)
+        for task in (task for batch in batches for task in batch.to_pylist()):
+            asked = load_arrays(blocks.map(_file_name(task["block"])))
+            leaders = Leaders.above(asked["floors"], k)
+            for shard in task["shards"]:
+                tree = BallTree(**load_arrays(trees.map(_file_name(shard))))
+                tree.search(asked["points"], asked["ids"] if exclude_own_id else None, leaders)
+            found = leaders.ids != NO_ID
+            hits = [asked["ids"][found.nonzero()[0]], leaders.ids[found], leaders.scores[found]]
+            yield pa.record_batch(hits, schema=HITS)
+
+    return tasks.mapInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _file_name(part: int) -> str:
+    return f"{part:08d}.arrow"
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))

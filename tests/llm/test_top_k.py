@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablefeed.llm import jobs
+from tablefeed.llm import jobs, top_k
+from tablefeed.llm.arrays import load_arrays, save_arrays
 from tablefeed.llm.ball_tree import BallTree, Leaders
 from tablefeed.llm.top_k import quantize, top_k_inner_products
 from tablefeed.statements import statement
@@ -48,7 +49,19 @@ def test_bounds_prune_and_a_shared_score_prunes_more():
     assert shared < alone < 0.1 * len(points) * len(queries)
 
 
-def test_many_shards_blocks_and_waves_with_a_third_of_copies(spark):
+@pytest.mark.parametrize("largest, kind", [(127, np.int8), (128, np.int16), (0.5, np.float32), (1e100, np.float64)])
+def test_a_saved_tree_is_narrow_exact_and_searched_in_place(largest, kind):
+    points = np.array([[largest, 0.0], [-128.0, 1.0], [3.0, 2.0]])
+    tree = BallTree(**load_arrays(save_arrays(vars(BallTree.build(np.arange(3), points)))))
+    leaders = Leaders.above(np.full(3, -np.inf), 1)
+    tree.search(points, None, leaders)
+    assert tree.points.dtype == kind and not tree.points.flags.writeable
+    assert leaders.scores[:, 0].tolist() == (points @ points.T).max(axis=1).tolist()
+
+
+@pytest.mark.parametrize("run_shards", [top_k.RUN_SHARDS, 3])
+def test_many_shards_blocks_and_waves_with_a_third_of_copies(spark, monkeypatch, run_shards):
+    monkeypatch.setattr(top_k, "RUN_SHARDS", run_shards)
     draw = np.random.default_rng(1)
     points = {key: [3.0] * 4 if key % 3 == 0 else draw.integers(-4, 5, 4).astype(float).tolist() for key in range(300)}
     vectors = spark.createDataFrame(points.items(), COLUMNS)
