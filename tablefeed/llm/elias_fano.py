@@ -6,6 +6,8 @@ import numpy as np
 
 # A value must lie within the eight bytes that start at its first bit.
 MAX_WIDTH = 57
+# Where the nth set bit of a byte lies, at 8 * byte + n.
+NTH_BIT = np.array([sorted(range(8), key=lambda bit: ~byte >> bit & 1) for byte in range(256)], np.uint8).ravel()
 
 
 class FixedWidth:
@@ -28,25 +30,47 @@ class FixedWidth:
         return (self._windows[bit >> 3] >> (bit & 7)) & ((1 << self.width) - 1)
 
 
+class Selector:
+    """Finds the nth one, or the nth zero, of bits that stay where they are. It holds one count per 64 of them."""
+
+    def __init__(self, bits: np.ndarray, of_ones: bool):
+        self._words, self._flip = bits.view("<u8"), np.uint64(0 if of_ones else 2**64 - 1)
+        ones = np.bitwise_count(self._words)
+        self._before = np.zeros(len(ones), np.min_scalar_type(64 * len(ones)))
+        self._before[1:] = (ones if of_ones else 64 - ones)[:-1]
+        np.cumsum(self._before, out=self._before)
+
+    def __getitem__(self, ranks: np.ndarray) -> np.ndarray:
+        ranks = ranks.astype(self._before.dtype)
+        place = np.searchsorted(self._before[1:], ranks, side="right")
+        word, left = self._words[place] ^ self._flip, (ranks - self._before[place]).astype(np.uint8)
+        skipped = np.zeros(len(ranks), np.uint8)
+        for half, kind in ((32, np.uint32), (16, np.uint16), (8, np.uint8)):
+            below = np.bitwise_count(word.astype(kind))
+            is_above = (left >= below).view(np.uint8)
+            shift = is_above * np.uint8(half)
+            word, left, skipped = (word >> shift).astype(kind), left - below * is_above, skipped + shift
+        return (place << 6) + (skipped + NTH_BIT.take(word.astype(np.uint16) << 3 | left))
+
+
 class EliasFano:
     """An ascending sequence in about 2 + log2(mean gap) bits a value.
 
     The low bits of each value are stored plainly. The high bits are stored in unary: value i sets bit
     high + i, so the ones are the values and the zeros end the buckets of equal high bits. Opening a
-    sequence lists where its ones and zeros lie, so that selecting one is a single read.
+    sequence decodes nothing: it only counts those ones and zeros, word by word.
     """
 
     def __init__(self, low: np.ndarray, high: np.ndarray):
         self._low, self._high = FixedWidth(low), high
-        bits = np.unpackbits(high, bitorder="little").view(bool)
-        self._ones, zeros = np.flatnonzero(bits), np.flatnonzero(~bits)
-        self._bucket_starts = np.append(0, zeros - np.arange(len(zeros)))
+        self._ones, self._zeros = Selector(high, of_ones=True), Selector(high, of_ones=False)
+        self._last_bucket = 8 * len(high) - int(np.bitwise_count(high.view("<u8")).sum()) - 1
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
         largest = int(values.max(initial=0))
         width = min(max((largest // max(len(values), 1)).bit_length() - 1, 0), MAX_WIDTH)
-        unary = np.zeros((largest >> width) + len(values) + 2, bool)
+        unary = np.zeros(-(-((largest >> width) + len(values) + 2) // 64) * 64, bool)
         unary[(values >> width) + np.arange(len(values))] = True
         return cls(FixedWidth.of(values, width).data, np.packbits(unary, bitorder="little"))
 
@@ -59,9 +83,10 @@ class EliasFano:
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first element not below each value, and whether it equals the value."""
-        bucket = np.minimum(values >> self._low.width, len(self._bucket_starts) - 2)
+        bucket = np.minimum(values >> self._low.width, self._last_bucket)
         low = values & ((1 << self._low.width) - 1)
-        first, end = self._bucket_starts[bucket], self._bucket_starts[bucket + 1]
+        first = (self._zeros[np.maximum(bucket - 1, 0)] + 1 - bucket) * (bucket > 0)
+        end = self._zeros[bucket] - bucket
         searching = np.flatnonzero(first < end)
         lower, count, wanted = first[searching], (end - first)[searching], low[searching]
         while len(searching):

@@ -21,20 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.llm.arrays import offsets_of, pack_integers, runs, unpack_integers
-from tablefeed.llm.ngram_trie import RARE, NgramTrie
-from tablefeed.llm.ngrams import (
-    HOT_CONTEXTS,
-    Block,
-    CommonWords,
-    HashedTexts,
-    by_shard,
-    distinct_rows,
-    hot_context,
-    in_blocks,
-    pack_grams,
-    unpack_grams,
+from tablefeed.llm.arrays import offsets_of, runs
+from tablefeed.llm.ngram_routes import (
+    MESSAGE_COLUMNS,
+    SHARD,
+    ask_shards,
+    deliver_counts,
+    merge_counts,
+    messages,
+    replied_values,
+    replies,
 )
+from tablefeed.llm.ngram_trie import RARE, NgramTrie
+from tablefeed.llm.ngrams import HOT_CONTEXTS, Block, CommonWords, HashedTexts, hop_spans, hot_context, in_blocks
 from tablefeed.llm.stages import most_frequent, stage, temporary_stage
 from tablefeed.llm.texts import text_or_empty
 from tablefeed.session import new_folder, qualify
@@ -46,9 +45,6 @@ SHARD_TOKENS = 2**20
 SEARCH_BYTES = 2**17
 # Probabilities are stored as whole 64ths of a bit, which is within 0.55%. Code 0 means absent.
 STEPS_PER_BIT = 64
-SHARD = ["length", "shard"]
-MESSAGE = pa.schema({"block": pa.int64(), "length": pa.int32(), "shard": pa.int32(), "parts": pa.list_(pa.binary())})
-MESSAGE_COLUMNS = "block long, length int, shard int, parts array<binary>"
 
 
 @dataclass(frozen=True)
@@ -80,7 +76,7 @@ def fit(
     A null or empty text is the end token alone, and repeated rows count each time. With no rows at all,
     every token has probability 1. Each length gets one shard per ``shard_tokens`` training tokens.
     """
-    with temporary_stage(_hash_texts(documents.select(F.lit(None).alias("doc_id"), "text"))) as blocks:
+    with temporary_stage(_numbered(_hash_texts(documents.select(F.lit(None).alias("doc_id"), "text")))) as blocks:
         return _fit_blocks(blocks, order, discount, folder, shard_tokens)
 
 
@@ -91,7 +87,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     known if training had it. A null or empty text is the end token alone, repeated rows all stay, and
     other columns are left out.
     """
-    return _score_blocks(_numbered(_hash_texts(documents)), model)
+    return _score_blocks(stage(_numbered(_hash_texts(documents))), model)
 
 
 def fit_and_score(
@@ -110,7 +106,7 @@ def fit_and_score(
         _hash_texts(documents.where(is_training.eqNullSafe(True) == side)).withColumn("is_training", F.lit(side))
         for side in (True, False)
     )
-    blocks = _numbered(training.union(others))
+    blocks = stage(_numbered(training.union(others)))
     model = _fit_blocks(blocks.where("is_training"), order, discount, folder, shard_tokens)
     return model, _score_blocks(blocks, model)
 
@@ -130,32 +126,37 @@ def _hash_texts(documents: DataFrame) -> DataFrame:
 
 
 def _numbered(blocks: DataFrame) -> DataFrame:
-    """Store the blocks, which fixes the number that each gets as ``block``."""
-    return stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    """Give each block a number as ``block``, which is fixed only once they are stored."""
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def _contents(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[HashedTexts]:
     return (HashedTexts.unpack(content.as_py()) for batch in batches for content in batch["content"])
 
 
+def _opened(batches: Iterable[pa.RecordBatch], common: CommonWords) -> Iterator[tuple[int, Block]]:
+    for batch in batches:
+        yield from zip(batch["block"].to_pylist(), (Block.of(texts, common) for texts in _contents([batch])))
+
+
 def _fit_blocks(blocks: DataFrame, order: int, discount: float, folder: str | None, shard_tokens: int) -> LanguageModel:
     if order < 1 or not 0 < discount < 1:
         raise ValueError(f"Expected an order from 1 and a discount between 0 and 1, got {order} and {discount}")
-    spark, contents = blocks.sparkSession, blocks.select("content")
+    spark = blocks.sparkSession
     folder = qualify(spark, folder) if folder else new_folder(spark, "language-model")
-    common, tokens, kinds = _vocabulary(contents)
+    common, tokens, kinds = _vocabulary(blocks.select("content"))
     shards = max(1, -(-tokens // shard_tokens))
+    spans = hop_spans(shards)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _contents(batches):
-            block = Block.of(texts, common)
+        for number, block in _opened(batches, common):
             for length in range(1, order + 1):
                 grams, counts = block.counted_grams(length)
-                yield _messages(0, [*grams, counts], length, shards)
+                yield messages(number, [*grams, counts], length, shards, spans[0])
 
     def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, shard = (part.as_py() for part in key)
-        trie, hot = _build_trie(*_merge_counts(batches, length, shard_tokens), discount, tokens)
+        trie, hot = _build_trie(*merge_counts(batches, length, shard_tokens), discount, tokens)
         Folder(folder).publish(_file_name(length, shard), trie.serialize())
         yield pa.record_batch({"length": np.full(len(hot[0]), length), **dict(zip(("context", "total", "kinds"), hot))})
 
@@ -163,7 +164,8 @@ def _fit_blocks(blocks: DataFrame, order: int, discount: float, folder: str | No
     openers = spark.range(shards).select(
         F.explode(F.sequence(F.lit(1), F.lit(order))).alias("length"), F.col("id").cast("int").alias("shard")
     )
-    counted = contents.mapInArrow(count_blocks, MESSAGE_COLUMNS).unionByName(openers, allowMissingColumns=True)
+    sent = blocks.select("block", "content").mapInArrow(count_blocks, MESSAGE_COLUMNS)
+    counted = deliver_counts(sent, shards, spans, shard_tokens).unionByName(openers, allowMissingColumns=True)
     shares = counted.groupBy(*SHARD).applyInArrow(write_shard, "length long, context long, total long, kinds long")
     hot = stage(shares.groupBy("length", "context").agg(F.sum("total").alias("total"), F.sum("kinds").alias("kinds")))
     length, context, *totals = (column.to_numpy() for column in hot.toArrow().columns)
@@ -173,31 +175,33 @@ def _fit_blocks(blocks: DataFrame, order: int, discount: float, folder: str | No
 
 
 def _score_blocks(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    spans = hop_spans(model.shards)
+    # A corpus far larger than the training one shares each shard among several tasks.
+    readers = max(1, (blocks.agg(F.sum("size")).first()[0] or 0) // (model.shards * SHARD_TOKENS))
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, texts in zip(batch["block"].to_pylist(), _contents([batch])):
-                block = Block.of(texts, model.common)
-                for length in range(1, model.order + 1):
-                    yield _messages(number, block.counted_grams(length)[0], length, model.shards)
+        for number, block in _opened(batches, model.common):
+            for length in range(1, model.order + 1):
+                yield messages(number, block.counted_grams(length)[0], length, model.shards, spans[0])
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         questions = (question for batch in batches for question in batch.to_pylist())
         for (length, shard), asked in groupby(questions, lambda question: (question["length"], question["shard"])):
             trie = NgramTrie.load(Folder(model.folder).map(_file_name(length, shard)))
-            yield from (_replies(trie, together) for together in _in_searches(asked))
+            yield from (replies(trie.find, together) for together in _in_searches(asked))
 
-    def add_up(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-        found = {(reply["length"], reply["shard"]): reply["parts"] for reply in replies.to_pylist()}
-        scores = _text_scores(Block.of(next(_contents([blocks])), model.common), found, model)
+    def answer(questions: DataFrame) -> DataFrame:
+        routed = questions.repartition(*SHARD, F.pmod(F.xxhash64("block"), F.lit(readers)))
+        return routed.sortWithinPartitions(*SHARD).mapInArrow(search, MESSAGE_COLUMNS)
+
+    def add_up(blocks: pa.Table, replied: pa.Table) -> pa.Table:
+        scores = _text_scores(Block.of(next(_contents([blocks])), model.common), replied, model, spans[0])
         return pa.table({"doc_id": blocks["doc_ids"][0].values, **scores})
 
-    # A corpus far larger than the training one shares each shard among several tasks.
-    readers = max(1, (blocks.agg(F.sum("size")).first()[0] or 0) // (model.shards * SHARD_TOKENS))
     questions = blocks.select("block", "content").mapInArrow(ask, MESSAGE_COLUMNS)
-    routed = questions.repartition(*SHARD, F.pmod(F.xxhash64("block"), F.lit(readers))).sortWithinPartitions(*SHARD)
-    replies = stage(routed.mapInArrow(answer, MESSAGE_COLUMNS))
+    replied = ask_shards(questions, model.shards, spans, readers, answer)
     columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(add_up, columns)
+    return blocks.groupBy("block").cogroup(replied.groupBy("block")).applyInArrow(add_up, columns)
 
 
 def _vocabulary(contents: DataFrame) -> tuple[CommonWords, int, int]:
@@ -215,15 +219,6 @@ def _vocabulary(contents: DataFrame) -> tuple[CommonWords, int, int]:
     return CommonWords.of(frequent["hash"].to_numpy(), frequent["count"].to_numpy()), tokens or 0, kinds
 
 
-def _messages(block: int, columns: list[np.ndarray], length: int, shards: int) -> pa.RecordBatch:
-    """Deal out ascending n-grams, whose keys are the first ``length`` columns, with one row for each shard."""
-    rows = [
-        {"block": block, "length": length, "shard": shard, "parts": pack_grams([column[own] for column in columns])}
-        for shard, own in by_shard(columns[:length], shards)
-    ]
-    return pa.RecordBatch.from_pylist(rows, MESSAGE)
-
-
 def _in_searches(questions: Iterable[dict]) -> Iterator[list[dict]]:
     """Runs of questions that exceed ``SEARCH_BYTES`` by less than one question."""
     together, size = [], 0
@@ -237,38 +232,6 @@ def _in_searches(questions: Iterable[dict]) -> Iterator[list[dict]]:
         yield together
 
 
-def _replies(trie: NgramTrie, questions: list[dict]) -> pa.RecordBatch:
-    """Search the n-grams of all questions at once, and give each question the values of its own."""
-    asked = [unpack_grams(question["parts"]) for question in questions]
-    found = trie.find([np.concatenate(column) for column in zip(*asked)])
-    bounds = offsets_of(np.array([len(grams[0]) for grams in asked]))
-    replies = [
-        question | {"parts": [pack_integers(values[start:end]) for values in found]}
-        for question, start, end in zip(questions, bounds, bounds[1:])
-    ]
-    return pa.RecordBatch.from_pylist(replies, MESSAGE)
-
-
-def _merge_counts(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """A shard's distinct n-grams and their counts, merging early whenever over ``limit`` rows are waiting."""
-
-    def merged(pending: list[list[np.ndarray]]) -> list[np.ndarray]:
-        *columns, counts = map(np.concatenate, zip(*pending))
-        keys, codes = np.unique(np.concatenate(columns), return_inverse=True)
-        distinct, index = distinct_rows(codes.reshape(length, -1), len(keys))
-        return [*(keys[column] for column in distinct), np.bincount(index, counts).astype(np.int64)]
-
-    pending, waiting = [[np.zeros(0, np.int64)] * (length + 1)], 0
-    for batch in batches:
-        for parts in batch["parts"].drop_null():
-            pending.append(unpack_grams(parts.as_py()))
-            waiting += len(pending[-1][0])
-            if waiting > limit:
-                pending, waiting = [merged(pending)], 0
-    *grams, counts = merged(pending)
-    return grams, counts
-
-
 def _build_trie(
     grams: list[np.ndarray], counts: np.ndarray, discount: float, tokens: int
 ) -> tuple[NgramTrie, list[np.ndarray]]:
@@ -287,13 +250,11 @@ def _build_trie(
     return NgramTrie.of(grams, weights, _quantize(masses)), [column[hot >= 0] for column in (hot, totals, kinds)]
 
 
-def _text_scores(block: Block, found: dict[tuple, list[bytes]], model: LanguageModel) -> dict[str, np.ndarray]:
-    """Deal the block's n-grams out again to match them with the shards' replies, and sum each text."""
+def _text_scores(block: Block, replied: pa.Table, model: LanguageModel, span: int) -> dict[str, np.ndarray]:
+    """Turn the replies to a block's questions into the probability of each token, and sum each text."""
     for length in range(1, model.order + 1):
         grams, index = block.grams(length)
-        context_values, gram_values = np.zeros((2, len(grams[0])), np.int64)
-        for shard, own in by_shard(grams, model.shards):
-            context_values[own], gram_values[own] = map(unpack_integers, found[length, shard])
+        context_values, gram_values = replied_values(grams, replied, model.shards, span)
         if length == 1:
             counts = gram_values[index]
             probability = base = (counts + ADDITIVE) / (model.tokens + ADDITIVE * (model.kinds + 1))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tablefeed.llm.arrays import runs
+from tablefeed.llm.arrays import load_arrays, runs, save_arrays
 from tablefeed.llm.elias_fano import EliasFano, FixedWidth
 
 # A word's key is its rank if it is common, and then serves as its id. Other words have a hash of at
@@ -80,16 +80,11 @@ class NgramTrie(NamedTuple):
         """An Arrow file of byte arrays, which ``load`` uses in place."""
         sequences = [self.rare_words, *(sequence for level in self.levels for sequence in level)]
         parts = [self.context_values.data, self.gram_values.data, *(part for each in sequences for part in each.parts)]
-        table = pa.table({"part": pa.array([part.tobytes() for part in parts], pa.large_binary())})
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_file(sink, table.schema) as writer:
-            writer.write_table(table)
-        return sink.getvalue()
+        return save_arrays({str(place): part for place, part in enumerate(parts)})
 
     @classmethod
     def load(cls, file: pa.Buffer) -> NgramTrie:
-        stored = pa.ipc.open_file(file).get_batch(0)["part"]
-        context_values, gram_values, *parts = [np.frombuffer(part.as_buffer(), np.uint8) for part in stored]
+        context_values, gram_values, *parts = load_arrays(file).values()
         rare_words, *sequences = map(EliasFano, parts[::2], parts[1::2])
         levels = list(map(Level, sequences[::2], sequences[1::2]))
         return cls(rare_words, levels, FixedWidth(context_values), FixedWidth(gram_values))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ BLOCK_BYTES = 4 << 20
 # The key of the token that ends a text. It also stands for whatever comes before a text's first word.
 END = 0
 HOT_CONTEXTS = 2**16
+# The most messages into which one block or relay deals its n-grams of one length.
+FAN_OUT = 128
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -134,12 +137,27 @@ def hot_context(grams: Sequence[np.ndarray]) -> np.ndarray:
     return np.where(is_hot, number, -1)
 
 
-def by_shard(grams: Sequence[np.ndarray], shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the indexes of its n-grams. A context stays in one shard, unless it is hot."""
+def distinct_grams(grams: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of any key columns, ascending, and each row's index in them."""
+    keys, codes = np.unique(np.concatenate(grams), return_inverse=True)
+    distinct, index = distinct_rows(codes.reshape(len(grams), -1), len(keys))
+    return [keys[column] for column in distinct], index
+
+
+def hop_spans(shards: int) -> list[int]:
+    """How many neighbouring shards share a message at each hop. The last hop reaches single shards."""
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= shards)
+    fan = next(fan for fan in count(1) if fan**hops >= shards)
+    return [fan**hop for hop in reversed(range(hops))]
+
+
+def by_shard(grams: Sequence[np.ndarray], shards: int, span: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """The first shard of each ``span``, with the indexes of its n-grams. Only a hot context is in several shards."""
     mixed = np.zeros(len(grams[0]), np.uint64)
     for keys in [*grams[:-1], np.where(hot_context(grams) >= 0, grams[-1], 0)]:
         mixed = (mixed ^ keys.view(np.uint64) ^ mixed >> np.uint64(29)) * MIXER
     shard = ((mixed >> np.uint64(32)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    shard = shard // span * span
     order = np.argsort(shard, kind="stable")
     starts, _ = runs(shard[order])
     return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ from tablefeed.llm import jobs, language_model, ngrams
 from tablefeed.llm.elias_fano import EliasFano
 from tablefeed.llm.ngram_trie import RARE, NgramTrie
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_documents, words
-from tests.support import data_dir
+from tests.support import bag, data_dir
 
 
 class PlainModel:
@@ -74,6 +75,46 @@ def test_trie_finds_exactly_what_it_holds():
     assert by_gram.tolist() == [grams.index(gram) + 1 if gram in grams else 0 for gram in asked]
 
 
+def test_opening_a_trie_allocates_far_less_than_its_file():
+    draw = np.random.default_rng(0)
+    grams = np.unique(draw.integers(0, 50_000, (300_000, 2)), axis=0)
+    values = [draw.integers(1, 2000, count) for count in (len(np.unique(grams[:, 0])), len(grams))]
+    file = NgramTrie.of(list(grams.T), *values).serialize()
+    tracemalloc.start()
+    trie = NgramTrie.load(file)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < file.size / 3
+    assert trie.find(list(grams.T))[1].tolist() == values[1].tolist()
+
+
+@pytest.mark.parametrize("shards", [1, 100, 129, 256, 16_385, 100_000, 20_000_000])
+def test_no_hop_writes_more_messages_as_shards_grow_and_the_last_reaches_each_shard(shards):
+    grams = list(np.random.default_rng(0).integers(0, 2**40, (2, 50_000)))
+    spans = ngrams.hop_spans(shards)
+    for span in spans:
+        dealt = list(ngrams.by_shard(grams, shards, span))
+        assert len(dealt) <= ngrams.FAN_OUT and sum(len(own) for _, own in dealt) == len(grams[0])
+        first, own = dealt[-1]
+        grams = [column[own] for column in grams]
+        assert all(first <= shard < first + span for shard, _ in ngrams.by_shard(grams, shards))
+    assert spans[-1] == 1
+
+
+def test_relays_change_no_score(spark, monkeypatch):
+    rows = documents(spark, [*ODD_ROWS, *[(seed, prose(seed, 10, "abc")) for seed in range(100, 140)]])
+
+    def scored() -> tuple[int, Counter]:
+        model, scores = language_model.fit_and_score(rows, F.col("doc_id") > 110, order=3, shard_tokens=250)
+        return len(ngrams.hop_spans(model.shards)), bag(scores)
+
+    direct_hops, direct = scored()
+    monkeypatch.setattr(ngrams, "FAN_OUT", 3)
+    hops, relayed = scored()
+    assert direct_hops == 1 and hops >= 3
+    assert relayed == direct and direct.total() == rows.count()
+
+
 def test_a_hot_context_is_spread_and_another_is_not():
     successors = np.arange(8000)
     hot = [len(own) for _, own in ngrams.by_shard([np.full(8000, 1), successors], 8)]
