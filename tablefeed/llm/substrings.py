@@ -1,6 +1,6 @@
 """Removing repeated passages by sliding spans of sentences and sliding windows of words.
 
-From every sentence starts a span of consecutive sentences, and from every word a window of 51 words. Both are
+From every sentence starts a span of consecutive sentences, and from every word a window of words. Both are
 hashed and joined over the whole corpus. The first occurrence of each stays, by document id and then by
 position, and whatever any other occurrence covers is removed.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tablefeed.llm.arrays import byte_lengths, slices, to_list
 from tablefeed.llm.stages import small_batches, stage, temporary_stage
 from tablefeed.llm.texts import KEY, key_columns, keyed, text_or_empty
-from tablefeed.llm.windows import stretches, windows, word_starts
+from tablefeed.llm.windows import ANCHOR_WORDS, WINDOW_WORDS, stretches, windows, word_starts
 from tablefeed.plans import lookup
 
 # A sentence ends at a line break, at a full-width stop, or at a stop and any closing marks before white space.
@@ -31,36 +32,44 @@ SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[.!?…])["'’”»)\]]
 BYTES_PER_WORD = 12
 HASH = ["high", "low"]
 PLACE = ["first", "last"]
+COUNTS = ["removed_sentences", "removed_chars", "window_chars"]
 
 
 def remove_repeated_spans(
-    documents: DataFrame, sentences: int = 3, min_words: int = 20, long_words: int = 40
+    documents: DataFrame,
+    sentences: int = 3,
+    min_words: int = 20,
+    long_words: int = 40,
+    window_words: int | None = WINDOW_WORDS,
 ) -> DataFrame:
-    """Cut the repeated passages out of ``text``, and add the counts ``removed_sentences`` and ``removed_chars``.
+    """Cut the repeated passages out of ``text``, and add removed_sentences, removed_chars and window_chars.
 
     A span has ``sentences`` sentences, and more until it holds ``min_words`` words, so that stock phrases
     do not count as passages. Where fewer sentences already hold ``long_words`` words, they are a span too.
     Spans are compared by a 128-bit hash of their words, whatever white space lies between those. A passage
     that a document repeats itself is removed like any other.
 
-    A passage of over 50 words goes from its first word to its last, wherever in a sentence those stand,
-    unless it is one word over and over. ``removed_sentences`` counts the sentences of which nothing is left.
+    A passage of ``window_words`` words or more goes from its first word to its last, wherever in a sentence those
+    stand, unless it is one word over and over. With None, only whole sentences go. removed_sentences counts the
+    sentences of which nothing is left, and window_chars those of the removed_chars that no span covered.
 
     Every row is kept, even if nothing of its text is. A text that is null or shorter than a span and a window
     stays as it is. Repeated rows are one document and get the same result, and two texts under one id both
     keep what they share. An empty table stays empty.
     """
+    if window_words is not None and window_words < ANCHOR_WORDS:
+        raise ValueError(f"A window needs at least {ANCHOR_WORDS} words, got {window_words}")
     texts = documents.select(*key_columns(), text_or_empty().alias("text"))
     with small_batches(documents.sparkSession):
         with temporary_stage(_hashed(texts, lambda text: _spans(text, sentences, min_words, long_words))) as spans:
-            of_sentences = stage(_repeats(_marked(spans)))
-        of_words = _repeated_windows(texts)
-    places = of_sentences.withColumn("in_words", F.lit(False)).union(of_words.withColumn("in_words", F.lit(True)))
+            places = stage(_repeats(_marked(spans))).withColumn("in_words", F.lit(False))
+        if window_words:
+            places = places.union(_repeated_windows(texts, window_words).withColumn("in_words", F.lit(True)))
     cuts = stage(places.groupBy(*KEY).agg(F.collect_set(F.struct(*PLACE, "in_words")).alias("spans")))
 
-    @F.arrow_udf("struct<text: string, sentences: int, chars: int>")
+    @F.arrow_udf(f"struct<text: string, {', '.join(f'{name}: int' for name in COUNTS)}>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct([("text", pa.string()), ("sentences", pa.int32()), ("chars", pa.int32())])
+        kind = pa.struct([("text", pa.string()), *[(name, pa.int32()) for name in COUNTS]])
         for texts, covered in batches:
             for part in slices(byte_lengths(texts)):
                 yield pa.array(list(map(_cut, to_list(texts[part]), to_list(covered[part]))), kind)
@@ -68,11 +77,7 @@ def remove_repeated_spans(
     # Only the texts that lose something are handed to Python.
     text = F.col("row.text")
     result = cut(F.when(F.col("spans").isNotNull(), text), "spans")
-    changes = {
-        "text": F.coalesce(result.text, text),
-        "removed_sentences": result.sentences,
-        "removed_chars": result.chars,
-    }
+    changes = {"text": F.coalesce(result.text, text)} | {name: result[name] for name in COUNTS}
     kept = {name.lower(): F.col("row")[name].alias(name) for name in documents.columns}
     columns = kept | {name: value.alias(name) for name, value in changes.items()}
     return lookup(keyed(documents), cuts, KEY, "left").select(*columns.values())
@@ -86,20 +91,20 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:end] for start, end in zip(edges, edges[1:])]
 
 
-def _repeated_windows(texts: DataFrame) -> DataFrame:
-    """The places of all windows that occurred before.
+def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
+    """The places of all windows of ``width`` words that occurred before.
 
     A stretch that occurred before goes whole. Any other can share a window only with a different stretch of
     the same anchor, as at the ends of a passage, so only such stretches are compared window by window.
     """
-    with temporary_stage(_hashed(texts, stretches, "anchor")) as every:
+    with temporary_stage(_hashed(texts, partial(stretches, width=width), "anchor")) as every:
         repeated = stage(every.groupBy("anchor").count().where("count > 1").select("anchor"))
         shared = stage(lookup(every, repeated, ["anchor"]))
     owned = stage(_marked(shared))
     variants = shared.groupBy("anchor").agg((F.min("high") < F.max("high")).alias("differ"))
     unsettled = lookup(owned.where(~F.col("is_repeat")), stage(variants.where("differ")), ["anchor"])
     within = stage(unsettled.groupBy(*KEY).agg(F.collect_set(F.struct(*PLACE)).alias("within")))
-    with temporary_stage(_hashed(lookup(texts, within, KEY), windows)) as single:
+    with temporary_stage(_hashed(lookup(texts, within, KEY), partial(windows, width=width))) as single:
         return _repeats(owned).union(stage(_repeats(_marked(single))))
 
 
@@ -161,16 +166,18 @@ def _hashed(texts: DataFrame, find: Callable[..., Iterable[tuple]], *extras: str
     return texts.mapInArrow(hash_all, f"{longs}, is_echo boolean")
 
 
-def _cut(text: str | None, spans: Iterable[dict] | None) -> tuple[str | None, int, int]:
-    """Each sentence or word goes with the white space after it."""
+def _cut(text: str | None, spans: Iterable[dict] | None) -> tuple[str | None, int, int, int]:
+    """What is left, and its ``COUNTS``. Each sentence or word goes with the white space after it."""
     if spans is None:
-        return None, 0, 0
+        return None, 0, 0, 0
     sentence_edges = list(accumulate(map(len, split_sentences(text)), initial=0))
     word_edges = [*word_starts(text), len(text)]
-    stays = np.ones(len(text), bool)
+    in_span, in_window = np.zeros((2, len(text)), bool)
     for span in spans:
-        edges = word_edges if span["in_words"] else sentence_edges
-        stays[edges[span["first"]] : edges[span["last"] + 1]] = False
+        covered, edges = (in_window, word_edges) if span["in_words"] else (in_span, sentence_edges)
+        covered[edges[span["first"]] : edges[span["last"] + 1]] = True
+    stays = ~(in_span | in_window)
     bounds = np.flatnonzero(np.diff(stays, prepend=False, append=False)).tolist()
     kept = "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-    return kept, int((~np.logical_or.reduceat(stays, sentence_edges[:-1])).sum()), len(text) - len(kept)
+    emptied = ~np.logical_or.reduceat(stays, sentence_edges[:-1])
+    return kept, int(emptied.sum()), len(text) - len(kept), int((in_window & ~in_span).sum())

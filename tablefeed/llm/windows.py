@@ -17,13 +17,13 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = np.uint64(2**32 - 1)
 
 
-def stretches(text: str) -> Iterator[tuple[bytes, int, int, int]]:
+def stretches(text: str, width: int) -> Iterator[tuple[bytes, int, int, int]]:
     """The hash of each stretch, the numbers of its first and last word, and its anchor's hash.
 
-    Each window lies in exactly one stretch, but for those that are one word over and over.
+    Each window of ``width`` words lies in exactly one stretch, but for those that are one word over and over.
     """
     words = text.encode().split()
-    if len(words) < WINDOW_WORDS:
+    if len(words) < width:
         return
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     anchors = hashes
@@ -31,26 +31,26 @@ def stretches(text: str) -> Iterator[tuple[bytes, int, int, int]]:
         anchors = (anchors[:-step] ^ (anchors[:-step] >> np.uint64(29))) * MIXER + anchors[step:]
     # With its place in the low bits, the lowest hash also says where it is.
     lowest = (anchors & ~PLACE_BITS) | np.arange(len(anchors), dtype=np.uint64)
-    for step in _doublings(WINDOW_WORDS - ANCHOR_WORDS + 1):
+    for step in _doublings(width - ANCHOR_WORDS + 1):
         lowest = np.minimum(lowest[:-step], lowest[step:])
     places = (lowest & PLACE_BITS).astype(np.int64)
     changes = np.concatenate(([0], np.cumsum(hashes[1:] != hashes[:-1])))
-    places[changes[WINDOW_WORDS - 1 :] == changes[: len(places)]] = -1
+    places[changes[width - 1 :] == changes[: len(places)]] = -1
     starts = [0, *(np.flatnonzero(places[1:] != places[:-1]) + 1).tolist()]
     chosen = places[starts]
     ends = [*starts[1:], len(places)]
     for first, end, place, anchor in zip(starts, ends, chosen.tolist(), anchors.view(np.int64)[chosen].tolist()):
         if place >= 0:
-            last = end + WINDOW_WORDS - 2
+            last = end + width - 2
             yield xxhash.xxh3_128_digest(b" ".join(words[first : last + 1])), first, last, anchor
 
 
-def windows(text: str, within: Iterable[dict]) -> Iterator[tuple[bytes, int, int]]:
+def windows(text: str, within: Iterable[dict], width: int) -> Iterator[tuple[bytes, int, int]]:
     """The hash of each window of the stretches ``within``, with the numbers of its first and last word."""
     words = text.encode().split()
     for start, last in sorted((stretch["first"], stretch["last"]) for stretch in within):
-        for first in range(start, last - WINDOW_WORDS + 2):
-            end = first + WINDOW_WORDS
+        for first in range(start, last - width + 2):
+            end = first + width
             yield xxhash.xxh3_128_digest(b" ".join(words[first:end])), first, end - 1
 
 

@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from tablefeed.llm import jobs
-from tablefeed.llm.substrings import remove_repeated_spans, split_sentences
+from tablefeed.llm.substrings import COUNTS, remove_repeated_spans, split_sentences
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, sample_documents
 from tests.support import bag, data_dir
 
@@ -122,9 +124,24 @@ def test_job_matches_brute_force(spark):
 def test_odd_rows_are_kept_and_a_null_id_comes_last(spark):
     table = documents(spark, [*ODD_ROWS, (None, prose(1, 6))])
     result = remove_repeated_spans(table)
-    assert result.columns == ["doc_id", "text", *CLASHING, "removed_sentences", "removed_chars"]
-    assert bag(result.drop("removed_sentences", "removed_chars")) == bag(documents(spark, [*ODD_ROWS, (None, "")]))
+    assert result.columns == ["doc_id", "text", *CLASHING, "removed_sentences", "removed_chars", "window_chars"]
+    assert bag(result.drop(*COUNTS)) == bag(documents(spark, [*ODD_ROWS, (None, "")]))
 
 
 def test_empty_table(spark):
     assert cleaned(spark, []) == {}
+
+
+@pytest.mark.parametrize("window_words", [20, None])
+def test_windows_have_a_chosen_width_or_are_off_and_their_cuts_are_counted_apart(spark, window_words):
+    inner, whole = numbered("inner", 20), numbered("whole", 24, (7, 15, 23))
+    rows = documents(spark, [(1, f"one {inner} first. {whole}"), (2, f"two {inner} second. {whole}")])
+    later = max(remove_repeated_spans(rows, window_words=window_words).collect())
+    assert later.text == ("two second. " if window_words else f"two {inner} second. ")
+    assert later.window_chars == (len(inner) + 1 if window_words else 0)
+    assert (later.removed_sentences, later.removed_chars) == (3, len(whole) + later.window_chars)
+
+
+def test_a_window_shorter_than_its_anchor_is_refused(spark):
+    with pytest.raises(ValueError, match="at least 16"):
+        remove_repeated_spans(documents(spark, []), window_words=15)
