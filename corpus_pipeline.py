@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import argparse
 import warnings
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.llm import language, near_duplicates, packing, pii, substrings
 from tablefeed.llm.jobs import END_ID, MAX_PADDING, SEQUENCE_LENGTH, WORD_TOKENIZER
-from tablefeed.llm.stages import stage
+from tablefeed.llm.stages import stage, temporary_stage
 from tablefeed.llm.tokenizer import tokenizer_file
 from tablefeed.session import build_session
 from tablefeed.tables import load
@@ -83,11 +84,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean, deduplicate, redact and pack the documents in ``sf_dir``."""
+    """Clean, deduplicate, redact and pack the documents in ``sf_dir``.
+
+    A stage's copy of the corpus is removed as soon as the next stage's result is stored.
+    """
     docs = load(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, finish) = STAGES
+    with ExitStack() as copies:
+        for _, apply in cleaning:
+            with copies.pop_all():
+                docs = copies.enter_context(temporary_stage(apply(spark, docs, sf_dir)))
+        return stage(finish(spark, docs, sf_dir))
 
 
 def _shielded(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablefeed.llm.stages import stage
+from tablefeed.sinks.storage import is_reachable
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_documents
 from tests.support import bag, column, data_dir
 
@@ -75,3 +76,17 @@ def test_run_keeps_most_documents_and_no_exact_copy(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_documents()}
     kept = set(column(corpus_pipeline.run(spark, data_dir("sf0.001")), "doc_id"))
     assert len({texts[key] for key in kept}) == len(kept) > 0.8 * len(set(texts.values()))
+
+
+def test_run_holds_one_copy_of_the_corpus_between_stages_and_leaves_its_input(spark, monkeypatch):
+    folders, alive = [], []
+
+    def watch(spark, docs, sf_dir):
+        folders.append(docs.inputFiles()[0].rpartition("/")[0])
+        alive.append(list(map(is_reachable, folders)))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watch)] * 3)
+    assert corpus_pipeline.run(spark, data_dir("sf0.001")).count() == len(sample_documents())
+    assert alive == [[True], [True, True], [True, False, True]]
+    assert list(map(is_reachable, folders)) == [True, False, False]
