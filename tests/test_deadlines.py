@@ -58,7 +58,8 @@ def test_alerts_equal_a_recount_in_any_order_and_after_a_crash_on_either_side_of
 
 
 def test_decisions_are_folded_away_and_only_changed_findings_are_written(spark, folder):
-    arrive(spark, folder, [(0, 0), (1, 0)], [*[(0, "aborted", tick / 4000) for tick in range(2000)], (1, "committed", 0)])
+    aborts = [(0, "aborted", tick / 4000) for tick in range(2000)]
+    arrive(spark, folder, [(0, 0), (1, 0)], [*aborts, (1, "committed", 0)])
     assert watch(spark, folder) == {0: 2000}
     arrive(spark, folder, [(1, 0)], [(0, "aborted", 0.5), (1, "aborted", 0), (2, "aborted", 0)])
     assert watch(spark, folder) == {0: 2001}
