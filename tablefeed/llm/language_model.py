@@ -18,13 +18,14 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.llm.arrays import offsets_of, runs
 from tablefeed.llm.ngram_routes import (
     MESSAGE_COLUMNS,
     SHARD,
+    Route,
     ask_shards,
     deliver_counts,
     merge_counts,
@@ -41,6 +42,7 @@ from tablefeed.sinks.storage import Folder
 
 ADDITIVE = 0.1
 SHARD_TOKENS = 2**20
+TASK_TOKENS = 2**21
 # Questions to one shard are searched together, about so many packed bytes at a time.
 SEARCH_BYTES = 2**17
 # Probabilities are stored as whole 64ths of a bit, which is within 0.55%. Code 0 means absent.
@@ -146,13 +148,13 @@ def _fit_blocks(blocks: DataFrame, order: int, discount: float, folder: str | No
     folder = qualify(spark, folder) if folder else new_folder(spark, "language-model")
     common, tokens, kinds = _vocabulary(blocks.select("content"))
     shards = max(1, -(-tokens // shard_tokens))
-    spans = hop_spans(shards)
+    route = Route(shards, hop_spans(shards), 1, _task_count(spark, tokens))
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in _opened(batches, common):
             for length in range(1, order + 1):
                 grams, counts = block.counted_grams(length)
-                yield messages(number, [*grams, counts], length, shards, spans[0])
+                yield messages(number, [*grams, counts], length, route)
 
     def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, shard = (part.as_py() for part in key)
@@ -165,8 +167,9 @@ def _fit_blocks(blocks: DataFrame, order: int, discount: float, folder: str | No
         F.explode(F.sequence(F.lit(1), F.lit(order))).alias("length"), F.col("id").cast("int").alias("shard")
     )
     sent = blocks.select("block", "content").mapInArrow(count_blocks, MESSAGE_COLUMNS)
-    counted = deliver_counts(sent, shards, spans, shard_tokens).unionByName(openers, allowMissingColumns=True)
-    shares = counted.groupBy(*SHARD).applyInArrow(write_shard, "length long, context long, total long, kinds long")
+    counted = deliver_counts(sent, route, shard_tokens).unionByName(openers, allowMissingColumns=True)
+    by_shard = counted.repartition(route.tasks, *SHARD).groupBy(*SHARD)
+    shares = by_shard.applyInArrow(write_shard, "length long, context long, total long, kinds long")
     hot = stage(shares.groupBy("length", "context").agg(F.sum("total").alias("total"), F.sum("kinds").alias("kinds")))
     length, context, *totals = (column.to_numpy() for column in hot.toArrow().columns)
     hot_totals = np.zeros((order, HOT_CONTEXTS, 2), np.int64)
@@ -175,14 +178,15 @@ def _fit_blocks(blocks: DataFrame, order: int, discount: float, folder: str | No
 
 
 def _score_blocks(blocks: DataFrame, model: LanguageModel) -> DataFrame:
-    spans = hop_spans(model.shards)
+    tokens = blocks.agg(F.sum("size")).first()[0] or 0
     # A corpus far larger than the training one shares each shard among several tasks.
-    readers = max(1, (blocks.agg(F.sum("size")).first()[0] or 0) // (model.shards * SHARD_TOKENS))
+    readers = max(1, tokens // (model.shards * SHARD_TOKENS))
+    route = Route(model.shards, hop_spans(model.shards), readers, _task_count(blocks.sparkSession, tokens))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in _opened(batches, model.common):
             for length in range(1, model.order + 1):
-                yield messages(number, block.counted_grams(length)[0], length, model.shards, spans[0])
+                yield messages(number, block.counted_grams(length)[0], length, route)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         questions = (question for batch in batches for question in batch.to_pylist())
@@ -191,17 +195,23 @@ def _score_blocks(blocks: DataFrame, model: LanguageModel) -> DataFrame:
             yield from (replies(trie.find, together) for together in _in_searches(asked))
 
     def answer(questions: DataFrame) -> DataFrame:
-        routed = questions.repartition(*SHARD, F.pmod(F.xxhash64("block"), F.lit(readers)))
+        routed = questions.repartition(route.tasks, *SHARD, F.pmod(F.xxhash64("block"), F.lit(readers)))
         return routed.sortWithinPartitions(*SHARD).mapInArrow(search, MESSAGE_COLUMNS)
 
     def add_up(blocks: pa.Table, replied: pa.Table) -> pa.Table:
-        scores = _text_scores(Block.of(next(_contents([blocks])), model.common), replied, model, spans[0])
+        scores = _text_scores(Block.of(next(_contents([blocks])), model.common), replied, model, route)
         return pa.table({"doc_id": blocks["doc_ids"][0].values, **scores})
 
     questions = blocks.select("block", "content").mapInArrow(ask, MESSAGE_COLUMNS)
-    replied = ask_shards(questions, model.shards, spans, readers, answer)
+    sides = blocks, ask_shards(questions, route, answer)
+    texts, replied = (side.repartition(route.tasks, "block").groupBy("block") for side in sides)
     columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(replied.groupBy("block")).applyInArrow(add_up, columns)
+    return texts.cogroup(replied).applyInArrow(add_up, columns)
+
+
+def _task_count(spark: SparkSession, tokens: int) -> int:
+    """Enough tasks that none grows with the corpus, whatever the session's number of shuffle partitions."""
+    return max(spark.sparkContext.defaultParallelism, -(-tokens // TASK_TOKENS))
 
 
 def _vocabulary(contents: DataFrame) -> tuple[CommonWords, int, int]:
@@ -250,11 +260,11 @@ def _build_trie(
     return NgramTrie.of(grams, weights, _quantize(masses)), [column[hot >= 0] for column in (hot, totals, kinds)]
 
 
-def _text_scores(block: Block, replied: pa.Table, model: LanguageModel, span: int) -> dict[str, np.ndarray]:
+def _text_scores(block: Block, replied: pa.Table, model: LanguageModel, route: Route) -> dict[str, np.ndarray]:
     """Turn the replies to a block's questions into the probability of each token, and sum each text."""
     for length in range(1, model.order + 1):
         grams, index = block.grams(length)
-        context_values, gram_values = replied_values(grams, replied, model.shards, span)
+        context_values, gram_values = replied_values(grams, replied, route)
         if length == 1:
             counts = gram_values[index]
             probability = base = (counts + ADDITIVE) / (model.tokens + ADDITIVE * (model.kinds + 1))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablefeed.llm.arrays import offsets_of, pack_integers, unpack_integers
@@ -29,11 +30,26 @@ MESSAGE_COLUMNS = "block long, length int, shard int, parts array<binary>"
 Finder = Callable[[Sequence[np.ndarray]], Sequence[np.ndarray]]
 
 
-def messages(sender: int, columns: list[np.ndarray], length: int, shards: int, span: int) -> pa.RecordBatch:
+class Route(NamedTuple):
+    """The hops that are left, as their ``spans``. A span has ``readers`` relays per shard, and a hop ``tasks``."""
+
+    shards: int
+    spans: list[int]
+    readers: int
+    tasks: int
+
+    def onward(self) -> Route:
+        return self._replace(spans=self.spans[1:])
+
+    def deal(self, grams: Sequence[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        return by_shard(grams, self.shards, self.spans[0])
+
+
+def messages(sender: int, columns: list[np.ndarray], length: int, route: Route) -> pa.RecordBatch:
     """Deal out ascending n-grams, whose keys are the first ``length`` columns, with one row for each span."""
     rows = [
         {"block": sender, "length": length, "shard": shard, "parts": pack_grams([column[own] for column in columns])}
-        for shard, own in by_shard(columns[:length], shards, span)
+        for shard, own in route.deal(columns[:length])
     ]
     return pa.RecordBatch.from_pylist(rows, MESSAGE)
 
@@ -49,12 +65,12 @@ def replies(find: Finder, questions: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, MESSAGE)
 
 
-def replied_values(grams: Sequence[np.ndarray], replied: pa.Table, shards: int, span: int) -> np.ndarray:
+def replied_values(grams: Sequence[np.ndarray], replied: pa.Table, route: Route) -> np.ndarray:
     """Deal a sender's n-grams out again, to match them with the values of their contexts and their own."""
     own_length = replied.filter(replied["length"].to_numpy() == len(grams))
     parts = dict(zip(own_length["shard"].to_pylist(), own_length["parts"].to_pylist()))
     values = np.zeros((2, len(grams[0])), np.int64)
-    for shard, own in by_shard(grams, shards, span):
+    for shard, own in route.deal(grams):
         values[0][own], values[1][own] = map(unpack_integers, parts[shard])
     return values
 
@@ -78,52 +94,50 @@ def merge_counts(batches: Iterator[pa.RecordBatch], length: int, limit: int) ->
     return grams, counts
 
 
-def deliver_counts(counted: DataFrame, shards: int, spans: list[int], limit: int) -> DataFrame:
-    """Relay counted n-grams, which are addressed to the first of ``spans``, until each message is for one shard."""
-    if len(spans) == 1:
+def deliver_counts(counted: DataFrame, route: Route, limit: int) -> DataFrame:
+    """Relay messages of counted n-grams along ``route``, until each message is for one shard."""
+    if len(route.spans) == 1:
         return counted
 
     def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, _, number = (part.as_py() for part in key)
         grams, counts = merge_counts(batches, length, limit)
-        yield messages(number, [*grams, counts], length, shards, spans[1])
-
-    relayed = _with_relay(counted, spans[0]).groupBy(*RELAY).applyInArrow(relay, MESSAGE_COLUMNS)
-    return deliver_counts(relayed, shards, spans[1:], limit)
+        yield messages(number, [*grams, counts], length, route.onward())
 
+    relayed = _by_relay(_with_relay(counted, route), route).applyInArrow(relay, MESSAGE_COLUMNS)
+    return deliver_counts(relayed, route.onward(), limit)
 
-def ask_shards(
-    questions: DataFrame, shards: int, spans: list[int], readers: int, answer: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The stored replies to ``questions``, which are addressed to the first of ``spans``.
 
-    ``answer`` replies to questions for single shards. A span has ``readers`` relays for each of its shards.
-    """
-    if len(spans) == 1:
+def ask_shards(questions: DataFrame, route: Route, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored replies to ``questions`` that take ``route``. At its end, ``answer`` replies for single shards."""
+    if len(route.spans) == 1:
         return stage(answer(questions))
 
     def forward(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
         length, _, number = (part.as_py() for part in key)
         grams, _ = distinct_grams(_pooled(asked.to_pylist())[0])
-        return pa.table(messages(number, grams, length, shards, spans[1]))
+        return pa.table(messages(number, grams, length, route.onward()))
 
     def find(replied: pa.Table, grams: Sequence[np.ndarray]) -> np.ndarray:
         distinct, index = distinct_grams(grams)
-        return replied_values(distinct, replied, shards, spans[1])[:, index]
+        return replied_values(distinct, replied, route.onward())[:, index]
 
     def hand_back(asked: pa.Table, replied: pa.Table) -> pa.Table:
         return pa.table(replies(partial(find, replied), asked.to_pylist()))
 
-    with temporary_stage(_with_relay(questions, spans[0] * readers)) as pooled:
-        onward = pooled.groupBy(*RELAY).applyInArrow(forward, MESSAGE_COLUMNS)
-        replied = ask_shards(onward, shards, spans[1:], readers, answer)
-        returning = replied.withColumn("span", F.col("shard") - F.col("shard") % spans[0])
-        met = pooled.groupBy(*RELAY).cogroup(returning.groupBy("length", "span", "block"))
+    with temporary_stage(_with_relay(questions, route)) as pooled:
+        replied = ask_shards(_by_relay(pooled, route).applyInArrow(forward, MESSAGE_COLUMNS), route.onward(), answer)
+        returning = replied.withColumn("span", F.col("shard") - F.col("shard") % route.spans[0])
+        met = _by_relay(pooled, route).cogroup(_by_relay(returning, route, ["length", "span", "block"]))
         return stage(met.applyInArrow(hand_back, MESSAGE_COLUMNS))
 
 
-def _with_relay(sent: DataFrame, relays: int) -> DataFrame:
-    return sent.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays)))
+def _with_relay(sent: DataFrame, route: Route) -> DataFrame:
+    return sent.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(route.spans[0] * route.readers)))
+
+
+def _by_relay(sent: DataFrame, route: Route, keys: Sequence[str] = RELAY) -> GroupedData:
+    return sent.repartition(route.tasks, *keys).groupBy(*keys)
 
 
 def _pooled(questions: list[dict]) -> tuple[list[np.ndarray], np.ndarray]:
