@@ -31,19 +31,28 @@ class FixedWidth:
 
 
 class Selector:
-    """Finds the nth one, or the nth zero, of bits that stay where they are. It holds one count per 64 of them."""
+    """Finds the nth one, or the nth zero, of bits that stay where they are.
+
+    It counts those before each word of 64 bits, and notes the word that holds every 64th, where a search starts.
+    """
 
     def __init__(self, bits: np.ndarray, of_ones: bool):
         self._words, self._flip = bits.view("<u8"), np.uint64(0 if of_ones else 2**64 - 1)
         ones = np.bitwise_count(self._words)
-        self._before = np.zeros(len(ones), np.min_scalar_type(64 * len(ones)))
-        self._before[1:] = (ones if of_ones else 64 - ones)[:-1]
+        self._before = np.zeros(len(ones) + 1, np.min_scalar_type(64 * len(ones)))
+        self._before[1:] = ones if of_ones else 64 - ones
         np.cumsum(self._before, out=self._before)
+        sampled = np.arange(0, self._before[-1], 64, self._before.dtype)
+        self._hints = np.searchsorted(self._before[1:], sampled, side="right").astype(np.min_scalar_type(len(ones)))
 
     def __getitem__(self, ranks: np.ndarray) -> np.ndarray:
-        ranks = ranks.astype(self._before.dtype)
-        place = np.searchsorted(self._before[1:], ranks, side="right")
-        word, left = self._words[place] ^ self._flip, (ranks - self._before[place]).astype(np.uint8)
+        place, through = self._hints.take(ranks >> 6).astype(np.int64), self._before[1:]
+        ranks = ranks.astype(through.dtype)
+        for _ in range(3):
+            place += through.take(place) <= ranks
+        far = np.flatnonzero(through.take(place) <= ranks)
+        place[far] = np.searchsorted(through, ranks[far], side="right")
+        word, left = self._words.take(place) ^ self._flip, (ranks - self._before.take(place)).astype(np.uint8)
         skipped = np.zeros(len(ranks), np.uint8)
         for half, kind in ((32, np.uint32), (16, np.uint16), (8, np.uint8)):
             below = np.bitwise_count(word.astype(kind))
@@ -85,8 +94,7 @@ class EliasFano:
         """The position of the first element not below each value, and whether it equals the value."""
         bucket = np.minimum(values >> self._low.width, self._last_bucket)
         low = values & ((1 << self._low.width) - 1)
-        first = (self._zeros[np.maximum(bucket - 1, 0)] + 1 - bucket) * (bucket > 0)
-        end = self._zeros[bucket] - bucket
+        first, end = self._bounds(bucket)
         searching = np.flatnonzero(first < end)
         lower, count, wanted = first[searching], (end - first)[searching], low[searching]
         while len(searching):
@@ -97,3 +105,13 @@ class EliasFano:
             going_on = np.flatnonzero(half)
             searching, lower, count, wanted = searching[going_on], lower[going_on], half[going_on], wanted[going_on]
         return first, (first < end) & (self._low[first] == low)
+
+    def _bounds(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each bucket's values begin and end. Only one that runs to the end of a word takes a second select."""
+        start = (self._zeros[np.maximum(buckets - 1, 0)] + 1) * (buckets > 0)
+        skipped = (start & 63).astype(np.uint8)
+        word = self._high.view("<u8").take(start >> 6) >> skipped
+        first, size = start - buckets, np.bitwise_count(word & ~(word + np.uint64(1)))
+        end, going_on = first + size, np.flatnonzero(skipped + size == 64)
+        end[going_on] = self._zeros[buckets[going_on]] - buckets[going_on]
+        return first, end

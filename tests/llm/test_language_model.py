@@ -59,6 +59,13 @@ def test_elias_fano_reads_and_finds_successors(count, universe):
     assert is_equal.tolist() == np.isin(asked, values).tolist()
 
 
+def test_elias_fano_crosses_long_runs_of_equal_values_and_of_empty_buckets():
+    values = np.concatenate([np.zeros(700, np.int64), np.arange(300), np.full(1000, 40_000), [90_000]])
+    sequence, asked = EliasFano.of(values), np.arange(91_000)
+    assert sequence[np.arange(len(values))].tolist() == values.tolist()
+    assert sequence.successor(asked)[0].tolist() == np.searchsorted(values, asked).tolist()
+
+
 def test_elias_fano_is_compact():
     values = np.cumsum(np.random.default_rng(0).integers(0, 64, 10_000))
     assert sum(part.nbytes for part in EliasFano.of(values).parts) * 8 < 7.5 * len(values)
