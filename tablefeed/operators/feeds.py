@@ -10,7 +10,8 @@ from tablefeed.functions.integers import quotient
 from tablefeed.functions.strict_json import with_json_object
 from tablefeed.operators.marks import read_after
 from tablefeed.operators.offsets import DEFAULT_STEP, distinct_records, last_offsets, offset_words
-from tablefeed.plans import lookup, materialize, with_position
+from tablefeed.plans import lookup, materialize, union_all, with_position
+from tablefeed.plans.stages import temporary_folder, write_working_table
 from tablefeed.sinks.reading import open_ledger, read_committed, read_epochs
 from tablefeed.sinks.writing import upsert_epoch, write_audited
 from tablefeed.tables import PARTITION, RECORD
@@ -70,37 +71,46 @@ def with_verdict(records: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def not_yet_stored(records: DataFrame, path: str) -> DataFrame:
-    """Each record once, unless the audited folder at ``path`` has it already.
+    """Those of the ``records`` that the audited folder at ``path`` does not have yet.
 
     Copies share their appended_at, so only stored rows within the time span of ``records`` are
     compared, and Parquet statistics skip the rest of the folder.
     """
     spark = records.sparkSession
     if not open_ledger(spark, path).has_commits():
-        return records.distinct()
+        return records
     micros = F.unix_micros("appended_at")
     span = records.agg(F.min(micros), F.max(micros)).first()
     first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
     stored = read_committed(spark, path).where(F.col("appended_at").between(first, last))
-    return records.distinct().join(stored.select(*RECORD), RECORD, "left_anti").select(*records.columns)
+    return records.join(stored.select(*RECORD), RECORD, "left_anti").select(*records.columns)
 
 
-def ingest(records: DataFrame, feeds: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Append new records to a clean table or, with their verdict, to a quarantine. A rerun adds nothing."""
-    judged, accepted = with_verdict(records, feeds), F.col("verdict") == "accepted"
-    write_audited(not_yet_stored(judged.where(accepted).drop("verdict"), table_path), table_path, "append")
-    write_audited(not_yet_stored(judged.where(~accepted), quarantine_path), quarantine_path, "append")
+def ingest(records: DataFrame, feeds: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Append new records to a clean table or, with their verdict, to a quarantine. A rerun adds nothing.
 
-
-def ingest_report(records: DataFrame, feeds: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Per feed and verdict, the records stored and how many more rows than that ``records`` holds."""
-    spark, key = records.sparkSession, ["feed_id", "verdict"]
+    Returns the row_count that arrived per feed and verdict, copies included. The log is scanned, judged and
+    deduplicated once, so both folders and these counts describe the same rows even if it changes meanwhile.
+    """
+    counted = with_verdict(records, feeds).groupBy(*records.columns, "verdict").agg(F.count("*").alias("_copies"))
+    accepted = F.col("verdict") == "accepted"
+    with temporary_folder(records.sparkSession, "judged") as folder:
+        write_working_table(counted, folder, "verdict")
+        judged = records.sparkSession.read.schema(counted.schema).parquet(folder)
+        clean, rejected = judged.where(accepted).drop("verdict"), judged.where(~accepted)
+        for rows, path in ((clean, table_path), (rejected, quarantine_path)):
+            write_audited(not_yet_stored(rows.drop("_copies"), path), path, "append")
+        return materialize(judged.groupBy("feed_id", "verdict").agg(F.sum("_copies").alias("row_count")))
+
+
+def ingest_report(arrivals: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Per feed and verdict, the records stored and how many more rows than that ``ingest`` counted as ``arrivals``."""
+    spark, key = arrivals.sparkSession, ["feed_id", "verdict"]
     table = read_committed(spark, table_path).select("feed_id", F.lit("accepted").alias("verdict"))
-    stored = table.union(read_committed(spark, quarantine_path).select(*key)).withColumn("is_stored", F.lit(True))
-    arrived = with_verdict(records, feeds).select(*key, F.lit(False).alias("is_stored"))
-    record_count, row_count = F.count_if("is_stored"), F.count_if(~F.col("is_stored"))
+    both = union_all([table, read_committed(spark, quarantine_path).select(*key), arrivals])
+    record_count, row_count = F.count_if(F.col("row_count").isNull()), F.coalesce(F.sum("row_count"), F.lit(0))
     counts = record_count.alias("record_count"), (row_count - record_count).alias("copies_dropped")
-    return stored.union(arrived).groupBy(*key).agg(*counts)
+    return both.groupBy(*key).agg(*counts)
 
 
 def repartition_feeds(records: DataFrame, partitions: int) -> DataFrame:

@@ -157,8 +157,7 @@ def feed_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each record once, in a clean table if its feed's declaration allows it or else in quarantine."""
     folder = new_folder(spark, "ingest")
     tables, paths = load_all(spark, data_dir, "feed_records", "feeds"), (f"{folder}/table", f"{folder}/quarantine")
-    feeds.ingest(*tables, *paths)
-    return feeds.ingest_report(*tables, *paths)
+    return feeds.ingest_report(feeds.ingest(*tables, *paths), *paths)
 
 
 def feed_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
