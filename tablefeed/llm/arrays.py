@@ -70,7 +70,29 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     opens[:1] = True
     for column in columns:
         opens[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(opens), np.cumsum(opens) - 1
+    numbers = opens.astype(np.int64)
+    numbers[:1] = 0
+    return np.flatnonzero(opens), np.cumsum(numbers, out=numbers)
+
+
+def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of non-negative int64, ascending, and each value's index in them.
+
+    Where a value leaves room for its position in the same word, a plain sort replaces the far slower indirect one.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 64:
+        return np.unique(values, return_inverse=True)
+    small = np.min_scalar_type(2**bits - 1)
+    tagged = values.view(np.uint64) << np.uint64(bits)
+    tagged |= np.arange(len(values), dtype=small)
+    tagged.sort()
+    order = tagged.astype(small) & small.type(2**bits - 1)
+    tagged >>= np.uint64(bits)
+    starts, ranks = runs(tagged)
+    distinct, index = tagged[starts].view(np.int64), tagged.view(np.int64)
+    index[order] = ranks
+    return distinct, index
 
 
 def save_arrays(arrays: dict[str, np.ndarray]) -> pa.Buffer:

@@ -22,6 +22,15 @@ RARE = 2**20
 ABSENT = -1
 
 
+def number_words(grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the rare words in these key columns, and the columns as ids."""
+    ids = np.concatenate(grams)
+    places = np.flatnonzero(ids >= RARE)
+    rare, ranks = np.unique(ids[places], return_inverse=True)
+    ids[places] = RARE + ranks
+    return rare, ids.reshape(len(grams), -1)
+
+
 class Level(NamedTuple):
     """``words`` opens with a zero, so that the value at a node's pointer is the base of its children."""
 
@@ -58,13 +67,11 @@ class NgramTrie(NamedTuple):
     @classmethod
     def of(cls, grams: Sequence[np.ndarray], context_values: np.ndarray, gram_values: np.ndarray) -> NgramTrie:
         """Build from the key columns of distinct n-grams in ascending order."""
-        rare = np.unique(np.concatenate([keys[keys >= RARE] for keys in grams]))
+        rare, columns = number_words(grams)
         levels, parents, parent_count = [], np.zeros(len(gram_values), np.int64), 1
-        for keys in grams:
-            starts, nodes = runs(parents, keys)
-            ids = keys[starts]
-            ids[ids >= RARE] = RARE + np.searchsorted(rare, ids[ids >= RARE])
-            levels.append(Level.of(parents[starts], ids, parent_count if len(ids) else 1))
+        for ids in columns:
+            starts, nodes = runs(parents, ids)
+            levels.append(Level.of(parents[starts], ids[starts], parent_count if len(starts) else 1))
             parents, parent_count = nodes, len(starts)
         return cls(EliasFano.of(rare), levels, FixedWidth.of(context_values), FixedWidth.of(gram_values))
 

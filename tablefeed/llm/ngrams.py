@@ -13,6 +13,7 @@ import xxhash
 
 from tablefeed.llm.arrays import (
     byte_lengths,
+    dense_ranks,
     list_offsets,
     offsets_of,
     pack_integers,
@@ -21,7 +22,7 @@ from tablefeed.llm.arrays import (
     to_list,
     unpack_integers,
 )
-from tablefeed.llm.ngram_trie import RARE
+from tablefeed.llm.ngram_trie import RARE, number_words
 
 BLOCK_BYTES = 4 << 20
 # The key of the token that ends a text. It also stands for whatever comes before a text's first word.
@@ -119,12 +120,12 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def distinct_rows(columns: Sequence[np.ndarray], base: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows of columns that hold the numbers below ``base``, ascending, and each row's index in them."""
-    distinct, index = [np.arange(base)], columns[0]
+    distinct, index = [], columns[0]
     for column in columns[1:]:
-        combined, index = np.unique(index * base + column, return_inverse=True)
-        prefix, last = np.divmod(combined, base)
-        distinct = [*(earlier[prefix] for earlier in distinct), last]
-    return distinct, index
+        combined, index = dense_ranks(index * base + column)
+        prefix = combined // base
+        distinct = [*([earlier[prefix] for earlier in distinct] or [prefix]), combined - prefix * base]
+    return distinct or [np.arange(base)], index
 
 
 def hot_context(grams: Sequence[np.ndarray]) -> np.ndarray:
@@ -139,9 +140,15 @@ def hot_context(grams: Sequence[np.ndarray]) -> np.ndarray:
 
 def distinct_grams(grams: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows of any key columns, ascending, and each row's index in them."""
-    keys, codes = np.unique(np.concatenate(grams), return_inverse=True)
-    distinct, index = distinct_rows(codes.reshape(len(grams), -1), len(keys))
-    return [keys[column] for column in distinct], index
+    if len(grams) == 1:
+        keys, index = dense_ranks(grams[0])
+        return [keys], index
+    rare, columns = number_words(grams)
+    distinct, index = distinct_rows(columns, RARE + len(rare))
+    for ids in distinct:
+        places = np.flatnonzero(ids >= RARE)
+        ids[places] = rare[ids[places] - RARE]
+    return distinct, index
 
 
 def hop_spans(shards: int) -> list[int]:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefeed.llm import jobs, language_model, ngrams
+from tablefeed.llm.arrays import dense_ranks
 from tablefeed.llm.elias_fano import EliasFano
 from tablefeed.llm.ngram_trie import RARE, NgramTrie
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_documents, words
@@ -71,6 +72,22 @@ def test_elias_fano_is_compact():
     assert sum(part.nbytes for part in EliasFano.of(values).parts) * 8 < 7.5 * len(values)
 
 
+@pytest.mark.parametrize("count", [0, 1, 255, 256, 70_000])
+@pytest.mark.parametrize("bits", [1, 47, 48, 55, 56, 57, 63])
+def test_dense_ranks_on_both_sides_of_a_full_word(count, bits):
+    draw = np.random.default_rng(bits)
+    values = draw.choice(np.append(draw.integers(0, 2**bits - 1, 99), 2**bits - 1), count)
+    distinct, index = dense_ranks(values)
+    assert distinct.tolist() == sorted(set(values.tolist())) and (distinct[index] == values).all()
+
+
+@pytest.mark.parametrize("length", [1, 2, 3])
+def test_distinct_grams_of_common_and_rare_words(length):
+    grams = np.random.default_rng(length).choice([0, 1, RARE - 1, RARE, RARE + 1, 2**40, 2**62], (length, 500))
+    distinct, index = ngrams.distinct_grams(list(grams))
+    assert list(zip(*distinct)) == sorted(set(zip(*grams))) and (np.array(distinct)[:, index] == grams).all()
+
+
 def test_trie_finds_exactly_what_it_holds():
     draw, keys = random.Random(0), [0, 1, 2, 9, RARE - 1, RARE, RARE + 5, 2**62]
     grams = sorted({tuple(draw.choices(keys[:-1], k=3)) for _ in range(60)})
