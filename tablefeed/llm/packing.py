@@ -11,6 +11,7 @@ import heapq
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import compress, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from tablefeed.plans import lookup, with_position
 
 ID_BYTES = 4
 CACHED_WORDS = 2**19
-CACHED_WORD_LENGTH = 32
+CACHED_WORD_BYTES = 64
 LOT_COLUMNS = ["length", "first_rank", "count", "skipped"]
 SLOT_COLUMNS = [*LOT_COLUMNS, "taken", "first_place", "first_sequence", "copies", "first_offset"]
 
@@ -59,10 +60,13 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capaci
     empty text is the end id alone. Repeated rows each get their pieces; other columns are left out. An
     empty table has no pieces.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    context = documents.sparkSession.sparkContext
+    definition = context.broadcast(read_tokenizer(tokenizer_path))
+    # Each Python worker keeps its copy of a broadcast between tasks, so this cache outlasts the task that fills it.
+    known_words = context.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _CachingEncoder(WordEncoder(definition.value))
+        encoder = _CachingEncoder(WordEncoder(definition.value), known_words.value)
         for batch in batches:
             for part in slices(byte_lengths(batch["text"])):
                 yield _pieces(batch["doc_id"][part], *encoder.encode(batch["text"][part]), end_id, capacity)
@@ -200,27 +204,34 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int,
 
 
 class _CachingEncoder:
-    """Encodes texts word by word, remembering a bounded number of short words."""
+    """Encodes texts word by word, remembering a bounded number of short words in ``known``.
 
-    def __init__(self, encoder: WordEncoder):
-        self._encoder = encoder
-        self._known: dict[str, bytes] = {}
+    A full cache forgets its younger half: the commonest words were met first, and so they stay.
+    """
+
+    def __init__(self, encoder: WordEncoder, known: dict[str, bytes]):
+        self._encoder, self._known = encoder, known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each begin."""
         words, first_words = split_spaced_words(texts)
         coded = words.dictionary_encode()
-        distinct = to_list(coded.dictionary)
-        new = [word for word in distinct if word not in self._known]
-        lists = self._encoder.encode(new)
-        encoded = binary_array(lists.flatten().to_numpy().astype("<u4").view(np.uint8), list_offsets(lists) * ID_BYTES)
-        self._known.update(zip(new, to_list(encoded)))
-        table = pa.array([self._known[word] for word in distinct], pa.binary())
+        cached = pa.array(list(map(self._known.get, to_list(coded.dictionary))), pa.binary())
+        new = np.flatnonzero(cached.is_null().to_numpy(zero_copy_only=False))
+        table = pa.concat_arrays([cached.fill_null(b""), self._learn(coded.dictionary.take(new))])
+        places = np.arange(len(cached), dtype=np.int32)
+        places[new] = len(cached) + np.arange(len(new))
+        data, offsets = byte_buffers(table.take(places.take(coded.indices.to_numpy())))
+        return data.view("<u4"), offsets[first_words] // ID_BYTES
 
-        for word in new:
-            if len(word) > CACHED_WORD_LENGTH:
-                del self._known[word]
+    def _learn(self, words: pa.Array) -> pa.Array:
+        strings = to_list(words)
+        lists = self._encoder.encode(strings)
+        encoded = binary_array(lists.flatten().to_numpy().astype("<u4").view(np.uint8), list_offsets(lists) * ID_BYTES)
+        is_short = byte_lengths(words) <= CACHED_WORD_BYTES
+        self._known.update(compress(zip(strings, to_list(encoded)), is_short.tolist()))
         if len(self._known) > CACHED_WORDS:
+            older = dict(islice(self._known.items(), CACHED_WORDS // 2))
             self._known.clear()
-        data, offsets = byte_buffers(table.take(coded.indices))
-        return data.view("<u4"), offsets[first_words] // ID_BYTES
+            self._known.update(older)
+        return encoded

@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -154,6 +157,29 @@ def test_awkward_lengths_are_cut_until_little_is_padding(lengths):
     assert patterns[0].used <= 2048 and len(patterns) <= 3 * 2048
 
 
+def test_the_word_cache_stays_bounded_and_keeps_the_common_words(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 10)
+    known, encoder = {}, WordEncoder(read_tokenizer(WORDS))
+    for task in range(5):
+        texts = ["of the " + "long" * 20, "", " ".join(f"rare{task}x{number}" for number in range(4 * task))]
+        with mock.patch.object(encoder, "encode", wraps=encoder.encode) as encode:
+            ids, bounds = packing._CachingEncoder(encoder, known).encode(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == whole_text_ids(WORDS, texts)
+        assert (" the" in encode.call_args.args[0]) == (task == 0)
+        assert len(known) <= 10 and max(map(len, known)) <= packing.CACHED_WORD_BYTES
+
+
+def test_a_worker_encodes_a_word_once_for_all_its_tasks(spark, monkeypatch):
+    def stamp(words):
+        """Made-up ids that name the process and the call that encoded a word."""
+        return pa.array([[os.getpid(), random.getrandbits(31)] for _ in words], pa.list_(pa.int32()))
+
+    monkeypatch.setattr(packing, "WordEncoder", lambda definition: SimpleNamespace(encode=stamp))
+    texts = spark.range(64, numPartitions=64).selectExpr("id AS doc_id", "'word' AS text")
+    stamps = {bytes(piece.ids) for piece in packing.cut_documents(texts, WORDS, end_id=1).collect()}
+    assert len(stamps) == len({ids[: packing.ID_BYTES] for ids in stamps}) < 64
+
+
 def test_cut_pieces_hold_every_id_once(spark):
     lengths = {key: random.Random(key).choice([3, 33, 33, 40, 60, 61]) for key in range(300)}
     ids = {key: np.arange(100 * key, 100 * key + length, dtype="<u4").tobytes() for key, length in lengths.items()}
