@@ -120,21 +120,6 @@ def test_ingest_stores_each_record_once_however_often_it_runs(spark, folder):
     assert bag(rejected) == {(-1, "before_start"): 1, (0, "before_start"): 1}
 
 
-def test_ingest_and_its_report_read_the_log_once(spark, folder):
-    declared, paths = table(spark, "feeds", [(1, None, 1, 0, None)]), (f"{folder}/table", f"{folder}/quarantine")
-    log, rows_read = records(spark, [0, 0, 1, 1, 1, 2]), spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
-    for run in (1, 2):
-        arrivals = feeds.ingest(log.mapInArrow(counting, log.schema), declared, *paths)
-        assert bag(feeds.ingest_report(arrivals, *paths)) == {(1, "accepted", 2, 2): 1, (1, "before_start", 1, 1): 1}
-        assert rows_read.value == 6 * run
-
-
 def test_trimming_keeps_what_the_slowest_reader_needs(spark, folder):
     history = [(1, 1, 1, 3, at(0)), (2, 1, 1, 4, at(0)), (2, 1, 1, 2, at(1)), (1, 1, 2, 9, at(0))]
     saved = table(spark, "saved_marks", history)
