@@ -31,7 +31,8 @@ Messages = list[WriterCommitMessage | None]
 WRITE_MODES = (*CREATING_MODES, *REPLACING_MODES, "append", "update", COMPACT)
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 EPOCH_ID_PROPERTY = "streaming.sql.batchId"
-ROW_GROUP_BYTES = 64 << 20
+# A row group is held whole until it is encoded, by every task at once and outside the executor's heap.
+ROW_GROUP_BYTES = 8 << 20
 
 # Stored with every row. A compaction brings the tags of the first writer along, and sets only the order.
 TAGS = [AUDIT_PREFIX + name for name in Attempt._fields]
@@ -143,6 +144,9 @@ class FolderWriter:
         except Exception as error:
             self.abort_task(attempt, file_id, receipt["row_count"], error)
             raise
+        finally:
+            # Spark keeps the worker for other tasks, and Arrow would keep the freed buffers with it.
+            pa.default_memory_pool().release_unused()
         message = WriterCommitMessage()
         message.job_id, message.order, message.receipt = attempt.job_id, self.order, receipt
         return message
@@ -157,14 +161,17 @@ class FolderWriter:
         stored = pa.unify_schemas([given, audit])
         if self.write_mode == COMPACT:
             given, tags = stored.remove(len(stored) - 1), tags[-1:]
-        pending, pending_bytes = [], 0
+        pending, pending_bytes, repeated = [], 0, []
         with pq.ParquetWriter(stream, stored, store_schema=False, write_page_index=True) as parquet:
             try:
                 for batch in batches:
+                    # All batches share one copy of the tags, which are often as wide as the rows.
+                    if not repeated or len(repeated[0]) < batch.num_rows:
+                        repeated = [pa.repeat(tag, batch.num_rows) for tag in tags]
                     columns = batch.select(given.names).cast(given).columns
-                    columns += [pa.repeat(tag, batch.num_rows) for tag in tags]
+                    columns += [tag[: batch.num_rows] for tag in repeated]
                     pending.append(pa.record_batch(columns, schema=stored))
-                    pending_bytes += pending[-1].nbytes
+                    pending_bytes += batch.nbytes
                     if pending_bytes >= ROW_GROUP_BYTES:
                         parquet.write_table(pa.Table.from_batches(pending))
                         pending, pending_bytes = [], 0

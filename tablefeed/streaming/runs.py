@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,6 +26,8 @@ from tablefeed.sinks.writing import write_stream_audited
 from tablefeed.tables import PARTITION, RECORD
 
 SEGMENT_BITS, FEED_BITS = 20, 5
+# A worker holds on to the rows of a tile that it has read, so tiles whose rows carry payloads are shorter.
+PAYLOAD_SEGMENT_BITS = 16
 # One unused bit above the offset keeps the runs of neighbouring feeds from touching.
 STRIDE_BITS = SEGMENT_BITS + 1
 PLACE_BITS = STRIDE_BITS + FEED_BITS
@@ -41,7 +43,10 @@ _REPORTED = [*SEGMENT, "first_offset", "last_offset", "copy_count", "missing_bef
 
 
 def drop_redeliveries(records: DataFrame) -> DataFrame:
-    """Pass on each record of a stream the first time that it is seen, for append mode. None is too late."""
+    """Pass on each record of a stream the first time that it is seen, for append mode. None is too late.
+
+    Its segments are of 65,536 offsets, so a deep partition brings no more records than that to one call.
+    """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,8 +63,8 @@ def drop_redeliveries(records: DataFrame) -> DataFrame:
 
     # Copies are thinned before the shuffle. A row passes pandas as text, which keeps its values from being coerced.
     as_text = F.to_json(F.struct("*"), EXACT_JSON).alias("row")
-    packed = records.mapInArrow(thin, records.schema).select(*_tiled(), as_text)
-    new = packed.groupBy(*TILE).applyInPandasWithState(
+    packed = records.mapInArrow(thin, records.schema).select(*_tiled(PAYLOAD_SEGMENT_BITS), as_text)
+    new = _by_tile(packed).applyInPandasWithState(
         keep_new, "row STRING", "runs BINARY", "append", GroupStateTimeout.NoTimeout
     )
     parsed = F.from_json("row", records.schema, {**EXACT_JSON, "mode": "FAILFAST"})
@@ -199,14 +204,19 @@ def longs(names: list[str]) -> str:
     return ", ".join(f"{name} BIGINT" for name in names)
 
 
-def _tiled() -> list[Column]:
+def _tiled(segment_bits: int = SEGMENT_BITS) -> list[Column]:
     """The columns of ``TILE``, and the record's place in it."""
     feed, offset = F.col("feed_id").cast("long"), F.col("row_offset").cast("long")
-    place = F.shiftleft(F.pmod(feed, F.lit(1 << FEED_BITS)), STRIDE_BITS) + F.pmod(offset, F.lit(1 << SEGMENT_BITS))
-    tile = F.shiftright(feed, FEED_BITS), F.col("source_partition").cast("long"), F.shiftright(offset, SEGMENT_BITS)
+    place = F.shiftleft(F.pmod(feed, F.lit(1 << FEED_BITS)), STRIDE_BITS) + F.pmod(offset, F.lit(1 << segment_bits))
+    tile = F.shiftright(feed, FEED_BITS), F.col("source_partition").cast("long"), F.shiftright(offset, segment_bits)
     return [*(value.alias(name) for name, value in zip(TILE, tile)), place.alias("place")]
 
 
+def _by_tile(rows: DataFrame) -> GroupedData:
+    """Group by ``TILE`` as one JSON array, since Spark converts each column for pandas anew in every call."""
+    return rows.withColumn("tile", F.to_json(F.array(*TILE))).drop(*TILE).groupBy("tile")
+
+
 def _least_from_here_on(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For rows in ascending ``groups``, the least value of each row and those after it in its group."""
     distinct, ranks = np.unique(values, return_inverse=True)

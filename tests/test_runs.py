@@ -18,7 +18,7 @@ from tablefeed.sinks.storage import Folder
 from tablefeed.streaming.replay import play
 from tablefeed.streaming.routing import start_deduplication
 from tablefeed.streaming.runs import SEGMENT_BITS, merge_runs, read_runs, start_gap_watch
-from tests.support import arriving, at, bag, table
+from tests.support import arriving, at, bag, column, table
 
 SEGMENT = 1 << SEGMENT_BITS
 DAY = 1440
@@ -138,3 +138,12 @@ def test_deduplication_survives_a_crash_keeps_values_whole_and_leaves_no_working
     stored, expected = read_committed(spark, f"{folder}/table"), dense(spark, range(-2, 651)).withColumns(odd)
     assert stored.count() == 653 and expected.exceptAll(stored).isEmpty()
     assert scratch.names("") == before and state_bytes(spark, folder) == 2 * 16
+
+
+def test_deduplication_takes_a_deep_partition_in_bounded_groups(spark, tmp_path):
+    replay, folder = arriving(dense(spark, range(70_000)), dense(spark, range(65_000, 70_001))), str(tmp_path)
+    play([replay], [start_deduplication(replay.stream, folder)])
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint").select("value.groupState.runs")
+    runs = [np.frombuffer(row.runs, np.int64) for row in state.collect()]
+    assert sorted(last - first + 1 for first, last in runs) == [4465, 65_536]
+    assert column(read_committed(spark, f"{folder}/table"), "row_offset") == list(range(70_001))
