@@ -11,6 +11,7 @@ import itertools
 import json
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack, closing
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -121,26 +122,28 @@ class FolderWriter:
         """Write one attempt's rows and return its receipt, or note its abort and fail."""
         file_id = uuid.uuid4().hex
         receipt = {"partition_id": attempt.partition_id, "attempt_number": attempt.attempt_number, "row_count": 0}
-        builders = self.summaries.builders()
+        builders = []
 
-        def counted() -> Batches:
-            for batch in batches:
+        def counted(rows: Batches) -> Batches:
+            for batch in rows:
                 receipt["row_count"] += batch.num_rows
-                for builder in builders.values():
+                for builder in builders:
                     builder.add(batch)
                 yield batch
 
         try:
-            rows = counted()
-            first = next(rows, None)
+            first = next(batches, None)
             if first is not None:
-                receipt["file"] = attempt.file("data", f"{file_id}.{self.file_format}")
-                with self.ledger.folder.create(receipt["file"]) as stream:
-                    self.encode(attempt, itertools.chain([first], rows), stream)
-                for kind, builder in builders.items():
-                    receipt[kind] = attempt.file(kind, f"{file_id}.parquet")
-                    with self.ledger.folder.create(receipt[kind]) as stream:
-                        receipt.update(builder.write(stream))
+                with ExitStack() as opened:
+                    receipt["file"] = attempt.file("data", f"{file_id}.{self.file_format}")
+                    for kind in self.summaries.chosen():
+                        receipt[kind] = attempt.file(kind, f"{file_id}.parquet")
+                        stream = opened.enter_context(self.ledger.folder.create(receipt[kind]))
+                        builders.append(opened.enter_context(closing(self.summaries.builder(kind, stream))))
+                    with self.ledger.folder.create(receipt["file"]) as stream:
+                        self.encode(attempt, counted(itertools.chain([first], batches)), stream)
+                    for builder in builders:
+                        receipt.update(builder.finish())
         except Exception as error:
             self.abort_task(attempt, file_id, receipt["row_count"], error)
             raise

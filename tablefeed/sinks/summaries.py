@@ -29,6 +29,8 @@ SUMS = [ROWS, *DIGESTS]
 
 # A node of the checksum tree holds the offsets that agree above so many bits. The root holds all.
 LEAF, BRANCH, ROOT = LEVELS = (6, 16, 64)
+# A task holds about so many leaves at most. In a file of scattered offsets, every row has a leaf of its own.
+HELD_LEAVES = 1 << 15
 
 # A key sets six bits in one word of its file's filter. Under half a percent of absent keys then pass.
 BITS_PER_KEY, BITS_SET = 16, 6
@@ -62,10 +64,9 @@ class Summaries(NamedTuple):
     def hash_columns(self) -> list[str]:
         return DIGESTS * bool(self.checksums) + [KEY_HASH] * bool(self.key_filter)
 
-    def builders(self) -> dict[str, ChecksumTree | KeyFilter]:
-        """What builds each kind for one file."""
-        builders = {"checksums": ChecksumTree(self.checksums), "key_filter": KeyFilter()}
-        return {kind: builders[kind] for kind in self.chosen()}
+    def builder(self, kind: str, stream: pa.NativeFile) -> ChecksumTree | KeyFilter:
+        """What writes one file's summary of this kind to ``stream``."""
+        return ChecksumTree(self.checksums, stream) if kind == "checksums" else KeyFilter(stream)
 
 
 def with_digests(rows: DataFrame) -> DataFrame:
@@ -83,26 +84,44 @@ def key_hash(names: Sequence[str]) -> Column:
 class ChecksumTree:
     """Counts a file's rows and sums their digests, per partition and offset range, at each level.
 
-    Sums take no notice of order, and those of any files or ranges add up to those of their union.
+    Sums take no notice of order, and those of any files or ranges add up to those of their union. So the tree
+    is stored in parts as the rows pass, and readers add up the shares that a node has in several of them.
     """
 
-    def __init__(self, columns: Sequence[str]):
-        self._columns, self._leaves = columns, []
+    def __init__(self, columns: Sequence[str], stream: pa.NativeFile):
+        self._columns, self._stream, self._parquet = columns, stream, None
+        self._leaves, self._totals = [], dict.fromkeys(DIGESTS, 0)
 
     def add(self, batch: pa.RecordBatch) -> None:
         *partition, offset = self._columns
         digests = {name: batch[name].cast(pa.decimal128(38)) for name in DIGESTS}
         counted = {NODE: batch[offset].cast(pa.int64()), ROWS: np.ones(batch.num_rows, np.int64), **digests}
         self._leaves.append(self._parents(pa.table({name: batch[name] for name in partition} | counted), 0, LEAF))
-
-    def write(self, stream: pa.NativeFile) -> dict:
-        """Store each level in row groups of its own, and return the whole file's sums for its receipt."""
-        nodes = pa.concat_tables(self._leaves)
-        with pq.ParquetWriter(stream, nodes.schema.append(pa.field(LEVEL, pa.int64())), store_schema=False) as parquet:
-            for below, level in zip((LEAF, *LEVELS), LEVELS):
-                nodes = self._parents(nodes, below, level)
-                parquet.write_table(nodes.append_column(LEVEL, pa.repeat(level, len(nodes))))
-        return {"checksum": "".join(f"{int(pc.sum(nodes[name]).as_py()) % 2**64:016x}" for name in DIGESTS)}
+        if sum(map(len, self._leaves)) >= HELD_LEAVES:
+            self._leaves = [self._parents(pa.concat_tables(self._leaves), LEAF, LEAF)]
+            if 2 * len(self._leaves[0]) >= HELD_LEAVES:
+                self._store_part()
+
+    def finish(self) -> dict:
+        """Store the last part, and return the whole file's sums for its receipt."""
+        if self._leaves:
+            self._store_part()
+        return {"checksum": "".join(f"{total % 2**64:016x}" for total in self._totals.values())}
+
+    def close(self) -> None:
+        if self._parquet:
+            self._parquet.close()
+
+    def _store_part(self) -> None:
+        """Store the leaves at hand and the nodes above them, each level in row groups of its own."""
+        nodes, self._leaves = pa.concat_tables(self._leaves), []
+        schema = nodes.schema.append(pa.field(LEVEL, pa.int64()))
+        self._parquet = self._parquet or pq.ParquetWriter(self._stream, schema, store_schema=False)
+        for below, level in zip((LEAF, *LEVELS), LEVELS):
+            nodes = self._parents(nodes, below, level)
+            self._parquet.write_table(nodes.append_column(LEVEL, pa.repeat(level, len(nodes))))
+        for name in DIGESTS:
+            self._totals[name] += int(pc.sum(nodes[name], min_count=0).as_py())
 
     def _parents(self, nodes: pa.Table, below: int, level: int) -> pa.Table:
         keys = [*self._columns[:-1], NODE]
@@ -118,13 +137,13 @@ class KeyFilter:
     under a ``slot`` that tells both the depth and the word, so probing all filters of a folder is an equi-join.
     """
 
-    def __init__(self):
-        self._hashes = []
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self._hashes = stream, []
 
     def add(self, batch: pa.RecordBatch) -> None:
         self._hashes.append(pc.unique(batch[KEY_HASH]))
 
-    def write(self, stream: pa.NativeFile) -> dict:
+    def finish(self) -> dict:
         """Store the filter, and return its depth for the receipt."""
         hashes = pc.unique(pa.chunked_array(self._hashes)).to_numpy()
         depth = min(max(1, (len(hashes) * BITS_PER_KEY // WORD_SIZE).bit_length()), MAX_DEPTH)
@@ -133,5 +152,9 @@ class KeyFilter:
             np.bitwise_or.at(words, places, 1 << ((hashes >> (bit * WORD_BITS)) & (WORD_SIZE - 1)))
         table = pa.table({"slot": np.arange(len(words), 2 * len(words)), "bits": words})
         encoding = {"use_dictionary": False, "column_encoding": {"slot": "DELTA_BINARY_PACKED"}}
-        pq.write_table(table, stream, store_schema=False, write_page_index=True, data_page_size=1 << 16, **encoding)
+        pages = {"write_page_index": True, "data_page_size": 1 << 16}
+        pq.write_table(table, self._stream, store_schema=False, **pages, **encoding)
         return {"filter_depth": depth}
+
+    def close(self) -> None:
+        self._hashes.clear()

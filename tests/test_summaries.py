@@ -148,3 +148,11 @@ def test_a_lookup_heeds_updates_unfiltered_files_and_compactions(spark, folder):
         assert bag(rows.select("key", "value", "job_id")) == {("a", 1, "unfiltered"): 1, (None, 4, "filtered"): 1}
         compact(spark, folder)
     assert data_files(find_keys(spark, folder, keys.where("key = 'absent'")).rows) == []
+
+
+def test_trees_that_are_stored_in_different_parts_still_differ_only_at_the_damage(spark, folder):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("1 AS part", "id % 50000 * 64 + id DIV 50000 AS offset")
+    replica = rows.where("offset != 6401").sortWithinPartitions(F.desc("offset"))
+    for name, content in (("a", rows), ("b", replica)):
+        write_audited(content, f"{folder}/{name}", summaries=Summaries(checksums=["part", "offset"]))
+    assert bag(compare_folders(spark, f"{folder}/a", f"{folder}/b")) == {(1, 6401, "missing", 1, 0, 6399, 6463): 1}

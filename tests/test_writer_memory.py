@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablefeed.sinks.formats import FolderWriter
 from tablefeed.sinks.ledger import Attempt
+from tablefeed.sinks.summaries import DIGESTS, LEVEL, LEVELS, SUMS
 
 MB = 1 << 20
 
@@ -37,3 +39,14 @@ def test_a_task_holds_little_of_a_large_file_and_tags_batches_of_any_size(folder
     stored = pq.read_table(Path(folder, receipt["file"]))
     assert receipt["row_count"] == len(stored) == sum(sizes)
     assert [column.unique().to_pylist() for column in stored.columns] == [["x" * 100], ["job"], [3], [2], [1], [0]]
+
+
+def test_a_task_holds_few_checksums_of_scattered_offsets_and_stores_them_all(folder):
+    numbers = (np.arange(start, start + 10_000) for start in range(0, 600_000, 10_000))
+    batches = (pa.record_batch({"offset": part * 64, DIGESTS[0]: part, DIGESTS[1]: -part}) for part in numbers)
+    receipt, held = write_watching(folder, next(batches), batches, summaries='{"checksums": ["offset"]}')
+    assert held < 16 * MB
+    total = sum(range(600_000))
+    assert receipt["checksum"] == f"{total:016x}{2**64 - total:016x}"
+    levels = pq.read_table(Path(folder, receipt["checksums"])).group_by(LEVEL).aggregate([(n, "sum") for n in SUMS])
+    assert sorted(tuple(row.values()) for row in levels.to_pylist()) == [(n, 600_000, total, -total) for n in LEVELS]
