@@ -8,6 +8,7 @@ from datetime import datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablefeed import read_committed
 from tablefeed.operators import checkpoints, delivery, jobs
@@ -88,6 +89,17 @@ def test_delivery_repair(spark, folder):
     assert bag(read_committed(spark, f"{folder}-quarantine")) == {(*staged("a", 8), 1): 1}
 
 
+def test_a_repair_reads_each_staged_payload_once_and_quarantines_every_copy(spark, folder):
+    strays = [staged("a", 8), staged("a", 8, "other", key="k")]
+    given = {**DELIVERY, "staged_rows": DELIVERY["staged_rows"] + strays}
+    tables, reads = {name: table(spark, name, rows) for name, rows in given.items()}, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, "string")
+    tables["staged_rows"] = tables["staged_rows"].withColumn("string_value", counted("string_value"))
+    delivery.repair_delivery(*tables.values(), folder, f"{folder}-quarantine")
+    assert reads.value == len(given["staged_rows"])
+    assert bag(read_committed(spark, f"{folder}-quarantine")) == {(*strays[0], 1): 2, (*strays[1], 1): 1}
+
+
 def test_target_current_rows(run):
     writers = [job("old"), job("new", "Overwrite"), job("skip", "ignore"), job("late")]
     writers += [job("up", "update"), job("more", kind="microbatch")]
