@@ -181,14 +181,20 @@ def sink_mixed_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to, update and overwrite two folders alike, compacting one, and read both with their rows' writers."""
     records, snapshots = load(spark, data_dir, "feed_records"), []
     writers = tasks_for(records.count(), MIN_WRITERS)
-    for name, compacted_after in (("plain", ()), ("compacted", (2, 4))):
-        folder = new_folder(spark, name)
-        for write_no, (mode, rows) in enumerate(zip(MIXED_MODES, offset_slices(records, len(MIXED_MODES))), start=1):
-            dealt, job_id = assign_writers(rows, writers, "feed_id", "row_offset"), f"{name}-{write_no}"
-            write_audited(dealt, folder, mode, job_id=job_id, **(BY_RECORD_KEY if mode == "update" else {}))
-            if write_no in compacted_after:
-                compact(spark, folder)
-            if write_no in (2, len(MIXED_MODES)):
+    folders = {name: new_folder(spark, name) for name in ("plain", "compacted")}
+    for write_no, (mode, rows) in enumerate(zip(MIXED_MODES, offset_slices(records, len(MIXED_MODES))), start=1):
+        # Both folders get the same rows from the same writers, so a slice is dealt only once.
+        dealt = assign_writers(rows, writers, "feed_id", "row_offset").persist()
+        options = BY_RECORD_KEY if mode == "update" else {}
+        try:
+            for name, folder in folders.items():
+                write_audited(dealt, folder, mode, job_id=f"{name}-{write_no}", **options)
+        finally:
+            dealt.unpersist()
+        if write_no in (2, 4):
+            compact(spark, folders["compacted"])
+        if write_no in (2, len(MIXED_MODES)):
+            for name, folder in folders.items():
                 labels = {"folder_name": F.lit(name), "after_write": F.lit(write_no)}
                 snapshots.append(read_committed(spark, folder, provenance=True).withColumns(labels))
     return union_all(snapshots).select(

@@ -58,19 +58,28 @@ def read_groups(spark: SparkSession, path: str, groups: DataFrame) -> DataFrame:
 def merge_commits(
     spark: SparkSession, ledger: Ledger, commits: Sequence[dict], groups: DataFrame | None = None
 ) -> DataFrame:
-    """The stored rows of ``commits``, oldest first, that are in any ``groups`` and that no later update removed."""
+    """The stored rows of ``commits``, oldest first, that are in any ``groups`` and that no later update removed.
+
+    Nothing can have removed the rows of the newest update and of the commits after it, so they meet no join.
+    """
     select = (lambda rows: rows) if groups is None else _selector(groups)
-    rows, updates = select(scan_commits(spark, ledger, commits)), defaultdict(list)
-    for commit in commits[1:]:
+    updates, newest = defaultdict(list), 0
+    for place, commit in enumerate(commits[1:], start=1):
         if commit["keys"]:
             updates[tuple(commit["keys"]), commit.get("match_nulls", True)].append(commit)
+            newest = place
+    if not updates:
+        return select(scan_commits(spark, ledger, commits))
+    # Each side has the other's commits without their files, and so all columns of the folder.
+    emptied = [only_files(commit, ()) for commit in commits]
+    sides = [*commits[:newest], *emptied[newest:]], [*emptied[:newest], *commits[newest:]]
+    rows, settled = (select(scan_commits(spark, ledger, side)) for side in sides)
     for (keys, _), updating in updates.items():
-        brought, key = removing_rows(scan_commits(spark, ledger, updating), updating[0]), as_key(keys).alias(_KEY)
+        brought = removing_rows(scan_commits(spark, ledger, updating), updating[0])
         if groups is not None and set(groups.columns) <= set(keys):
             brought = select(brought)
-        marked = lookup(rows.select("*", key), brought.groupBy(key).agg(F.max(_ORDER).alias(_UPDATED)), [_KEY], "left")
-        rows = marked.where(F.col(_UPDATED).isNull() | (F.col(_ORDER) >= F.col(_UPDATED))).drop(_KEY, _UPDATED)
-    return rows
+        rows = _not_removed(rows, brought, keys)
+    return union_all([rows, settled])
 
 
 def read_epoch(spark: SparkSession, path: str, job_id: str, epoch_id: int) -> DataFrame:
@@ -191,6 +200,18 @@ def present(stored: DataFrame, provenance: bool = False) -> DataFrame:
     return stored.select(*map(quoted, written), *[F.col(AUDIT_PREFIX + name).alias(name) for name in ATTEMPT])
 
 
+def _not_removed(rows: DataFrame, brought: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key no later row of ``brought`` has.
+
+    As in ``lookup``, the key's hash lets Spark split a hot partition. Here both are terms of the condition rather
+    than columns, so the rows carry neither through the shuffle.
+    """
+    key, updated = as_key(keys), F.col(_UPDATED)
+    latest = brought.groupBy(key.alias(_KEY)).agg(F.max(_ORDER).alias(_UPDATED))
+    marked = rows.join(latest, (F.xxhash64(key) == F.xxhash64(_KEY)) & (key == F.col(_KEY)), "left")
+    return marked.where(updated.isNull() | (F.col(_ORDER) >= updated)).drop(_KEY, _UPDATED)
+
+
 def _selector(groups: DataFrame) -> Callable[[DataFrame], DataFrame]:
     key, is_near = as_key(groups.columns).alias(_KEY), narrowed(groups, groups.columns)
     wanted = groups.select(key).distinct()

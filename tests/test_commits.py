@@ -206,3 +206,19 @@ def test_the_groups_wanted_reach_the_scan(spark, folder, capsys):
     rows.explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
     assert scans and all("GreaterThanOrEqual(key,a)" in line and "In(key, [a,c])" in line for line in scans)
+
+
+def test_only_rows_that_an_update_may_remove_are_shuffled_and_without_a_copy_of_their_key(spark, configure, folder):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    for mode, keys in (("append", range(10)), ("update", range(5, 105)), ("append", range(100, 300))):
+        rows = spark.range(keys.start, keys.stop, 1, 1).selectExpr("id AS key", f"'{keys.start}' AS payload")
+        write_audited(rows, folder, mode, keys=["key"] if mode == "update" else ())
+    current = read_committed(spark, folder)
+    assert Counter(row.payload for row in current.collect()) == {"0": 5, "5": 100, "100": 200}
+
+    steps, shuffled = [current._jdf.queryExecution().executedPlan()], []
+    for step in steps:
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+        if step.nodeName() == "Exchange" and "payload" in (names := list(step.schema().fieldNames())):
+            shuffled.append((names, step.metrics().apply("shuffleRecordsWritten").value()))
+    assert shuffled == [(["key", "payload", "_audit_order"], 10)]
