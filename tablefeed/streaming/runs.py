@@ -2,12 +2,14 @@
 
 A partition without gaps is one run per segment of a million offsets, however many rows or copies it got, and
 a copy is recognised however late it comes. One entry of Spark's state store holds a tile: one segment of one
-partition number in 32 neighbouring feeds. A deep partition is thus spread over many bounded entries and
-tasks, while small feeds share one call to Python. Within its tile, a record is a single number, its place.
+partition number in 256 neighbouring feeds. A deep partition is thus spread over many bounded entries and
+tasks, while small feeds share one call to Python, which costs as much as thousands of rows. Within its tile, a
+record is a single number, its place.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,7 @@ from tablefeed.sinks.reading import read_committed
 from tablefeed.sinks.writing import write_stream_audited
 from tablefeed.tables import PARTITION, RECORD
 
-SEGMENT_BITS, FEED_BITS = 20, 5
+SEGMENT_BITS, FEED_BITS = 20, 8
 # A worker holds on to the rows of a tile that it has read, so tiles whose rows carry payloads are shorter.
 PAYLOAD_SEGMENT_BITS = 16
 # One unused bit above the offset keeps the runs of neighbouring feeds from touching.
@@ -85,8 +87,8 @@ def track_runs(records: DataFrame, patience_us: int | None = DAY_US) -> DataFram
         """Reduce each batch to its runs before the shuffle, and add one row that only tells the time."""
         for batch in batches:
             *tile, place, appended = (column.to_numpy() for column in batch.columns)
-            tiles, number = np.unique(np.column_stack(tile), axis=0, return_inverse=True)
-            line = (number.ravel() << PLACE_BITS) + place
+            tiles, number = _distinct_rows(tile)
+            line = (number << PLACE_BITS) + place
             runs = merge_runs(np.column_stack([line, line, np.ones_like(line), appended]))
             rows = np.hstack([tiles[runs[:, FIRST] >> PLACE_BITS], runs[:, :ROWS] % (1 << PLACE_BITS), runs[:, ROWS:]])
             collapsed = pa.record_batch(list(rows.T), names=[*TILE, *RUN])
@@ -113,8 +115,7 @@ def track_runs(records: DataFrame, patience_us: int | None = DAY_US) -> DataFram
     collapsed = records.select(*_tiled(), time).mapInArrow(collapse, longs([*TILE, *RUN, "clock"]))
     # Spark drops rows whose time lies behind the watermark, so runs have none and only the clock rows move it.
     timed = collapsed.withColumn("clock", F.timestamp_millis("clock")).withWatermark("clock", "0 seconds")
-    tiles = timed.where(F.col("clock").isNull()).groupBy(*TILE)
-    reported = tiles.applyInPandasWithState(
+    reported = _by_tile(timed.where(F.col("clock").isNull())).applyInPandasWithState(
         advance, longs(_REPORTED), "runs BINARY, clock BIGINT", "update", GroupStateTimeout.EventTimeTimeout
     )
     return reported.withColumns(
@@ -217,6 +218,15 @@ def _by_tile(rows: DataFrame) -> GroupedData:
     return rows.withColumn("tile", F.to_json(F.array(*TILE))).drop(*TILE).groupBy("tile")
 
 
+def _distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows that the columns form, and the number of each row among them."""
+    order = np.lexsort(columns)
+    rows, number = np.column_stack(columns)[order], np.empty_like(order)
+    is_first = np.append(True, (rows[1:] != rows[:-1]).any(axis=1))
+    number[order] = np.cumsum(is_first) - 1
+    return rows[is_first], number
+
+
 def _least_from_here_on(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For rows in ascending ``groups``, the least value of each row and those after it in its group."""
     distinct, ranks = np.unique(values, return_inverse=True)
@@ -224,7 +234,7 @@ def _least_from_here_on(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _report(tile: tuple, runs: np.ndarray, since: np.ndarray, is_overdue: np.ndarray) -> np.ndarray:
-    feed_group, partition, segment = map(int, tile)
+    feed_group, partition, segment = json.loads(tile[0])
     feed, offsets = runs[:, FIRST] >> STRIDE_BITS, (segment << SEGMENT_BITS) + runs[:, :ROWS] % (1 << STRIDE_BITS)
     copies = runs[:, ROWS] - (runs[:, LAST] - runs[:, FIRST] + 1)
     missing = np.append(0, (runs[1:, FIRST] - runs[:-1, LAST] - 1) * (feed[1:] == feed[:-1]))

@@ -20,9 +20,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tablefeed.functions.times import HOUR_US
 from tablefeed.sinks.reading import read_committed
 from tablefeed.sinks.writing import write_stream_audited
-from tablefeed.streaming.runs import FEED_BITS, longs, saved_matrix
+from tablefeed.streaming.runs import longs, saved_matrix
 from tablefeed.tables import PARTITION
 
+# An entry of the state holds the spells of 32 neighbouring feeds.
+FEED_BITS = 5
 SPELL = [*PARTITION, "first_at", "first_offset", "last_at", "last_offset"]
 STALL = [*PARTITION, "stalled_at", "last_offset", "resumed_at", "next_offset"]
 # The columns of a matrix of spells: the partition, and the time and offset of its first and of its last record.

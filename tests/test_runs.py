@@ -147,3 +147,11 @@ def test_deduplication_takes_a_deep_partition_in_bounded_groups(spark, tmp_path)
     runs = [np.frombuffer(row.runs, np.int64) for row in state.collect()]
     assert sorted(last - first + 1 for first, last in runs) == [4465, 65_536]
     assert column(read_committed(spark, f"{folder}/table"), "row_offset") == list(range(70_001))
+
+
+def test_many_small_feeds_share_few_calls_to_python_and_keep_their_own_runs(spark, tmp_path):
+    rows = [(feed, 1, offset, at(4 * feed + offset % 7)) for feed in range(-256, 512) for offset in (0, 2, SEGMENT - 1)]
+    replay, folder = arriving(received(spark, rows)), str(tmp_path)
+    play([replay], [start_gap_watch(replay.stream, folder)])
+    assert spark.read.format("statestore").load(f"{folder}/checkpoint").count() == 3
+    assert stored_runs(spark, folder) == expected_runs(rows)
