@@ -8,8 +8,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablefeed.operators.feeds import load_increment
 from tablefeed.sinks.formats import FolderWriter
 from tablefeed.sinks.ledger import Attempt
 from tablefeed.sinks.summaries import DIGESTS, LEVEL, LEVELS, SUMS
@@ -50,3 +52,22 @@ def test_a_task_holds_few_checksums_of_scattered_offsets_and_stores_them_all(fol
     assert receipt["checksum"] == f"{total:016x}{2**64 - total:016x}"
     levels = pq.read_table(Path(folder, receipt["checksums"])).group_by(LEVEL).aggregate([(n, "sum") for n in SUMS])
     assert sorted(tuple(row.values()) for row in levels.to_pylist()) == [(n, 600_000, total, -total) for n in LEVELS]
+
+
+def wide_records(spark: SparkSession) -> DataFrame:
+    """About 40 MB in one partition."""
+    position = "1L AS feed_id", "1 AS source_partition", "id AS row_offset"
+    return spark.range(0, 100_000, 1, 1).selectExpr(*position, "repeat('x', 400) AS string_value")
+
+
+def row_group_sizes(folder: str) -> list[int]:
+    """How many rows the folder's writers held at a time."""
+    footers = [pq.read_metadata(file) for file in Path(folder, "data").rglob("*.parquet")]
+    return [footer.row_group(index).num_rows for footer in footers for index in range(footer.num_row_groups)]
+
+
+def test_a_large_increment_is_loaded_in_bounded_pieces(spark, configure, folder):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    load_increment(wide_records(spark), f"{folder}/table", f"{folder}/marks")
+    sizes = row_group_sizes(f"{folder}/table")
+    assert sum(sizes) == 100_000 and max(sizes) <= 30_000
