@@ -80,8 +80,10 @@ def track_runs(records: DataFrame, patience_us: int | None = DAY_US) -> DataFram
     below it, or null. gap_since is the earliest appended_at from the run upward, which is since when the log
     has been beyond the gap. It is_overdue once any record was appended over ``patience_us`` after that; a timer
     sees to this even if the partition gets no further row. All of this holds within the segment, and
-    ``join_segments`` extends it to whole partitions. Without patience, times are ignored and need no column.
+    ``join_segments`` extends it to whole partitions. Without patience, times are ignored and need no column,
+    and the stream has neither a watermark nor timers.
     """
+    is_timed = patience_us is not None
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reduce each batch to its runs before the shuffle, and add one row that only tells the time."""
@@ -93,7 +95,8 @@ def track_runs(records: DataFrame, patience_us: int | None = DAY_US) -> DataFram
             rows = np.hstack([tiles[runs[:, FIRST] >> PLACE_BITS], runs[:, :ROWS] % (1 << PLACE_BITS), runs[:, ROWS:]])
             collapsed = pa.record_batch(list(rows.T), names=[*TILE, *RUN])
             yield collapsed.append_column("clock", pa.nulls(len(rows), pa.int64()))
-            yield collapsed[:1].append_column("clock", appended.max(keepdims=True).clip(0, LAST_CLOCK))
+            if is_timed:
+                yield collapsed[:1].append_column("clock", appended.max(keepdims=True).clip(0, LAST_CLOCK))
 
     def advance(tile: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         runs, touched = saved_matrix(state, len(RUN)), np.zeros(1 << FEED_BITS, bool)
@@ -101,22 +104,25 @@ def track_runs(records: DataFrame, patience_us: int | None = DAY_US) -> DataFram
             arrived = np.column_stack([batch[name].to_numpy() for name in RUN])
             touched[arrived[:, FIRST] >> STRIDE_BITS] = True
             runs = merge_runs(np.vstack([runs, arrived]))
-        before, now = state.get[1] if state.exists else 0, state.getCurrentWatermarkMs()
+        before, now = state.get[1] if state.exists else 0, state.getCurrentWatermarkMs() if is_timed else 0
         feed = runs[:, FIRST] >> STRIDE_BITS
         since = _least_from_here_on(feed, runs[:, SINCE])
         deadline = since + (patience_us or 0)
         touched[feed[(before <= deadline) & (deadline < now)]] = True
         state.update((runs.tobytes(), now))
-        if (deadline >= now).any():
+        if is_timed and (deadline >= now).any():
             state.setTimeoutTimestamp(max(1, int(deadline[deadline >= now].min())))
         yield pd.DataFrame(_report(tile, runs, since, deadline < now)[touched[feed]], columns=_REPORTED)
 
-    time = F.lit(0).cast("long") if patience_us is None else F.unix_micros("appended_at")
+    time = F.unix_micros("appended_at") if is_timed else F.lit(0).cast("long")
     collapsed = records.select(*_tiled(), time).mapInArrow(collapse, longs([*TILE, *RUN, "clock"]))
-    # Spark drops rows whose time lies behind the watermark, so runs have none and only the clock rows move it.
-    timed = collapsed.withColumn("clock", F.timestamp_millis("clock")).withWatermark("clock", "0 seconds")
-    reported = _by_tile(timed.where(F.col("clock").isNull())).applyInPandasWithState(
-        advance, longs(_REPORTED), "runs BINARY, clock BIGINT", "update", GroupStateTimeout.EventTimeTimeout
+    arrivals, timeout = collapsed.drop("clock"), GroupStateTimeout.NoTimeout
+    if is_timed:
+        # Spark drops rows whose time lies behind the watermark, so runs have none and only the clock rows move it.
+        timed = collapsed.withColumn("clock", F.timestamp_millis("clock")).withWatermark("clock", "0 seconds")
+        arrivals, timeout = timed.where(F.col("clock").isNull()), GroupStateTimeout.EventTimeTimeout
+    reported = _by_tile(arrivals).applyInPandasWithState(
+        advance, longs(_REPORTED), "runs BINARY, clock BIGINT", "update", timeout
     )
     return reported.withColumns(
         {

@@ -15,6 +15,7 @@ from tablefeed import read_committed, read_epoch
 from tablefeed.session import shared_folder
 from tablefeed.sinks.drills import Fault, faulty_sink, planned_failure
 from tablefeed.sinks.storage import Folder
+from tablefeed.streaming.monitors import read_contiguous_marks, start_contiguous_marks
 from tablefeed.streaming.replay import play
 from tablefeed.streaming.routing import start_deduplication
 from tablefeed.streaming.runs import SEGMENT_BITS, merge_runs, read_runs, start_gap_watch
@@ -155,3 +156,15 @@ def test_many_small_feeds_share_few_calls_to_python_and_keep_their_own_runs(spar
     play([replay], [start_gap_watch(replay.stream, folder)])
     assert spark.read.format("statestore").load(f"{folder}/checkpoint").count() == 3
     assert stored_runs(spark, folder) == expected_runs(rows)
+
+
+def test_marks_need_no_clock_and_few_calls_to_python_across_a_restart(spark, tmp_path):
+    folder = str(tmp_path)
+    slices = [[(feed, 1, offset, at(0)) for feed in range(512) for offset in part] for part in ((1, 3, 5), (2, 3))]
+    replay, feeds = arriving(*[received(spark, part) for part in slices]), table(spark, "feeds", [])
+    for marks in ((5, 1, 2), (5, 3, 1)):
+        query = start_contiguous_marks(replay.stream, feeds, folder)
+        play([replay], [query], 1)
+        assert bag(read_contiguous_marks(spark, folder)) == {(feed, 1, *marks): 1 for feed in range(512)}
+        assert not query.lastProgress.eventTime
+    assert spark.read.format("statestore").load(f"{folder}/checkpoint").count() == 2
