@@ -15,6 +15,9 @@ from tablefeed.operators.feeds import load_increment
 from tablefeed.sinks.formats import FolderWriter
 from tablefeed.sinks.ledger import Attempt
 from tablefeed.sinks.summaries import DIGESTS, LEVEL, LEVELS, SUMS
+from tablefeed.sinks.writing import compact, write_audited, write_epoch
+from tablefeed.streaming.control import drain
+from tablefeed.streaming.following import follow_folder
 
 MB = 1 << 20
 
@@ -71,3 +74,14 @@ def test_a_large_increment_is_loaded_in_bounded_pieces(spark, configure, folder)
     load_increment(wide_records(spark), f"{folder}/table", f"{folder}/marks")
     sizes = row_group_sizes(f"{folder}/table")
     assert sum(sizes) == 100_000 and max(sizes) <= 30_000
+
+
+def test_a_large_commit_is_written_compacted_and_followed_in_bounded_pieces(spark, folder):
+    def copy(rows: DataFrame, job_id: str, epoch_id: int) -> None:
+        write_epoch(rows, f"{folder}/copy", job_id, epoch_id)
+
+    write_audited(wide_records(spark), f"{folder}/table")
+    compact(spark, f"{folder}/table")
+    drain(follow_folder(spark, f"{folder}/table", f"{folder}/checkpoint", copy))
+    stored, copied = row_group_sizes(f"{folder}/table"), row_group_sizes(f"{folder}/copy")
+    assert (sum(stored), sum(copied)) == (200_000, 100_000) and max(stored + copied) <= 30_000
